@@ -1,0 +1,226 @@
+"""Tables that are kept up to date from increments and not rebuilt from all history."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from footfall import storage
+from footfall.analytics import feeds, items, orders, sketches
+from footfall.functions.time import SlidingWindow, utc_date
+from footfall.jobs.ingest import screened_item_events, screened_orders
+from footfall.operators.ranking import rank_windows
+from footfall.operators.skew import lookup
+from footfall.operators.sliding import Span, per_slide, window_totals
+from footfall.sinks.tables import read_table, write_table
+from footfall.sinks.upsert import DEFAULT_BUCKETS, PartitionedTable, bucket_of
+from footfall.sources.lines import ITEM_COLUMNS
+from footfall.storage import materialize, temporary_folder
+
+
+@dataclass(frozen=True)
+class EventArchive:
+    """All item events, laid out by date, each with the ``origin`` that it first came from."""
+
+    spark: SparkSession
+    path: str
+
+    @property
+    def _table(self) -> PartitionedTable:
+        schema = (
+            "user_id bigint, item_id bigint, category_id int, behavior string, ts timestamp, "
+            "origin string, event_date date"
+        )
+        return PartitionedTable(self.spark, self.path, schema, "event_date")
+
+    @staticmethod
+    def _rows(events: DataFrame, origin: str) -> DataFrame:
+        return events.select(
+            *ITEM_COLUMNS, F.lit(origin).alias("origin"), utc_date("ts").alias("event_date")
+        )
+
+    def create(self, events: DataFrame, origin: str = "archive") -> None:
+        """Start the archive with ``events`` as they are, unless it has been started already."""
+        if not storage.exists(self.spark, f"{self.path}/_SUCCESS"):
+            write_table(self._rows(events, origin), self.path, "event_date")
+
+    def merge(self, events: DataFrame, origin: str) -> None:
+        """Insert, once each, the events that the archive lacks.
+
+        Only the dates of ``events`` are read, and stored files are never rewritten. A merge that
+        stopped halfway is simply run again, as it inserts only what is still missing.
+        """
+        with temporary_folder(self.spark) as folder:
+            offered = materialize(self._rows(events, origin), folder)
+            missing = feeds.missing_events(offered, self._table.partitions_of(offered))
+            new_rows = self._rows(missing, origin).hint("rebalance", "event_date")
+            new_rows.write.parquet(self.path, mode="append", partitionBy="event_date")
+
+    def read(self) -> DataFrame:
+        """Return the archived events."""
+        return self._table.read()
+
+
+@dataclass(frozen=True)
+class StoredRanking:
+    """An item ranking, kept with the per-slide view counts that it can be corrected from."""
+
+    spark: SparkSession
+    path: str
+    window: SlidingWindow = items.LAST_HOUR
+    top: int = items.TOP_ITEMS
+
+    @property
+    def _counts(self) -> PartitionedTable:
+        schema = "item_id bigint, first bigint, last bigint, view_count bigint, view_date date"
+        return PartitionedTable(self.spark, f"{self.path}/counts", schema, "view_date")
+
+    @property
+    def _ranking(self) -> PartitionedTable:
+        schema = (
+            "window_end timestamp, rank int, item_id bigint, view_count bigint, change string, "
+            "changed_by string, window_date date"
+        )
+        return PartitionedTable(self.spark, f"{self.path}/ranking", schema, "window_date")
+
+    def add(self, events: DataFrame, delivery: str) -> None:
+        """Count the views of a named delivery, once, and rank the windows that they touch again."""
+        self._counts.require_settings(size=self.window.size, slide=self.window.slide, top=self.top)
+        views = items.page_views(events)
+        with temporary_folder(self.spark) as folder:
+            counted = per_slide(views, ["item_id"], self.window, view_count=F.count("*"))
+            added = materialize(self._dated(counted), folder)
+            self._counts.apply(delivery, lambda: self._summed(added))
+            self._ranking.apply(delivery, lambda: self._reranked(added, delivery, folder))
+
+    def read(self, delivery: str) -> DataFrame:
+        """Return the ranking, with the ``change`` that its latest ``delivery`` made to each row."""
+        change = F.when(F.col("changed_by") == delivery, F.col("change")).otherwise("unchanged")
+        return self._ranking.read().withColumn("change", change).drop("changed_by", "window_date")
+
+    def _dated(self, slides: DataFrame) -> DataFrame:
+        start = F.timestamp_seconds(F.col("last") * self.window.slide)
+        return slides.withColumn("view_date", utc_date(start))
+
+    def _summed(self, added: DataFrame) -> DataFrame:
+        both = self._counts.partitions_of(added).unionByName(added)
+        return both.groupBy("item_id", "first", "last", "view_date").agg(
+            F.sum("view_count").alias("view_count")
+        )
+
+    def _rank_touched_windows(self, added: DataFrame, folder: str) -> DataFrame:
+        touched = added.select(F.explode(F.sequence("first", "last")).alias("number")).distinct()
+        reach = (self.window.size - 1) // self.window.slide
+        slides_inside = F.explode(F.sequence("number", F.col("number") + reach)).alias("last")
+        needed = materialize(touched.select(slides_inside).distinct(), folder)
+        stored = self._counts.partitions_of(self._dated(needed))
+        slides = lookup(stored, needed, ["last"], "left_semi", table_rows=needed.count())
+        span = Span(F.col("first"), F.col("last"), {"view_count": F.col("view_count")})
+        counts = window_totals(slides, ["item_id"], self.window, span)
+        ends = touched.select(self.window.end(F.col("number")).alias("window_end"))
+        ranking = rank_windows(counts, "item_id", self.top).join(ends, "window_end", "left_semi")
+        return materialize(ranking.withColumn("window_date", utc_date("window_end")), folder)
+
+    def _reranked(self, added: DataFrame, delivery: str, folder: str) -> DataFrame:
+        place = ["window_date", "window_end", "rank"]
+        entry = F.struct("item_id", "view_count")
+        fresh = self._rank_touched_windows(added, folder)
+        stored = self._ranking.partitions_of(fresh)
+        new, old = F.col("new"), F.col("old")
+        change = F.when(old.isNull(), "inserted").when(new != old, "updated")
+        return (
+            stored.select(*place, entry.alias("old"), "change", "changed_by")
+            .join(fresh.select(*place, entry.alias("new")), place, "full")
+            .select(
+                *place,
+                F.inline(F.array(F.coalesce(new, old))),
+                F.coalesce(change, "change").alias("change"),
+                F.when(change.isNull(), F.col("changed_by")).otherwise(delivery).alias("changed_by"),
+            )
+        )
+
+
+@dataclass(frozen=True)
+class OrderStatusTable:
+    """The current state of every order, laid out in hash buckets of the order id."""
+
+    spark: SparkSession
+    path: str
+    buckets: int = DEFAULT_BUCKETS
+
+    @property
+    def _table(self) -> PartitionedTable:
+        schema = (
+            "order_id bigint, last_type string, last_ts timestamp, last_seq bigint, "
+            "first_create_ts timestamp, first_pay_ts timestamp, event_count bigint, bucket int"
+        )
+        return PartitionedTable(self.spark, self.path, schema, "bucket")
+
+    def upsert(self, events: DataFrame, increment: str) -> None:
+        """Insert new orders and update known ones from a named increment, once."""
+        self._table.require_settings(buckets=self.buckets)
+        bucket = bucket_of("order_id", self.buckets)
+
+        def merged() -> DataFrame:
+            stored = self._table.partitions_of(events.withColumn("bucket", bucket)).drop("bucket")
+            both = stored.unionByName(orders.current_status(events))
+            return orders.combine_statuses(both).withColumn("bucket", bucket)
+
+        self._table.apply(increment, merged)
+
+    def read(self) -> DataFrame:
+        """Return one row per order."""
+        return self._table.read().drop("last_seq", "bucket")
+
+
+def merge_item_files(
+    spark: SparkSession, source: str, archive: str, quarantine: str, origin: str = "file"
+) -> DataFrame:
+    """Insert the events of item event files that the event archive lacks."""
+    table = EventArchive(spark, archive)
+    table.merge(screened_item_events(spark, source, quarantine), origin)
+    return table.read()
+
+
+def refresh_hot_items(
+    spark: SparkSession,
+    source: str,
+    store: str,
+    quarantine: str,
+    delivery: str,
+    size: int = items.LAST_HOUR.size,
+    slide: int = items.LAST_HOUR.slide,
+    top: int = items.TOP_ITEMS,
+) -> DataFrame:
+    """Update a stored item ranking with a delivery of new or late item event files.
+
+    A delivery whose name was applied before changes nothing.
+    """
+    ranking = StoredRanking(spark, store, SlidingWindow(size, slide), top)
+    ranking.add(screened_item_events(spark, source, quarantine), delivery)
+    return ranking.read(delivery)
+
+
+def upsert_order_status(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    rejects: str,
+    increment: str,
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Apply an increment of order records to the table of each order's current state.
+
+    An increment whose name was applied before changes nothing.
+    """
+    table = OrderStatusTable(spark, output, buckets)
+    table.upsert(screened_orders(spark, source, rejects), increment)
+    return table.read()
+
+
+def store_daily_audiences(events: DataFrame, path: str) -> DataFrame:
+    """Store the audience sketches of the whole days in ``events``, and return those of all days."""
+    audiences = sketches.daily_audiences(events)
+    writer = audiences.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy="view_date")
+    return read_table(events.sparkSession, path, audiences.schema)
