@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from footfall.functions.events import is_view, known
 from footfall.functions.time import HOUR, MINUTE, SlidingWindow, period
-from footfall.operators.ranking import top_n, top_n_per_window
+from footfall.operators.ranking import rank_levels, top_n, top_n_per_window
 from footfall.operators.sequences import consecutive_pairs
 from footfall.operators.sliding import (
     Span,
+    count_levels,
+    distinct_levels,
     per_slide,
+    span_levels,
     window_counts,
-    window_distinct_counts,
-    window_totals,
 )
 
 LAST_HOUR = SlidingWindow(HOUR, 5 * MINUTE)
@@ -40,18 +41,18 @@ def hot_items_per_category(
     events: DataFrame, window: SlidingWindow = LAST_HOUR, n: int = TOP_ITEMS
 ) -> DataFrame:
     """Rank the most viewed items within each category. A view counts for the category it names."""
-    counts = window_counts(page_views(events), ["category_id", "item_id"], window)
-    return top_n(counts, ["window_end", "category_id"], "view_count", "item_id", n)
+    levels = count_levels(page_views(events), ["category_id", "item_id"], window)
+    return rank_levels(levels, window, "view_count", "item_id", n, within=["category_id"])
 
 
 def hot_items_by_viewers(
     events: DataFrame, window: SlidingWindow = LAST_HOUR, n: int = TOP_ITEMS
 ) -> DataFrame:
     """Rank items by distinct ``viewers``, so that reloading a page cannot push an item up."""
-    counts = window_distinct_counts(page_views(events), ["item_id"], "user_id", window).select(
-        "window_end", "item_id", F.col("members").alias("viewers"), "view_count"
+    levels = distinct_levels(page_views(events), ["item_id"], "user_id", window)
+    return rank_levels(levels, window, "members", "item_id", n).select(
+        "window_end", "rank", "item_id", F.col("members").alias("viewers"), "view_count"
     )
-    return top_n(counts, ["window_end"], "viewers", "item_id", n)
 
 
 def trending_items(
@@ -62,14 +63,13 @@ def trending_items(
     if remainder:
         raise ValueError("the window size must be a multiple of the slide")
     first, last, views = F.col("first"), F.col("last"), F.col("views")
-    counts = window_totals(
+    levels = span_levels(
         per_slide(page_views(events), ["item_id"], window, views=F.count("*")),
         ["item_id"],
-        window,
         Span(first, last, {"view_count": views}),
         Span(first + shift, last + shift, {"previous_count": views}),
     ).withColumn("gain", F.col("view_count") - F.col("previous_count"))
-    return top_n(counts.where(F.col("gain") > 0), ["window_end"], "gain", "item_id", n)
+    return rank_levels(levels.where(F.col("gain") > 0), window, "gain", "item_id", n)
 
 
 def streaks(ranking: DataFrame, window: SlidingWindow = LAST_HOUR) -> DataFrame:

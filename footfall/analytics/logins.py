@@ -10,7 +10,7 @@ from footfall.functions.events import is_failure, is_post, is_purchase, is_succe
 from footfall.functions.time import MINUTE, SlidingWindow, seconds_between
 from footfall.operators import bursts, graphs, sequences
 from footfall.operators.skew import lookup
-from footfall.operators.sliding import window_distinct_counts
+from footfall.operators.sliding import distinct_levels, per_window
 from footfall.operators.timeline import Timeline, nearest, total
 from footfall.storage import materialize
 
@@ -173,8 +173,8 @@ def spraying_addresses(
     logins: DataFrame, window: SlidingWindow = LAST_TEN_MINUTES, min_accounts: int = 10
 ) -> DataFrame:
     """Find the windows in which one address fails against many different ``accounts``."""
-    counts = window_distinct_counts(with_known_address(failures(logins)), ["ip"], "user_id", window)
-    return counts.where(F.col("members") >= min_accounts).select(
+    levels = distinct_levels(with_known_address(failures(logins)), ["ip"], "user_id", window)
+    return per_window(levels.where(F.col("members") >= min_accounts), window).select(
         "ip",
         "window_end",
         F.col("members").alias("accounts"),

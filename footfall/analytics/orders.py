@@ -14,7 +14,7 @@ from footfall.functions.time import (
 )
 from footfall.operators.quantiles import percentiles
 from footfall.operators.sequences import followed_by
-from footfall.operators.sliding import Span, span_totals, window_sums
+from footfall.operators.sliding import per_slide, per_window, slide_levels
 from footfall.operators.timeline import Timeline, nearest
 
 DEADLINE = 15 * MINUTE
@@ -51,7 +51,7 @@ def timeout_rate(
     events: DataFrame, deadline: int = DEADLINE, window: SlidingWindow = LAST_HOUR
 ) -> DataFrame:
     """Track the share of each window's creates that time out, which reveals payment outages."""
-    sums = window_sums(
+    slides = per_slide(
         outcomes(events, deadline).withColumnRenamed("create_ts", "ts"),
         [],
         window,
@@ -60,7 +60,7 @@ def timeout_rate(
         waited=F.sum(F.coalesce(seconds_between("ts", "pay_ts"), F.lit(0))),
     )
     timed_out = F.col("created") - F.col("paid")
-    return sums.select(
+    return per_window(slide_levels(slides, [], "created", "paid", "waited"), window).select(
         "window_end",
         "created",
         timed_out.alias("timed_out"),
@@ -83,9 +83,14 @@ def backlog(events: DataFrame, deadline: int = DEADLINE) -> DataFrame:
         )
         .agg(F.count("*").alias("creates"), F.count_if(F.isnull("pay_ts")).alias("unpaid"))
     )
-    amounts = {"open_orders": F.col("creates"), "will_time_out": F.col("unpaid")}
-    return span_totals(waits, [], Span(F.col("first"), F.col("last"), amounts)).select(
-        F.timestamp_seconds(F.col("step") * MINUTE).alias("minute_ts"), *amounts
+    return (
+        slide_levels(waits, [], "creates", "unpaid")
+        .withColumn("minute", F.explode(F.sequence("first", "last")))
+        .select(
+            F.timestamp_seconds(F.col("minute") * MINUTE).alias("minute_ts"),
+            F.col("creates").alias("open_orders"),
+            F.col("unpaid").alias("will_time_out"),
+        )
     )
 
 

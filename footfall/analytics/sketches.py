@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from footfall.analytics.items import LAST_HOUR, page_views
 from footfall.functions.events import known
 from footfall.functions.time import SlidingWindow, utc_date
-from footfall.operators.sliding import per_slide
+from footfall.operators.sliding import per_slide, per_window
 
 # 2**13 hashes per sketch: 64 KB, with a standard error of about 1.1%.
 LG_ENTRIES = 13
@@ -30,8 +30,8 @@ def window_visitors(
         viewers=F.theta_sketch_agg("user_id", lg_entries),
     )
     return (
-        slides.withColumn("number", F.explode(F.sequence("first", "last")))
-        .groupBy(window.end(F.col("number")).alias("window_end"))
+        per_window(slides, window)
+        .groupBy("window_end")
         .agg(
             F.sum("views").alias("view_count"),
             F.theta_sketch_estimate(F.theta_union_agg("viewers", lg_entries)).alias(

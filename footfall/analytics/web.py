@@ -8,10 +8,10 @@ from footfall.functions.time import MINUTE, SlidingWindow, period, seconds_betwe
 from footfall.functions.urls import is_static_file, without_query
 from footfall.operators import graphs
 from footfall.operators.lateness import windows_missed, with_newest
-from footfall.operators.ranking import rank_windows, top_n_per_window
+from footfall.operators.ranking import rank_levels, top_n_per_window
 from footfall.operators.sequences import consecutive_pairs
 from footfall.operators.skew import lookup
-from footfall.operators.sliding import Span, span_totals, window_counts, window_distinct_counts
+from footfall.operators.sliding import Span, distinct_levels, span_levels, window_counts
 from footfall.storage import materialize
 
 LAST_MINUTE = SlidingWindow(MINUTE, 5)
@@ -53,8 +53,9 @@ def hot_pages(
     requests: DataFrame, window: SlidingWindow = LAST_MINUTE, n: int = TOP_URLS
 ) -> DataFrame:
     """Rank the most read pages of every window, with how many ``addresses`` read them."""
-    counts = window_distinct_counts(page_requests(requests), ["page"], "ip", window)
-    return rank_windows(counts.withColumnRenamed("members", "addresses"), "page", n)
+    levels = distinct_levels(page_requests(requests), ["page"], "ip", window)
+    ranking = rank_levels(levels, window, "view_count", "page", n)
+    return ranking.withColumnRenamed("members", "addresses")
 
 
 def traffic_spikes(
@@ -62,18 +63,18 @@ def traffic_spikes(
 ) -> DataFrame:
     """Flag the minutes in which a URL gets ``factor`` times its mean of the minutes before."""
     minute, count = F.col("minute"), F.col("count")
-    totals = span_totals(
+    levels = span_levels(
         get_requests(requests).groupBy("url", period("ts", MINUTE).alias("minute")).count(),
         ["url"],
         Span(minute, minute, {"view_count": count}),
         Span(minute + 1, minute + baseline_minutes, {"earlier": count}),
     )
-    return totals.where(
+    return levels.where(
         (F.col("view_count") >= max(min_requests, 1))
         & (F.col("view_count") * baseline_minutes >= factor * F.col("earlier"))
     ).select(
         "url",
-        F.timestamp_seconds(F.col("step") * MINUTE).alias("minute_start"),
+        F.timestamp_seconds(F.col("first") * MINUTE).alias("minute_start"),
         "view_count",
         (F.col("earlier") / baseline_minutes).alias("baseline"),
     )
@@ -84,13 +85,13 @@ def crawlers(
 ) -> DataFrame:
     """Find the addresses that ever fetch at least ``min_urls`` different URLs within a window."""
     return (
-        window_distinct_counts(get_requests(requests), ["ip"], "url", window)
+        distinct_levels(get_requests(requests), ["ip"], "url", window)
         .where(F.col("members") >= min_urls)
         .groupBy("ip")
         .agg(
-            F.count("*").alias("flagged_windows"),
-            F.min("window_end").alias("first_window_end"),
-            F.max("window_end").alias("last_window_end"),
+            F.sum(F.col("last") - F.col("first") + 1).alias("flagged_windows"),
+            window.end(F.min("first")).alias("first_window_end"),
+            window.end(F.max("last")).alias("last_window_end"),
             F.max("members").alias("peak_urls"),
         )
     )

@@ -10,7 +10,7 @@ from footfall.functions.time import utc_date
 from footfall.sinks.tables import write_table
 from footfall.sinks.topic import publish
 from footfall.sources import lines, records
-from footfall.sources.topic import DEFAULT_TOPIC
+from footfall.sources.topic import DEFAULT_TOPIC, RECORD_COLUMNS, parse_topic, read_topic
 from footfall.sources.validation import accepted, rejected, require_all_valid
 
 
@@ -31,6 +31,14 @@ def screened_item_events(
     return events.select(*lines.ITEM_COLUMNS)
 
 
+def screened_topic_events(
+    spark: SparkSession, source: str, quarantine: str, topic: str = DEFAULT_TOPIC
+) -> DataFrame:
+    """Read all that a topic holds now, quarantine the malformed records and return the events."""
+    parsed = parse_topic(read_topic(spark, source, topic))
+    return _screen(parsed, quarantine, [*RECORD_COLUMNS, "reject_reason"], strict=False)
+
+
 def screened_requests(
     spark: SparkSession, source: str, quarantine: str, zone: str = "UTC", strict: bool = False
 ) -> DataFrame:

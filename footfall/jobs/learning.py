@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.functions.events import known
 from footfall.models import classifier, forecast, propensity, recommendations, segments, takeover
 from footfall.sinks.tables import write_table
 from footfall.sources import records
@@ -16,11 +15,6 @@ from footfall.sources.validation import accepted
 from footfall.storage import materialize
 
 
-def _item_events(spark: SparkSession, source: str) -> DataFrame:
-    stored = records.read_records(spark, source, records.ITEM_EVENTS)
-    return records.with_timestamp(stored).where(known("ts"))
-
-
 def _account_days(spark: SparkSession, source: str) -> DataFrame:
     stored = records.read_records(spark, source, records.LOGIN_EVENTS)
     return takeover.account_days(accepted(records.parse_logins(stored)))
@@ -67,7 +61,7 @@ def train_propensity_model(
 
     The quality table measures the scores against the purchases in the days from the cutoff on.
     """
-    events = _item_events(spark, source)
+    events = records.read_item_events(spark, source)
     fitted = propensity.train(events, cutoff, days)
     fitted.save(model)
     scores = write_table(classifier.with_score(propensity.shoppers(events, cutoff), fitted), output)
@@ -79,7 +73,7 @@ def score_propensity(
     spark: SparkSession, source: str, cutoff: date, model: str, output: str
 ) -> DataFrame:
     """Score every shopper seen before the cutoff with a saved propensity model."""
-    shoppers = propensity.shoppers(_item_events(spark, source), cutoff)
+    shoppers = propensity.shoppers(records.read_item_events(spark, source), cutoff)
     return write_table(classifier.with_score(shoppers, LogisticRegressionModel.load(model)), output)
 
 
@@ -95,7 +89,7 @@ def recommend_items(
 
     The quality table compares their later hits with those of suggesting the most popular items.
     """
-    events = _item_events(spark, source)
+    events = records.read_item_events(spark, source)
     scored = materialize(recommendations.candidates(events, cutoff, top))
     suggestions = write_table(recommendations.best(scored, top), output)
     write_table(recommendations.hit_report(suggestions, scored, events, cutoff), quality)
@@ -106,7 +100,7 @@ def segment_shoppers(
     spark: SparkSession, source: str, output: str, centres: str, count: int = segments.SEGMENTS
 ) -> DataFrame:
     """Cluster shoppers by their activity, and store each segment's centre and size."""
-    shoppers = segments.activity(_item_events(spark, source))
+    shoppers = segments.activity(records.read_item_events(spark, source))
     segmented = write_table(segments.with_segment(shoppers, count), output)
     write_table(segments.centres(segmented), centres)
     return segmented
@@ -121,5 +115,5 @@ def forecast_category_views(
     history_hours: int = forecast.HISTORY_HOURS,
 ) -> DataFrame:
     """Forecast every category's hourly views from the cutoff on."""
-    events = _item_events(spark, source)
+    events = records.read_item_events(spark, source)
     return write_table(forecast.category_views(events, cutoff, hours, history_hours), output)

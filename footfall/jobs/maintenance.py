@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from footfall import storage
 from footfall.analytics import feeds, items, orders, sketches
 from footfall.functions.time import SlidingWindow, utc_date
-from footfall.jobs.ingest import screened_item_events, screened_orders
-from footfall.operators.ranking import rank_windows
+from footfall.jobs.ingest import screened_item_events, screened_orders, screened_topic_events
+from footfall.operators.ranking import rank_levels
 from footfall.operators.skew import lookup
-from footfall.operators.sliding import Span, per_slide, window_totals
+from footfall.operators.sliding import per_slide, slide_levels
 from footfall.sinks.tables import read_table, write_table
 from footfall.sinks.upsert import DEFAULT_BUCKETS, PartitionedTable, bucket_of
 from footfall.sources.lines import ITEM_COLUMNS
+from footfall.sources.records import read_item_events
+from footfall.sources.topic import DEFAULT_TOPIC
 from footfall.storage import materialize, temporary_folder
 
 
@@ -115,10 +117,10 @@ class StoredRanking:
         needed = materialize(touched.select(slides_inside).distinct(), folder)
         stored = self._counts.partitions_of(self._dated(needed))
         slides = lookup(stored, needed, ["last"], "left_semi", table_rows=needed.count())
-        span = Span(F.col("first"), F.col("last"), {"view_count": F.col("view_count")})
-        counts = window_totals(slides, ["item_id"], self.window, span)
+        levels = slide_levels(slides, ["item_id"], "view_count")
         ends = touched.select(self.window.end(F.col("number")).alias("window_end"))
-        ranking = rank_windows(counts, "item_id", self.top).join(ends, "window_end", "left_semi")
+        ranking = rank_levels(levels, self.window, "view_count", "item_id", self.top)
+        ranking = ranking.join(ends, "window_end", "left_semi")
         return materialize(ranking.withColumn("window_date", utc_date("window_end")), folder)
 
     def _reranked(self, added: DataFrame, delivery: str, folder: str) -> DataFrame:
@@ -182,6 +184,15 @@ def merge_item_files(
     return table.read()
 
 
+def merge_topic(
+    spark: SparkSession, source: str, archive: str, quarantine: str, topic: str = DEFAULT_TOPIC
+) -> DataFrame:
+    """Insert the events of the topic that the event archive lacks."""
+    table = EventArchive(spark, archive)
+    table.merge(screened_topic_events(spark, source, quarantine, topic), "topic")
+    return table.read()
+
+
 def refresh_hot_items(
     spark: SparkSession,
     source: str,
@@ -224,3 +235,9 @@ def store_daily_audiences(events: DataFrame, path: str) -> DataFrame:
     writer = audiences.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy="view_date")
     return read_table(events.sparkSession, path, audiences.schema)
+
+
+def weekly_reach(spark: SparkSession, source: str, store: str, output: str) -> DataFrame:
+    """Add whole days of item events to the stored sketches, and estimate weekly reach from them."""
+    audiences = store_daily_audiences(read_item_events(spark, source), store)
+    return write_table(sketches.weekly_reach(audiences), output)

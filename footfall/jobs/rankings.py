@@ -7,7 +7,7 @@ from footfall.analytics.items import LAST_HOUR, TOP_ITEMS
 from footfall.analytics.web import LAST_MINUTE, TOP_URLS
 from footfall.functions.time import SlidingWindow
 from footfall.jobs.ingest import screened_item_events, screened_requests
-from footfall.sinks.reports import ITEM_REPORT, URL_REPORT, render, write_reports
+from footfall.sinks.reports import render, write_reports
 from footfall.sinks.tables import write_table
 from footfall.storage import materialize
 
@@ -39,7 +39,7 @@ def hot_items_report(
     """Write the item ranking as one text block per window, with times shown in the given zone."""
     events = screened_item_events(spark, source, quarantine)
     ranking = items.hot_items(events, SlidingWindow(size, slide), top)
-    reports = materialize(render(ranking, "item_id", ITEM_REPORT, zone))
+    reports = materialize(render(ranking, "item_id", zone))
     write_reports(reports, output)
     return reports
 
@@ -72,7 +72,7 @@ def hot_urls_report(
     """Write the URL ranking as one text block per window, with times shown in the log's zone."""
     requests = screened_requests(spark, source, quarantine, zone)
     ranking = web.hot_urls(requests, SlidingWindow(size, slide), top)
-    reports = materialize(render(ranking, "url", URL_REPORT, zone))
+    reports = materialize(render(ranking, "url", zone))
     write_reports(reports, output)
     return reports
 

@@ -3,13 +3,14 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.time import SlidingWindow
+from footfall.functions.events import known
+from footfall.functions.time import SlidingWindow, period
 from footfall.operators.skew import lookup
-from footfall.operators.sliding import Span, per_slide, window_totals
-from footfall.storage import materialize
+from footfall.operators.sliding import per_slide, per_window, slide_levels
+from footfall.storage import materialize, temporary_folder
 
 # From this many windows per event on, ruling keys out is cheaper than counting them all.
 _PRUNE_FROM_OVERLAP = 48
@@ -33,42 +34,61 @@ def rank_windows(counts: DataFrame, key: str, n: int) -> DataFrame:
     return top_n(counts, ["window_end"], "view_count", key, n)
 
 
+def rank_levels(
+    levels: DataFrame, window: SlidingWindow, by: str, key: str, n: int, within: Sequence[str] = ()
+) -> DataFrame:
+    """Keep the top ``n`` of every window, or of every group ``within`` it, from sliding levels.
+
+    Levels that cover the same windows compete with each other in all of them. So only their top
+    ``n`` are expanded, and the long tail of rare keys never is.
+    """
+    best = top_n(levels, [*within, "first", "last"], by, key, n).drop("rank")
+    return top_n(per_window(best, window), ["window_end", *within], by, key, n)
+
+
 def top_n_per_window(events: DataFrame, key: str, window: SlidingWindow, n: int) -> DataFrame:
     """Find the ``n`` most frequent keys of every window.
 
     Returns ``window_end``, ``rank``, the key and ``view_count``.
     """
-    slides = per_slide(events, [key], window, view_count=F.count("*"))
-    overlap = window.size // window.slide
-    if overlap >= _PRUNE_FROM_OVERLAP:
-        slides = _contenders(materialize(slides), key, math.ceil(overlap / 3), n)
-    span = Span(F.col("first"), F.col("last"), {"view_count": F.col("view_count")})
-    return rank_windows(window_totals(slides, [key], window, span), key, n)
+    if window.size >= _PRUNE_FROM_OVERLAP * window.slide:
+        slides = _contending_slides(events.where(known(key)), key, window, n)
+    else:
+        slides = per_slide(events, [key], window, view_count=F.count("*"))
+    return rank_levels(slide_levels(slides, [key], "view_count"), window, "view_count", key, n)
 
 
-def _contenders(slides: DataFrame, key: str, run_length: int, n: int) -> DataFrame:
-    """Cut the slides' spans into runs of windows, and drop a key from runs it cannot rank in.
+def _contending_slides(events: DataFrame, key: str, window: SlidingWindow, n: int) -> DataFrame:
+    """Count a key per slide only for those windows in which it has a chance to rank.
 
-    The events that lie in every window of a run give a lower bound on a key's count, and those
-    that lie in any window give an upper bound. A key whose upper bound is below the lower bounds
-    of ``n`` others is out, so the ranking stays exact.
+    Time is cut into blocks of half a window, and a run is the windows that start in one block. All
+    of them hold the whole next block, so its n-th highest count is a bar that a key must reach.
+    To do so it needs an even share of the bar in one of the few blocks that the run touches.
     """
-    runs = F.sequence(F.floor(F.col("first") / run_length), F.floor(F.col("last") / run_length))
-    start = F.col("run") * run_length
-    pieces = slides.withColumn("run", F.explode(runs)).withColumns(
-        {"first": F.greatest("first", start), "last": F.least("last", start + run_length - 1)}
-    )
-    lower_bounds = (
-        pieces.where(F.col("last") - F.col("first") + 1 == run_length)
-        .groupBy("run", key)
-        .agg(F.sum("view_count").alias("bar"))
-    )
-    bars = materialize(
-        top_n(lower_bounds, ["run"], "bar", key, n).where(F.col("rank") == n).select("run", "bar")
-    )
-    upper_bound = F.sum("view_count").over(Window.partitionBy("run", key))
-    return (
-        lookup(pieces, bars, ["run"], "left", table_rows=bars.count())
-        .withColumn("upper_bound", upper_bound)
-        .where(F.col("upper_bound") >= F.coalesce("bar", F.lit(0)))
+    length = window.size // window.slide // 2
+    touched = 1 + math.ceil((window.size - window.slide) / (length * window.slide))
+    block = period("ts", length * window.slide).alias("block")
+    run, fingerprint = F.col("run"), F.xxhash64(key).alias("fingerprint")
+
+    def runs_touching(number: Column) -> Column:
+        return F.explode(F.sequence(number - touched + 1, number)).alias("run")
+
+    with temporary_folder(events.sparkSession) as folder:
+        blocks = materialize(events.groupBy(block, key).count(), folder)
+        last_places = top_n(blocks, ["block"], "count", key, n).where(F.col("rank") == n)
+        bars = materialize(last_places.selectExpr("block - 1 AS run", "count AS bar"), folder)
+        claims = blocks.select("*", runs_touching(F.col("block")))
+        contenders = materialize(
+            lookup(claims, bars, ["run"], "left", table_rows=bars.count())
+            .where(F.col("count") * touched >= F.coalesce("bar", F.lit(0)))
+            .select("run", fingerprint)
+            .distinct()
+        )
+
+    # Keys are matched by hash to keep the table narrow. A collision only adds a contender.
+    tagged = events.select(key, "ts", fingerprint, runs_touching(block))
+    slides = per_slide(tagged, [key, *contenders.columns], window, view_count=F.count("*"))
+    kept = lookup(slides, contenders, contenders.columns, "left_semi", contenders.count())
+    return kept.withColumns(
+        {"first": F.greatest("first", run * length), "last": F.least("last", (run + 1) * length - 1)}
     )

@@ -3,6 +3,10 @@
 Grouping by Spark's ``window`` copies each event into every window that holds it and shuffles the
 copies. Here events are first aggregated per slide. Each aggregate then enters a running sum in its
 first window and leaves it after its last, so what is shuffled does not depend on the overlap.
+
+The result is a table of *levels*: one row for each run of windows, numbered ``first`` to ``last``,
+in which a key's totals stay the same. Filter or rank the levels before :func:`per_window` expands
+them.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,8 +18,8 @@ from pyspark.sql import functions as F
 from footfall.functions.events import known
 from footfall.functions.time import SlidingWindow
 
-# Running sums start afresh after this many steps, which bounds the rows sorted together.
-_STEPS_PER_STRETCH = 2048
+# Running sums start afresh every 2**11 steps, which bounds the rows that are sorted together.
+_STRETCH_BITS = 11
 
 
 class Span(NamedTuple):
@@ -26,49 +30,41 @@ class Span(NamedTuple):
     amounts: Mapping[str, Column]
 
 
-def span_totals(rows: DataFrame, keys: Sequence[str], *spans: Span) -> DataFrame:
-    """Add up, per key and ``step``, the amounts of all spans that cover the step.
+def span_levels(rows: DataFrame, keys: Sequence[str], *spans: Span) -> DataFrame:
+    """Add up the overlapping spans of each key into levels.
 
     Every row gives each of ``spans``; an empty or null span is skipped. Steps that no span covers
-    give no row. Aggregate ``rows`` by key and span first.
+    belong to no level. Aggregate ``rows`` by key and span first.
     """
     names = list(dict.fromkeys(name for span in spans for name in span.amounts))
     described = (
         F.struct(
-            span.first.alias("_first"),
-            span.last.alias("_last"),
+            span.first.alias("first"),
+            span.last.alias("last"),
             *(span.amounts.get(name, F.lit(0)).alias(name) for name in names),
         )
         for span in spans
     )
-    first, last = F.col("_first"), F.col("_last")
-    stretches = F.sequence(F.floor(first / _STEPS_PER_STRETCH), F.floor(last / _STEPS_PER_STRETCH))
-    stretch_start = F.col("_stretch") * _STEPS_PER_STRETCH
-    enters = F.greatest(first, stretch_start)
-    leaves = F.least(last + 1, stretch_start + _STEPS_PER_STRETCH)
-    edges = F.array(
-        F.struct(enters.alias("_at"), F.lit(1).alias("_sign")),
-        F.struct(leaves.alias("_at"), F.lit(-1).alias("_sign")),
-    )
+    stretches = f"sequence(first >> {_STRETCH_BITS}, last >> {_STRETCH_BITS})"
+    enters = f"struct(greatest(first, _stretch << {_STRETCH_BITS}) AS _at, 1 AS _sign)"
+    leaves = f"struct(least(last + 1, (_stretch + 1) << {_STRETCH_BITS}) AS _at, -1 AS _sign)"
     changes = (
         rows.select(*keys, F.inline(F.array(*described)))
-        .where(first <= last)
-        .withColumn("_stretch", F.explode(stretches))
-        .select(*keys, "_stretch", *names, F.inline(edges))
+        .where("first <= last")
+        .selectExpr("*", f"explode({stretches}) AS _stretch")
+        .selectExpr("*", f"inline(array({enters}, {leaves}))")
     )
 
     in_order = Window.partitionBy(*keys, "_stretch").orderBy("_at")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     levels = changes.select(
         *keys,
-        "_at",
-        F.lead("_at").over(in_order).alias("_until"),
+        F.col("_at").alias("first"),
+        (F.lead("_at").over(in_order) - 1).alias("last"),
         F.sum("_sign").over(so_far).alias("_open_spans"),
         *(F.sum(F.col(name) * F.col("_sign")).over(so_far).alias(name) for name in names),
     )
-    return levels.where((F.col("_open_spans") > 0) & (F.col("_until") > F.col("_at"))).select(
-        *keys, F.explode(F.sequence("_at", F.col("_until") - 1)).alias("step"), *names
-    )
+    return levels.where("_open_spans > 0 AND first <= last").drop("_open_spans")
 
 
 def per_slide(
@@ -82,31 +78,21 @@ def per_slide(
     )
 
 
-def window_totals(
-    rows: DataFrame, keys: Sequence[str], window: SlidingWindow, *spans: Span
-) -> DataFrame:
-    """Like :func:`span_totals`, where the steps are window numbers, shown as ``window_end``."""
-    totals = span_totals(rows, keys, *spans)
-    return totals.select(window.end(F.col("step")).alias("window_end"), "*").drop("step")
-
-
-def window_sums(
-    events: DataFrame, keys: Sequence[str], window: SlidingWindow, **sums: Column
-) -> DataFrame:
-    """Evaluate additive aggregates, such as counts and sums, per key and non-empty window."""
+def slide_levels(slides: DataFrame, keys: Sequence[str], *sums: str) -> DataFrame:
+    """Turn the additive columns ``sums`` of :func:`per_slide` into levels."""
     span = Span(F.col("first"), F.col("last"), {name: F.col(name) for name in sums})
-    return window_totals(per_slide(events, keys, window, **sums), keys, window, span)
+    return span_levels(slides, keys, span)
 
 
-def window_counts(events: DataFrame, keys: Sequence[str], window: SlidingWindow) -> DataFrame:
-    """Count the events per key and window: ``window_end``, the keys and ``view_count``."""
-    return window_sums(events, keys, window, view_count=F.count("*"))
+def count_levels(events: DataFrame, keys: Sequence[str], window: SlidingWindow) -> DataFrame:
+    """Return the levels of each key's number of events, ``view_count``."""
+    return slide_levels(per_slide(events, keys, window, view_count=F.count("*")), keys, "view_count")
 
 
-def window_distinct_counts(
+def distinct_levels(
     events: DataFrame, keys: Sequence[str], member: str, window: SlidingWindow
 ) -> DataFrame:
-    """Like :func:`window_counts`, plus ``members``: the exact number of distinct ``member`` values.
+    """Like :func:`count_levels`, plus ``members``: the exact number of distinct ``member`` values.
 
     A member counts from the first window that its previous appearance does not already cover, so
     no set of members is ever held in memory.
@@ -118,10 +104,21 @@ def window_distinct_counts(
         .groupBy(*keys, "first", "new_from", "last")
         .agg(F.sum("view_count").alias("view_count"), F.count("*").alias("members"))
     )
-    return window_totals(
+    return span_levels(
         combined,
         keys,
-        window,
         Span(F.col("first"), F.col("last"), {"view_count": F.col("view_count")}),
         Span(F.col("new_from"), F.col("last"), {"members": F.col("members")}),
     )
+
+
+def per_window(levels: DataFrame, window: SlidingWindow) -> DataFrame:
+    """Repeat each row for each of its windows, with ``window_end`` for ``first`` and ``last``."""
+    numbered = levels.withColumn("_number", F.explode(F.sequence("first", "last")))
+    ends = numbered.select(window.end(F.col("_number")).alias("window_end"), "*")
+    return ends.drop("_number", "first", "last")
+
+
+def window_counts(events: DataFrame, keys: Sequence[str], window: SlidingWindow) -> DataFrame:
+    """Count the events per key and non-empty window: ``window_end``, the keys, ``view_count``."""
+    return per_window(count_levels(events, keys, window), window)

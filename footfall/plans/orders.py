@@ -7,6 +7,7 @@ from footfall.analytics import orders
 from footfall.jobs import alerts, maintenance
 from footfall.plans import sql
 from footfall.plans.workspace import outputs
+from footfall.sinks.tables import write_table
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming import alerts as live_alerts
 from footfall.streaming.replay import DELIVERIES, replaying, split_evenly
@@ -36,6 +37,15 @@ def order_outcomes(spark: SparkSession, warehouse: str) -> DataFrame:
     return alerts.order_outcomes(spark, source, **outputs(spark, "paid", "timed_out", "rejects"))
 
 
+SINK_RESULTS_SQL = ORDER_OUTCOMES_SQL
+
+
+def sink_results(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The order outcomes, handed to other systems as text with one JSON record per line."""
+    outcomes = orders.outcomes(Warehouse(spark, warehouse).orders())
+    return write_table(outcomes, file_format="json", **outputs(spark, "path"))
+
+
 STREAM_ORDER_OUTCOMES_SQL = ORDER_OUTCOMES_SQL
 
 

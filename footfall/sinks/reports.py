@@ -19,23 +19,32 @@ class ReportLayout:
     first_place: int
 
 
-# The published report formats, which readers of the reports rely on character by character.
-ITEM_REPORT = ReportLayout(
-    header="=====================================\nTime: %s.0\n",
-    entry="No%d: GoodsId=%s ViewCount=%d\n",
-    footer="=====================================\n\n",
-    first_place=0,
-)
-URL_REPORT = ReportLayout(
-    header="=====================\nTime: %s.0\n",
-    entry="No%d: URL: %s Views: %d\n",
-    footer="=====================\n",
-    first_place=1,
-)
-
-
-def render(ranking: DataFrame, key: str, layout: ReportLayout, zone: str = "UTC") -> DataFrame:
+# The published report formats by ranked column. Their readers rely on every character.
+LAYOUTS = {
+    "item_id": ReportLayout(
+        header="=====================================\nTime: %s.0\n",
+        entry="No%d: GoodsId=%s ViewCount=%d\n",
+        footer="=====================================\n\n",
+        first_place=0,
+    ),
+    "url": ReportLayout(
+        header="=====================\nTime: %s.0\n",
+        entry="No%d: URL: %s Views: %d\n",
+        footer="=====================\n",
+        first_place=1,
+    ),
+    "ip": ReportLayout(
+        header="=====================\nTime: %s.0\n",
+        entry="No%d: IP: %s Views: %d\n",
+        footer="=====================\n",
+        first_place=1,
+    ),
+}
+
+
+def render(ranking: DataFrame, key: str, zone: str = "UTC") -> DataFrame:
     """Turn a top-N ranking into one ``report`` per ``window_end``, with times shown in ``zone``."""
+    layout = LAYOUTS[key]
     place = F.col("rank") - 1 + layout.first_place
     entry = F.format_string(layout.entry, place, F.col(key).cast("string"), "view_count")
     entries = F.sort_array(F.collect_list(F.struct("rank", entry.alias("text"))))["text"]

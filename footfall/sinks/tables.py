@@ -1,4 +1,4 @@
-"""Parquet tables that a job writes whole, or batch by batch."""
+"""Tables that a job writes whole, or batch by batch."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,21 +16,29 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} is not the output of an earlier run and is left as it is")
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet"
+) -> DataFrame:
     """Read the columns of ``schema`` from a table. One that was never written is empty."""
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     paths = [path] if storage.exists(spark, path) else []
-    return spark.read.schema(columns).parquet(*paths).select(*columns.names)
+    return spark.read.load(paths, file_format, columns).select(*columns.names)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, partition_by: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """Store ``rows`` in place of an earlier run's output, and return them as stored."""
     require_replaceable(rows.sparkSession, path)
-    writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
-    return read_table(rows.sparkSession, path, rows.schema)
+    rows.write.save(path, file_format, "overwrite", partition_by, partitionOverwriteMode="static")
+    return read_table(rows.sparkSession, path, rows.schema, file_format)
+
+
+def batch_folder(path: str, batch_id: int) -> str:
+    """Return the folder of a table that holds one micro-batch. The names sort by batch."""
+    return f"{path}/batch={batch_id:010d}"
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Add a micro-batch's rows to a table. Repeating the batch after a stop adds nothing twice."""
-    rows.write.parquet(f"{path}/batch={batch_id}", mode="overwrite")
+    rows.write.parquet(batch_folder(path, batch_id), mode="overwrite")

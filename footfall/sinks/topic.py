@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall import storage
-from footfall.sources.topic import DEFAULT_TOPIC, kafka_servers, read_topic_folder
+from footfall.sources.topic import DEFAULT_TOPIC, kafka_servers, read_topic
 
 # monotonically_increasing_id keeps the row's number within its task in this many low bits.
 _ROW_NUMBER_BITS = 33
@@ -27,11 +27,11 @@ def publish(lines: DataFrame, destination: str, topic: str = DEFAULT_TOPIC) -> N
     """
     messages = to_messages(lines, topic)
     if servers := kafka_servers(destination):
-        messages.write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+        messages.write.save(format="kafka", **servers)
         return
 
     spark = lines.sparkSession
-    earlier = read_topic_folder(spark, storage.make_folder(spark, destination), topic)
+    earlier = read_topic(spark, storage.make_folder(spark, destination), topic)
     next_offset = earlier.agg(F.coalesce(F.max("record_offset") + 1, F.lit(0))).first()[0]
     row_number = F.monotonically_increasing_id().bitwiseAND(2**_ROW_NUMBER_BITS - 1)
     messages.select(

@@ -53,6 +53,11 @@ def with_timestamp(records: DataFrame) -> DataFrame:
     return records.withColumn("ts", event_timestamp(F.col("event_time"))).drop("event_time")
 
 
+def read_item_events(spark: SparkSession, path: str) -> DataFrame:
+    """Read the typed item events that have a time. Their other fields may be null."""
+    return with_timestamp(read_records(spark, path, ITEM_EVENTS)).where(F.isnotnull("ts"))
+
+
 def _validate(records: DataFrame, key: str, missing_key: str) -> DataFrame:
     reason = F.when(F.isnull(key), missing_key).when(F.isnull("ts"), "bad_time")
     return with_timestamp(records).withColumn("reject_reason", reason)

@@ -25,9 +25,11 @@ _KAFKA_SCHEME = "kafka://"
 _PADDING = "".join(chr(code) for code in range(0x21))
 
 
-def kafka_servers(location: str) -> str | None:
-    """Return the bootstrap servers of a ``kafka://`` location, or None for a folder."""
-    return location.removeprefix(_KAFKA_SCHEME) if location.startswith(_KAFKA_SCHEME) else None
+def kafka_servers(location: str) -> dict[str, str]:
+    """Return the connector option for a ``kafka://`` location, or nothing for a folder."""
+    if not location.startswith(_KAFKA_SCHEME):
+        return {}
+    return {"kafka.bootstrap.servers": location.removeprefix(_KAFKA_SCHEME)}
 
 
 def from_kafka_columns(messages: DataFrame) -> DataFrame:
@@ -39,9 +41,11 @@ def _of_topic(records: DataFrame, topic: str) -> DataFrame:
     return records.where(F.isnull("topic") | (F.col("topic") == topic)).select(*RECORD_COLUMNS)
 
 
-def read_topic_folder(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Read all records of ``topic`` that a folder holds now."""
-    stored = spark.read.schema(FOLDER_RECORDS).parquet(folder, recursiveFileLookup=True)
+def read_topic(spark: SparkSession, source: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Read all records that a topic holds now."""
+    if servers := kafka_servers(source):
+        return from_kafka_columns(spark.read.load(format="kafka", subscribe=topic, **servers))
+    stored = spark.read.schema(FOLDER_RECORDS).parquet(source, recursiveFileLookup=True)
     return _of_topic(stored, topic)
 
 
@@ -61,12 +65,10 @@ def stream_topic(
     if starting not in ("earliest", "latest"):
         raise ValueError(f"starting must be 'earliest' or 'latest', got {starting!r}")
     if servers := kafka_servers(source):
-        options = {"kafka.bootstrap.servers": servers, "subscribe": topic}
+        options = {**servers, "subscribe": topic, "startingOffsets": starting}
         if max_per_batch:
             options["maxOffsetsPerTrigger"] = max_per_batch
-        return from_kafka_columns(
-            spark.readStream.load(format="kafka", startingOffsets=starting, **options)
-        )
+        return from_kafka_columns(spark.readStream.load(format="kafka", **options))
 
     records = _of_topic(stream_records(spark, source, FOLDER_RECORDS, max_per_batch), topic)
     if starting == "earliest":

@@ -8,7 +8,7 @@ from footfall.analytics.items import LAST_HOUR, TOP_ITEMS
 from footfall.functions.events import is_cart, is_purchase, is_view, known
 from footfall.functions.time import DAY, SlidingWindow, utc_date
 from footfall.operators.ranking import rank_windows
-from footfall.sinks.tables import read_table, write_batch
+from footfall.sinks.tables import batch_folder, read_table, write_batch
 from footfall.sinks.upsert import DEFAULT_BUCKETS, PartitionedTable, bucket_of
 from footfall.sources.topic import DEFAULT_TOPIC, POSITION, stream_topic
 from footfall.streaming import feeds
@@ -119,7 +119,7 @@ def early_hot_items(
     )
 
     def revise(changed: DataFrame, revision: int) -> None:
-        previous = read_table(spark, f"{output}/batch={revision - 1}", LEADERBOARD)
+        previous = read_table(spark, batch_folder(output, revision - 1), LEADERBOARD)
         changed.persist()
         try:
             board = _revised_board(previous.where("is_open"), changed, lateness, top)

@@ -1,4 +1,8 @@
-"""Live rankings of items, URLs and addresses. A window is published once, when it closes."""
+"""Live rankings of items, URLs and addresses.
+
+A window is published once, when it closes: to the table ``output`` and, if a ``reports`` folder is
+given, also as a block of text.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +13,8 @@ from footfall.analytics.web import LAST_MINUTE, LOG_LATENESS, TOP_URLS
 from footfall.functions.events import is_get, is_view
 from footfall.functions.time import SlidingWindow
 from footfall.operators.ranking import rank_windows
-from footfall.sinks.tables import read_table, write_batch
+from footfall.sinks.reports import render, write_reports
+from footfall.sinks.tables import batch_folder, read_table, write_batch
 from footfall.sources.lines import parse_access_log, parse_item_lines, stream_lines
 from footfall.sources.topic import DEFAULT_TOPIC, POSITION, stream_topic
 from footfall.streaming.event_time import CLOCK, clock_window, on_event_time
@@ -24,16 +29,26 @@ def closed_window_counts(events: DataFrame, key: str, window: SlidingWindow) ->
 
 
 def _ranking_job(
-    counts: DataFrame, key: str, top: int, output: str, checkpoint: str, aside: DataStreamWriter
+    counts: DataFrame,
+    top: int,
+    output: str,
+    reports: str | None,
+    quarantine: DataStreamWriter,
+    checkpoint: str,
+    zone: str = "UTC",
 ) -> LiveJob:
     """Rank closed windows. All counts of a window leave the state in the same micro-batch."""
     spark = counts.sparkSession
+    _, key, _ = counts.columns
     schema = rank_windows(counts, key, top).schema
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_batch(rank_windows(batch, key, top), output, batch_id)
+        if reports:
+            ranking = read_table(spark, batch_folder(output, batch_id), schema)
+            write_reports(render(ranking, key, zone), batch_folder(reports, batch_id))
 
-    writers = {"output": counts.writeStream.foreachBatch(publish), "quarantine": aside}
+    writers = {"output": counts.writeStream.foreachBatch(publish), "quarantine": quarantine}
     return LiveJob(spark, checkpoint, writers, lambda: read_table(spark, output, schema))
 
 
@@ -47,13 +62,14 @@ def hot_items(
     size: int = LAST_HOUR.size,
     slide: int = LAST_HOUR.slide,
     top: int = TOP_ITEMS,
+    reports: str | None = None,
     max_files: int | None = None,
 ) -> LiveJob:
     """Keep ranking the most viewed items as item event files arrive."""
     feed = screen_lines(parse_item_lines(stream_lines(spark, source, max_files)), quarantine)
     views = on_event_time(feed.events, checkpoint, lateness, keep=is_view())
     counts = closed_window_counts(views, "item_id", SlidingWindow(size, slide))
-    return _ranking_job(counts, "item_id", top, output, checkpoint, feed.quarantine)
+    return _ranking_job(counts, top, output, reports, feed.quarantine, checkpoint)
 
 
 def hot_items_from_topic(
@@ -68,6 +84,7 @@ def hot_items_from_topic(
     size: int = LAST_HOUR.size,
     slide: int = LAST_HOUR.slide,
     top: int = TOP_ITEMS,
+    reports: str | None = None,
     retention: int = TOPIC_RETENTION,
     max_per_batch: int | None = None,
 ) -> LiveJob:
@@ -77,7 +94,7 @@ def hot_items_from_topic(
     views = on_event_time(feed.events, checkpoint, lateness, keep=is_view())
     once = views.select(*POSITION, CLOCK, "item_id").dropDuplicates([*POSITION, CLOCK])
     counts = closed_window_counts(once, "item_id", SlidingWindow(size, slide))
-    return _ranking_job(counts, "item_id", top, output, checkpoint, feed.quarantine)
+    return _ranking_job(counts, top, output, reports, feed.quarantine, checkpoint)
 
 
 def hot_requests(
@@ -92,6 +109,7 @@ def hot_requests(
     size: int = LAST_MINUTE.size,
     slide: int = LAST_MINUTE.slide,
     top: int = TOP_URLS,
+    reports: str | None = None,
     max_files: int | None = None,
 ) -> LiveJob:
     """Keep ranking GET requests by url or by ip as web log files arrive."""
@@ -100,4 +118,4 @@ def hot_requests(
     feed = screen_lines(parse_access_log(stream_lines(spark, source, max_files), zone), quarantine)
     requests = on_event_time(feed.events, checkpoint, lateness, keep=is_get())
     counts = closed_window_counts(requests, by, SlidingWindow(size, slide))
-    return _ranking_job(counts, by, top, output, checkpoint, feed.quarantine)
+    return _ranking_job(counts, top, output, reports, feed.quarantine, checkpoint, zone)

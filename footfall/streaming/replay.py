@@ -14,8 +14,8 @@ from footfall.streaming.job import LiveJob
 DELIVERIES = 3
 
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-_ROWS_PER_STATE_PARTITION = 500_000
-_MIN_ROWS_PER_FILE = 10_000
+_MIN_ROWS_PER_TASK = 15_000
+_MAX_ROWS_PER_TASK = 2_000_000
 
 
 def split_evenly(rows: DataFrame, order: Column, parts: int) -> tuple[Column, int]:
@@ -54,7 +54,7 @@ class Replay:
             f"{feed}/waiting",
             format=form,
             partitionBy="delivery",
-            maxRecordsPerFile=max(_MIN_ROWS_PER_FILE, row_count // files + 1),
+            maxRecordsPerFile=max(_MIN_ROWS_PER_TASK, row_count // files + 1),
         )
         self._feeds.append(feed)
         self._row_count += row_count
@@ -70,9 +70,6 @@ class Replay:
 
     def run(self, job: LiveJob, close: bool = True) -> DataFrame:
         """Deliver everything, ``close`` what is open at the end, and return the job's results."""
-        partitions = max(
-            self.spark.sparkContext.defaultParallelism, self._row_count // _ROWS_PER_STATE_PARTITION
-        )
         for delivery in range(self._deliveries):
             for feed in self._feeds:
                 waiting = f"{feed}/waiting/delivery={delivery}"
@@ -82,11 +79,17 @@ class Replay:
             if closing:
                 send_heartbeat(self.spark, job.checkpoint, END_OF_TIME)
             # The next delivery's batch acts on the new watermark, so no empty batch is needed.
-            settings = {SHUFFLE_PARTITIONS: partitions, _EMPTY_BATCHES: closing}
+            settings = {SHUFFLE_PARTITIONS: self._state_partitions(), _EMPTY_BATCHES: closing}
             with session_settings(self.spark, settings):
                 job.catch_up()
         return job.results()
 
+    def _state_partitions(self) -> int:
+        """Size the state by the input, as Spark cannot adapt the partitions of a stream."""
+        cores = self.spark.sparkContext.defaultParallelism
+        worthwhile = min(cores, self._row_count // _MIN_ROWS_PER_TASK)
+        return max(2, worthwhile, self._row_count // _MAX_ROWS_PER_TASK)
+
 
 @contextmanager
 def replaying(spark: SparkSession, deliveries: int = DELIVERIES) -> Iterator[Replay]:

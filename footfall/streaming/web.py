@@ -9,9 +9,9 @@ from footfall.analytics.web import LAST_MINUTE, LOG_LATENESS, TOP_URLS, get_requ
 from footfall.functions.events import is_get, known
 from footfall.functions.time import MINUTE, SlidingWindow
 from footfall.operators.lateness import windows_missed, with_newest
-from footfall.operators.ranking import rank_windows
-from footfall.operators.sliding import Span, per_slide, window_totals
-from footfall.sinks.tables import read_table, write_batch
+from footfall.operators.ranking import rank_levels
+from footfall.operators.sliding import Span, per_slide, per_window, span_levels
+from footfall.sinks.tables import batch_folder, read_table, write_batch
 from footfall.sources.lines import NUMBERED_LINES, parse_access_log, stream_lines
 from footfall.sources.records import stream_records
 from footfall.streaming.event_time import CLOCK, on_event_time, with_heartbeats
@@ -64,7 +64,8 @@ class _AuditedRanking:
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Judge a batch's requests, publish the windows that it closes and carry the rest over."""
-        earlier = read_table(self.spark, f"{self.output}/progress/batch={batch_id - 1}", PROGRESS)
+        last_progress = batch_folder(f"{self.output}/progress", batch_id - 1)
+        earlier = read_table(self.spark, last_progress, PROGRESS)
         batch.persist()
         times = earlier.unionByName(batch, allowMissingColumns=True)
         before, arrived = times.agg(F.max("newest_second"), F.max(F.unix_seconds("ts"))).first()
@@ -84,10 +85,11 @@ class _AuditedRanking:
         late = read_table(self.spark, f"{self.output}/late", f"{_SLIDES}, missed int")
         first, last_missed = F.col("first"), F.col("first") + F.col("missed") - 1
         missed = Span(first, last_missed, {"dropped_count": F.col("requests")})
+        dropped = per_window(span_levels(late, ["url"], missed), self.window)
         ranking = read_table(self.spark, f"{self.output}/ranking", RANKING)
-        return ranking.join(
-            window_totals(late, ["url"], self.window, missed), ["window_end", "url"], "left"
-        ).select(*ranking.columns, F.coalesce("dropped_count", F.lit(0)).alias("dropped_count"))
+        return ranking.join(dropped, ["window_end", "url"], "left").select(
+            *ranking.columns, F.coalesce("dropped_count", F.lit(0)).alias("dropped_count")
+        )
 
     def _judged(self, requests: DataFrame, newest_before: int | None) -> DataFrame:
         carried = F.timestamp_seconds(F.lit(newest_before).cast("bigint"))
@@ -105,8 +107,9 @@ class _AuditedRanking:
         first_open = self.window.first(F.timestamp_seconds(F.lit(newest - self.lateness)))
         last_closed = F.least("last", first_open - 1)
         closed = Span(F.col("first"), last_closed, {"view_count": F.col("requests")})
-        counts = window_totals(pending, ["url"], self.window, closed)
-        write_batch(rank_windows(counts, "url", self.top), f"{self.output}/ranking", batch_id)
+        levels = span_levels(pending, ["url"], closed)
+        ranking = rank_levels(levels, self.window, "view_count", "url", self.top)
+        write_batch(ranking, f"{self.output}/ranking", batch_id)
         rest = pending.withColumn("first", F.greatest("first", first_open)).where("first <= last")
         rest.write.parquet(f"{self.checkpoint}/open/{batch_id % 2}", mode="overwrite")
 
