@@ -34,11 +34,12 @@ def with_segment(
     shoppers = materialize(shoppers)
     logs = [F.log1p(name) for name in COUNTS]
     point = array_to_vector(F.array(*logs)).alias("features")
-    spread = shoppers.agg(sum(map(F.var_pop, logs)) * F.count("*")).first()[0]
-    if not spread:
+    points = materialize(shoppers.groupBy(*COUNTS).count()).select(point, "count")
+    k = min(k, points.count())
+    if k < 2:
         return shoppers.withColumn("segment", F.lit(0))
 
-    points = materialize(shoppers.groupBy(*COUNTS).count()).select(point, "count")
+    spread = shoppers.agg(sum(map(F.var_pop, logs)) * F.count("*")).first()[0]
     models = []
     for seed in range(attempts):
         models.append(KMeans(k=k, seed=seed, weightCol="count", maxIter=100, tol=5e-3).fit(points))

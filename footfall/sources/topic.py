@@ -75,7 +75,7 @@ def stream_topic(
         return records
     start = f"{checkpoint}/start"
     if not storage.exists(spark, f"{start}/_SUCCESS"):
-        present = read_topic_folder(spark, source, topic).groupBy("partition_no")
+        present = read_topic(spark, source, topic).groupBy("partition_no")
         present.agg(F.max("record_offset").alias("skip_to")).write.parquet(start, mode="overwrite")
     return (
         records.join(spark.read.parquet(start), "partition_no", "left")

@@ -10,6 +10,7 @@ from footfall.analytics import logins, orders
 from footfall.functions.events import is_create, is_failure, is_pay, is_purchase, known
 from footfall.functions.time import MINUTE
 from footfall.sinks.tables import read_table, write_batch
+from footfall.storage import cached
 from footfall.streaming import feeds
 from footfall.streaming.event_time import CLOCK, on_event_time, when_final
 from footfall.streaming.job import LiveJob
@@ -103,7 +104,9 @@ def risky_purchases(
 ) -> LiveJob:
     """Flag purchases made shortly after repeated failed logins on the account.
 
-    Each feed has its own watermark, and a purchase is judged when both have passed it.
+    Each feed has its own watermark, and a purchase is judged when both have passed it. Spark keeps
+    only the lower one over a restart, so judging then goes on once both feeds have sent something
+    again, or after a heartbeat.
     """
     shop = feeds.item_events(spark, item_source, max_files).drop("category_id")
     attempts = feeds.login_events(spark, login_source, max_files).drop("ip")
@@ -175,13 +178,10 @@ def route_order_outcomes(
     """
 
     def route(outcomes: DataFrame, batch_id: int) -> None:
-        decided = outcomes.withColumn("decided_ts", orders.decided_ts(deadline))
-        decided = decided.drop("create_ts", "pay_ts").persist()
-        try:
+        timed = outcomes.withColumn("decided_ts", orders.decided_ts(deadline))
+        with cached(timed.drop("create_ts", "pay_ts")) as decided:
             write_batch(decided.where(F.col("status") == orders.PAID), paid, batch_id)
             write_batch(decided.where(F.col("status") == orders.TIMED_OUT), timed_out, batch_id)
-        finally:
-            decided.unpersist()
 
     def read_route(name: str, path: str) -> DataFrame:
         stored = read_table(spark, path, ROUTED_OUTCOMES)

@@ -87,8 +87,7 @@ def when_final(
     )
 
     def decide(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with storage.cached(batch):
             first_end, last_end = batch.agg(F.min("_end"), F.max("_end")).first()
             if first_end is None:
                 return
@@ -97,7 +96,5 @@ def when_final(
             once = batch.where(F.col("_end") == F.greatest(own_end, F.lit(first_end))).drop("_end")
             is_due = F.unix_seconds(decided_at).between(first_end - cadence, last_end - 1)
             write(rule(once).where(is_due), batch_id)
-        finally:
-            batch.unpersist()
 
     return released.writeStream.foreachBatch(decide)

@@ -11,6 +11,7 @@ from footfall.operators.ranking import rank_windows
 from footfall.sinks.tables import batch_folder, read_table, write_batch
 from footfall.sinks.upsert import DEFAULT_BUCKETS, PartitionedTable, bucket_of
 from footfall.sources.topic import DEFAULT_TOPIC, POSITION, stream_topic
+from footfall.storage import cached
 from footfall.streaming import feeds
 from footfall.streaming.event_time import CLOCK, clock_window, on_event_time
 from footfall.streaming.job import LiveJob, append_to, appending_job
@@ -73,12 +74,10 @@ def item_totals(
     )
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        changed.persist()
-        try:
+        with cached(changed):
+            # Reading the batch commits its state, so this must happen even if the change is skipped.
             kept = table.partitions_of(changed).join(changed, "item_id", "left_anti")
             table.apply(f"batch-{batch_id}", lambda: kept.unionByName(changed))
-        finally:
-            changed.unpersist()
 
     writers = {
         "output": totals.writeStream.outputMode("update").foreachBatch(upsert),
@@ -118,15 +117,14 @@ def early_hot_items(
         .select(F.col("window.end").alias("window_end"), "item_id", "view_count", "newest_ts")
     )
 
-    def revise(changed: DataFrame, revision: int) -> None:
-        previous = read_table(spark, batch_folder(output, revision - 1), LEADERBOARD)
-        changed.persist()
-        try:
-            board = _revised_board(previous.where("is_open"), changed, lateness, top)
-            revised = board.select(F.lit(revision).cast("bigint").alias("revision"), "*")
-            write_batch(revised, output, revision)
-        finally:
-            changed.unpersist()
+    def revise(changed: DataFrame, batch_id: int) -> None:
+        with cached(changed):
+            if changed.count() == 0:
+                return
+            earlier = (batch_folder(output, number) for number in reversed(range(batch_id)))
+            latest = next((folder for folder in earlier if storage.exists(spark, folder)), None)
+            previous = spark.read.schema(LEADERBOARD).parquet(*filter(None, [latest]))
+            write_batch(_revised_board(previous, changed, lateness, top), output, batch_id)
 
     writers = {
         "output": counts.writeStream.outputMode("update").foreachBatch(revise),
@@ -135,11 +133,14 @@ def early_hot_items(
     return LiveJob(spark, checkpoint, writers, lambda: read_table(spark, output, LEADERBOARD))
 
 
-def _revised_board(leaders: DataFrame, changed: DataFrame, lateness: int, top: int) -> DataFrame:
+def _revised_board(previous: DataFrame, changed: DataFrame, lateness: int, top: int) -> DataFrame:
     """Counts only grow, so the new leaders are among the old ones and the counts that changed."""
-    contenders = leaders.unionByName(changed, allowMissingColumns=True)
-    times = (F.max("as_of"), F.greatest(F.max("as_of"), F.max("newest_ts")))
-    before, now = contenders.agg(*(F.coalesce(F.unix_seconds(t), F.lit(0)) for t in times)).first()
+    contenders = previous.unionByName(changed, allowMissingColumns=True)
+    revision, before, now = contenders.selectExpr(
+        "coalesce(max(revision) + 1, 0)",
+        "coalesce(unix_seconds(max(as_of)), 0)",
+        "unix_seconds(greatest(max(as_of), max(newest_ts)))",
+    ).first()
     end = F.unix_seconds("window_end")
     counts = (
         contenders.where(end > before - lateness)
@@ -147,7 +148,10 @@ def _revised_board(leaders: DataFrame, changed: DataFrame, lateness: int, top: i
         .agg(F.max("view_count").alias("view_count"))
     )
     return rank_windows(counts, "item_id", top).select(
-        F.timestamp_seconds(F.lit(now)).alias("as_of"), "*", (end > now - lateness).alias("is_open")
+        F.lit(revision).cast("bigint").alias("revision"),
+        F.timestamp_seconds(F.lit(now)).alias("as_of"),
+        "*",
+        (end > now - lateness).alias("is_open"),
     )
 
 

@@ -14,6 +14,7 @@ from footfall.operators.sliding import Span, per_slide, per_window, span_levels
 from footfall.sinks.tables import batch_folder, read_table, write_batch
 from footfall.sources.lines import NUMBERED_LINES, parse_access_log, stream_lines
 from footfall.sources.records import stream_records
+from footfall.storage import cached
 from footfall.streaming.event_time import CLOCK, on_event_time, with_heartbeats
 from footfall.streaming.feeds import screen_lines
 from footfall.streaming.job import LiveJob, appending_job
@@ -66,19 +67,15 @@ class _AuditedRanking:
         """Judge a batch's requests, publish the windows that it closes and carry the rest over."""
         last_progress = batch_folder(f"{self.output}/progress", batch_id - 1)
         earlier = read_table(self.spark, last_progress, PROGRESS)
-        batch.persist()
-        times = earlier.unionByName(batch, allowMissingColumns=True)
-        before, arrived = times.agg(F.max("newest_second"), F.max(F.unix_seconds("ts"))).first()
-        newest = max(before or 0, arrived or 0)
-        slides = self._judged(batch.where(known("seq")), before).persist()
-        try:
-            write_batch(slides.where(F.col("missed") > 0), f"{self.output}/late", batch_id)
-            counted = slides.withColumn("first", F.col("first") + F.col("missed"))
-            self._publish(counted.drop("missed"), newest, batch_id)
-            self._report(earlier, counted, newest, batch_id)
-        finally:
-            slides.unpersist()
-            batch.unpersist()
+        with cached(batch):
+            times = earlier.unionByName(batch, allowMissingColumns=True)
+            before, arrived = times.agg(F.max("newest_second"), F.max(F.unix_seconds("ts"))).first()
+            newest = max(before or 0, arrived or 0)
+            with cached(self._judged(batch.where(known("seq")), before)) as slides:
+                write_batch(slides.where(F.col("missed") > 0), f"{self.output}/late", batch_id)
+                counted = slides.withColumn("first", F.col("first") + F.col("missed"))
+                self._publish(counted.drop("missed"), newest, batch_id)
+                self._report(earlier, counted, newest, batch_id)
 
     def read(self) -> DataFrame:
         """Return the ranking with the requests that each ranked URL has lost so far."""

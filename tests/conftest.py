@@ -17,8 +17,6 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")
         .config("spark.driver.memory", "4g")
-        # The inputs are tiny, so the time goes into planning and not into compiled loops.
-        .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=512m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # An awkward zone, so that any result that depends on the session's zone comes out wrong.
         .config("spark.sql.session.timeZone", "America/St_Johns")

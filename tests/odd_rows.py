@@ -31,11 +31,11 @@ BAD_ITEM_LINES = [
     "1,2.0,3,pv,5",
     "1,２,3,pv,5",
     "+,2,3,pv,5",
-    "﻿1,2,3,pv,5",
+    "\ufeff1,2,3,pv,5",
     "9223372036854775808,2,3,pv,5",
     "1,2,2147483648,pv,5",
     "1,2,3,pv,-1",
-    "1,2,3,pv,5 ",
+    "1,2,3,pv,5\u2028",
     f"1,2,3,pv,{LAST_EVENT_SECOND + 1}",
 ]
 UNUSUAL_ITEM_LINES = [
@@ -106,7 +106,7 @@ def build_odd_warehouse(folder: Path, seed: int = 1) -> str:
     item_lines = texts[:300] + texts[:20] + fresh[:40] + BAD_ITEM_LINES + UNUSUAL_ITEM_LINES
     values = [line.encode() for line in item_lines[150:] + fresh[30:]]
     values += [None, b"1,2,3,p\xffv,5", b"1,2,3,\xed\xa0\x80,5", b"\x00 1\t,2 , 3,\x1fpv ,5\r\n"]
-    records = [(at % 3, at // 3, None, value, START + at) for at, value in enumerate(values)]
+    records = [(100 + at % 3, at // 3, None, value, START + at) for at, value in enumerate(values)]
 
     urls = URLS + [f"/item/{number}" for number in range(60)]
     methods = ["GET"] * 12 + ["POST", "get"]
@@ -114,6 +114,9 @@ def build_odd_warehouse(folder: Path, seed: int = 1) -> str:
         log_line(time, rng.choice(urls), rng.choice(ADDRESSES), rng.choice(methods))
         for time in _times(rng, 700, [5, 60, 300, 300, 1800], pause_every=40)
     ]
+    # Five requests in a minute are four times the mean of 12 earlier ones, but not of 13.
+    for url, earlier in (("/spike", 12), ("/busy", 13)):
+        log += [log_line(START, url)] * earlier + [log_line(START + 600, url)] * 5
     statuses = ["error"] * 12 + ["success", "success", "ERROR", ""]
     types = ["create", "create", "pay", "pay", "cancel", "Pay"]
     accounts = IDS + [1] * 8 + list(range(20, 28))
