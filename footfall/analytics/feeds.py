@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from footfall.functions.time import HOUR, MINUTE, period_start, seconds_between
 from footfall.operators.lateness import with_newest
 from footfall.sources.lines import ITEM_COLUMNS
+from footfall.storage import materialize
 
 
 def stack(feeds: Mapping[str, DataFrame], *columns: str) -> DataFrame:
@@ -28,7 +29,7 @@ def disorder_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
         .otherwise("over_1h")
     )
     return (
-        with_newest(stack(feeds, "seq", "ts"), ["feed"])
+        with_newest(materialize(stack(feeds, "seq", "ts")), ["feed"])
         .groupBy("feed", band.alias("band"))
         .agg(F.count("*").alias("row_count"), F.max(lateness).alias("max_lateness_seconds"))
     )

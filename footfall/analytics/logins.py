@@ -222,7 +222,8 @@ def requests_around_alerts(
         F.col("second_ts").alias("ts"),
     )
     counts = {"requests": F.lit(True), "post_requests": is_post()}
-    counted = sequences.counts_around(materialize(alerts), requests, ["ip"], margin, margin, counts)
+    traffic = materialize(requests.select("seq", "ts", "ip", "method"))
+    counted = sequences.counts_around(materialize(alerts), traffic, ["ip"], margin, margin, counts)
     return counted.withColumnRenamed("ts", "alert_ts").drop("last_event_ts")
 
 

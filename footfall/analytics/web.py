@@ -102,7 +102,7 @@ def late_requests(
 ) -> DataFrame:
     """List the GET requests that a live ranking with that ``lateness`` loses, wholly or in part."""
     return (
-        get_requests(with_newest(requests))
+        get_requests(with_newest(materialize(requests.select("seq", "ts", "method", "url"))))
         .select(
             "seq",
             "url",

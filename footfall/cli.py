@@ -53,6 +53,7 @@ COMMANDS: dict[str, Callable] = {
     "load-logins": ingest.load_logins,
     "validate-lines": ingest.validate_lines,
     "publish-lines": ingest.publish_lines,
+    "create-event-archive": maintenance.create_event_archive,
     "merge-item-files": maintenance.merge_item_files,
     "merge-topic": maintenance.merge_topic,
     "refresh-hot-items": maintenance.refresh_hot_items,

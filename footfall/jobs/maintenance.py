@@ -1,5 +1,6 @@
 """Tables that are kept up to date from increments and not rebuilt from all history."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,17 +13,24 @@ from footfall.jobs.ingest import screened_item_events, screened_orders, screened
 from footfall.operators.ranking import rank_levels
 from footfall.operators.skew import lookup
 from footfall.operators.sliding import per_slide, slide_levels
-from footfall.sinks.tables import read_table, write_table
-from footfall.sinks.upsert import DEFAULT_BUCKETS, PartitionedTable, bucket_of
+from footfall.sinks.tables import read_table, write_partitions, write_table
+from footfall.sinks.upsert import PartitionedTable, bucket_of
 from footfall.sources.lines import ITEM_COLUMNS
 from footfall.sources.records import read_item_events
 from footfall.sources.topic import DEFAULT_TOPIC
 from footfall.storage import materialize, temporary_folder
 
+ORDER_BUCKETS = 256
+_ORDER_IDS_TOGETHER = 2**20
+
 
 @dataclass(frozen=True)
 class EventArchive:
-    """All item events, laid out by date, each with the ``origin`` that it first came from."""
+    """All item events, laid out by date, each with the ``origin`` that it first came from.
+
+    Within a date, every write gets a ``load`` folder of its own. A plain append would also commit
+    whatever files an earlier, killed append had left behind.
+    """
 
     spark: SparkSession
     path: str
@@ -42,9 +50,10 @@ class EventArchive:
         )
 
     def create(self, events: DataFrame, origin: str = "archive") -> None:
-        """Start the archive with ``events`` as they are, unless it has been started already."""
-        if not storage.exists(self.spark, f"{self.path}/_SUCCESS"):
-            write_table(self._rows(events, origin), self.path, "event_date")
+        """Start the archive with ``events`` as they are, unless that has been done already."""
+        if not storage.exists(self.spark, f"{self.path}/_created"):
+            self._write(events, origin, load="initial")
+            storage.touch(self.spark, f"{self.path}/_created")
 
     def merge(self, events: DataFrame, origin: str) -> None:
         """Insert, once each, the events that the archive lacks.
@@ -55,8 +64,11 @@ class EventArchive:
         with temporary_folder(self.spark) as folder:
             offered = materialize(self._rows(events, origin), folder)
             missing = feeds.missing_events(offered, self._table.partitions_of(offered))
-            new_rows = self._rows(missing, origin).hint("rebalance", "event_date")
-            new_rows.write.parquet(self.path, mode="append", partitionBy="event_date")
+            self._write(missing, origin, load=f"merge-{uuid.uuid4().hex}")
+
+    def _write(self, events: DataFrame, origin: str, load: str) -> None:
+        rows = self._rows(events, origin).withColumn("load", F.lit(load))
+        write_partitions(rows, self.path, "event_date", "load")
 
     def read(self) -> DataFrame:
         """Return the archived events."""
@@ -144,11 +156,11 @@ class StoredRanking:
 
 @dataclass(frozen=True)
 class OrderStatusTable:
-    """The current state of every order, laid out in hash buckets of the order id."""
+    """The current state of every order, laid out in buckets of neighbouring order ids."""
 
     spark: SparkSession
     path: str
-    buckets: int = DEFAULT_BUCKETS
+    buckets: int = ORDER_BUCKETS
 
     @property
     def _table(self) -> PartitionedTable:
@@ -161,7 +173,7 @@ class OrderStatusTable:
     def upsert(self, events: DataFrame, increment: str) -> None:
         """Insert new orders and update known ones from a named increment, once."""
         self._table.require_settings(buckets=self.buckets)
-        bucket = bucket_of("order_id", self.buckets)
+        bucket = bucket_of("order_id", self.buckets, _ORDER_IDS_TOGETHER)
 
         def merged() -> DataFrame:
             stored = self._table.partitions_of(events.withColumn("bucket", bucket)).drop("bucket")
@@ -175,6 +187,13 @@ class OrderStatusTable:
         return self._table.read().drop("last_seq", "bucket")
 
 
+def create_event_archive(spark: SparkSession, source: str, archive: str) -> DataFrame:
+    """Start the event archive from typed item events, unless it has been started already."""
+    table = EventArchive(spark, archive)
+    table.create(read_item_events(spark, source))
+    return table.read()
+
+
 def merge_item_files(
     spark: SparkSession, source: str, archive: str, quarantine: str, origin: str = "file"
 ) -> DataFrame:
@@ -218,7 +237,7 @@ def upsert_order_status(
     output: str,
     rejects: str,
     increment: str,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int = ORDER_BUCKETS,
 ) -> DataFrame:
     """Apply an increment of order records to the table of each order's current state.
 
@@ -232,8 +251,7 @@ def upsert_order_status(
 def store_daily_audiences(events: DataFrame, path: str) -> DataFrame:
     """Store the audience sketches of the whole days in ``events``, and return those of all days."""
     audiences = sketches.daily_audiences(events)
-    writer = audiences.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy="view_date")
+    write_partitions(audiences, path, "view_date")
     return read_table(events.sparkSession, path, audiences.schema)
 
 

@@ -80,8 +80,9 @@ def candidates(
 ) -> DataFrame:
     """Score the unseen items that can be among a shopper's best ``n``.
 
-    ``is_popular`` marks the ``n`` with the most viewers overall. ``score`` leaves out the model's
-    divisor, which is the same for all of a shopper's items.
+    ``is_popular`` marks the ``n`` with the most viewers overall. One of those may appear a second
+    time with its full score, from its category. ``score`` leaves out the model's divisor, which is
+    the same for all of a shopper's items.
     """
     latest = F.max(F.when(known("category_id"), F.struct("ts", "category_id"))).alias("latest")
     past = _views(events).where(F.col("ts") < midnight(cutoff))
@@ -95,14 +96,15 @@ def candidates(
     is_popular = F.col("shelf") == _WHOLE_CATALOGUE
     own_taste = F.when(is_popular, 0.0).otherwise(F.col("taken") * F.col("share"))
     common_taste = F.col("viewers") * (prior / max(seen.count(), 1))
-    return offered.groupBy("user_id", "item_id").agg(
-        F.max(own_taste + common_taste).alias("score"), F.max(is_popular).alias("is_popular")
-    )
+    score = (own_taste + common_taste).alias("score")
+    return offered.select("user_id", "item_id", score, is_popular.alias("is_popular"))
 
 
 def best(scored: DataFrame, n: int = SUGGESTIONS) -> DataFrame:
     """Rank each shopper's ``n`` best candidates."""
-    return top_n(scored.drop("is_popular"), ["user_id"], "score", "item_id", n)
+    shortlist = top_n(scored, ["user_id"], "score", "item_id", 2 * n)
+    once = shortlist.groupBy("user_id", "item_id").agg(F.max("score").alias("score"))
+    return top_n(once, ["user_id"], "score", "item_id", n)
 
 
 def hit_report(

@@ -1,6 +1,8 @@
 """Shopper segments: k-means on how much each shopper views, favours, adds to the cart and buys."""
 
-from pyspark.ml.clustering import KMeans
+from itertools import cycle
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,14 +24,30 @@ def activity(events: DataFrame) -> DataFrame:
     )
 
 
+def _fit(points: DataFrame, k: int, good_cost: float, attempts: int) -> KMeansModel:
+    """Start k-means anew until it uses all segments at a ``good_cost``, and keep its best fit."""
+
+    def shortfall(model: KMeansModel) -> tuple[int, float]:
+        used = sum(size > 0 for size in model.summary.clusterSizes)
+        return k - used, model.summary.trainingCost
+
+    estimator = KMeans(k=k, weightCol="count", maxIter=100, tol=5e-3, solver="row")
+    models = []
+    for seed, start in zip(range(attempts), cycle(("k-means||", "random"))):
+        models.append(estimator.setSeed(seed).setInitMode(start).fit(points))
+        if shortfall(models[-1]) <= (0, good_cost):
+            break
+    return min(models, key=shortfall)
+
+
 def with_segment(
     shoppers: DataFrame, k: int = SEGMENTS, max_unexplained: float = 0.38, attempts: int = 8
 ) -> DataFrame:
     """Add each shopper's ``segment``, numbered from the least to the most active.
 
     Counts are compared on a log scale, and shoppers with equal counts are one weighted point.
-    K-means can end in a poor local optimum, so it starts anew, up to ``attempts`` times, until the
-    segments leave at most ``max_unexplained`` of the variance. The best attempt is used.
+    K-means can end in a poor local optimum, so it gets several ``attempts`` at segments that leave
+    at most ``max_unexplained`` of the variance.
     """
     shoppers = materialize(shoppers)
     logs = [F.log1p(name) for name in COUNTS]
@@ -40,12 +58,7 @@ def with_segment(
         return shoppers.withColumn("segment", F.lit(0))
 
     spread = shoppers.agg(sum(map(F.var_pop, logs)) * F.count("*")).first()[0]
-    models = []
-    for seed in range(attempts):
-        models.append(KMeans(k=k, seed=seed, weightCol="count", maxIter=100, tol=5e-3).fit(points))
-        if models[-1].summary.trainingCost <= max_unexplained * spread:
-            break
-    model = min(models, key=lambda fitted: fitted.summary.trainingCost)
+    model = _fit(points, k, max_unexplained * spread, attempts)
     sizes = [float(centre.sum()) for centre in model.clusterCenters()]
     by_activity = sorted(range(len(sizes)), key=sizes.__getitem__)
     segment = F.array_position(F.lit(by_activity), F.col("prediction")) - 1

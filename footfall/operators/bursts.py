@@ -6,7 +6,7 @@ are bounded by the clock and not by its traffic. All spans include both of their
 
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,15 +81,16 @@ def throttle(events: DataFrame, key: str, quiet: int) -> DataFrame:
     counts stream through Python in order, and only the current key and time are remembered.
     """
 
-    def with_sent_second(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def with_sent_second(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current_key, sent = None, 0
         for batch in batches:
+            keys, seconds, counts = batch.columns
             sent_seconds = []
-            for row_key, second in zip(batch[key].tolist(), batch["second"].tolist()):
+            for row_key, second in zip(keys.to_pylist(), seconds.to_pylist()):
                 if row_key != current_key or second >= sent + quiet:
                     current_key, sent = row_key, second
                 sent_seconds.append(sent)
-            yield batch.assign(second=sent_seconds)
+            yield pa.record_batch([keys, sent_seconds, counts], schema=batch.schema)
 
     if quiet < 1:
         raise ValueError(f"quiet must be at least 1 second, got {quiet}")
@@ -97,7 +98,7 @@ def throttle(events: DataFrame, key: str, quiet: int) -> DataFrame:
     return (
         seconds.repartition(key)
         .sortWithinPartitions(key, "second")
-        .mapInPandas(with_sent_second, seconds.schema)
+        .mapInArrow(with_sent_second, seconds.schema)
         .groupBy(key, F.timestamp_seconds("second").alias("sent_ts"))
         .agg((F.sum("events") - 1).alias("suppressed"))
     )

@@ -15,6 +15,8 @@ from footfall.storage import materialize, temporary_folder
 
 # The longest path that _essential_steps is guaranteed to preserve.
 MAX_PATH_LENGTH = 4
+# The trails that start with one prefix are mined in a single task only up to this size.
+_STEPS_PER_TASK = 500_000
 
 
 def frequent_paths(
@@ -51,7 +53,9 @@ def frequent_paths(
             F.transform(in_order, lambda step: F.array(step[value])).alias("sequence")
         )
         miner = PrefixSpan(
-            minSupport=(needed - 0.5) / trail_count, maxPatternLength=MAX_PATH_LENGTH
+            minSupport=(needed - 0.5) / trail_count,
+            maxPatternLength=MAX_PATH_LENGTH,
+            maxLocalProjDBSize=_STEPS_PER_TASK,
         )
         patterns = miner.findFrequentSequentialPatterns(materialize(sequences, folder)).select(
             F.flatten("sequence").alias("path"), F.col("freq").alias("support")

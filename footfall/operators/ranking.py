@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from footfall.functions.events import known
 from footfall.functions.time import SlidingWindow, period
 from footfall.operators.skew import lookup
-from footfall.operators.sliding import per_slide, per_window, slide_levels
+from footfall.operators.sliding import count_levels, cut_spans, per_slide, per_window, slide_levels
 from footfall.storage import materialize, temporary_folder
 
 # From this many windows per event on, ruling keys out is cheaper than counting them all.
 _PRUNE_FROM_OVERLAP = 48
+_WINDOWS_PER_PIECE = 16
 
 
 def top_n(rows: DataFrame, groups: Sequence[str], by: str, key: str, n: int) -> DataFrame:
@@ -51,11 +52,14 @@ def top_n_per_window(events: DataFrame, key: str, window: SlidingWindow, n: int)
 
     Returns ``window_end``, ``rank``, the key and ``view_count``.
     """
-    if window.size >= _PRUNE_FROM_OVERLAP * window.slide:
-        slides = _contending_slides(events.where(known(key)), key, window, n)
+    if window.size < _PRUNE_FROM_OVERLAP * window.slide:
+        levels = count_levels(events, [key], window)
     else:
-        slides = per_slide(events, [key], window, view_count=F.count("*"))
-    return rank_levels(slide_levels(slides, [key], "view_count"), window, "view_count", key, n)
+        slides = _contending_slides(events.where(known(key)), key, window, n)
+        # Long levels rarely cover the very same windows, but their short pieces do.
+        pieces = cut_spans(slide_levels(slides, [key], "view_count"), _WINDOWS_PER_PIECE)
+        levels = pieces.drop("stretch")
+    return rank_levels(levels, window, "view_count", key, n)
 
 
 def _contending_slides(events: DataFrame, key: str, window: SlidingWindow, n: int) -> DataFrame:

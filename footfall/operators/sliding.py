@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from footfall.functions.events import known
 from footfall.functions.time import SlidingWindow
 
-# Running sums start afresh every 2**11 steps, which bounds the rows that are sorted together.
-_STRETCH_BITS = 11
+# Running sums start afresh after this many steps, which bounds the rows that are sorted together.
+_STEPS_PER_STRETCH = 2048
 
 
 class Span(NamedTuple):
@@ -30,6 +30,17 @@ class Span(NamedTuple):
     amounts: Mapping[str, Column]
 
 
+def cut_spans(spans: DataFrame, length: int) -> DataFrame:
+    """Cut each span ``first`` to ``last`` at the multiples of ``length``, into its ``stretch``es."""
+    stretches = F.expr(f"explode(sequence(floor(first / {length}), floor(last / {length})))")
+    return spans.withColumn("stretch", stretches).withColumns(
+        {
+            "first": F.expr(f"greatest(first, stretch * {length})"),
+            "last": F.expr(f"least(last, (stretch + 1) * {length} - 1)"),
+        }
+    )
+
+
 def span_levels(rows: DataFrame, keys: Sequence[str], *spans: Span) -> DataFrame:
     """Add up the overlapping spans of each key into levels.
 
@@ -45,17 +56,11 @@ def span_levels(rows: DataFrame, keys: Sequence[str], *spans: Span) -> DataFrame
         )
         for span in spans
     )
-    stretches = f"sequence(first >> {_STRETCH_BITS}, last >> {_STRETCH_BITS})"
-    enters = f"struct(greatest(first, _stretch << {_STRETCH_BITS}) AS _at, 1 AS _sign)"
-    leaves = f"struct(least(last + 1, (_stretch + 1) << {_STRETCH_BITS}) AS _at, -1 AS _sign)"
-    changes = (
-        rows.select(*keys, F.inline(F.array(*described)))
-        .where("first <= last")
-        .selectExpr("*", f"explode({stretches}) AS _stretch")
-        .selectExpr("*", f"inline(array({enters}, {leaves}))")
-    )
+    proper = rows.select(*keys, F.inline(F.array(*described))).where("first <= last")
+    edges = "array(struct(first AS _at, 1 AS _sign), struct(last + 1 AS _at, -1 AS _sign))"
+    changes = cut_spans(proper, _STEPS_PER_STRETCH).selectExpr("*", f"inline({edges})")
 
-    in_order = Window.partitionBy(*keys, "_stretch").orderBy("_at")
+    in_order = Window.partitionBy(*keys, "stretch").orderBy("_at")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     levels = changes.select(
         *keys,
@@ -94,21 +99,22 @@ def distinct_levels(
 ) -> DataFrame:
     """Like :func:`count_levels`, plus ``members``: the exact number of distinct ``member`` values.
 
-    A member counts from the first window that its previous appearance does not already cover, so
-    no set of members is ever held in memory.
+    Each appearance of a member counts in its windows, except in those that its previous appearance
+    already covers. So no set of members is ever held in memory.
     """
     appearances = per_slide(events, [*keys, member], window, view_count=F.count("*"))
-    covered = F.lag("last").over(Window.partitionBy(*keys, member).orderBy("first", "last"))
+    previous = F.lag("last").over(Window.partitionBy(*keys, member).orderBy("first", "last"))
+    first, members = F.col("first"), F.col("members")
     combined = (
-        appearances.withColumn("new_from", F.greatest("first", covered + 1))
-        .groupBy(*keys, "first", "new_from", "last")
+        appearances.withColumn("covered", F.greatest(previous, first - 1))
+        .groupBy(*keys, "first", "covered", "last")
         .agg(F.sum("view_count").alias("view_count"), F.count("*").alias("members"))
     )
     return span_levels(
         combined,
         keys,
-        Span(F.col("first"), F.col("last"), {"view_count": F.col("view_count")}),
-        Span(F.col("new_from"), F.col("last"), {"members": F.col("members")}),
+        Span(first, F.col("last"), {"view_count": F.col("view_count"), "members": members}),
+        Span(first, F.col("covered"), {"members": -members}),
     )
 
 

@@ -14,6 +14,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.search import cuts_below
 from footfall.operators.skew import HotKeys, find_hot_keys
 
 _SLICE = "_slice"
@@ -62,20 +63,12 @@ def highest(value: Column) -> Running:
 
 
 def _slice_number(rows: DataFrame, hot: HotKeys, order: Sequence[Column]) -> Column:
-    """Number the slices of hot keys by a binary search among sampled cuts. Other keys get 0."""
-    position = F.array(hot.fingerprint, *(column.cast("bigint") for column in order))
+    """Number the slices of hot keys, cut at sampled rows. Other keys get 0."""
+    position = (hot.fingerprint, *order)
     rate = min(1.0, _SAMPLES_PER_SLICE / hot.slice_rows)
-    sample = rows.where(hot.is_hot()).select(position).sample(rate, seed=2).collect()
-    cuts = sorted(row[0] for row in sample)[:: max(1, round(rate * hot.slice_rows))]
-    # One SQL string: building thousands of literals one by one takes seconds.
-    literals = (f"array({', '.join(f'{part}L' for part in cut)})" for cut in cuts)
-    table = F.expr(f"array({', '.join(literals)})").cast("array<array<bigint>>")
-    steps = F.lit([1 << bit for bit in range(len(cuts).bit_length(), -1, -1)])
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(table, passed + step - 1) <= position, passed + step).otherwise(passed)
-
-    return F.when(hot.is_hot(), F.aggregate(steps, F.lit(0), advance)).otherwise(0)
+    sample = rows.where(hot.is_hot()).select(*position).sample(rate, seed=2).collect()
+    cuts = sorted(sample)[:: max(1, round(rate * hot.slice_rows))]
+    return F.when(hot.is_hot(), cuts_below(position, cuts)).otherwise(0)
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from footfall.plans.workspace import outputs
 from footfall.sinks.tables import write_table
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming import alerts as live_alerts
-from footfall.streaming.replay import DELIVERIES, replaying, split_evenly
+from footfall.streaming.replay import plan_deliveries, replaying
 
 _CREATES = f"""{sql.ORDER_STEPS},
 creates AS (
@@ -146,8 +146,8 @@ FROM steps GROUP BY order_id"""
 def upsert_order_status(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each order's current state, built up from increments in arrival order."""
     events = Warehouse(spark, warehouse).orders()
-    increment, _ = split_evenly(events, F.col("seq"), DELIVERIES)
+    increments = plan_deliveries(events, F.col("seq"))
     table = maintenance.OrderStatusTable(spark, **outputs(spark, "path"))
-    for number in range(DELIVERIES):
-        table.upsert(events.where(increment == number), f"increment-{number}")
+    for number in range(increments.count):
+        table.upsert(events.where(increments.number == number), f"increment-{number}")
     return table.read()

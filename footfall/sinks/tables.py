@@ -34,6 +34,12 @@ def write_table(
     return read_table(rows.sparkSession, path, rows.schema, file_format)
 
 
+def write_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Store ``rows`` in place of the partitions that they fall in, and leave the others alone."""
+    writer = rows.hint("rebalance", *partition_by).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, "overwrite", list(partition_by))
+
+
 def batch_folder(path: str, batch_id: int) -> str:
     """Return the folder of a table that holds one micro-batch. The names sort by batch."""
     return f"{path}/batch={batch_id:010d}"

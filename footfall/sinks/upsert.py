@@ -8,16 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import storage
-from footfall.sinks.tables import read_table
-
-DEFAULT_BUCKETS = 8
+from footfall.sinks.tables import read_table, write_partitions
 
 _STAGED_MARK = "_change-"
 
 
-def bucket_of(key: str, buckets: int) -> Column:
-    """Return the hash bucket of ``key``, for tables that have no date to be laid out by."""
-    return F.pmod(F.hash(key), F.lit(buckets))
+def bucket_of(key: str, buckets: int, neighbours: int = 1) -> Column:
+    """Return the hash bucket of an integer ``key``, for tables with no date to be laid out by.
+
+    Runs of ``neighbours`` successive keys share a bucket. If keys are handed out in order and only
+    recent ones change, a change then touches few buckets.
+    """
+    return F.pmod(F.hash(F.floor(F.col(key) / neighbours)), F.lit(buckets))
 
 
 @dataclass(frozen=True)
@@ -77,7 +79,6 @@ class PartitionedTable:
     def _publish(self, name: str) -> None:
         if storage.exists(self.spark, self._applied_mark(name)):
             return
-        staged = read_table(self.spark, self._staged, self.schema).hint("rebalance", self.partition)
-        writer = staged.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition)
+        staged = read_table(self.spark, self._staged, self.schema)
+        write_partitions(staged, self.path, self.partition)
         storage.touch(self.spark, self._applied_mark(name))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.time import event_timestamp
+from footfall.sources.files import file_stream
 
 NUMBERED_LINES = "seq bigint, raw_line string"
 ITEM_COLUMNS = ("user_id", "item_id", "category_id", "behavior", "ts")
@@ -23,10 +24,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """Read text files as they arrive under ``path``, at most ``max_files`` per batch."""
-    reader = spark.readStream
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.text(path, recursiveFileLookup=True).toDF("raw_line")
+    return file_stream(spark, max_files).text(path).toDF("raw_line")
 
 
 def _evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.functions.time import event_timestamp
+from footfall.sources.files import file_stream
 from footfall.sources.validation import InvalidInput
 
 ITEM_EVENTS = (
@@ -42,10 +43,7 @@ def stream_records(
     spark: SparkSession, path: str, schema: str, max_files: int | None = None
 ) -> DataFrame:
     """Read Parquet files as they arrive under ``path``, at most ``max_files`` per batch."""
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path, recursiveFileLookup=True)
+    return file_stream(spark, max_files).schema(schema).parquet(path)
 
 
 def with_timestamp(records: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from footfall.functions.events import is_cart, is_purchase, is_view, known
 from footfall.functions.time import DAY, SlidingWindow, utc_date
 from footfall.operators.ranking import rank_windows
 from footfall.sinks.tables import batch_folder, read_table, write_batch
-from footfall.sinks.upsert import DEFAULT_BUCKETS, PartitionedTable, bucket_of
+from footfall.sinks.upsert import PartitionedTable, bucket_of
 from footfall.sources.topic import DEFAULT_TOPIC, POSITION, stream_topic
 from footfall.storage import cached
 from footfall.streaming import feeds
@@ -49,7 +49,7 @@ def item_totals(
     checkpoint: str,
     topic: str = DEFAULT_TOPIC,
     starting: str = "earliest",
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int = 8,
     retention: int = feeds.TOPIC_RETENTION,
     max_per_batch: int | None = None,
 ) -> LiveJob:

@@ -1,5 +1,6 @@
 """Starting, draining and ending a live job."""
 
+import threading
 import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -8,9 +9,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from footfall.session import session_settings
 from footfall.sinks.tables import read_table
 from footfall.streaming.event_time import END_OF_TIME, send_heartbeat
 
+EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class LiveJob:
@@ -28,17 +34,20 @@ class LiveJob:
     def run(self, interval: int = 5) -> None:
         """Look for new input every ``interval`` seconds, until a query fails or is stopped."""
         every_query = {**self.writers, **self.downstream}
-        with self._started(every_query, processingTime=f"{interval} seconds") as queries:
+        with self._started(every_query, {}, processingTime=f"{interval} seconds") as queries:
             while all(query.isActive for query in queries):
                 time.sleep(0.5)
             for query in queries:
                 if failure := query.exception():
                     raise failure
 
-    def catch_up(self) -> None:
-        """Process the input that has arrived and stop. Open windows stay open for the next run."""
+    def catch_up(self, settings: Mapping[str, object] | None = None) -> None:
+        """Process the input that has arrived and stop. Open windows stay open for the next run.
+
+        ``settings`` are Spark settings for this run's queries alone.
+        """
         for stage in (self.writers, self.downstream):
-            with self._started(stage, availableNow=True) as queries:
+            with self._started(stage, settings or {}, availableNow=True) as queries:
                 for query in queries:
                     query.awaitTermination()
 
@@ -46,17 +55,19 @@ class LiveJob:
         """Process the remaining input and close everything that is open, for good."""
         self.catch_up()
         send_heartbeat(self.spark, self.checkpoint, END_OF_TIME)
-        self.catch_up()
+        self.catch_up({EMPTY_BATCHES: True})
 
     @contextmanager
     def _started(
-        self, writers: Mapping[str, DataStreamWriter], **trigger: str | bool
+        self, writers: Mapping[str, DataStreamWriter], settings: Mapping[str, object], **trigger
     ) -> Iterator[list[StreamingQuery]]:
         queries = []
         try:
-            for name, writer in writers.items():
-                writer = writer.option("checkpointLocation", f"{self.checkpoint}/{name}")
-                queries.append(writer.trigger(**trigger).start())
+            # A query copies the session's settings when it starts.
+            with _starting, session_settings(self.spark, settings):
+                for name, writer in writers.items():
+                    writer.option("checkpointLocation", f"{self.checkpoint}/{name}")
+                    queries.append(writer.trigger(**trigger).start())
             yield queries
         finally:
             for query in queries:

@@ -1,68 +1,83 @@
 """Replaying archived feeds through a live job, to backfill its output or rehearse a change."""
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import storage
-from footfall.session import SHUFFLE_PARTITIONS, session_settings
+from footfall.functions.search import cuts_below
+from footfall.session import SHUFFLE_PARTITIONS
 from footfall.streaming.event_time import END_OF_TIME, send_heartbeat
-from footfall.streaming.job import LiveJob
+from footfall.streaming.job import EMPTY_BATCHES, LiveJob
 
-DELIVERIES = 3
-
-_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+_MIN_DELIVERIES = 3
+_MAX_DELIVERIES = 600
 _MIN_ROWS_PER_TASK = 15_000
-_MAX_ROWS_PER_TASK = 2_000_000
+_MAX_ROWS_PER_TASK = 500_000
+
+
+class Deliveries(NamedTuple):
+    """A feed of ``row_count`` rows cut into ``count`` deliveries. ``number`` tells a row's one."""
+
+    number: Column
+    count: int
+    row_count: int
 
 
-def split_evenly(rows: DataFrame, order: Column, parts: int) -> tuple[Column, int]:
+def plan_deliveries(rows: DataFrame, order: Column) -> Deliveries:
     """Cut ``rows`` into ranges of the integer ``order`` that hold about equally many rows.
 
-    Returns each row's part, from 0, and the number of rows. Nulls fall in the first part.
+    A live job holds a whole delivery in its state. So a larger feed gets more deliveries, and not
+    larger ones. Rows with a null ``order`` come first.
     """
-    shares = [part / parts for part in range(1, parts + 1)]
-    bounds, row_count = rows.agg(F.percentile_approx(order, shares, 100), F.count("*")).first()
-    passed = (F.when(order > bound, 1).otherwise(0) for bound in (bounds or [])[:-1])
-    return sum(passed, F.lit(0)), row_count
+    shares = F.expr(f"array({', '.join(f'{n}/{_MAX_DELIVERIES}' for n in range(_MAX_DELIVERIES))})")
+    quantiles, row_count = rows.agg(
+        F.percentile_approx(order, shares, 2 * _MAX_DELIVERIES), F.count("*")
+    ).first()
+    capacity = rows.sparkSession.sparkContext.defaultParallelism * _MAX_ROWS_PER_TASK
+    count = min(max(_MIN_DELIVERIES, math.ceil(row_count / capacity)), _MAX_DELIVERIES)
+    cuts = [[quantiles[n * _MAX_DELIVERIES // count]] for n in range(1, count) if quantiles]
+    return Deliveries(cuts_below([order], cuts), count, row_count)
 
 
 class Replay:
     """Hands feeds to a job in deliveries, and stops and restarts the job between them."""
 
-    def __init__(self, spark: SparkSession, folder: str, deliveries: int) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.checkpoint = f"{folder}/checkpoint"
         self._folder = folder
-        self._deliveries = deliveries
-        self._feeds: list[str] = []
-        self._row_count = 0
+        self._feeds: dict[str, Deliveries] = {}
 
     def feed(
-        self, rows: DataFrame, order: Column, columns: Sequence[str] = ("*",), form: str = "parquet"
+        self,
+        rows: DataFrame,
+        order: Column,
+        columns: Sequence[str] = ("*",),
+        file_format: str = "parquet",
     ) -> str:
         """Prepare the ``columns`` of ``rows`` as files, and return the folder they will arrive in.
 
         Deliveries are ranges of ``order``. If that is the event time, no row is ever late.
         """
         feed = f"{self._folder}/feed-{len(self._feeds)}"
-        delivery, row_count = split_evenly(rows, order, self._deliveries)
-        files = self._deliveries * self.spark.sparkContext.defaultParallelism
-        rows.select(*columns, delivery.alias("delivery")).write.save(
+        deliveries = self._feeds[feed] = plan_deliveries(rows, order)
+        files = deliveries.count * self.spark.sparkContext.defaultParallelism
+        rows.select(*columns, deliveries.number.alias("delivery")).write.save(
             f"{feed}/waiting",
-            format=form,
+            file_format,
             partitionBy="delivery",
-            maxRecordsPerFile=max(_MIN_ROWS_PER_TASK, row_count // files + 1),
+            maxRecordsPerFile=max(_MIN_ROWS_PER_TASK, deliveries.row_count // files + 1),
         )
-        self._feeds.append(feed)
-        self._row_count += row_count
         return storage.make_folder(self.spark, f"{feed}/arrived")
 
     def lines(self, parsed: DataFrame) -> str:
         """Prepare the ``raw_line`` of parsed lines as text files that arrive in event-time order."""
-        return self.feed(parsed, F.unix_seconds("ts"), ["raw_line"], form="text")
+        return self.feed(parsed, F.unix_seconds("ts"), ["raw_line"], "text")
 
     def records(self, records: DataFrame) -> str:
         """Prepare typed records as Parquet files that arrive in event-time order."""
@@ -70,32 +85,31 @@ class Replay:
 
     def run(self, job: LiveJob, close: bool = True) -> DataFrame:
         """Deliver everything, ``close`` what is open at the end, and return the job's results."""
-        for delivery in range(self._deliveries):
+        count = max(deliveries.count for deliveries in self._feeds.values())
+        for number in range(count):
             for feed in self._feeds:
-                waiting = f"{feed}/waiting/delivery={delivery}"
+                waiting = f"{feed}/waiting/delivery={number}"
                 if storage.exists(self.spark, waiting):
-                    storage.move(self.spark, waiting, f"{feed}/arrived/{delivery}")
-            closing = close and delivery == self._deliveries - 1
+                    storage.move(self.spark, waiting, f"{feed}/arrived/{number}")
+            closing = close and number == count - 1
             if closing:
                 send_heartbeat(self.spark, job.checkpoint, END_OF_TIME)
             # The next delivery's batch acts on the new watermark, so no empty batch is needed.
-            settings = {SHUFFLE_PARTITIONS: self._state_partitions(), _EMPTY_BATCHES: closing}
-            with session_settings(self.spark, settings):
-                job.catch_up()
+            job.catch_up({SHUFFLE_PARTITIONS: self._state_partitions(), EMPTY_BATCHES: closing})
         return job.results()
 
     def _state_partitions(self) -> int:
-        """Size the state by the input, as Spark cannot adapt the partitions of a stream."""
+        """One per core, or fewer for a small input. Spark cannot adapt this for a stream."""
+        row_count = sum(deliveries.row_count for deliveries in self._feeds.values())
         cores = self.spark.sparkContext.defaultParallelism
-        worthwhile = min(cores, self._row_count // _MIN_ROWS_PER_TASK)
-        return max(2, worthwhile, self._row_count // _MAX_ROWS_PER_TASK)
+        return max(2, min(cores, row_count // _MIN_ROWS_PER_TASK))
 
 
 @contextmanager
-def replaying(spark: SparkSession, deliveries: int = DELIVERIES) -> Iterator[Replay]:
+def replaying(spark: SparkSession) -> Iterator[Replay]:
     """Open a :class:`Replay` whose input files and checkpoint last as long as the ``with`` block.
 
     The job must take each delivery as one batch, so give it no limit on the batch size.
     """
     with storage.temporary_folder(spark) as folder:
-        yield Replay(spark, folder, deliveries)
+        yield Replay(spark, folder)

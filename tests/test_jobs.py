@@ -113,7 +113,7 @@ def test_merging_inserts_only_missing_events_and_rewrites_nothing(spark, tmp_pat
     assert plain(merged, "ts", "origin") == [(5, "first"), (DAY, "first"), (DAY, "second")]
     after = data_files(tmp_path / "archive")
     assert before < after
-    assert {file.parent.name for file in after - before} == {"event_date=1970-01-02"}
+    assert {file.parents[1].name for file in after - before} == {"event_date=1970-01-02"}
 
 
 def test_refresh_equals_a_full_ranking_and_leaves_other_days_alone(spark, tmp_path):
@@ -143,7 +143,7 @@ def test_order_status_ignores_replays_and_late_rows(spark, tmp_path):
     for name in ("a", "b/late", "a", "b/late"):
         status = maintenance.upsert_order_status(spark, sources[name], increment=name, **folders)
     assert plain(status) == [(7, "pay", 50, 10, 50, 2), (8, None, 9, None, None, 1)]
-    with pytest.raises(ValueError, match="was built with buckets-8"):
+    with pytest.raises(ValueError, match="was built with buckets-256"):
         maintenance.upsert_order_status(spark, sources["a"], increment="c", buckets=3, **folders)
 
 
