@@ -52,7 +52,7 @@ def failure_totals(logins: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
 
 
 def failure_buffers(logins: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Count an account's failures per flush. Each failure sets a flush ``horizon`` seconds later."""
+    """Count an account's failures per flush. Each failure sets one ``horizon`` seconds later."""
     buffers = bursts.flushed_buffers(failures(logins), "user_id", horizon)
     return buffers.withColumnRenamed("events", "failure_count")
 
@@ -103,7 +103,7 @@ def rule_sweep(
     horizons: Sequence[int] = (5, 30, 300),
     thresholds: Sequence[int] = (3, 5, 10),
 ) -> DataFrame:
-    """Count the alerts and alerted accounts of both burst rules under every setting, in one pass."""
+    """Count the alerts and alerted accounts of both burst rules under every setting at once."""
     spans = bursts.trailing_spans(failures(logins), "user_id", horizons)
     is_buffer = F.col("rule") == "buffer"
     # The buffer rule judges all failures of a flush together, the rolling rule those of a second.
@@ -145,10 +145,9 @@ def successes_after_failures(
         .before(previous=nearest(F.struct(failed.alias("failed"), "ts")), place=total(F.lit(1)))
         .before(run=nearest(F.when(starts_run, F.struct("ts", "place"))))
     )
+    ends_run = F.col("previous.failed") & (seconds_between("previous.ts", "ts") < within)
     suspects = materialize(
-        scanned.rows.where(
-            is_success() & F.col("previous.failed") & (seconds_between("previous.ts", "ts") < within)
-        )
+        scanned.rows.where(is_success() & ends_run)
         .select(
             "seq",
             "user_id",

@@ -12,7 +12,7 @@ from footfall.functions.time import (
     seconds_between,
     utc_date,
 )
-from footfall.operators.quantiles import percentiles
+from footfall.operators.quantiles import DURATION_PERCENTILES, percentiles
 from footfall.operators.sequences import followed_by
 from footfall.operators.sliding import per_slide, per_window, slide_levels
 from footfall.operators.timeline import Timeline, nearest
@@ -122,8 +122,7 @@ def payment_delays(events: DataFrame, deadline: int = DEADLINE) -> DataFrame:
         "paid": known("delay"),
         "paid_in_time": F.col("delay") < deadline,
     }
-    percents = {"p50_seconds": 50, "p90_seconds": 90, "p99_seconds": 99}
-    return percentiles(delays, ["create_date"], "delay", percents, counts)
+    return percentiles(delays, ["create_date"], "delay", DURATION_PERCENTILES, counts)
 
 
 def current_status(events: DataFrame) -> DataFrame:

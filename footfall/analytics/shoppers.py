@@ -7,11 +7,9 @@ from footfall.functions.events import is_cart, is_purchase, is_view, known
 from footfall.functions.time import DAY, HOUR, MINUTE, plus_seconds, seconds_between, utc_date
 from footfall.operators import sequences
 from footfall.operators.paths import frequent_paths
-from footfall.operators.quantiles import percentiles
+from footfall.operators.quantiles import DURATION_PERCENTILES, percentiles
 from footfall.operators.timeline import Timeline, nearest
 
-DURATION_PERCENTILES = {"p50_seconds": 50, "p90_seconds": 90, "p99_seconds": 99}
-
 _SHOPPER_AND_ITEM = ("user_id", "item_id")
 
 

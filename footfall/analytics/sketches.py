@@ -82,7 +82,7 @@ def daily_heavy_items(
     if not 0 < tolerance < share:
         raise ValueError("need 0 < tolerance < share")
     most_reported = math.ceil(1 / (share - tolerance))
-    # A frequent-items sketch with m counters errs by at most 3.5 / m; stay under half the tolerance.
+    # A frequent-items sketch with m counters errs by at most 3.5 / m, here half the tolerance.
     counters = math.ceil(8 / tolerance)
     top = F.call_function("approx_top_k", F.col("item_id"), F.lit(most_reported), F.lit(counters))
     return (

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import get_args
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from footfall import storage
 from footfall.jobs import alerts, ingest, learning, maintenance, rankings
@@ -18,6 +18,7 @@ from footfall.streaming import feeds as live_feeds
 from footfall.streaming import items as live_items
 from footfall.streaming import rankings as live_rankings
 from footfall.streaming import web as live_web
+from footfall.streaming.console import watch
 from footfall.streaming.event_time import send_heartbeat
 from footfall.streaming.job import LiveJob
 
@@ -28,14 +29,10 @@ def run_query(
     warehouse: str,
     output: str | None = None,
     file_format: str = "parquet",
-    show: int = 20,
-) -> None:
-    """Run a named query on a warehouse folder, and store the result or show its first rows."""
+) -> DataFrame:
+    """Run a named query on a warehouse folder, and store the result if an output is given."""
     result = QUERIES[name].run(spark, warehouse)
-    if output:
-        write_table(result, output, file_format=file_format)
-    else:
-        result.show(show, truncate=False)
+    return write_table(result, output, file_format=file_format) if output else result
 
 
 COMMANDS: dict[str, Callable] = {
@@ -84,6 +81,7 @@ COMMANDS: dict[str, Callable] = {
     "live-load-orders": live_feeds.load_orders,
     "live-deduplicate-item-events": live_feeds.deduplicate_item_events,
     "heartbeat": send_heartbeat,
+    "watch": watch,
 }
 
 _OPTION_HELP = {
@@ -138,6 +136,9 @@ def build_parser() -> argparse.ArgumentParser:
         signature = inspect.signature(function)
         for parameter in list(signature.parameters.values())[1:]:
             _add_option(command, parameter)
+        if signature.return_annotation is not None:
+            rows = 20 if function is run_query else 0
+            command.add_argument("--show", type=int, default=rows, help="result rows to print")
         if signature.return_annotation is LiveJob:
             command.add_argument(
                 "--until",
@@ -151,14 +152,16 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run_command(spark: SparkSession, options: dict) -> None:
     """Run the command that the parsed ``options`` name."""
-    until, interval = options.pop("until", None), options.pop("interval", None)
-    job = COMMANDS[options.pop("command")](spark, **options)
+    until, interval, show = (options.pop(name, None) for name in ("until", "interval", "show"))
+    outcome = COMMANDS[options.pop("command")](spark, **options)
     if until == "stopped":
-        job.run(interval)
+        outcome.run(interval)
     elif until == "caught-up":
-        job.catch_up()
+        outcome.catch_up()
     elif until == "finished":
-        job.finish()
+        outcome.finish()
+    if show:
+        (outcome.results() if until else outcome).show(show, truncate=False)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

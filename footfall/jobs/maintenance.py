@@ -149,7 +149,7 @@ class StoredRanking:
                 *place,
                 F.inline(F.array(F.coalesce(new, old))),
                 F.coalesce(change, "change").alias("change"),
-                F.when(change.isNull(), F.col("changed_by")).otherwise(delivery).alias("changed_by"),
+                F.nvl2(change, F.lit(delivery), F.col("changed_by")).alias("changed_by"),
             )
         )
 

@@ -7,7 +7,7 @@ from footfall.analytics.items import LAST_HOUR, TOP_ITEMS
 from footfall.analytics.web import LAST_MINUTE, TOP_URLS
 from footfall.functions.time import SlidingWindow
 from footfall.jobs.ingest import screened_item_events, screened_requests
-from footfall.sinks.reports import render, write_reports
+from footfall.sinks.reports import as_text, render
 from footfall.sinks.tables import write_table
 from footfall.storage import materialize
 
@@ -40,7 +40,7 @@ def hot_items_report(
     events = screened_item_events(spark, source, quarantine)
     ranking = items.hot_items(events, SlidingWindow(size, slide), top)
     reports = materialize(render(ranking, "item_id", zone))
-    write_reports(reports, output)
+    write_table(as_text(reports), output, file_format="text")
     return reports
 
 
@@ -73,7 +73,7 @@ def hot_urls_report(
     requests = screened_requests(spark, source, quarantine, zone)
     ranking = web.hot_urls(requests, SlidingWindow(size, slide), top)
     reports = materialize(render(ranking, "url", zone))
-    write_reports(reports, output)
+    write_table(as_text(reports), output, file_format="text")
     return reports
 
 

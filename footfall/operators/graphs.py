@@ -70,12 +70,8 @@ def hops_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
         allowMissingColumns=True,
     )
     with temporary_folder(edges.sparkSession) as folder:
-        nodes = materialize(
-            seeds.groupBy("node").agg(
-                F.min("depth").alias("depth"), F.min("ancestor").alias("ancestor")
-            ),
-            folder,
-        )
+        start = seeds.groupBy("node").agg(*(F.min(name).alias(name) for name in seeds.columns[1:]))
+        nodes = materialize(start.withColumn("improved", F.isnotnull("depth")), folder)
         node_count = nodes.count()
         for iteration in count():
             nodes = materialize(_relax(nodes, node_count, edges, iteration), folder)
@@ -84,7 +80,7 @@ def hops_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _relax(nodes: DataFrame, node_count: int, edges: DataFrame, iteration: int) -> DataFrame:
-    """Offer each node the depths of its predecessors and its ancestor, and double the shortcut."""
+    """Pass new depths along the edges and all depths along the shortcuts, which then double."""
     links = edges.withColumns({"hops": F.lit(1), "is_shortcut": F.lit(False)})
     if 2**iteration < node_count:
         shortcuts = nodes.where(F.col("ancestor").isNotNull()).select(
@@ -94,8 +90,9 @@ def _relax(nodes: DataFrame, node_count: int, edges: DataFrame, iteration: int)
             F.lit(True).alias("is_shortcut"),
         )
         links = links.unionByName(shortcuts)
-    sources = nodes.select(F.col("node").alias("source"), "depth", "ancestor")
-    offers = lookup(links, sources, ["source"], table_rows=node_count).select(
+    sources = nodes.withColumnRenamed("node", "source")
+    reached = lookup(links, sources, ["source"], table_rows=node_count)
+    offers = reached.where("improved OR is_shortcut").select(
         F.col("target").alias("node"),
         (F.col("depth") + F.col("hops")).alias("offer"),
         F.when(F.col("is_shortcut"), F.col("ancestor")).alias("ancestor"),

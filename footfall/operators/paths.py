@@ -41,7 +41,7 @@ def frequent_paths(
         trail_count, long_count = lengths.agg(F.count("*"), F.count_if(is_long)).first()
         needed = max(min_trails, math.ceil(Fraction(str(min_share)) * trail_count), 1)
         if needed > trail_count:
-            return steps.select(F.array(value).alias("path"), F.col("seq").alias("support")).limit(0)
+            return steps.limit(0).select(F.array(value), "seq").toDF("path", "support")
         if long_count:
             long_trails = lengths.where(is_long).select(*trail)
             long_steps = lookup(steps, long_trails, trail, "left_semi", table_rows=long_count)

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+DURATION_PERCENTILES = {"p50_seconds": 50, "p90_seconds": 90, "p99_seconds": 99}
+
 
 def percentiles(
     rows: DataFrame,
@@ -25,13 +27,14 @@ def percentiles(
     cumulated = histogram.withColumns(
         {"_reached": valued.over(group.orderBy(value)), "_all": valued.over(group)}
     )
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(F.col("_reached") * 100 >= F.col("_all") * percent, F.col(value)))
+
     return cumulated.groupBy(*groups).agg(
         *(
             F.sum(F.when(condition, F.col("_rows")).otherwise(0)).alias(name)
             for name, condition in counts.items()
         ),
-        *(
-            F.min(F.when(F.col("_reached") * 100 >= F.col("_all") * share, F.col(value))).alias(name)
-            for name, share in percents.items()
-        ),
+        *(percentile(percent).alias(name) for name, percent in percents.items()),
     )

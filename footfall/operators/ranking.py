@@ -72,7 +72,7 @@ def _contending_slides(events: DataFrame, key: str, window: SlidingWindow, n: in
     length = window.size // window.slide // 2
     touched = 1 + math.ceil((window.size - window.slide) / (length * window.slide))
     block = period("ts", length * window.slide).alias("block")
-    run, fingerprint = F.col("run"), F.xxhash64(key).alias("fingerprint")
+    fingerprint = F.xxhash64(key).alias("fingerprint")
 
     def runs_touching(number: Column) -> Column:
         return F.explode(F.sequence(number - touched + 1, number)).alias("run")
@@ -93,6 +93,4 @@ def _contending_slides(events: DataFrame, key: str, window: SlidingWindow, n: in
     tagged = events.select(key, "ts", fingerprint, runs_touching(block))
     slides = per_slide(tagged, [key, *contenders.columns], window, view_count=F.count("*"))
     kept = lookup(slides, contenders, contenders.columns, "left_semi", contenders.count())
-    return kept.withColumns(
-        {"first": F.greatest("first", run * length), "last": F.least("last", (run + 1) * length - 1)}
-    )
+    return cut_spans(kept, length).where("stretch = run")

@@ -2,13 +2,15 @@
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.session import SHUFFLE_PARTITIONS
+from footfall.session import SHUFFLE_PARTITIONS, session_settings
 
+SPLIT_HOT_KEYS = "spark.footfall.splitHotKeys"
 MIN_SLICE_ROWS = "spark.footfall.minSliceRows"
 MAX_BROADCAST_ROWS = "spark.footfall.maxBroadcastRows"
 
@@ -38,6 +40,16 @@ class HotKeys:
         return F.when(self.is_hot(), by_key[self.fingerprint]).otherwise(1)
 
 
+def _min_slice_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_SLICE_ROWS, "50000"))
+
+
+def input_size(spark: SparkSession, row_count: int) -> AbstractContextManager:
+    """Skip the search for hot keys in a ``with`` block whose input is too small to have any."""
+    too_small = row_count <= _min_slice_rows(spark)
+    return session_settings(spark, {SPLIT_HOT_KEYS: "false"} if too_small else {})
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Sample the key columns and return the keys that hold more than a task's fair share.
 
@@ -46,12 +58,14 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     input. The answer steers the layout of the work and never changes a result.
     """
     spark = rows.sparkSession
-    smallest = int(spark.conf.get(MIN_SLICE_ROWS, "50000"))
+    fingerprint = F.xxhash64(F.lit(0), *keys)
+    if spark.conf.get(SPLIT_HOT_KEYS, "true") == "false":
+        return HotKeys(fingerprint, {}, math.inf)
+
+    smallest = _min_slice_rows(spark)
     tasks = max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
     slices = min(4 * tasks, _MAX_SLICES)
     rate = min(1.0, _SAMPLES_PER_SMALLEST_SLICE / smallest)
-
-    fingerprint = F.xxhash64(F.lit(0), *keys)
     sampled = rows.select(fingerprint.alias("key")).sample(rate, seed=1)
     heaviest = sampled.rollup("key").count().orderBy(F.desc("count")).limit(slices + 1)
     sizes = {key: count / rate for key, count in heaviest.collect()}

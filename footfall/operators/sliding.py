@@ -31,7 +31,7 @@ class Span(NamedTuple):
 
 
 def cut_spans(spans: DataFrame, length: int) -> DataFrame:
-    """Cut each span ``first`` to ``last`` at the multiples of ``length``, into its ``stretch``es."""
+    """Cut the spans at the multiples of ``length``. ``stretch`` numbers the room between cuts."""
     stretches = F.expr(f"explode(sequence(floor(first / {length}), floor(last / {length})))")
     return spans.withColumn("stretch", stretches).withColumns(
         {
@@ -91,7 +91,8 @@ def slide_levels(slides: DataFrame, keys: Sequence[str], *sums: str) -> DataFram
 
 def count_levels(events: DataFrame, keys: Sequence[str], window: SlidingWindow) -> DataFrame:
     """Return the levels of each key's number of events, ``view_count``."""
-    return slide_levels(per_slide(events, keys, window, view_count=F.count("*")), keys, "view_count")
+    slides = per_slide(events, keys, window, view_count=F.count("*"))
+    return slide_levels(slides, keys, "view_count")
 
 
 def distinct_levels(

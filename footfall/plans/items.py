@@ -278,4 +278,5 @@ def approx_hot_items(spark: SparkSession, warehouse: str) -> DataFrame:
 def approx_weekly_reach(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each category's estimated viewers over the last seven days, from stored daily sketches."""
     events = Warehouse(spark, warehouse).item_events()
-    return sketches.weekly_reach(maintenance.store_daily_audiences(events, **outputs(spark, "path")))
+    audiences = maintenance.store_daily_audiences(events, **outputs(spark, "path"))
+    return sketches.weekly_reach(audiences)

@@ -137,7 +137,8 @@ def payment_delay_percentiles(spark: SparkSession, warehouse: str) -> DataFrame:
 
 UPSERT_ORDER_STATUS_SQL = f"""
 WITH {sql.ORDER_STEPS}
-SELECT order_id, last(event_type ORDER BY t, seq) AS last_type, {sql.timestamp("max(t)")} AS last_ts,
+SELECT order_id, last(event_type ORDER BY t, seq) AS last_type,
+    {sql.timestamp("max(t)")} AS last_ts,
     {sql.timestamp("min(t) FILTER (event_type = 'create')")} AS first_create_ts,
     {sql.timestamp("min(t) FILTER (event_type = 'pay')")} AS first_pay_ts, count(*) AS event_count
 FROM steps GROUP BY order_id"""

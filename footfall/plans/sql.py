@@ -31,8 +31,8 @@ gets AS (SELECT * FROM requests WHERE method = 'GET')"""
 
 
 def _integer(field: int, sql_type: str) -> str:
-    text = f"fields[{field}]"
-    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN try_cast({text} AS {sql_type}) END"
+    is_integer = f"regexp_full_match(fields[{field}], '[+-]?[0-9]+')"
+    return f"CASE WHEN {is_integer} THEN try_cast(fields[{field}] AS {sql_type}) END"
 
 
 _ITEM_FIELDS = f"""

@@ -72,16 +72,29 @@ def top_urls_per_window(spark: SparkSession, warehouse: str) -> DataFrame:
     return web.hot_urls(Warehouse(spark, warehouse).requests(), SlidingWindow(HOUR, MINUTE), n=10)
 
 
+def _live_ranking(spark: SparkSession, warehouse: str, by: str) -> DataFrame:
+    with replaying(spark) as replay:
+        source = replay.lines(parse_access_log(Warehouse(spark, warehouse).table("access_lines")))
+        paths = outputs(spark, "output", "quarantine")
+        return replay.run(
+            live_rankings.hot_requests(spark, source, checkpoint=replay.checkpoint, by=by, **paths)
+        )
+
+
 STREAM_HOT_URLS_SQL = HOT_URLS_SQL
 
 
 def stream_hot_urls(spark: SparkSession, warehouse: str) -> DataFrame:
     """The per-minute URL ranking, published live as the log files arrive."""
-    with replaying(spark) as replay:
-        source = replay.lines(parse_access_log(Warehouse(spark, warehouse).table("access_lines")))
-        paths = outputs(spark, "output", "quarantine")
-        job = live_rankings.hot_requests(spark, source, checkpoint=replay.checkpoint, **paths)
-        return replay.run(job)
+    return _live_ranking(spark, warehouse, "url")
+
+
+STREAM_HOT_IPS_SQL = HOT_IPS_SQL
+
+
+def stream_hot_ips(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The per-minute ranking of client addresses, published live as the log files arrive."""
+    return _live_ranking(spark, warehouse, "ip")
 
 
 _ARRIVALS = f"""{sql.REQUESTS},
@@ -206,8 +219,8 @@ scores(iteration, page, score) AS (
     SELECT 0, page, 1 / count(*) OVER () FROM nodes
     UNION ALL
     SELECT iteration + 1, page,
-        0.85 * coalesce(received, 0) + (0.15 + 0.85 * coalesce(
-            sum(score) FILTER (page NOT IN (SELECT source FROM moves)) OVER (), 0)) / count(*) OVER ()
+        (0.15 + 0.85 * sum(if(page IN (SELECT source FROM moves), 0, score)) OVER ())
+            / count(*) OVER () + 0.85 * coalesce(received, 0)
     FROM scores LEFT JOIN (
         SELECT target AS page, sum(score * share) AS received
         FROM scores JOIN shares ON page = source GROUP BY target) USING (page)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.time import clock_text
-from footfall.sinks.tables import require_replaceable
 
 
 @dataclass(frozen=True)
@@ -53,9 +52,8 @@ def render(ranking: DataFrame, key: str, zone: str = "UTC") -> DataFrame:
     return ranking.groupBy("window_end").agg(report.alias("report"))
 
 
-def write_reports(reports: DataFrame, path: str) -> None:
-    """Write the blocks as text files which, read in the order of their names, are in time order."""
-    require_replaceable(reports.sparkSession, path)
-    # The text writer ends each row with a line feed of its own.
+def as_text(reports: DataFrame) -> DataFrame:
+    """Prepare reports for the text writer, so that its files, read by name, are in time order."""
+    # The writer ends each row with a line feed of its own.
     block = F.left("report", F.length("report") - 1)
-    reports.orderBy("window_end").select(block).write.mode("overwrite").text(path)
+    return reports.orderBy("window_end").select(block.alias("value"))

@@ -1,21 +1,27 @@
-"""Tables that a job writes whole, or batch by batch."""
+"""Tables that a job writes whole, by partition, or batch by batch."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from footfall import storage
 
+_OWNER_MARK = "_footfall"
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse a path that holds anything but Spark output, so a wrong argument destroys nothing."""
-    if storage.exists(spark, f"{path}/_SUCCESS"):
+
+def _require_own_or_empty(spark: SparkSession, path: str) -> None:
+    """Refuse to write over data that this library did not write, so a wrong path costs nothing."""
+    if storage.exists(spark, f"{path}/{_OWNER_MARK}"):
         return
-    names = storage.list_names(spark, path)
-    unfinished_output = all(name.startswith(("_", ".", "part-")) or "=" in name for name in names)
-    if storage.is_file(spark, path) or not unfinished_output:
+    if storage.is_file(spark, path) or set(storage.list_names(spark, path)) - {"_temporary"}:
         raise FileExistsError(f"{path} is not the output of an earlier run and is left as it is")
 
 
+def claim(spark: SparkSession, path: str) -> None:
+    """Mark a new or empty folder as an output of this library. Fails if it holds other data."""
+    _require_own_or_empty(spark, path)
+    storage.touch(spark, f"{path}/{_OWNER_MARK}")
+
+
 def read_table(
     spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet"
 ) -> DataFrame:
@@ -29,13 +35,16 @@ def write_table(
     rows: DataFrame, path: str, partition_by: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Store ``rows`` in place of an earlier run's output, and return them as stored."""
-    require_replaceable(rows.sparkSession, path)
+    spark = rows.sparkSession
+    _require_own_or_empty(spark, path)
     rows.write.save(path, file_format, "overwrite", partition_by, partitionOverwriteMode="static")
-    return read_table(rows.sparkSession, path, rows.schema, file_format)
+    storage.touch(spark, f"{path}/{_OWNER_MARK}")
+    return read_table(spark, path, rows.schema, file_format)
 
 
 def write_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Store ``rows`` in place of the partitions that they fall in, and leave the others alone."""
+    claim(rows.sparkSession, path)
     writer = rows.hint("rebalance", *partition_by).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, "overwrite", list(partition_by))
 
@@ -45,6 +54,7 @@ def batch_folder(path: str, batch_id: int) -> str:
     return f"{path}/batch={batch_id:010d}"
 
 
-def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(rows: DataFrame, path: str, batch_id: int, file_format: str = "parquet") -> None:
     """Add a micro-batch's rows to a table. Repeating the batch after a stop adds nothing twice."""
-    rows.write.parquet(batch_folder(path, batch_id), mode="overwrite")
+    claim(rows.sparkSession, path)
+    rows.write.save(batch_folder(path, batch_id), file_format, "overwrite")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import storage
-from footfall.sinks.tables import read_table, write_partitions
+from footfall.sinks.tables import claim, read_table, write_partitions
 
 _STAGED_MARK = "_change-"
 
@@ -47,6 +47,7 @@ class PartitionedTable:
 
     def require_settings(self, **settings: int) -> None:
         """Record the settings that shape the table on first use, and refuse other ones later."""
+        claim(self.spark, self.path)
         wanted = ",".join(f"{name}-{value}" for name, value in settings.items())
         recorded = storage.list_names(self.spark, f"{self.path}/_changes/settings")
         if not recorded:
@@ -59,6 +60,7 @@ class PartitionedTable:
 
         Returns False, and computes nothing, if a change of that name has been applied before.
         """
+        claim(self.spark, self.path)
         for mark in storage.list_names(self.spark, self._staged, f"{_STAGED_MARK}*"):
             self._publish(mark.removeprefix(_STAGED_MARK))
         name = quote(change, safe="")

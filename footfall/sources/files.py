@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 
-def file_stream(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
     """Return a reader that takes every new file in a folder tree, up to ``max_files`` per batch."""
     # By default Spark silently skips a file that is a week older than the newest one it has seen.
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")

@@ -4,6 +4,8 @@
 times. ``event_time`` is whole seconds since 1970.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -42,7 +44,13 @@ def read_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def stream_records(
     spark: SparkSession, path: str, schema: str, max_files: int | None = None
 ) -> DataFrame:
-    """Read Parquet files as they arrive under ``path``, at most ``max_files`` per batch."""
+    """Read Parquet files as they arrive under ``path``, at most ``max_files`` per batch.
+
+    If there are files already, one of them is checked as in :func:`read_records`.
+    """
+    present = spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+    if example := present.select("_metadata.file_path").first():
+        read_records(spark, unquote(example.file_path), schema)
     return file_stream(spark, max_files).schema(schema).parquet(path)
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import storage
+from footfall.sources.files import file_stream
 from footfall.sources.lines import parse_item_lines
-from footfall.sources.records import stream_records
 
 DEFAULT_TOPIC = "hotitems"
 POSITION = ("partition_no", "record_offset")
@@ -70,7 +70,8 @@ def stream_topic(
             options["maxOffsetsPerTrigger"] = max_per_batch
         return from_kafka_columns(spark.readStream.load(format="kafka", **options))
 
-    records = _of_topic(stream_records(spark, source, FOLDER_RECORDS, max_per_batch), topic)
+    reader = file_stream(spark, max_per_batch).schema(FOLDER_RECORDS)
+    records = _of_topic(reader.parquet(source), topic)
     if starting == "earliest":
         return records
     start = f"{checkpoint}/start"

@@ -2,6 +2,8 @@
 
 A job function only describes the work and returns a :class:`~footfall.streaming.job.LiveJob`.
 All progress lies under its ``checkpoint`` folder, so a job built again with the same arguments
-resumes where it stopped. ``lateness`` is how many seconds an event may lag behind the newest one
-and still count in full. ``max_files`` limits the files that one micro-batch takes.
+resumes where it stopped. The outputs belong to that checkpoint: a new one needs new outputs.
+
+``lateness`` is how many seconds an event may lag behind the newest one and still count in full.
+``max_files`` limits the files that one micro-batch takes.
 """

@@ -31,7 +31,9 @@ OUTCOMES = (
     "create_seq bigint, order_id bigint, create_ts timestamp, pay_ts timestamp, status string, "
     "code int"
 )
-ROUTED_OUTCOMES = "create_seq bigint, order_id bigint, status string, code int, decided_ts timestamp"
+ROUTED_OUTCOMES = (
+    "create_seq bigint, order_id bigint, status string, code int, decided_ts timestamp"
+)
 
 
 def _into(output: str) -> Callable[[DataFrame, int], None]:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from footfall import storage
 from footfall.functions.time import SlidingWindow
+from footfall.operators.skew import input_size
 
 CLOCK = "clock"
 # 3000-01-01 UTC, after every possible event.
@@ -19,7 +20,8 @@ def send_heartbeat(spark: SparkSession, checkpoint: str, epoch_seconds: int) ->
     """Tell the live job with this checkpoint that event time has reached the given second.
 
     Event time moves only with the input, so a silent feed would otherwise hold back its last
-    windows and timeouts. The job acts on the heartbeat in its next batch.
+    windows and timeouts. The job acts on the heartbeat in its next batch, and older input that it
+    reads after that is late.
     """
     beat = F.timestamp_seconds(F.lit(epoch_seconds)).alias("ts")
     spark.range(1, numPartitions=1).select(beat).write.parquet(f"{checkpoint}/heartbeats", "append")
@@ -88,13 +90,15 @@ def when_final(
 
     def decide(batch: DataFrame, batch_id: int) -> None:
         with storage.cached(batch):
-            first_end, last_end = batch.agg(F.min("_end"), F.max("_end")).first()
-            if first_end is None:
+            extent = batch.agg(F.count("*"), F.min("_end"), F.max("_end"))
+            size, first_end, last_end = extent.first()
+            if size == 0:
                 return
             # If several windows close together, take each event from the earliest one only.
             own_end = F.unix_seconds(context.end(context.first("ts")))
             once = batch.where(F.col("_end") == F.greatest(own_end, F.lit(first_end))).drop("_end")
             is_due = F.unix_seconds(decided_at).between(first_end - cadence, last_end - 1)
-            write(rule(once).where(is_due), batch_id)
+            with input_size(batch.sparkSession, size):
+                write(rule(once).where(is_due), batch_id)
 
     return released.writeStream.foreachBatch(decide)

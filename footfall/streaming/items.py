@@ -75,7 +75,7 @@ def item_totals(
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         with cached(changed):
-            # Reading the batch commits its state, so this must happen even if the change is skipped.
+            # Reading the batch commits its state, so it is read even if the change is skipped.
             kept = table.partitions_of(changed).join(changed, "item_id", "left_anti")
             table.apply(f"batch-{batch_id}", lambda: kept.unionByName(changed))
 
@@ -135,15 +135,16 @@ def early_hot_items(
 
 def _revised_board(previous: DataFrame, changed: DataFrame, lateness: int, top: int) -> DataFrame:
     """Counts only grow, so the new leaders are among the old ones and the counts that changed."""
-    contenders = previous.unionByName(changed, allowMissingColumns=True)
-    revision, before, now = contenders.selectExpr(
+    both = previous.unionByName(changed, allowMissingColumns=True)
+    revision, before, now = both.selectExpr(
         "coalesce(max(revision) + 1, 0)",
         "coalesce(unix_seconds(max(as_of)), 0)",
         "unix_seconds(greatest(max(as_of), max(newest_ts)))",
     ).first()
     end = F.unix_seconds("window_end")
     counts = (
-        contenders.where(end > before - lateness)
+        previous.unionByName(rank_windows(changed, "item_id", top), allowMissingColumns=True)
+        .where(end > before - lateness)
         .groupBy("window_end", "item_id")
         .agg(F.max("view_count").alias("view_count"))
     )

@@ -13,7 +13,7 @@ from footfall.analytics.web import LAST_MINUTE, LOG_LATENESS, TOP_URLS
 from footfall.functions.events import is_get, is_view
 from footfall.functions.time import SlidingWindow
 from footfall.operators.ranking import rank_windows
-from footfall.sinks.reports import render, write_reports
+from footfall.sinks.reports import as_text, render
 from footfall.sinks.tables import batch_folder, read_table, write_batch
 from footfall.sources.lines import parse_access_log, parse_item_lines, stream_lines
 from footfall.sources.topic import DEFAULT_TOPIC, POSITION, stream_topic
@@ -46,7 +46,7 @@ def _ranking_job(
         write_batch(rank_windows(batch, key, top), output, batch_id)
         if reports:
             ranking = read_table(spark, batch_folder(output, batch_id), schema)
-            write_reports(render(ranking, key, zone), batch_folder(reports, batch_id))
+            write_batch(as_text(render(ranking, key, zone)), reports, batch_id, "text")
 
     writers = {"output": counts.writeStream.foreachBatch(publish), "quarantine": quarantine}
     return LiveJob(spark, checkpoint, writers, lambda: read_table(spark, output, schema))

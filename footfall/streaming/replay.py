@@ -76,7 +76,7 @@ class Replay:
         return storage.make_folder(self.spark, f"{feed}/arrived")
 
     def lines(self, parsed: DataFrame) -> str:
-        """Prepare the ``raw_line`` of parsed lines as text files that arrive in event-time order."""
+        """Prepare each parsed ``raw_line`` in text files that arrive in event-time order."""
         return self.feed(parsed, F.unix_seconds("ts"), ["raw_line"], "text")
 
     def records(self, records: DataFrame) -> str:

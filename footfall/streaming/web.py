@@ -10,6 +10,7 @@ from footfall.functions.events import is_get, known
 from footfall.functions.time import MINUTE, SlidingWindow
 from footfall.operators.lateness import windows_missed, with_newest
 from footfall.operators.ranking import rank_levels
+from footfall.operators.skew import input_size
 from footfall.operators.sliding import Span, per_slide, per_window, span_levels
 from footfall.sinks.tables import batch_folder, read_table, write_batch
 from footfall.sources.lines import NUMBERED_LINES, parse_access_log, stream_lines
@@ -68,10 +69,15 @@ class _AuditedRanking:
         last_progress = batch_folder(f"{self.output}/progress", batch_id - 1)
         earlier = read_table(self.spark, last_progress, PROGRESS)
         with cached(batch):
-            times = earlier.unionByName(batch, allowMissingColumns=True)
-            before, arrived = times.agg(F.max("newest_second"), F.max(F.unix_seconds("ts"))).first()
+            before, arrived, size = (
+                earlier.unionByName(batch, allowMissingColumns=True)
+                .agg(F.max("newest_second"), F.max(F.unix_seconds("ts")), F.count("seq"))
+                .first()
+            )
             newest = max(before or 0, arrived or 0)
-            with cached(self._judged(batch.where(known("seq")), before)) as slides:
+            with input_size(batch.sparkSession, size):
+                slides = self._judged(batch.where(known("seq")), before)
+            with cached(slides):
                 write_batch(slides.where(F.col("missed") > 0), f"{self.output}/late", batch_id)
                 counted = slides.withColumn("first", F.col("first") + F.col("missed"))
                 self._publish(counted.drop("missed"), newest, batch_id)

@@ -27,7 +27,8 @@ _ARROW_TYPES = {
 def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
     fields = [column.split() for column in schema.split(",")]
     columns = pa.schema([(name, _ARROW_TYPES[sql_type]) for name, sql_type in fields])
-    return pa.Table.from_pylist([dict(zip(columns.names, row, strict=True)) for row in rows], columns)
+    named = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(named, columns)
 
 
 def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:

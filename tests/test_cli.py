@@ -8,7 +8,7 @@ from footfall.sources.records import ORDER_EVENTS
 from tests.rows import add_lines, add_records, plain
 
 
-def run(spark, command, folder, *outputs):
+def run(spark, command, folder=None, *outputs):
     arguments = [*command.split(), *(f"--{name}={folder / name}" for name in outputs)]
     cli.run_command(spark, vars(cli.build_parser().parse_args(arguments)))
 
@@ -44,5 +44,5 @@ def test_a_live_job_runs_until_it_is_finished(spark, tmp_path):
 
 
 def test_a_query_is_shown_on_the_console(spark, data_dir, capsys):
-    cli.run_query(spark, "login_failure_totals", f"{data_dir}/sf0.001")
+    run(spark, f"query --name login_failure_totals --warehouse {data_dir}/sf0.001")
     assert "failure_count" in capsys.readouterr().out

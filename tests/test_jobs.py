@@ -68,7 +68,8 @@ def test_validation_reports_files_and_counts(spark, tmp_path):
     access_log = add_lines(tmp_path / "log", [log_line(5, url="")])
     folders = paths(tmp_path, "quarantine", "summary")
     malformed = ingest.validate_lines(spark, item_files, access_log, **folders)
-    assert [file.split("/")[-2] for (file,) in plain(malformed, "file")] == ["items", "items", "log"]
+    found_in = [file.split("/")[-2] for (file,) in plain(malformed, "file")]
+    assert found_in == ["items", "items", "log"]
     assert plain(spark.read.parquet(folders["summary"])) == [
         ("access_lines", "empty_url", 1, 1),
         ("item_lines", None, 1, 3),
@@ -136,9 +137,10 @@ def test_refresh_equals_a_full_ranking_and_leaves_other_days_alone(spark, tmp_pa
 
 def test_order_status_ignores_replays_and_late_rows(spark, tmp_path):
     folders = paths(tmp_path, "output", "rejects")
+    late = [(2, 7, "create", 10), (3, 8, None, 9)]
     sources = {
         "a": add_records(tmp_path / "a", ORDER_EVENTS, [(1, 7, "pay", 50)]),
-        "b/late": add_records(tmp_path / "b", ORDER_EVENTS, [(2, 7, "create", 10), (3, 8, None, 9)]),
+        "b/late": add_records(tmp_path / "b", ORDER_EVENTS, late),
     }
     for name in ("a", "b/late", "a", "b/late"):
         status = maintenance.upsert_order_status(spark, sources[name], increment=name, **folders)

@@ -1,6 +1,7 @@
 """Every named query that has a SQL statement returns exactly what DuckDB returns for it."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -19,10 +20,26 @@ def warehouse(tmp_path_factory, data_dir):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, warehouse):
+    """Start all selected queries, a few at a time. One alone would leave most cores idle."""
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.function is test_query_matches_its_sql
+    ]
+
+    def run(name):
+        return QUERIES[name].run(spark, warehouse).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.sql])
-def test_query_matches_its_sql(spark, warehouse, name):
-    query = QUERIES[name]
-    assert assert_matches_sql(query.run(spark, warehouse), query.sql, warehouse) > 0
+def test_query_matches_its_sql(results, warehouse, name):
+    assert assert_matches_sql(results[name].result(), QUERIES[name].sql, warehouse) > 0
 
 
 @pytest.mark.parametrize(

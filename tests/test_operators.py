@@ -90,10 +90,11 @@ def test_top_n_per_window(spark, size, slide):
     for key, _, second in rows:
         for end in window_ends(second, window) if key else ():
             counts[end][key] += 1
+    places = {end: sorted((-n, key) for key, n in counts[end].items()) for end in sorted(counts)}
     assert plain(top_n_per_window(events(spark, KEYED, rows), "key", window, 3)) == [
-        (end, rank, *entry)
-        for end in sorted(counts)
-        for rank, entry in enumerate(sorted(counts[end].items(), key=lambda e: (-e[1], e[0]))[:3], 1)
+        (end, rank, key, -negated)
+        for end, entries in places.items()
+        for rank, (negated, key) in enumerate(entries[:3], 1)
     ]
 
 
@@ -117,7 +118,8 @@ def test_a_window_must_be_at_least_as_long_as_its_slide():
 
 def test_thinning_long_trails_loses_no_path(spark):
     rng = random.Random(3)
-    trails = [rng.choices(range(7), [30, 20, 9, 4, 2, 1, 1], k=rng.randrange(30)) for _ in range(25)]
+    weights = [30, 20, 9, 4, 2, 1, 1]
+    trails = [rng.choices(range(7), weights, k=rng.randrange(30)) for _ in range(25)]
     rows = [(key, value, at // 3) for key, row in enumerate(trails) for at, value in enumerate(row)]
     support = Counter(
         path

@@ -57,7 +57,7 @@ def test_heavy_items_keep_their_error_bounds(shop, views):
     for day in range(3):
         exact = Counter(item for _, item, time in views if time // DAY == day)
         total = exact.total()
-        reported = {item: (n, day_views) for date, item, n, day_views in found if date.day == day + 1}
+        reported = {item: counts for date, item, *counts in found if date.day == day + 1}
         assert {item for item, n in exact.items() if n >= 0.005 * total} <= set(reported)
         for item, (estimate, day_views) in reported.items():
             assert day_views == total

@@ -10,6 +10,7 @@ from footfall.session import SHUFFLE_PARTITIONS, session_settings
 from footfall.sources.lines import NUMBERED_LINES
 from footfall.sources.records import ITEM_EVENTS, LOGIN_EVENTS, ORDER_EVENTS
 from footfall.sources.topic import TOPIC_RECORDS
+from footfall.sources.validation import InvalidInput
 from footfall.streaming import alerts, feeds, items, rankings, web
 from footfall.streaming.event_time import send_heartbeat
 from tests.rows import add_lines, add_records, log_line, numbered, paths, plain, text_of
@@ -104,6 +105,12 @@ def test_a_burst_alert_needs_no_further_login_of_that_user(build, inbox):
     assert state_rows(job) == 0
 
 
+def test_a_stream_with_a_missing_column_is_refused(build, inbox):
+    add_records(inbox, "seq bigint, user_id bigint, event_time bigint", [(1, 1, 5)])
+    with pytest.raises(InvalidInput, match="status"):
+        build(alerts.login_burst_alerts, "output")
+
+
 def test_a_success_that_arrives_after_both_failures_breaks_their_pair(build, inbox):
     job = build(alerts.login_consecutive_alerts, "output", lateness=20)
     failures = [(user, "a", "error", t) for user in (1, 2) for t in (103, 106)]
