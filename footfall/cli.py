@@ -93,6 +93,15 @@ _OPTION_HELP = {
     "warehouse": "folder that holds each feed as <name>.parquet",
     "name": "a query that the command 'queries' lists",
     "file_format": "parquet, orc or json",
+    "by": "url or ip",
+    "reports": "folder to also write the ranking to as text",
+    "strict": "fail if any line is malformed",
+    "horizon": "seconds from a failed login to the flush that it sets",
+    "threshold": "fewest failed logins that raise an alert",
+    "within": "two failed logins must be less than this many seconds apart",
+    "delivery": "name under which this input is applied only once",
+    "increment": "name under which this input is applied only once",
+    "buckets": "number of folders that the table is spread over",
     "size": "length of a window in seconds",
     "slide": "seconds from one window to the next",
     "top": "how many places to rank",
@@ -177,5 +186,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(f"footfall {options['command']}")
     try:
         run_command(spark, options)
+    except (FileExistsError, ValueError) as refusal:
+        parser.exit(1, f"footfall: {refusal}\n")
+    except KeyboardInterrupt:
+        parser.exit(130)
     finally:
         storage.remove_work_folders(spark)

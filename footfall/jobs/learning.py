@@ -5,7 +5,6 @@ A model folder is written once and never replaced: train into a new folder, then
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.models import classifier, forecast, propensity, recommendations, segments, takeover
@@ -44,7 +43,7 @@ def train_takeover_model(
 
 def score_takeovers(spark: SparkSession, source: str, model: str, output: str) -> DataFrame:
     """Score every account day of the login records with a saved takeover model."""
-    fitted = LogisticRegressionModel.load(model)
+    fitted = classifier.Model.load(model)
     return write_table(classifier.with_score(_account_days(spark, source), fitted), output)
 
 
@@ -74,7 +73,7 @@ def score_propensity(
 ) -> DataFrame:
     """Score every shopper seen before the cutoff with a saved propensity model."""
     shoppers = propensity.shoppers(records.read_item_events(spark, source), cutoff)
-    return write_table(classifier.with_score(shoppers, LogisticRegressionModel.load(model)), output)
+    return write_table(classifier.with_score(shoppers, classifier.Model.load(model)), output)
 
 
 def recommend_items(

@@ -1,17 +1,20 @@
 """Logistic regression on rows with an array of ``features`` and a boolean ``label``."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.timeline import Timeline, total
 
+# Its Newton steps need a handful of passes over the data, where LogisticRegression needs dozens.
+Model = GeneralizedLinearRegressionModel
+
 # Sums over partitions differ in their last bits from run to run, and scores should not.
 _SCORE_DECIMALS = 6
 
 
-def fit(examples: DataFrame, feature_count: int, regularization: float) -> LogisticRegressionModel:
+def fit(examples: DataFrame, feature_count: int, regularization: float) -> Model:
     """Fit a model. Two faint neutral examples keep it defined if a class, or both, is missing."""
     neutral = examples.sparkSession.range(2, numPartitions=1).select(
         F.array_repeat(F.lit(0.0), feature_count).alias("features"),
@@ -22,13 +25,15 @@ def fit(examples: DataFrame, feature_count: int, regularization: float) -> Logis
     training = weighted.withColumns(
         {"features": array_to_vector(F.col("features")), "label": F.col("label").cast("double")}
     )
-    return LogisticRegression(regParam=regularization, weightCol="weight", tol=1e-5).fit(training)
+    return GeneralizedLinearRegression(
+        family="binomial", regParam=regularization, weightCol="weight", tol=1e-4
+    ).fit(training)
 
 
-def with_score(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+def with_score(rows: DataFrame, model: Model) -> DataFrame:
     """Replace ``features`` by ``score``, the probability that the label is true."""
     predicted = model.transform(rows.withColumn("features", array_to_vector(F.col("features"))))
-    score = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DECIMALS)
+    score = F.round("prediction", _SCORE_DECIMALS)
     return predicted.select(*rows.columns, score.alias("score")).drop("features")
 
 

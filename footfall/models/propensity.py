@@ -2,7 +2,6 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,7 +56,7 @@ def with_outcome(rows: DataFrame, events: DataFrame, cutoff: date, days: int) ->
     return rows.join(buyers, "user_id", "left").fillna(False, "label")
 
 
-def train(events: DataFrame, cutoff: date, days: int = HORIZON_DAYS) -> LogisticRegressionModel:
+def train(events: DataFrame, cutoff: date, days: int = HORIZON_DAYS) -> classifier.Model:
     """Fit a model on how the last ``days`` before ``cutoff`` followed from the time before them."""
     rehearsal = cutoff - timedelta(days)
     examples = with_outcome(shoppers(events, rehearsal), events, rehearsal, days)

@@ -6,7 +6,6 @@ an address that the account never used, above all one that fails against other a
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from footfall.storage import materialize
 
 ACCOUNT_DAY = ("user_id", "login_date")
 
-_REGULARIZATION = 0.05
+_REGULARIZATION = 0.01
 # People need longer than this many seconds to type a password again.
 _SCRIPTED_PACE = 8
 
@@ -91,7 +90,7 @@ def verdicts(reviews: DataFrame) -> DataFrame:
     return decided.groupBy(*ACCOUNT_DAY).agg(F.max_by("taken_over", "review_id").alias("label"))
 
 
-def train(days: DataFrame, reviews: DataFrame, cutoff: date) -> LogisticRegressionModel:
+def train(days: DataFrame, reviews: DataFrame, cutoff: date) -> classifier.Model:
     """Fit a model on the account days that were judged and lie before ``cutoff``."""
     examples = days.join(verdicts(reviews.where(F.col("login_date") < cutoff)), list(ACCOUNT_DAY))
     return classifier.fit(materialize(examples), len(_signals()), _REGULARIZATION)

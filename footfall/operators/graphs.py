@@ -7,7 +7,7 @@ and combined before the shuffle in the aggregations.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.skew import find_hot_keys, lookup, salted_join
@@ -17,43 +17,44 @@ _TELEPORT_NODE = -1
 _ITERATIONS_PER_WRITE = 5
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame, label_count: int) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, most_labels: int) -> DataFrame:
     """Replace the nodes in ``column`` by their ``component`` in ``labels``, if they have one."""
     table = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    joined = lookup(rows, table, [column], "left", table_rows=label_count)
+    joined = lookup(rows, table, [column], "left", table_rows=most_labels)
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
+def _new_names(edges: DataFrame, seed: int) -> DataFrame:
+    """Name every node after whichever of itself and its neighbours has the smallest hash."""
+
+    def draw(node: str) -> Column:
+        return F.xxhash64(node, F.lit(seed))
+
+    offer = F.when(draw("source") < draw("target"), F.col("source")).otherwise(F.col("target"))
+    offers = edges.select(F.explode(F.array("source", "target")), offer).toDF("node", "offer")
+    return offers.groupBy("node").agg(F.min_by("offer", draw("offer")).alias("component"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` of an undirected graph a ``component`` label.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each iteration every node
-    takes the name of the neighbour with the smallest hash, and edges within one name vanish. The
-    graph shrinks geometrically, so even a long chain needs only a logarithmic number of iterations.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each iteration the nodes
+    take new names from their neighbours, and edges within one name vanish. The graph shrinks
+    geometrically, so even a long chain needs only a logarithmic number of iterations.
     """
     with temporary_folder(edges.sparkSession) as folder:
         remaining = materialize(edges.select("source", "target").distinct(), folder)
-        contractions = []
-        for iteration in count():
-            source, target = F.col("source"), F.col("target")
-            salt = F.lit(iteration)
-            source_wins = F.xxhash64(source, salt) < F.xxhash64(target, salt)
-            offers = remaining.select(
-                F.explode(F.array(source, target)).alias("node"),
-                F.when(source_wins, source).otherwise(target).alias("offer"),
-            )
-            chosen = F.min_by("offer", F.xxhash64("offer", salt)).alias("component")
-            names = materialize(offers.groupBy("node").agg(chosen), folder)
-            size = names.count()
-            contractions.append((names, size))
-            renamed = _relabel(_relabel(remaining, "source", names, size), "target", names, size)
-            remaining = materialize(renamed.where(source != target).distinct(), folder)
-            if remaining.isEmpty():
-                break
-
-        labels, label_count = contractions.pop()
-        for names, size in reversed(contractions):
-            labels, label_count = _relabel(names, "component", labels, label_count), size
+        renamings = []
+        while edge_count := remaining.count():
+            names = materialize(_new_names(remaining, seed=len(renamings)), folder)
+            renamings.append((names, 2 * edge_count))
+            for end in ("source", "target"):
+                remaining = _relabel(remaining, end, *renamings[-1])
+            remaining = materialize(remaining.where("source != target").distinct(), folder)
+
+        labels, most_labels = remaining.toDF("node", "component"), 0
+        for names, most_names in reversed(renamings):
+            labels, most_labels = _relabel(names, "component", labels, most_labels), most_names
         return materialize(labels.select("node", "component"))
 
 

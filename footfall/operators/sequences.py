@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.events import known
 from footfall.functions.time import seconds_between
 from footfall.operators.timeline import Timeline, highest, nearest, total
 
@@ -100,7 +101,7 @@ def counts_around(
         F.struct((second - after).alias("_second"), F.lit(1).alias("_sign")),
         F.struct((second + before + 1).alias("_second"), F.lit(-1).alias("_sign")),
     )
-    changes = events.dropna(subset=list(keys)).select(
+    changes = events.where(known(*keys)).select(
         F.struct(*keys).alias("_key"),
         "seq",
         "ts",

@@ -97,8 +97,8 @@ def lookup(
 ) -> DataFrame:
     """Join distinct ``rows`` to a ``table`` with one row per key, however skewed the rows are.
 
-    Pass the counted ``table_rows`` if the table has only a few fixed-width columns. It is then
-    broadcast up to ``spark.footfall.maxBroadcastRows``. Otherwise hot keys are found and salted.
+    Pass ``table_rows``, a counted upper bound, if the table has only a few fixed-width columns. It
+    is then broadcast up to ``spark.footfall.maxBroadcastRows``. Otherwise hot keys are salted.
     """
     limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_ROWS, "1000000"))
     if table_rows is not None and table_rows <= limit:

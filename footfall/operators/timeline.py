@@ -14,6 +14,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.events import known
 from footfall.functions.search import cuts_below
 from footfall.operators.skew import HotKeys, find_hot_keys
 
@@ -92,7 +93,7 @@ class Timeline:
         Rows with a null key are left out. With no keys, all rows form one timeline. This samples
         the input, so materialize it first if it is expensive to compute.
         """
-        keyed = rows.dropna(subset=list(keys)) if keys else rows
+        keyed = rows.where(known(*keys))
         order = order or (F.unix_micros("ts"), F.col("seq"))
         hot = find_hot_keys(keyed, keys)
         if hot:

@@ -64,8 +64,7 @@ def ingest_kafka_behavior(spark: SparkSession, warehouse: str) -> DataFrame:
     with replaying(spark) as replay:
         source = replay.feed(records, F.unix_seconds("append_ts"))
         paths = outputs(spark, "output", "quarantine")
-        job = live_feeds.ingest_topic(spark, source, checkpoint=replay.checkpoint, **paths)
-        return replay.run(job, close=False)
+        return replay.run(live_feeds.ingest_topic, source, close=False, **paths)
 
 
 PUBLISH_KAFKA_RECORDS_SQL = """
@@ -114,8 +113,8 @@ def load_order_events(spark: SparkSession, warehouse: str) -> DataFrame:
     with replaying(spark) as replay:
         source = replay.feed(Warehouse(spark, warehouse).table("order_events"), F.col("seq"))
         paths = outputs(spark, "output", "rejects")
-        job = live_feeds.load_orders(spark, source, checkpoint=replay.checkpoint, **paths)
-        return _with_rejects(replay.run(job, close=False), paths["rejects"])
+        loaded = replay.run(live_feeds.load_orders, source, close=False, **paths)
+        return _with_rejects(loaded, paths["rejects"])
 
 
 QUARANTINE_MALFORMED_LINES_SQL = f"""
@@ -193,10 +192,7 @@ def stream_dedup_events(spark: SparkSession, warehouse: str) -> DataFrame:
     """The item events without their resent copies, removed on the stream."""
     with replaying(spark) as replay:
         source = replay.records(Warehouse(spark, warehouse).table("item_events"))
-        job = live_feeds.deduplicate_item_events(
-            spark, source, checkpoint=replay.checkpoint, **outputs(spark, "output")
-        )
-        return replay.run(job)
+        return replay.run(live_feeds.deduplicate_item_events, source, **outputs(spark, "output"))
 
 
 EVENT_DISORDER_PROFILE_SQL = f"""

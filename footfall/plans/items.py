@@ -64,9 +64,7 @@ def stream_hot_items(spark: SparkSession, warehouse: str) -> DataFrame:
     """The hourly item ranking, published live as the event files arrive."""
     with replaying(spark) as replay:
         source = replay.lines(parse_item_lines(Warehouse(spark, warehouse).table("item_lines")))
-        paths = outputs(spark, "output", "quarantine")
-        job = live_rankings.hot_items(spark, source, checkpoint=replay.checkpoint, **paths)
-        return replay.run(job)
+        return replay.run(live_rankings.hot_items, source, **outputs(spark, "output", "quarantine"))
 
 
 def _topic_in_event_order(replay: Replay, warehouse: str) -> str:
@@ -81,25 +79,17 @@ WITH {sql.TOPIC_EVENTS} {sql.ranking("topic_views", "item_id", 3600, 300, 3)}"""
 def hot_items_kafka(spark: SparkSession, warehouse: str) -> DataFrame:
     """The hourly item ranking, published live from the message topic."""
     with replaying(spark) as replay:
-        job = live_rankings.hot_items_from_topic(
-            spark,
-            _topic_in_event_order(replay, warehouse),
-            checkpoint=replay.checkpoint,
-            **outputs(spark, "output", "quarantine"),
-        )
-        return replay.run(job)
+        source = _topic_in_event_order(replay, warehouse)
+        paths = outputs(spark, "output", "quarantine")
+        return replay.run(live_rankings.hot_items_from_topic, source, **paths)
 
 
 def stream_early_hot_items(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every revision of a dashboard's provisional top three for the windows still open."""
     with replaying(spark) as replay:
-        job = live_items.early_hot_items(
-            spark,
-            _topic_in_event_order(replay, warehouse),
-            checkpoint=replay.checkpoint,
-            **outputs(spark, "output", "quarantine"),
-        )
-        return replay.run(job, close=False)
+        source = _topic_in_event_order(replay, warehouse)
+        paths = outputs(spark, "output", "quarantine")
+        return replay.run(live_items.early_hot_items, source, close=False, **paths)
 
 
 REFRESH_HOT_ITEMS_SQL = f"""
@@ -226,9 +216,7 @@ def stream_window_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every category's views in the last hour, published live every five minutes."""
     with replaying(spark) as replay:
         source = replay.records(Warehouse(spark, warehouse).table("item_events"))
-        paths = outputs(spark, "output")
-        job = live_items.category_counts(spark, source, checkpoint=replay.checkpoint, **paths)
-        return replay.run(job)
+        return replay.run(live_items.category_counts, source, **outputs(spark, "output"))
 
 
 STREAM_ITEM_TOTALS_SQL = f"""
@@ -245,8 +233,7 @@ def stream_item_totals(spark: SparkSession, warehouse: str) -> DataFrame:
     with replaying(spark) as replay:
         source = replay.feed(records, F.unix_seconds("append_ts"))
         paths = outputs(spark, "output", "quarantine")
-        job = live_items.item_totals(spark, source, checkpoint=replay.checkpoint, **paths)
-        return replay.run(job, close=False)
+        return replay.run(live_items.item_totals, source, close=False, **paths)
 
 
 STREAM_VIEW_FLOOD_BLOCKLIST_SQL = f"""
@@ -260,9 +247,7 @@ def stream_view_flood_blocklist(spark: SparkSession, warehouse: str) -> DataFram
     """The accounts that viewed one item 20 times in a day, listed live at the 20th view."""
     with replaying(spark) as replay:
         source = replay.records(Warehouse(spark, warehouse).table("item_events"))
-        paths = outputs(spark, "output")
-        job = live_items.view_flood_blocklist(spark, source, checkpoint=replay.checkpoint, **paths)
-        return replay.run(job)
+        return replay.run(live_items.view_flood_blocklist, source, **outputs(spark, "output"))
 
 
 def approx_window_visitors(spark: SparkSession, warehouse: str) -> DataFrame:

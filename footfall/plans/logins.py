@@ -8,7 +8,7 @@ from footfall.plans import sql
 from footfall.plans.workspace import outputs
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming import alerts as live_alerts
-from footfall.streaming.replay import replaying
+from footfall.streaming.replay import BACKFILL_CADENCE, replaying
 
 FILTER_FAILED_LOGINS_SQL = f"""
 WITH {sql.LOGINS} SELECT seq, user_id, ip, status, {sql.timestamp("t")} AS ts FROM failures"""
@@ -66,9 +66,8 @@ def stream_login_bursts(spark: SparkSession, warehouse: str) -> DataFrame:
     """The alerts on full five-second failure buffers, raised live."""
     with replaying(spark) as replay:
         source = replay.records(Warehouse(spark, warehouse).table("login_events"))
-        paths = outputs(spark, "output")
-        job = live_alerts.login_burst_alerts(spark, source, checkpoint=replay.checkpoint, **paths)
-        return replay.run(job)
+        options = {"cadence": BACKFILL_CADENCE, **outputs(spark, "output")}
+        return replay.run(live_alerts.login_burst_alerts, source, **options)
 
 
 LOGIN_FAILURE_ROLLING_SQL = f"""
@@ -132,10 +131,8 @@ def stream_consecutive_pairs(spark: SparkSession, warehouse: str) -> DataFrame:
     """The alerts on back-to-back failed logins, raised live."""
     with replaying(spark) as replay:
         source = replay.records(Warehouse(spark, warehouse).table("login_events"))
-        job = live_alerts.login_consecutive_alerts(
-            spark, source, checkpoint=replay.checkpoint, **outputs(spark, "output")
-        )
-        return replay.run(job)
+        options = {"cadence": BACKFILL_CADENCE, **outputs(spark, "output")}
+        return replay.run(live_alerts.login_consecutive_alerts, source, **options)
 
 
 LOGIN_ALERTS_THROTTLED_SQL = f"""
@@ -234,11 +231,6 @@ def stream_risky_purchases(spark: SparkSession, warehouse: str) -> DataFrame:
     """The purchases within 15 minutes of three failed logins, flagged live from both streams."""
     feeds = Warehouse(spark, warehouse)
     with replaying(spark) as replay:
-        job = live_alerts.risky_purchases(
-            spark,
-            item_source=replay.records(feeds.table("item_events")),
-            login_source=replay.records(feeds.table("login_events")),
-            checkpoint=replay.checkpoint,
-            **outputs(spark, "output"),
-        )
-        return replay.run(job)
+        sources = [replay.records(feeds.table(name)) for name in ("item_events", "login_events")]
+        options = {"cadence": BACKFILL_CADENCE, **outputs(spark, "output")}
+        return replay.run(live_alerts.risky_purchases, *sources, **options)

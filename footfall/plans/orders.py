@@ -10,7 +10,7 @@ from footfall.plans.workspace import outputs
 from footfall.sinks.tables import write_table
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming import alerts as live_alerts
-from footfall.streaming.replay import plan_deliveries, replaying
+from footfall.streaming.replay import BACKFILL_CADENCE, plan_deliveries, replaying
 
 _CREATES = f"""{sql.ORDER_STEPS},
 creates AS (
@@ -53,9 +53,8 @@ def stream_order_outcomes(spark: SparkSession, warehouse: str) -> DataFrame:
     """The order outcomes, reported live."""
     with replaying(spark) as replay:
         source = replay.records(Warehouse(spark, warehouse).table("order_events"))
-        paths = outputs(spark, "output")
-        job = live_alerts.order_outcomes(spark, source, checkpoint=replay.checkpoint, **paths)
-        return replay.run(job)
+        options = {"cadence": BACKFILL_CADENCE, **outputs(spark, "output")}
+        return replay.run(live_alerts.order_outcomes, source, **options)
 
 
 ROUTE_ORDER_OUTCOMES_SQL = f"""
@@ -69,9 +68,8 @@ def route_order_outcomes(spark: SparkSession, warehouse: str) -> DataFrame:
     """The order outcomes, routed live to one table for the paid and one for the timed out."""
     with replaying(spark) as replay:
         source = replay.records(Warehouse(spark, warehouse).table("order_events"))
-        paths = outputs(spark, "paid", "timed_out")
-        job = live_alerts.route_order_outcomes(spark, source, checkpoint=replay.checkpoint, **paths)
-        return replay.run(job)
+        options = {"cadence": BACKFILL_CADENCE, **outputs(spark, "paid", "timed_out")}
+        return replay.run(live_alerts.route_order_outcomes, source, **options)
 
 
 ORDER_TIMEOUT_RATE_SQL = f"""

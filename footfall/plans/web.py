@@ -76,9 +76,7 @@ def _live_ranking(spark: SparkSession, warehouse: str, by: str) -> DataFrame:
     with replaying(spark) as replay:
         source = replay.lines(parse_access_log(Warehouse(spark, warehouse).table("access_lines")))
         paths = outputs(spark, "output", "quarantine")
-        return replay.run(
-            live_rankings.hot_requests(spark, source, checkpoint=replay.checkpoint, by=by, **paths)
-        )
+        return replay.run(live_rankings.hot_requests, source, by=by, **paths)
 
 
 STREAM_HOT_URLS_SQL = HOT_URLS_SQL
@@ -132,8 +130,7 @@ def stream_late_data(spark: SparkSession, warehouse: str) -> DataFrame:
     with replaying(spark) as replay:
         source = replay.feed(Warehouse(spark, warehouse).table("access_lines"), F.col("seq"))
         paths = outputs(spark, "output", "quarantine")
-        job = live_web.audited_hot_urls(spark, source, checkpoint=replay.checkpoint, **paths)
-        return replay.run(job)
+        return replay.run(live_web.audited_hot_urls, source, **paths)
 
 
 STREAM_WEB_VISITS_SQL = f"""
@@ -151,8 +148,7 @@ def stream_web_visits(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each address's visits, published live after five minutes of silence."""
     with replaying(spark) as replay:
         source = replay.lines(parse_access_log(Warehouse(spark, warehouse).table("access_lines")))
-        paths = outputs(spark, "output", "quarantine")
-        return replay.run(live_web.visits(spark, source, checkpoint=replay.checkpoint, **paths))
+        return replay.run(live_web.visits, source, **outputs(spark, "output", "quarantine"))
 
 
 URL_TRAFFIC_SPIKES_SQL = f"""

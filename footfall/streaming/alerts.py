@@ -15,8 +15,9 @@ from footfall.streaming import feeds
 from footfall.streaming.event_time import CLOCK, on_event_time, when_final
 from footfall.streaming.job import LiveJob
 
-# How often, in event time, the rules that look back a quarter of an hour give their verdicts.
-CADENCE = 5 * MINUTE
+# How often, in event time, verdicts come from rules that look back seconds or a quarter of an hour.
+QUICK_CADENCE = 5
+SLOW_CADENCE = 5 * MINUTE
 
 _ALERT = "code int, alert_type string, message string"
 BURST_ALERTS = f"user_id bigint, flush_ts timestamp, failure_count bigint, {_ALERT}"
@@ -54,6 +55,7 @@ def login_burst_alerts(
     lateness: int = 0,
     horizon: int = logins.HORIZON,
     threshold: int = logins.THRESHOLD,
+    cadence: int = QUICK_CADENCE,
     max_files: int | None = None,
 ) -> LiveJob:
     """Alert live on accounts with a threshold of failed logins in one buffer of horizon seconds."""
@@ -64,7 +66,7 @@ def login_burst_alerts(
         decided_at=F.col("flush_ts"),
         # A flush depends on its own span and on the earlier flushes that cut into that span.
         reach=2 * horizon,
-        cadence=max(horizon, 1),
+        cadence=cadence,
         write=_into(output),
     )
     return _job(spark, writer, output, checkpoint, BURST_ALERTS)
@@ -77,6 +79,7 @@ def login_consecutive_alerts(
     checkpoint: str,
     lateness: int = 0,
     within: int = logins.HORIZON,
+    cadence: int = QUICK_CADENCE,
     max_files: int | None = None,
 ) -> LiveJob:
     """Alert live on two back-to-back failed logins, judged in event-time order."""
@@ -86,7 +89,7 @@ def login_consecutive_alerts(
         rule=lambda settled: logins.consecutive_alerts(settled, within),
         decided_at=F.col("second_ts"),
         reach=within,
-        cadence=max(within, 1),
+        cadence=cadence,
         write=_into(output),
     )
     return _job(spark, writer, output, checkpoint, CONSECUTIVE_ALERTS)
@@ -101,7 +104,7 @@ def risky_purchases(
     lateness: int = 0,
     lookback: int = logins.PURCHASE_LOOKBACK,
     min_failures: int = 3,
-    cadence: int = CADENCE,
+    cadence: int = SLOW_CADENCE,
     max_files: int | None = None,
 ) -> LiveJob:
     """Flag purchases made shortly after repeated failed logins on the account.
@@ -154,7 +157,7 @@ def order_outcomes(
     checkpoint: str,
     lateness: int = 0,
     deadline: int = orders.DEADLINE,
-    cadence: int = CADENCE,
+    cadence: int = SLOW_CADENCE,
     max_files: int | None = None,
 ) -> LiveJob:
     """Report live which orders were paid before the deadline and which timed out."""
@@ -171,7 +174,7 @@ def route_order_outcomes(
     checkpoint: str,
     lateness: int = 0,
     deadline: int = orders.DEADLINE,
-    cadence: int = CADENCE,
+    cadence: int = SLOW_CADENCE,
     max_files: int | None = None,
 ) -> LiveJob:
     """Send paid and timed-out orders from one stream to two tables, each outcome exactly once.

@@ -1,6 +1,5 @@
 """Watermarks for the live jobs, and running a batch rule on a stream as its input becomes final."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,7 +79,7 @@ def when_final(
     if one account or order has most of the traffic, and nothing is held as a list per key. The
     price is ``reach / cadence + 1`` state entries per event.
     """
-    context = SlidingWindow((math.ceil(reach / cadence) + 1) * cadence, cadence)
+    context = SlidingWindow(reach + cadence, cadence)
     columns = [name for name in events.columns if name != CLOCK]
     released = (
         events.groupBy(clock_window(context), *columns)

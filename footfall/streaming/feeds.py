@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.functions.events import known
-from footfall.functions.time import DAY, SlidingWindow, utc_date
+from footfall.functions.time import DAY, MINUTE, SlidingWindow, utc_date
 from footfall.sinks.tables import read_table
 from footfall.sources import records
 from footfall.sources.lines import ITEM_COLUMNS
@@ -118,7 +118,7 @@ def deduplicate_item_events(
     source: str,
     output: str,
     checkpoint: str,
-    lateness: int = 0,
+    lateness: int = MINUTE,
     max_files: int | None = None,
 ) -> LiveJob:
     """Append each distinct item event once, as soon as no more copies of it can arrive.

@@ -169,7 +169,8 @@ def view_flood_blocklist(
 
     Two queries share the work. The first counts views per second and passes each count on when it
     is final, which puts them in time order and shrinks a flood to one row per second. The second
-    adds them up per day, and forgets a day when it is over.
+    adds them up per day, and forgets a day when it is over. The counts pass through the folder
+    "settled" under the checkpoint, whose data files may be expired once they have been read.
     """
     if limit < 1:
         raise ValueError(f"limit must be at least 1, got {limit}")

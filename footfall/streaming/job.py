@@ -1,5 +1,6 @@
 """Starting, draining and ending a live job."""
 
+import logging
 import threading
 import time
 from collections.abc import Callable, Iterator, Mapping
@@ -15,6 +16,7 @@ from footfall.streaming.event_time import END_OF_TIME, send_heartbeat
 
 EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
+_log = logging.getLogger(__name__)
 _starting = threading.Lock()
 
 
@@ -50,6 +52,7 @@ class LiveJob:
             with self._started(stage, settings or {}, availableNow=True) as queries:
                 for query in queries:
                     query.awaitTermination()
+                    _warn_of_late_rows(query)
 
     def finish(self) -> None:
         """Process the remaining input and close everything that is open, for good."""
@@ -74,6 +77,12 @@ class LiveJob:
                 query.stop()
 
 
+def _warn_of_late_rows(query: StreamingQuery) -> None:
+    operators = (operator for batch in query.recentProgress for operator in batch.stateOperators)
+    if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
+        _log.warning("%d updates came later than the allowed lateness and were dropped", dropped)
+
+
 def append_to(rows: DataFrame, path: str, *partition_by: str) -> DataStreamWriter:
     """Append a stream to a Parquet table. The sink's own log makes each batch count once."""
     return rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)

@@ -1,7 +1,7 @@
 """Replaying archived feeds through a live job, to backfill its output or rehearse a change."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 
 from footfall import storage
 from footfall.functions.search import cuts_below
+from footfall.functions.time import HOUR
 from footfall.session import SHUFFLE_PARTITIONS
 from footfall.streaming.event_time import END_OF_TIME, send_heartbeat
 from footfall.streaming.job import EMPTY_BATCHES, LiveJob
 
+# Nobody waits for the verdicts of a backfill, so it can trade their promptness for less state.
+BACKFILL_CADENCE = HOUR
+
 _MIN_DELIVERIES = 3
 _MAX_DELIVERIES = 600
 _MIN_ROWS_PER_TASK = 15_000
@@ -49,7 +53,6 @@ class Replay:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.checkpoint = f"{folder}/checkpoint"
         self._folder = folder
         self._feeds: dict[str, Deliveries] = {}
 
@@ -83,8 +86,15 @@ class Replay:
         """Prepare typed records as Parquet files that arrive in event-time order."""
         return self.feed(records, F.col("event_time"))
 
-    def run(self, job: LiveJob, close: bool = True) -> DataFrame:
-        """Deliver everything, ``close`` what is open at the end, and return the job's results."""
+    def run(
+        self, describe: Callable[..., LiveJob], *sources: str, close: bool = True, **options
+    ) -> DataFrame:
+        """Build a live job on ``sources``, deliver everything to it and return its results.
+
+        Unless ``close`` is false, all that is open at the end is closed. The job must take each
+        delivery as one batch, so its ``options`` may not limit the batch size.
+        """
+        job = describe(self.spark, *sources, checkpoint=f"{self._folder}/checkpoint", **options)
         count = max(deliveries.count for deliveries in self._feeds.values())
         for number in range(count):
             for feed in self._feeds:
@@ -107,9 +117,6 @@ class Replay:
 
 @contextmanager
 def replaying(spark: SparkSession) -> Iterator[Replay]:
-    """Open a :class:`Replay` whose input files and checkpoint last as long as the ``with`` block.
-
-    The job must take each delivery as one batch, so give it no limit on the batch size.
-    """
+    """Open a :class:`Replay` whose input files and checkpoint last for a ``with`` block."""
     with storage.temporary_folder(spark) as folder:
         yield Replay(spark, folder)

@@ -66,13 +66,14 @@ def test_a_window_is_published_once_when_any_line_closes_it(build, inbox, tmp_pa
     assert state_rows(job) == 0
 
 
-def test_a_late_request_counts_only_in_windows_still_open(build, inbox):
+def test_a_late_request_counts_only_in_windows_still_open(build, inbox, caplog):
     job = build(rankings.hot_requests, "output", "quarantine", by="ip", size=15)
     for arrivals in ([(100, "GET"), (114, "POST")], [(101, "GET"), (115, "POST")], [(102, "GET")]):
         add_lines(inbox, [log_line(second, method=method) for second, method in arrivals])
         job.catch_up()
     job.finish()
     assert plain(job.results(), "window_end", "view_count") == [(105, 2), (110, 3), (115, 3)]
+    assert "1 updates came later" in caplog.text
 
 
 def test_the_audited_ranking_accounts_for_dropped_requests(build, inbox, tmp_path):
