@@ -52,7 +52,7 @@ class EventArchive:
     def create(self, events: DataFrame, origin: str = "archive") -> None:
         """Start the archive with ``events`` as they are, unless that has been done already."""
         if not storage.exists(self.spark, f"{self.path}/_created"):
-            self._write(events, origin, load="initial")
+            self._write(self._rows(events, origin), load="initial")
             storage.touch(self.spark, f"{self.path}/_created")
 
     def merge(self, events: DataFrame, origin: str) -> None:
@@ -64,11 +64,11 @@ class EventArchive:
         with temporary_folder(self.spark) as folder:
             offered = materialize(self._rows(events, origin), folder)
             missing = feeds.missing_events(offered, self._table.partitions_of(offered))
-            self._write(missing, origin, load=f"merge-{uuid.uuid4().hex}")
+            by_date = self._rows(missing, origin).hint("rebalance", "event_date")
+            self._write(by_date, load=f"merge-{uuid.uuid4().hex}")
 
-    def _write(self, events: DataFrame, origin: str, load: str) -> None:
-        rows = self._rows(events, origin).withColumn("load", F.lit(load))
-        write_partitions(rows, self.path, "event_date", "load")
+    def _write(self, rows: DataFrame, load: str) -> None:
+        write_partitions(rows.withColumn("load", F.lit(load)), self.path, "event_date", "load")
 
     def read(self) -> DataFrame:
         """Return the archived events."""
@@ -251,7 +251,7 @@ def upsert_order_status(
 def store_daily_audiences(events: DataFrame, path: str) -> DataFrame:
     """Store the audience sketches of the whole days in ``events``, and return those of all days."""
     audiences = sketches.daily_audiences(events)
-    write_partitions(audiences, path, "view_date")
+    write_partitions(audiences.hint("rebalance", "view_date"), path, "view_date")
     return read_table(events.sparkSession, path, audiences.schema)
 
 

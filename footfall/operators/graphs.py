@@ -5,8 +5,6 @@ the shared work folder, so a lost executor repeats one step at most. Hubs are sa
 and combined before the shuffle in the aggregations.
 """
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,50 +60,53 @@ def hops_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Give every ``node`` that can be reached from ``starts`` its fewest hops as ``depth``.
 
     Distances are relaxed along the edges until none improves. On their own the edges would advance
-    one hop per iteration. So each node also keeps a shortcut from one of its ancestors, and the
-    shortcut doubles in length every iteration. A chain of n nodes then takes about log n of them.
+    one hop per iteration. So a node with only one way in also keeps a shortcut from an ``ancestor``
+    some ``hops`` back, which doubles until it reaches the head of the chain. A chain of n nodes,
+    such as a crawler leaves behind, then takes about log n iterations.
     """
-    edges = edges.select("source", "target")
-    seeds = starts.select("node", F.lit(0).cast("bigint").alias("depth")).unionByName(
-        edges.select(F.col("target").alias("node"), F.col("source").alias("ancestor")),
-        allowMissingColumns=True,
+    links = edges.selectExpr("source", "target", "1L AS length", "false AS is_shortcut")
+    seeds = starts.selectExpr("node AS target", "0L AS depth")
+    one_way_in = F.isnull(F.min("depth")) & (F.min("source") == F.max("source"))
+    start = (
+        links.unionByName(seeds, allowMissingColumns=True)
+        .groupBy(F.col("target").alias("node"))
+        .agg(F.min("depth").alias("depth"), F.when(one_way_in, F.min("source")).alias("ancestor"))
+        .selectExpr("*", "1L AS hops", "depth IS NOT NULL AS improved")
     )
     with temporary_folder(edges.sparkSession) as folder:
-        start = seeds.groupBy("node").agg(*(F.min(name).alias(name) for name in seeds.columns[1:]))
-        nodes = materialize(start.withColumn("improved", F.isnotnull("depth")), folder)
+        nodes = materialize(start, folder)
         node_count = nodes.count()
-        for iteration in count():
-            nodes = materialize(_relax(nodes, node_count, edges, iteration), folder)
-            if nodes.where("improved").isEmpty():
-                return materialize(nodes.where(F.col("depth").isNotNull()).select("node", "depth"))
-
-
-def _relax(nodes: DataFrame, node_count: int, edges: DataFrame, iteration: int) -> DataFrame:
-    """Pass new depths along the edges and all depths along the shortcuts, which then double."""
-    links = edges.withColumns({"hops": F.lit(1), "is_shortcut": F.lit(False)})
-    if 2**iteration < node_count:
-        shortcuts = nodes.where(F.col("ancestor").isNotNull()).select(
-            F.col("ancestor").alias("source"),
-            F.col("node").alias("target"),
-            F.lit(2**iteration).alias("hops"),
-            F.lit(True).alias("is_shortcut"),
-        )
-        links = links.unionByName(shortcuts)
+        while not nodes.where("improved").isEmpty():
+            nodes = materialize(_relax(nodes, node_count, links), folder)
+        return materialize(nodes.where(F.isnotnull("depth")).select("node", "depth"))
+
+
+def _relax(nodes: DataFrame, node_count: int, links: DataFrame) -> DataFrame:
+    """Pass new depths along the edges and all depths along the shortcuts, which then grow."""
+    shortcuts = nodes.where("ancestor IS NOT NULL").selectExpr("ancestor", "node", "hops", "true")
     sources = nodes.withColumnRenamed("node", "source")
-    reached = lookup(links, sources, ["source"], table_rows=node_count)
-    offers = reached.where("improved OR is_shortcut").select(
-        F.col("target").alias("node"),
-        (F.col("depth") + F.col("hops")).alias("offer"),
-        F.when(F.col("is_shortcut"), F.col("ancestor")).alias("ancestor"),
+    # On a ring of one-way nodes a shortcut would grow for ever.
+    grows = f"ancestor IS NOT NULL AND length + hops < {node_count}"
+    offers = (
+        lookup(links.union(shortcuts), sources, ["source"], table_rows=node_count)
+        .where("improved OR is_shortcut")
+        .selectExpr(
+            "target AS node",
+            "depth + length AS offer",
+            f"if(is_shortcut, if({grows}, ancestor, source), NULL) AS ancestor",
+            f"if(is_shortcut, if({grows}, length + hops, length), NULL) AS hops",
+        )
     )
-    best = F.least(F.min("offer"), F.min("depth"))
     return (
         offers.unionByName(nodes.select("node", "depth"), allowMissingColumns=True)
         .groupBy("node")
-        .agg(
-            best.alias("depth"),
-            F.min("ancestor").alias("ancestor"),
-            (~best.eqNullSafe(F.min("depth"))).alias("improved"),
+        .agg(*(F.min(name).alias(name) for name in ("offer", "depth", "ancestor", "hops")))
+        .selectExpr(
+            "node",
+            "least(offer, depth) AS depth",
+            "ancestor",
+            "hops",
+            "least(offer, depth) IS DISTINCT FROM depth AS improved",
         )
     )
 

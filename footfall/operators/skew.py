@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 from footfall.session import SHUFFLE_PARTITIONS, session_settings
 
 SPLIT_HOT_KEYS = "spark.footfall.splitHotKeys"
-MIN_SLICE_ROWS = "spark.footfall.minSliceRows"
+MIN_HOT_ROWS = "spark.footfall.minHotRows"
 MAX_BROADCAST_ROWS = "spark.footfall.maxBroadcastRows"
 
+# Slices fall on tasks by hash, so a task gets several small ones to even out the luck.
+_SLICES_PER_TASK = 8
 _MAX_SLICES = 8192
-_SAMPLES_PER_SMALLEST_SLICE = 100
+_SAMPLES_PER_SMALLEST_HOT_KEY = 100
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys with more than ``slice_rows`` rows: estimated ``sizes`` by the key's hash."""
+    """Keys to be cut into slices of ``slice_rows``, with their estimated ``sizes`` by hash."""
 
     fingerprint: Column
     sizes: dict[int, float]
@@ -40,37 +42,38 @@ class HotKeys:
         return F.when(self.is_hot(), by_key[self.fingerprint]).otherwise(1)
 
 
-def _min_slice_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(MIN_SLICE_ROWS, "50000"))
+def _min_hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_HOT_ROWS, "50000"))
 
 
 def input_size(spark: SparkSession, row_count: int) -> AbstractContextManager:
     """Skip the search for hot keys in a ``with`` block whose input is too small to have any."""
-    too_small = row_count <= _min_slice_rows(spark)
+    too_small = row_count <= _min_hot_rows(spark)
     return session_settings(spark, {SPLIT_HOT_KEYS: "false"} if too_small else {})
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Sample the key columns and return the keys that hold more than a task's fair share.
+    """Sample the key columns and return the keys that hold more than one slice of all rows.
 
-    A fair share is a quarter of an average shuffle partition, and at least
-    ``spark.footfall.minSliceRows`` rows. Only a few thousand keys can exceed it, however large the
-    input. The answer steers the layout of the work and never changes a result.
+    A slice is a fraction of an average shuffle partition, so only a few thousand keys can exceed
+    it, however large the input. Keys below ``spark.footfall.minHotRows`` are not worth cutting.
+    The answer steers the layout of the work and never changes a result.
     """
     spark = rows.sparkSession
     fingerprint = F.xxhash64(F.lit(0), *keys)
     if spark.conf.get(SPLIT_HOT_KEYS, "true") == "false":
         return HotKeys(fingerprint, {}, math.inf)
 
-    smallest = _min_slice_rows(spark)
+    smallest = _min_hot_rows(spark)
     tasks = max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
-    slices = min(4 * tasks, _MAX_SLICES)
-    rate = min(1.0, _SAMPLES_PER_SMALLEST_SLICE / smallest)
+    slices = min(_SLICES_PER_TASK * tasks, _MAX_SLICES)
+    rate = min(1.0, _SAMPLES_PER_SMALLEST_HOT_KEY / smallest)
     sampled = rows.select(fingerprint.alias("key")).sample(rate, seed=1)
     heaviest = sampled.rollup("key").count().orderBy(F.desc("count")).limit(slices + 1)
     sizes = {key: count / rate for key, count in heaviest.collect()}
-    slice_rows = max(smallest, sizes.pop(None, 0) / slices)
-    return HotKeys(fingerprint, {k: n for k, n in sizes.items() if n > slice_rows}, slice_rows)
+    slice_rows = max(smallest / _SLICES_PER_TASK, sizes.pop(None, 0) / slices)
+    hot = {key: size for key, size in sizes.items() if size > max(smallest, slice_rows)}
+    return HotKeys(fingerprint, hot, slice_rows)
 
 
 def salted_join(

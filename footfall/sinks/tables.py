@@ -45,8 +45,7 @@ def write_table(
 def write_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Store ``rows`` in place of the partitions that they fall in, and leave the others alone."""
     claim(rows.sparkSession, path)
-    writer = rows.hint("rebalance", *partition_by).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, "overwrite", list(partition_by))
+    rows.write.save(path, "parquet", "overwrite", partition_by, partitionOverwriteMode="dynamic")
 
 
 def batch_folder(path: str, batch_id: int) -> str:

@@ -82,5 +82,5 @@ class PartitionedTable:
         if storage.exists(self.spark, self._applied_mark(name)):
             return
         staged = read_table(self.spark, self._staged, self.schema)
-        write_partitions(staged, self.path, self.partition)
+        write_partitions(staged.hint("rebalance", self.partition), self.path, self.partition)
         storage.touch(self.spark, self._applied_mark(name))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from footfall import storage
-from footfall.operators.skew import MAX_BROADCAST_ROWS, MIN_SLICE_ROWS
+from footfall.operators.skew import MAX_BROADCAST_ROWS, MIN_HOT_ROWS
 from footfall.session import session_settings
 
 
@@ -34,7 +34,7 @@ def data_dir():
 @pytest.fixture
 def as_if_huge(spark):
     """Treat any key with a few rows as hot, and every table as too large to broadcast."""
-    with session_settings(spark, {MIN_SLICE_ROWS: 3, MAX_BROADCAST_ROWS: 0}):
+    with session_settings(spark, {MIN_HOT_ROWS: 3, MAX_BROADCAST_ROWS: 0}):
         yield
 
 

@@ -143,7 +143,7 @@ def test_components_of_a_chain_a_star_and_a_loner(spark, any_size):
 
 def test_hops_along_a_long_chain_with_a_bypass(spark, any_size):
     edges = [(node, node + 1) for node in range(100)] + [(0, 60), (100, 0), (500, 501), (501, 7)]
-    edges += [(0, leaf) for leaf in range(200, 220)]
+    edges += [(0, leaf) for leaf in range(200, 220)] + [(31, 30), (600, 601), (601, 600)]
     depths = graphs.hops_from(table(spark, "node bigint", [(0,)]), table(spark, EDGES, edges))
     on_chain = [(node, node if node < 60 else node - 59) for node in range(101)]
     assert plain(depths) == on_chain + [(leaf, 1) for leaf in range(200, 220)]

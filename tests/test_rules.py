@@ -83,6 +83,15 @@ def test_url_report_reads_and_shows_times_in_the_zone_of_the_log(spark, tmp_path
     )
 
 
+def test_five_quick_failures_raise_one_burst_alert_and_four_pair_alerts(spark):
+    rows = histories("error 0, error 1, error 2, error 3, error 4", "success 5", "error 6")
+    attempts = events(spark, LOGIN, rows)
+    fields = ("user_id", "code", "alert_type", "message")
+    assert plain(logins.burst_alerts(attempts), *fields) == [(0, 1, *ALERT)]
+    assert plain(logins.consecutive_alerts(attempts), *fields) == [(0, 500, *ALERT)] * 4
+    assert plain(logins.failure_totals(attempts)) == [(0, 5)]
+
+
 def test_buffer_rule_misses_a_burst_that_the_rolling_rule_sees(spark):
     rows = histories(
         "error 0, error 1, error 2, error 3, error 4",

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import MIN_SLICE_ROWS, find_hot_keys, lookup
+from footfall.operators.skew import MIN_HOT_ROWS, find_hot_keys, lookup
 from footfall.operators.timeline import Timeline, total
 from footfall.plans.catalog import QUERIES
 from footfall.session import session_settings
@@ -15,7 +15,7 @@ ROWS = 300_000
 def flooded(spark):
     """Events of which a third belong to one key, all within the same second."""
     settings = {
-        MIN_SLICE_ROWS: 2000,
+        MIN_HOT_ROWS: 2000,
         "spark.sql.shuffle.partitions": 32,
         "spark.sql.adaptive.enabled": False,
         "spark.sql.autoBroadcastJoinThreshold": -1,
