@@ -53,6 +53,7 @@ COMMANDS: dict[str, Callable] = {
     "create-event-archive": maintenance.create_event_archive,
     "merge-item-files": maintenance.merge_item_files,
     "merge-topic": maintenance.merge_topic,
+    "store-hot-items": maintenance.store_hot_items,
     "refresh-hot-items": maintenance.refresh_hot_items,
     "upsert-order-status": maintenance.upsert_order_status,
     "weekly-reach": maintenance.weekly_reach,

@@ -1,12 +1,11 @@
 """Tables that are kept up to date from increments and not rebuilt from all history."""
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall import storage
 from footfall.analytics import feeds, items, orders, sketches
 from footfall.functions.time import SlidingWindow, utc_date
 from footfall.jobs.ingest import screened_item_events, screened_orders, screened_topic_events
@@ -44,16 +43,14 @@ class EventArchive:
         return PartitionedTable(self.spark, self.path, schema, "event_date")
 
     @staticmethod
-    def _rows(events: DataFrame, origin: str) -> DataFrame:
-        return events.select(
-            *ITEM_COLUMNS, F.lit(origin).alias("origin"), utc_date("ts").alias("event_date")
+    def _rows(events: DataFrame, origin: str, load: str) -> DataFrame:
+        return events.select(*ITEM_COLUMNS).withColumns(
+            {"origin": F.lit(origin), "event_date": utc_date("ts"), "load": F.lit(load)}
         )
 
     def create(self, events: DataFrame, origin: str = "archive") -> None:
         """Start the archive with ``events`` as they are, unless that has been done already."""
-        if not storage.exists(self.spark, f"{self.path}/_created"):
-            self._write(self._rows(events, origin), load="initial")
-            storage.touch(self.spark, f"{self.path}/_created")
+        self._table.create(self._rows(events, origin, "initial"), "load")
 
     def merge(self, events: DataFrame, origin: str) -> None:
         """Insert, once each, the events that the archive lacks.
@@ -61,14 +58,13 @@ class EventArchive:
         Only the dates of ``events`` are read, and stored files are never rewritten. A merge that
         stopped halfway is simply run again, as it inserts only what is still missing.
         """
+        self._table.require_complete()
+        load = f"merge-{uuid.uuid4().hex}"
         with temporary_folder(self.spark) as folder:
-            offered = materialize(self._rows(events, origin), folder)
+            offered = materialize(self._rows(events, origin, load), folder)
             missing = feeds.missing_events(offered, self._table.partitions_of(offered))
-            by_date = self._rows(missing, origin).hint("rebalance", "event_date")
-            self._write(by_date, load=f"merge-{uuid.uuid4().hex}")
-
-    def _write(self, rows: DataFrame, load: str) -> None:
-        write_partitions(rows.withColumn("load", F.lit(load)), self.path, "event_date", "load")
+            new_rows = self._rows(missing, origin, load).hint("rebalance", "event_date")
+            write_partitions(new_rows, self.path, "event_date", "load")
 
     def read(self) -> DataFrame:
         """Return the archived events."""
@@ -97,13 +93,20 @@ class StoredRanking:
         )
         return PartitionedTable(self.spark, f"{self.path}/ranking", schema, "window_date")
 
+    def create(self, events: DataFrame) -> None:
+        """Store the counts and the ranking of an archive, unless that has been done already."""
+        self._counts.require_settings(**asdict(self.window), top=self.top)
+        self._counts.create(self._counted(events).hint("rebalance", "view_date"))
+        ranking = self._ranked(self._counts.read()).withColumns(
+            {"change": F.lit("inserted"), "changed_by": F.lit(None).cast("string")}
+        )
+        self._ranking.create(ranking.hint("rebalance", "window_date"))
+
     def add(self, events: DataFrame, delivery: str) -> None:
         """Count the views of a named delivery, once, and rank the windows that they touch again."""
-        self._counts.require_settings(size=self.window.size, slide=self.window.slide, top=self.top)
-        views = items.page_views(events)
+        self._counts.require_settings(**asdict(self.window), top=self.top)
         with temporary_folder(self.spark) as folder:
-            counted = per_slide(views, ["item_id"], self.window, view_count=F.count("*"))
-            added = materialize(self._dated(counted), folder)
+            added = materialize(self._counted(events), folder)
             self._counts.apply(delivery, lambda: self._summed(added))
             self._ranking.apply(delivery, lambda: self._reranked(added, delivery, folder))
 
@@ -116,6 +119,15 @@ class StoredRanking:
         start = F.timestamp_seconds(F.col("last") * self.window.slide)
         return slides.withColumn("view_date", utc_date(start))
 
+    def _counted(self, events: DataFrame) -> DataFrame:
+        views = items.page_views(events)
+        return self._dated(per_slide(views, ["item_id"], self.window, view_count=F.count("*")))
+
+    def _ranked(self, slides: DataFrame) -> DataFrame:
+        levels = slide_levels(slides, ["item_id"], "view_count")
+        ranking = rank_levels(levels, self.window, "view_count", "item_id", self.top)
+        return ranking.withColumn("window_date", utc_date("window_end"))
+
     def _summed(self, added: DataFrame) -> DataFrame:
         both = self._counts.partitions_of(added).unionByName(added)
         return both.groupBy("item_id", "first", "last", "view_date").agg(
@@ -129,11 +141,8 @@ class StoredRanking:
         needed = materialize(touched.select(slides_inside).distinct(), folder)
         stored = self._counts.partitions_of(self._dated(needed))
         slides = lookup(stored, needed, ["last"], "left_semi", table_rows=needed.count())
-        levels = slide_levels(slides, ["item_id"], "view_count")
         ends = touched.select(self.window.end(F.col("number")).alias("window_end"))
-        ranking = rank_levels(levels, self.window, "view_count", "item_id", self.top)
-        ranking = ranking.join(ends, "window_end", "left_semi")
-        return materialize(ranking.withColumn("window_date", utc_date("window_end")), folder)
+        return materialize(self._ranked(slides).join(ends, "window_end", "left_semi"), folder)
 
     def _reranked(self, added: DataFrame, delivery: str, folder: str) -> DataFrame:
         place = ["window_date", "window_end", "rank"]
@@ -212,6 +221,19 @@ def merge_topic(
     return table.read()
 
 
+def store_hot_items(
+    spark: SparkSession,
+    source: str,
+    store: str,
+    size: int = items.LAST_HOUR.size,
+    slide: int = items.LAST_HOUR.slide,
+    top: int = items.TOP_ITEMS,
+) -> None:
+    """Start a stored item ranking from typed item events, to be refreshed later."""
+    ranking = StoredRanking(spark, store, SlidingWindow(size, slide), top)
+    ranking.create(read_item_events(spark, source))
+
+
 def refresh_hot_items(
     spark: SparkSession,
     source: str,

@@ -43,7 +43,7 @@ class HotKeys:
 
 
 def _min_hot_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(MIN_HOT_ROWS, "50000"))
+    return int(spark.conf.get(MIN_HOT_ROWS, "20000"))
 
 
 def input_size(spark: SparkSession, row_count: int) -> AbstractContextManager:

@@ -108,7 +108,7 @@ def refresh_hot_items(spark: SparkSession, warehouse: str) -> DataFrame:
     """The archive's stored item ranking after the event files were added, and what changed."""
     feeds = Warehouse(spark, warehouse)
     ranking = maintenance.StoredRanking(spark, **outputs(spark, "path"))
-    ranking.add(feeds.item_events(), "archive")
+    ranking.create(feeds.item_events())
     ranking.add(feeds.file_events(), "files")
     return ranking.read("files")
 

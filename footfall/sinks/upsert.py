@@ -49,38 +49,54 @@ class PartitionedTable:
         """Record the settings that shape the table on first use, and refuse other ones later."""
         claim(self.spark, self.path)
         wanted = ",".join(f"{name}-{value}" for name, value in settings.items())
-        recorded = storage.list_names(self.spark, f"{self.path}/_changes/settings")
-        if not recorded:
-            storage.touch(self.spark, f"{self.path}/_changes/settings/{wanted}")
-        elif recorded != [wanted]:
+        recorded = storage.list_names(self.spark, self._hidden("settings"))
+        if recorded and recorded != [wanted]:
             raise ValueError(f"{self.path} was built with {recorded[0]}, not {wanted}")
+        self._mark(f"settings/{wanted}")
 
-    def apply(self, change: str, new_partitions: Callable[[], DataFrame]) -> bool:
+    def create(self, rows: DataFrame, *subfolders: str) -> None:
+        """Write the table's first rows, unless that has been done. These need no staging."""
+        claim(self.spark, self.path)
+        if self._is_marked("created"):
+            return
+        has_rows = storage.list_names(self.spark, self.path, f"{self.partition}=*")
+        if has_rows and not self._is_marked("creating"):
+            raise FileExistsError(f"{self.path} was started in another way and is left as it is")
+        self._mark("creating")
+        write_partitions(rows, self.path, self.partition, *subfolders)
+        self._mark("created")
+
+    def require_complete(self) -> None:
+        """Refuse to build on a table whose creation stopped halfway."""
+        claim(self.spark, self.path)
+        if self._is_marked("creating") and not self._is_marked("created"):
+            raise ValueError(f"{self.path} is incomplete; run the job that creates it again")
+
+    def apply(self, change: str, new_partitions: Callable[[], DataFrame]) -> None:
         """Replace the partitions that ``new_partitions()`` has rows for.
 
-        Returns False, and computes nothing, if a change of that name has been applied before.
+        Nothing is computed if a change of that name has been applied before.
         """
-        claim(self.spark, self.path)
-        for mark in storage.list_names(self.spark, self._staged, f"{_STAGED_MARK}*"):
+        self.require_complete()
+        for mark in storage.list_names(self.spark, self._hidden("staged"), f"{_STAGED_MARK}*"):
             self._publish(mark.removeprefix(_STAGED_MARK))
         name = quote(change, safe="")
-        if storage.exists(self.spark, self._applied_mark(name)):
-            return False
-        new_partitions().write.parquet(self._staged, mode="overwrite")
-        storage.touch(self.spark, f"{self._staged}/{_STAGED_MARK}{name}")
-        self._publish(name)
-        return True
+        if not self._is_marked(f"applied/change-{name}"):
+            new_partitions().write.parquet(self._hidden("staged"), mode="overwrite")
+            self._mark(f"staged/{_STAGED_MARK}{name}")
+            self._publish(name)
 
-    @property
-    def _staged(self) -> str:
-        return f"{self.path}/_changes/staged"
+    def _publish(self, name: str) -> None:
+        if not self._is_marked(f"applied/change-{name}"):
+            staged = read_table(self.spark, self._hidden("staged"), self.schema)
+            write_partitions(staged.hint("rebalance", self.partition), self.path, self.partition)
+            self._mark(f"applied/change-{name}")
 
-    def _applied_mark(self, name: str) -> str:
-        return f"{self.path}/_changes/applied/change-{name}"
+    def _hidden(self, name: str) -> str:
+        return f"{self.path}/_changes/{name}"
 
-    def _publish(self, name: str) -> None:
-        if storage.exists(self.spark, self._applied_mark(name)):
-            return
-        staged = read_table(self.spark, self._staged, self.schema)
-        write_partitions(staged.hint("rebalance", self.partition), self.path, self.partition)
-        storage.touch(self.spark, self._applied_mark(name))
+    def _mark(self, name: str) -> None:
+        storage.touch(self.spark, self._hidden(name))
+
+    def _is_marked(self, name: str) -> bool:
+        return storage.exists(self.spark, self._hidden(name))

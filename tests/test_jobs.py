@@ -170,6 +170,19 @@ def test_a_change_that_stops_halfway_counts_once(spark, tmp_path, monkeypatch, s
     assert plain(counters.read()) == [(2, 1), (10, 2)]
 
 
+def test_a_half_created_table_must_be_created_again(spark, tmp_path):
+    counters = PartitionedTable(spark, str(tmp_path / "table"), "n bigint, part int", "part")
+    rows = table(spark, counters.schema, [(0, 1)])
+    with pytest.raises(Exception, match="disk full"):
+        counters.create(rows.where(F.raise_error("disk full").isNull()))
+    with pytest.raises(ValueError, match="incomplete"):
+        counters.apply("more", lambda: rows)
+    counters.create(rows)
+    counters.apply("more", lambda: rows.withColumn("n", F.col("n") + 1))
+    counters.create(rows)
+    assert plain(counters.read()) == [(1, 1)]
+
+
 def test_weekly_reach_needs_only_the_new_days(spark, tmp_path):
     folders = paths(tmp_path, "store", "output")
     for day, users in ((0, [1, 2]), (6, [2, 3]), (7, [3])):

@@ -5,14 +5,20 @@ Every call of ``catch_up`` starts the queries anew from their checkpoint.
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from footfall.plans.catalog import QUERIES
 from footfall.session import SHUFFLE_PARTITIONS, session_settings
 from footfall.sources.lines import NUMBERED_LINES
 from footfall.sources.records import ITEM_EVENTS, LOGIN_EVENTS, ORDER_EVENTS
 from footfall.sources.topic import TOPIC_RECORDS
 from footfall.sources.validation import InvalidInput
+from footfall.sources.warehouse import Warehouse
 from footfall.streaming import alerts, feeds, items, rankings, web
 from footfall.streaming.event_time import send_heartbeat
+from footfall.streaming.replay import replaying
+from tests.comparison import assert_matches_sql
+from tests.odd_rows import build_odd_warehouse
 from tests.rows import add_lines, add_records, log_line, numbered, paths, plain, text_of
 
 DAY = 86400
@@ -149,6 +155,23 @@ def test_successes_come_early_and_timeouts_come_in_silence(spark, build, inbox):
     assert state_rows(job, 0) == state_rows(job, 1) == 0
 
 
+@pytest.mark.parametrize(
+    "describe, feed, query",
+    [
+        (alerts.login_burst_alerts, "login_events", "login_failure_alerts"),
+        (alerts.login_consecutive_alerts, "login_events", "login_consecutive_alerts"),
+        (alerts.order_outcomes, "order_events", "order_outcomes"),
+    ],
+)
+def test_disorder_within_the_lateness_changes_nothing(spark, tmp_path, describe, feed, query):
+    warehouse = build_odd_warehouse(tmp_path, seed=2)
+    arrival = F.col("event_time") + F.pmod(F.hash("seq"), F.lit(600))
+    with replaying(spark) as replay:
+        source = replay.feed(Warehouse(spark, warehouse).table(feed), arrival)
+        live = replay.run(describe, source, lateness=600, **paths(tmp_path, "output"))
+    assert assert_matches_sql(live, QUERIES[query].sql, warehouse) > 0
+
+
 def test_routing_survives_a_stop_between_its_two_writes(build, inbox, monkeypatch):
     def write_only_paid(rows, path, batch_id, write=alerts.write_batch):
         if path.endswith("timed_out"):
