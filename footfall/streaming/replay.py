@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from footfall import storage
 from footfall.functions.search import cuts_below
 from footfall.functions.time import HOUR
-from footfall.session import SHUFFLE_PARTITIONS
+from footfall.session import SHUFFLE_PARTITIONS, STATE_ON_HEAP, STATE_STORE
 from footfall.streaming.event_time import END_OF_TIME, send_heartbeat
 from footfall.streaming.job import EMPTY_BATCHES, LiveJob
 
@@ -105,14 +105,17 @@ class Replay:
             if closing:
                 send_heartbeat(self.spark, job.checkpoint, END_OF_TIME)
             # The next delivery's batch acts on the new watermark, so no empty batch is needed.
-            job.catch_up({SHUFFLE_PARTITIONS: self._state_partitions(), EMPTY_BATCHES: closing})
+            job.catch_up({**self._state_settings(), EMPTY_BATCHES: closing})
         return job.results()
 
-    def _state_partitions(self) -> int:
-        """One per core, or fewer for a small input. Spark cannot adapt this for a stream."""
+    def _state_settings(self) -> dict[str, object]:
+        """Size the state to the input, which Spark does not do for a stream by itself."""
         row_count = sum(deliveries.row_count for deliveries in self._feeds.values())
         cores = self.spark.sparkContext.defaultParallelism
-        return max(2, min(cores, row_count // _MIN_ROWS_PER_TASK))
+        settings = {SHUFFLE_PARTITIONS: max(2, min(cores, row_count // _MIN_ROWS_PER_TASK))}
+        if row_count <= _MAX_ROWS_PER_TASK:
+            settings[STATE_STORE] = STATE_ON_HEAP
+        return settings
 
 
 @contextmanager
