@@ -54,6 +54,13 @@ def daily_audiences(events: DataFrame, lg_entries: int = LG_ENTRIES) -> DataFram
     )
 
 
+def combine_audiences(audiences: DataFrame, lg_entries: int = LG_ENTRIES) -> DataFrame:
+    """Merge several summaries of the same category and day into one."""
+    return audiences.groupBy("category_id", "view_date").agg(
+        F.sum("views").alias("views"), F.theta_union_agg("viewers", lg_entries).alias("viewers")
+    )
+
+
 def weekly_reach(audiences: DataFrame, lg_entries: int = LG_ENTRIES) -> DataFrame:
     """Estimate a category's distinct viewers in the seven days up to each of its active days."""
     return (

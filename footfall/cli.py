@@ -9,7 +9,16 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall import storage
-from footfall.jobs import alerts, ingest, learning, maintenance, rankings
+from footfall.jobs import (
+    alerts,
+    archive,
+    audiences,
+    ingest,
+    learning,
+    order_status,
+    rankings,
+    stored_ranking,
+)
 from footfall.plans.catalog import QUERIES
 from footfall.session import build_session
 from footfall.sinks.tables import write_table
@@ -50,13 +59,13 @@ COMMANDS: dict[str, Callable] = {
     "load-logins": ingest.load_logins,
     "validate-lines": ingest.validate_lines,
     "publish-lines": ingest.publish_lines,
-    "create-event-archive": maintenance.create_event_archive,
-    "merge-item-files": maintenance.merge_item_files,
-    "merge-topic": maintenance.merge_topic,
-    "store-hot-items": maintenance.store_hot_items,
-    "refresh-hot-items": maintenance.refresh_hot_items,
-    "upsert-order-status": maintenance.upsert_order_status,
-    "weekly-reach": maintenance.weekly_reach,
+    "create-event-archive": archive.create_event_archive,
+    "merge-item-files": archive.merge_item_files,
+    "merge-topic": archive.merge_topic,
+    "store-hot-items": stored_ranking.store_hot_items,
+    "refresh-hot-items": stored_ranking.refresh_hot_items,
+    "upsert-order-status": order_status.upsert_order_status,
+    "weekly-reach": audiences.weekly_reach,
     "train-takeover-model": learning.train_takeover_model,
     "score-takeovers": learning.score_takeovers,
     "train-propensity-model": learning.train_propensity_model,

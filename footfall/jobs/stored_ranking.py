@@ -1,75 +1,20 @@
-"""Tables that are kept up to date from increments and not rebuilt from all history."""
+"""An item ranking that is corrected as new and late files arrive, and never rebuilt."""
 
-import uuid
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.analytics import feeds, items, orders, sketches
+from footfall.analytics import items
 from footfall.functions.time import SlidingWindow, utc_date
-from footfall.jobs.ingest import screened_item_events, screened_orders, screened_topic_events
+from footfall.jobs.ingest import screened_item_events
 from footfall.operators.ranking import rank_levels
 from footfall.operators.skew import lookup
 from footfall.operators.sliding import per_slide, slide_levels
-from footfall.sinks.tables import read_table, write_partitions, write_table
-from footfall.sinks.upsert import PartitionedTable, bucket_of
-from footfall.sources.lines import ITEM_COLUMNS
+from footfall.sinks.upsert import PartitionedTable
 from footfall.sources.records import read_item_events
-from footfall.sources.topic import DEFAULT_TOPIC
 from footfall.storage import materialize, temporary_folder
 
-ORDER_BUCKETS = 256
-_ORDER_IDS_TOGETHER = 2**20
-
-
-@dataclass(frozen=True)
-class EventArchive:
-    """All item events, laid out by date, each with the ``origin`` that it first came from.
-
-    Within a date, every write gets a ``load`` folder of its own. A plain append would also commit
-    whatever files an earlier, killed append had left behind.
-    """
-
-    spark: SparkSession
-    path: str
-
-    @property
-    def _table(self) -> PartitionedTable:
-        schema = (
-            "user_id bigint, item_id bigint, category_id int, behavior string, ts timestamp, "
-            "origin string, event_date date"
-        )
-        return PartitionedTable(self.spark, self.path, schema, "event_date")
-
-    @staticmethod
-    def _rows(events: DataFrame, origin: str, load: str) -> DataFrame:
-        return events.select(*ITEM_COLUMNS).withColumns(
-            {"origin": F.lit(origin), "event_date": utc_date("ts"), "load": F.lit(load)}
-        )
-
-    def create(self, events: DataFrame, origin: str = "archive") -> None:
-        """Start the archive with ``events`` as they are, unless that has been done already."""
-        self._table.create(self._rows(events, origin, "initial"), "load")
-
-    def merge(self, events: DataFrame, origin: str) -> None:
-        """Insert, once each, the events that the archive lacks.
-
-        Only the dates of ``events`` are read, and stored files are never rewritten. A merge that
-        stopped halfway is simply run again, as it inserts only what is still missing.
-        """
-        self._table.require_complete()
-        load = f"merge-{uuid.uuid4().hex}"
-        with temporary_folder(self.spark) as folder:
-            offered = materialize(self._rows(events, origin, load), folder)
-            missing = feeds.missing_events(offered, self._table.partitions_of(offered))
-            new_rows = self._rows(missing, origin, load).hint("rebalance", "event_date")
-            write_partitions(new_rows, self.path, "event_date", "load")
-
-    def read(self) -> DataFrame:
-        """Return the archived events."""
-        return self._table.read()
-
 
 @dataclass(frozen=True)
 class StoredRanking:
@@ -135,6 +80,7 @@ class StoredRanking:
         )
 
     def _rank_touched_windows(self, added: DataFrame, folder: str) -> DataFrame:
+        """Rank the windows that hold an added slide, from just the stored slides inside them."""
         touched = added.select(F.explode(F.sequence("first", "last")).alias("number")).distinct()
         reach = (self.window.size - 1) // self.window.slide
         slides_inside = F.explode(F.sequence("number", F.col("number") + reach)).alias("last")
@@ -145,6 +91,7 @@ class StoredRanking:
         return materialize(self._ranked(slides).join(ends, "window_end", "left_semi"), folder)
 
     def _reranked(self, added: DataFrame, delivery: str, folder: str) -> DataFrame:
+        """Return the days of the ranking that change, with their untouched windows as they are."""
         place = ["window_date", "window_end", "rank"]
         entry = F.struct("item_id", "view_count")
         fresh = self._rank_touched_windows(added, folder)
@@ -163,64 +110,6 @@ class StoredRanking:
         )
 
 
-@dataclass(frozen=True)
-class OrderStatusTable:
-    """The current state of every order, laid out in buckets of neighbouring order ids."""
-
-    spark: SparkSession
-    path: str
-    buckets: int = ORDER_BUCKETS
-
-    @property
-    def _table(self) -> PartitionedTable:
-        schema = (
-            "order_id bigint, last_type string, last_ts timestamp, last_seq bigint, "
-            "first_create_ts timestamp, first_pay_ts timestamp, event_count bigint, bucket int"
-        )
-        return PartitionedTable(self.spark, self.path, schema, "bucket")
-
-    def upsert(self, events: DataFrame, increment: str) -> None:
-        """Insert new orders and update known ones from a named increment, once."""
-        self._table.require_settings(buckets=self.buckets)
-        bucket = bucket_of("order_id", self.buckets, _ORDER_IDS_TOGETHER)
-
-        def merged() -> DataFrame:
-            stored = self._table.partitions_of(events.withColumn("bucket", bucket)).drop("bucket")
-            both = stored.unionByName(orders.current_status(events))
-            return orders.combine_statuses(both).withColumn("bucket", bucket)
-
-        self._table.apply(increment, merged)
-
-    def read(self) -> DataFrame:
-        """Return one row per order."""
-        return self._table.read().drop("last_seq", "bucket")
-
-
-def create_event_archive(spark: SparkSession, source: str, archive: str) -> DataFrame:
-    """Start the event archive from typed item events, unless it has been started already."""
-    table = EventArchive(spark, archive)
-    table.create(read_item_events(spark, source))
-    return table.read()
-
-
-def merge_item_files(
-    spark: SparkSession, source: str, archive: str, quarantine: str, origin: str = "file"
-) -> DataFrame:
-    """Insert the events of item event files that the event archive lacks."""
-    table = EventArchive(spark, archive)
-    table.merge(screened_item_events(spark, source, quarantine), origin)
-    return table.read()
-
-
-def merge_topic(
-    spark: SparkSession, source: str, archive: str, quarantine: str, topic: str = DEFAULT_TOPIC
-) -> DataFrame:
-    """Insert the events of the topic that the event archive lacks."""
-    table = EventArchive(spark, archive)
-    table.merge(screened_topic_events(spark, source, quarantine, topic), "topic")
-    return table.read()
-
-
 def store_hot_items(
     spark: SparkSession,
     source: str,
@@ -251,33 +140,3 @@ def refresh_hot_items(
     ranking = StoredRanking(spark, store, SlidingWindow(size, slide), top)
     ranking.add(screened_item_events(spark, source, quarantine), delivery)
     return ranking.read(delivery)
-
-
-def upsert_order_status(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    rejects: str,
-    increment: str,
-    buckets: int = ORDER_BUCKETS,
-) -> DataFrame:
-    """Apply an increment of order records to the table of each order's current state.
-
-    An increment whose name was applied before changes nothing.
-    """
-    table = OrderStatusTable(spark, output, buckets)
-    table.upsert(screened_orders(spark, source, rejects), increment)
-    return table.read()
-
-
-def store_daily_audiences(events: DataFrame, path: str) -> DataFrame:
-    """Store the audience sketches of the whole days in ``events``, and return those of all days."""
-    audiences = sketches.daily_audiences(events)
-    write_partitions(audiences.hint("rebalance", "view_date"), path, "view_date")
-    return read_table(events.sparkSession, path, audiences.schema)
-
-
-def weekly_reach(spark: SparkSession, source: str, store: str, output: str) -> DataFrame:
-    """Add whole days of item events to the stored sketches, and estimate weekly reach from them."""
-    audiences = store_daily_audiences(read_item_events(spark, source), store)
-    return write_table(sketches.weekly_reach(audiences), output)

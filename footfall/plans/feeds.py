@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from footfall.analytics import feeds
 from footfall.functions.events import known
-from footfall.jobs import ingest, maintenance
+from footfall.jobs import ingest
+from footfall.jobs.archive import EventArchive
 from footfall.plans import sql
 from footfall.plans.workspace import outputs, text_files
 from footfall.sinks.tables import read_table
@@ -153,7 +154,7 @@ GROUP BY event_date"""
 def merge_item_feeds(spark: SparkSession, warehouse: str) -> DataFrame:
     """By day, what merging the file feed and then the topic added to the event archive."""
     sources = Warehouse(spark, warehouse)
-    archive = maintenance.EventArchive(spark, **outputs(spark, "path"))
+    archive = EventArchive(spark, **outputs(spark, "path"))
     archive.create(sources.item_events(), "archive")
     archive.merge(sources.file_events(), "file")
     archive.merge(sources.topic_events(), "topic")

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from footfall.analytics import items, sketches
 from footfall.functions.time import DAY, MINUTE, SlidingWindow
-from footfall.jobs import maintenance, rankings
+from footfall.jobs import rankings
+from footfall.jobs.audiences import AudienceStore
+from footfall.jobs.stored_ranking import StoredRanking
 from footfall.plans import sql
 from footfall.plans.workspace import outputs, text_files
 from footfall.sources.lines import parse_item_lines
@@ -107,7 +109,7 @@ FROM later LEFT JOIN earlier USING (window_end, rank)"""
 def refresh_hot_items(spark: SparkSession, warehouse: str) -> DataFrame:
     """The archive's stored item ranking after the event files were added, and what changed."""
     feeds = Warehouse(spark, warehouse)
-    ranking = maintenance.StoredRanking(spark, **outputs(spark, "path"))
+    ranking = StoredRanking(spark, **outputs(spark, "path"))
     ranking.create(feeds.item_events())
     ranking.add(feeds.file_events(), "files")
     return ranking.read("files")
@@ -262,6 +264,6 @@ def approx_hot_items(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def approx_weekly_reach(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each category's estimated viewers over the last seven days, from stored daily sketches."""
-    events = Warehouse(spark, warehouse).item_events()
-    audiences = maintenance.store_daily_audiences(events, **outputs(spark, "path"))
-    return sketches.weekly_reach(audiences)
+    audiences = AudienceStore(spark, **outputs(spark, "path"))
+    audiences.create(Warehouse(spark, warehouse).item_events())
+    return sketches.weekly_reach(audiences.read())

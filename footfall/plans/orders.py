@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.analytics import orders
-from footfall.jobs import alerts, maintenance
+from footfall.jobs import alerts
+from footfall.jobs.order_status import OrderStatusTable
 from footfall.plans import sql
 from footfall.plans.workspace import outputs
 from footfall.sinks.tables import write_table
@@ -146,7 +147,7 @@ def upsert_order_status(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each order's current state, built up from increments in arrival order."""
     events = Warehouse(spark, warehouse).orders()
     increments = plan_deliveries(events, F.col("seq"))
-    table = maintenance.OrderStatusTable(spark, **outputs(spark, "path"))
+    table = OrderStatusTable(spark, **outputs(spark, "path"))
     for number in range(increments.count):
         table.upsert(events.where(increments.number == number), f"increment-{number}")
     return table.read()

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 from footfall import storage
+from footfall.sources.lines import write_lines
 from footfall.sources.warehouse import Warehouse
 
 
@@ -13,7 +14,7 @@ from footfall.sources.warehouse import Warehouse
 def text_files(spark: SparkSession, warehouse: str, feed: str) -> Iterator[str]:
     """Restore an archived text feed to a folder of files, for the length of a ``with`` block."""
     with storage.temporary_folder(spark) as folder:
-        Warehouse(spark, warehouse).table(feed).select("raw_line").write.text(f"{folder}/{feed}")
+        write_lines(Warehouse(spark, warehouse).table(feed), f"{folder}/{feed}")
         yield f"{folder}/{feed}"
 
 

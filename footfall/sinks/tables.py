@@ -1,4 +1,10 @@
-"""Tables that a job writes whole, by partition, or batch by batch."""
+"""Tables that a job writes whole, by partition, or batch by batch.
+
+A rerun replaces earlier output, but a wrong path must never cost anyone their data. So outputs
+carry a marker file, and a folder that has contents and no marker is refused.
+"""
+
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -8,17 +14,16 @@ from footfall import storage
 _OWNER_MARK = "_footfall"
 
 
-def _require_own_or_empty(spark: SparkSession, path: str) -> None:
-    """Refuse to write over data that this library did not write, so a wrong path costs nothing."""
+def _require_own_or_empty(spark: SparkSession, path: str, contents: str = "*") -> None:
     if storage.exists(spark, f"{path}/{_OWNER_MARK}"):
         return
-    if storage.is_file(spark, path) or set(storage.list_names(spark, path)) - {"_temporary"}:
+    if storage.is_file(spark, path) or storage.list_names(spark, path, contents):
         raise FileExistsError(f"{path} is not the output of an earlier run and is left as it is")
 
 
 def claim(spark: SparkSession, path: str) -> None:
-    """Mark a new or empty folder as an output of this library. Fails if it holds other data."""
-    _require_own_or_empty(spark, path)
+    """Mark a folder that is written piece by piece. It may already hold hidden files."""
+    _require_own_or_empty(spark, path, contents="[^_.]*")
     storage.touch(spark, f"{path}/{_OWNER_MARK}")
 
 
@@ -36,9 +41,14 @@ def write_table(
 ) -> DataFrame:
     """Store ``rows`` in place of an earlier run's output, and return them as stored."""
     spark = rows.sparkSession
-    _require_own_or_empty(spark, path)
+    # Spark empties the folder, so the marker waits beside it until the write is complete.
+    parent, name = posixpath.split(path.rstrip("/"))
+    waiting_mark = posixpath.join(parent, f"{_OWNER_MARK}-writing-{name}")
+    if not storage.exists(spark, waiting_mark):
+        _require_own_or_empty(spark, path)
+        storage.touch(spark, waiting_mark)
     rows.write.save(path, file_format, "overwrite", partition_by, partitionOverwriteMode="static")
-    storage.touch(spark, f"{path}/{_OWNER_MARK}")
+    storage.move(spark, waiting_mark, f"{path}/{_OWNER_MARK}")
     return read_table(spark, path, rows.schema, file_format)
 
 

@@ -12,6 +12,7 @@ NUMBERED_LINES = "seq bigint, raw_line string"
 ITEM_COLUMNS = ("user_id", "item_id", "category_id", "behavior", "ts")
 REQUEST_COLUMNS = ("ip", "user_id", "ts", "method", "url")
 
+_BYTE_ORDER_MARK = "\ufeff"
 _INTEGER = r"^[+-]?[0-9]+\z"
 # dd/MM/yyyy:HH:mm:ss in the years 1970 to 2099.
 _LOG_TIME = r"^\d\d/\d\d/(19[7-9]\d|20\d\d):([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
@@ -22,6 +23,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True).toDF("raw_line")
 
 
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write each ``raw_line`` to new text files from which :func:`read_lines` gets it back."""
+    # Readers drop a byte order mark at the start of a file, so a line that has one there needs two.
+    starts_file = F.monotonically_increasing_id() == F.spark_partition_id().cast("bigint") * 2**33
+    needs_mark = starts_file & F.col("raw_line").startswith(_BYTE_ORDER_MARK)
+    mark = F.when(needs_mark, _BYTE_ORDER_MARK).otherwise("")
+    lines.select(F.concat(mark, "raw_line")).write.text(path)
+
+
 def stream_lines(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """Read text files as they arrive under ``path``, at most ``max_files`` per batch."""
     return file_stream(spark, max_files).text(path).toDF("raw_line")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from footfall import storage
 from footfall.analytics import items
-from footfall.jobs import alerts, ingest, maintenance
-from footfall.sinks.tables import write_table
+from footfall.jobs import alerts, archive, audiences, ingest, order_status, stored_ranking
+from footfall.sinks.tables import write_batch, write_table
 from footfall.sinks.topic import to_messages
 from footfall.sinks.upsert import PartitionedTable
 from footfall.sources import lines, topic
@@ -45,6 +45,12 @@ def test_strict_ingest_fails_before_it_writes_the_output(spark, tmp_path):
     assert kept == sorted(zip(BAD_LOG_LINES))
 
 
+def test_lines_survive_a_trip_through_text_files(spark, tmp_path):
+    texts = [("\ufeffheader",), ("\ufeffheader",), ("",), (" \t",), ("\ufeff",)]
+    lines.write_lines(table(spark, "raw_line string", texts).coalesce(2), str(tmp_path / "text"))
+    assert plain(lines.read_lines(spark, str(tmp_path / "text"))) == sorted(texts)
+
+
 def test_an_unknown_zone_is_an_error_and_not_a_bad_line(spark):
     with pytest.raises(Exception, match="Mars/Olympus"):
         lines.parse_access_log(table(spark, "raw_line string", []), "Mars/Olympus")
@@ -107,10 +113,10 @@ def test_merging_inserts_only_missing_events_and_rewrites_nothing(spark, tmp_pat
     folders = paths(tmp_path, "archive", "quarantine")
     first = add_lines(tmp_path / "first", ["1,2,3,pv,5", f"1,2,3,pv,{DAY}"])
     second = add_lines(tmp_path / "second", ["+1,02,3,pv,5", *[f"1,2,3,buy,{DAY}"] * 2])
-    maintenance.merge_item_files(spark, first, origin="first", **folders)
+    archive.merge_item_files(spark, first, origin="first", **folders)
     before = data_files(tmp_path / "archive")
     for _ in range(2):
-        merged = maintenance.merge_item_files(spark, second, origin="second", **folders)
+        merged = archive.merge_item_files(spark, second, origin="second", **folders)
     assert plain(merged, "ts", "origin") == [(5, "first"), (DAY, "first"), (DAY, "second")]
     after = data_files(tmp_path / "archive")
     assert before < after
@@ -123,11 +129,11 @@ def test_refresh_equals_a_full_ranking_and_leaves_other_days_alone(spark, tmp_pa
     (tmp_path / "in").mkdir()
     folders = paths(tmp_path, "store", "quarantine")
     source = add_lines(tmp_path / "in/old", old)
-    maintenance.refresh_hot_items(spark, source, delivery="old", **folders)
+    stored_ranking.refresh_hot_items(spark, source, delivery="old", **folders)
     untouched = {file for file in data_files(tmp_path / "store") if "1970-01-06" in str(file)}
     source = add_lines(tmp_path / "in/late", late)
     for _ in range(2):
-        ranking = maintenance.refresh_hot_items(spark, source, delivery="late", **folders)
+        ranking = stored_ranking.refresh_hot_items(spark, source, delivery="late", **folders)
 
     everything = lines.parse_item_lines(lines.read_lines(spark, str(tmp_path / "in")))
     assert plain(ranking.drop("change")) == plain(items.hot_items(everything))
@@ -143,10 +149,10 @@ def test_order_status_ignores_replays_and_late_rows(spark, tmp_path):
         "b/late": add_records(tmp_path / "b", ORDER_EVENTS, late),
     }
     for name in ("a", "b/late", "a", "b/late"):
-        status = maintenance.upsert_order_status(spark, sources[name], increment=name, **folders)
+        status = order_status.upsert_order_status(spark, sources[name], increment=name, **folders)
     assert plain(status) == [(7, "pay", 50, 10, 50, 2), (8, None, 9, None, None, 1)]
     with pytest.raises(ValueError, match="was built with buckets-256"):
-        maintenance.upsert_order_status(spark, sources["a"], increment="c", buckets=3, **folders)
+        order_status.upsert_order_status(spark, sources["a"], increment="c", buckets=3, **folders)
 
 
 @pytest.mark.parametrize("stop_at", ["staged", "applied"])
@@ -183,13 +189,27 @@ def test_a_half_created_table_must_be_created_again(spark, tmp_path):
     assert plain(counters.read()) == [(1, 1)]
 
 
-def test_weekly_reach_needs_only_the_new_days(spark, tmp_path):
-    folders = paths(tmp_path, "store", "output")
-    for day, users in ((0, [1, 2]), (6, [2, 3]), (7, [3])):
+def test_weekly_reach_needs_only_the_new_and_late_events(spark, tmp_path):
+    def deliver(name, day, users):
         rows = numbered((user, 5, 9, "pv", day * DAY) for user in users)
-        source = add_records(tmp_path / f"day{day}", ITEM_EVENTS, rows)
-        reach = maintenance.weekly_reach(spark, source, **folders)
-    assert [row[2:] for row in plain(reach)] == [(2, 2), (4, 3), (3, 2)]
+        source = add_records(tmp_path / name, ITEM_EVENTS, rows)
+        folders = paths(tmp_path, "store", "output")
+        reach = audiences.weekly_reach(spark, source, delivery=name, **folders)
+        return [row[2:] for row in plain(reach)]
+
+    deliver("first", 0, [1, 2])
+    deliver("second", 6, [2, 3])
+    assert deliver("third", 7, [3]) == [(2, 2), (4, 3), (3, 2)]
+    assert deliver("late", 0, [2, 4]) == [(4, 3), (6, 4), (3, 2)]
+
+
+def test_a_write_that_died_halfway_can_be_run_again(spark, tmp_path):
+    output = tmp_path / "output"
+    with pytest.raises(Exception, match="disk full"):
+        write_table(spark.range(1).where(F.raise_error("disk full").isNull()), str(output))
+    add_records(output, "id bigint", [(7,)])
+    assert plain(write_table(spark.range(1), f"{output}/")) == [(0,)]
+    assert list(tmp_path.iterdir()) == [output]
 
 
 def test_a_folder_with_other_contents_is_never_replaced(spark, tmp_path):
@@ -198,6 +218,8 @@ def test_a_folder_with_other_contents_is_never_replaced(spark, tmp_path):
     for path in (tmp_path, notes):
         with pytest.raises(FileExistsError):
             write_table(spark.range(1), str(path))
+        with pytest.raises(FileExistsError):
+            write_batch(spark.range(1), str(path), 0)
     assert notes.read_text() == "keep"
 
 

@@ -1,8 +1,9 @@
-"""Every named query that has a SQL statement returns exactly what DuckDB returns for it."""
+"""Every named query on dirty data. Those with a SQL statement must return what DuckDB does."""
 
 import shutil
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.compute as pc
 import pytest
 
 from footfall.plans.catalog import QUERIES
@@ -26,7 +27,7 @@ def results(request, spark, warehouse):
     selected = [
         item.callspec.params["name"]
         for item in request.session.items
-        if item.function is test_query_matches_its_sql
+        if item.module is request.module and "results" in item.fixturenames
     ]
 
     def run(name):
@@ -42,6 +43,21 @@ def test_query_matches_its_sql(results, warehouse, name):
     assert assert_matches_sql(results[name].result(), QUERIES[name].sql, warehouse) > 0
 
 
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if not query.sql])
+def test_estimates_and_scores_are_complete_despite_odd_rows(results, name):
+    rows = results[name].result().to_pandas()
+    assert len(rows) > 0
+    assert rows.notna().all(axis=None)
+
+
+@pytest.mark.parametrize("name", ["stream_early_hot_items"])
+def test_the_last_revision_of_each_window_is_its_true_ranking(results, warehouse, name):
+    revisions = results[name].result()
+    is_last = ~pc.field("is_open") | (pc.field("revision") == pc.max(revisions["revision"]))
+    final = revisions.filter(is_last).drop_columns(["revision", "as_of", "is_open"])
+    assert assert_matches_sql(final, QUERIES["hot_items_kafka"].sql, warehouse) > 0
+
+
 @pytest.mark.parametrize(
     "name",
     ["ingest_behavior_csv", "login_rule_sweep", "frequent_browse_paths", "stream_login_bursts"],
