@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.models import classifier, forecast, propensity, recommendations, segments, takeover
 from footfall.sinks.tables import write_table
 from footfall.sources import records
-from footfall.sources.validation import accepted
 from footfall.storage import materialize
 
 
 def _account_days(spark: SparkSession, source: str) -> DataFrame:
     stored = records.read_records(spark, source, records.LOGIN_EVENTS)
-    return takeover.account_days(accepted(records.parse_logins(stored)))
+    return takeover.account_days(records.timed(stored, "user_id"))
 
 
 def train_takeover_model(

@@ -20,9 +20,10 @@ def hot_items(
     size: int = LAST_HOUR.size,
     slide: int = LAST_HOUR.slide,
     top: int = TOP_ITEMS,
+    strict: bool = False,
 ) -> DataFrame:
     """Rank the most viewed items of every sliding window, from item event files to a table."""
-    events = screened_item_events(spark, source, quarantine)
+    events = screened_item_events(spark, source, quarantine, strict)
     return write_table(items.hot_items(events, SlidingWindow(size, slide), top), output)
 
 
@@ -35,9 +36,10 @@ def hot_items_report(
     size: int = LAST_HOUR.size,
     slide: int = LAST_HOUR.slide,
     top: int = TOP_ITEMS,
+    strict: bool = False,
 ) -> DataFrame:
     """Write the item ranking as one text block per window, with times shown in the given zone."""
-    events = screened_item_events(spark, source, quarantine)
+    events = screened_item_events(spark, source, quarantine, strict)
     ranking = items.hot_items(events, SlidingWindow(size, slide), top)
     reports = materialize(render(ranking, "item_id", zone))
     write_table(as_text(reports), output, file_format="text")
@@ -53,9 +55,10 @@ def hot_urls(
     size: int = LAST_MINUTE.size,
     slide: int = LAST_MINUTE.slide,
     top: int = TOP_URLS,
+    strict: bool = False,
 ) -> DataFrame:
     """Rank the most requested URLs of every sliding window, from web logs to a table."""
-    requests = screened_requests(spark, source, quarantine, zone)
+    requests = screened_requests(spark, source, quarantine, zone, strict)
     return write_table(web.hot_urls(requests, SlidingWindow(size, slide), top), output)
 
 
@@ -68,9 +71,10 @@ def hot_urls_report(
     size: int = LAST_MINUTE.size,
     slide: int = LAST_MINUTE.slide,
     top: int = TOP_URLS,
+    strict: bool = False,
 ) -> DataFrame:
     """Write the URL ranking as one text block per window, with times shown in the log's zone."""
-    requests = screened_requests(spark, source, quarantine, zone)
+    requests = screened_requests(spark, source, quarantine, zone, strict)
     ranking = web.hot_urls(requests, SlidingWindow(size, slide), top)
     reports = materialize(render(ranking, "url", zone))
     write_table(as_text(reports), output, file_format="text")
@@ -86,7 +90,8 @@ def hot_ips(
     size: int = LAST_MINUTE.size,
     slide: int = LAST_MINUTE.slide,
     top: int = TOP_URLS,
+    strict: bool = False,
 ) -> DataFrame:
     """Rank the busiest client addresses of every sliding window, from web logs to a table."""
-    requests = screened_requests(spark, source, quarantine, zone)
+    requests = screened_requests(spark, source, quarantine, zone, strict)
     return write_table(web.hot_addresses(requests, SlidingWindow(size, slide), top), output)

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.analytics import feeds
-from footfall.functions.events import known
 from footfall.jobs import ingest
 from footfall.jobs.archive import EventArchive
 from footfall.plans import sql
 from footfall.plans.workspace import outputs, text_files
 from footfall.sinks.tables import read_table
 from footfall.sources import lines
-from footfall.sources.records import with_timestamp
+from footfall.sources.records import timed
 from footfall.sources.topic import FOLDER_RECORDS, POSITION
 from footfall.sources.warehouse import Warehouse
 from footfall.storage import materialize
@@ -217,7 +216,6 @@ def event_disorder_profile(spark: SparkSession, warehouse: str) -> DataFrame:
     """How far each feed departs from ascending time."""
     sources = Warehouse(spark, warehouse)
     typed = {
-        name: with_timestamp(sources.table(name)).where(known("ts"))
-        for name in ("item_events", "login_events", "order_events")
+        name: timed(sources.table(name)) for name in ("item_events", "login_events", "order_events")
     }
     return feeds.disorder_profile({**typed, "access_lines": sources.requests()})

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.functions.time import event_timestamp
+from footfall.functions.events import known
+from footfall.functions.time import LAST_EVENT_SECOND, event_timestamp
 from footfall.sources.files import file_stream
 from footfall.sources.validation import InvalidInput
 
@@ -54,19 +55,21 @@ def stream_records(
     return file_stream(spark, max_files).schema(schema).parquet(path)
 
 
-def with_timestamp(records: DataFrame) -> DataFrame:
-    """Replace ``event_time`` by ``ts``, which is null if the value is no plausible time."""
-    return records.withColumn("ts", event_timestamp(F.col("event_time"))).drop("event_time")
+def timed(records: DataFrame, *keys: str) -> DataFrame:
+    """Keep the records that have ``keys`` and a plausible ``event_time``, which becomes ``ts``."""
+    usable = records.where(known(*keys) & F.col("event_time").between(0, LAST_EVENT_SECOND))
+    return usable.withColumn("ts", F.timestamp_seconds("event_time")).drop("event_time")
 
 
 def read_item_events(spark: SparkSession, path: str) -> DataFrame:
     """Read the typed item events that have a time. Their other fields may be null."""
-    return with_timestamp(read_records(spark, path, ITEM_EVENTS)).where(F.isnotnull("ts"))
+    return timed(read_records(spark, path, ITEM_EVENTS))
 
 
 def _validate(records: DataFrame, key: str, missing_key: str) -> DataFrame:
-    reason = F.when(F.isnull(key), missing_key).when(F.isnull("ts"), "bad_time")
-    return with_timestamp(records).withColumn("reject_reason", reason)
+    ts = event_timestamp(F.col("event_time"))
+    reason = F.when(F.isnull(key), missing_key).when(ts.isNull(), "bad_time")
+    return records.withColumns({"ts": ts, "reject_reason": reason}).drop("event_time")
 
 
 def parse_logins(records: DataFrame) -> DataFrame:

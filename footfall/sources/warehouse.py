@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.functions.events import known
 from footfall.sources import lines, records, topic
 from footfall.sources.validation import accepted
 
@@ -36,7 +35,7 @@ class Warehouse:
 
     def item_events(self) -> DataFrame:
         """Return the typed item events that have a time. Their other fields may be null."""
-        return records.with_timestamp(self.table("item_events")).where(known("ts"))
+        return records.timed(self.table("item_events"))
 
     def file_events(self) -> DataFrame:
         """Return the item events of the well-formed event file lines."""
@@ -52,8 +51,8 @@ class Warehouse:
 
     def logins(self) -> DataFrame:
         """Return the login attempts that have a user and a time."""
-        return accepted(records.parse_logins(self.table("login_events")))
+        return records.timed(self.table("login_events"), "user_id")
 
     def orders(self) -> DataFrame:
         """Return the order events that have an order and a time."""
-        return accepted(records.parse_orders(self.table("order_events")))
+        return records.timed(self.table("order_events"), "order_id")

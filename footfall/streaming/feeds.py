@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from footfall.functions.events import known
 from footfall.functions.time import DAY, MINUTE, SlidingWindow, utc_date
 from footfall.sinks.tables import read_table
 from footfall.sources import records
@@ -61,19 +60,19 @@ def screen_topic(topic_records: DataFrame, quarantine: str, retention: int) -> S
 def item_events(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
     """Stream the typed item events that have a time."""
     stream = records.stream_records(spark, source, records.ITEM_EVENTS, max_files)
-    return records.with_timestamp(stream).where(known("ts"))
+    return records.timed(stream)
 
 
 def login_events(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
     """Stream the login attempts that have a user and a time."""
     stream = records.stream_records(spark, source, records.LOGIN_EVENTS, max_files)
-    return accepted(records.parse_logins(stream))
+    return records.timed(stream, "user_id")
 
 
 def order_events(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
     """Stream the order events that have an order and a time."""
     stream = records.stream_records(spark, source, records.ORDER_EVENTS, max_files)
-    return accepted(records.parse_orders(stream))
+    return records.timed(stream, "order_id")
 
 
 def ingest_topic(

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.sources.records import with_timestamp
+from footfall.sources.records import timed
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -42,7 +42,7 @@ def numbered(rows: Iterable[Sequence], start: int = 0) -> list[tuple]:
 
 def events(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
     """Build events from rows of ``columns`` and a time. ``seq`` is the place in ``rows``."""
-    return with_timestamp(table(spark, f"seq bigint, {columns}, event_time bigint", numbered(rows)))
+    return timed(table(spark, f"seq bigint, {columns}, event_time bigint", numbered(rows)))
 
 
 def plain(result: DataFrame, *columns: str) -> list[tuple]:

@@ -64,6 +64,7 @@ def test_plan_stays_in_the_jvm_and_never_gathers_all_rows(spark, data_dir, capsy
 def test_ranking_reads_only_what_it_needs_and_limits_before_shuffling(spark, data_dir, capsys):
     plan = plan_of(QUERIES["trending_items"].run(spark, f"{data_dir}/sf0.001"), capsys)
     assert "EqualTo(behavior,pv)" in plan
+    assert "LessThanOrEqual(event_time,4102444799)" in plan
     assert "ReadSchema: struct<item_id:bigint,behavior:string,event_time:bigint>" in plan
     assert "row_number(), 3, Partial" in plan
 
