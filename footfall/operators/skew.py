@@ -57,7 +57,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 
     A slice is a fraction of an average shuffle partition, so only a few thousand keys can exceed
     it, however large the input. Keys below ``spark.footfall.minHotRows`` are not worth cutting.
-    The answer steers the layout of the work and never changes a result.
+    Without ``keys``, all rows form one hot group. The answer steers the layout of the work and
+    never changes a result.
     """
     spark = rows.sparkSession
     fingerprint = F.xxhash64(F.lit(0), *keys)
@@ -72,8 +73,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     heaviest = sampled.rollup("key").count().orderBy(F.desc("count")).limit(slices + 1)
     sizes = {key: count / rate for key, count in heaviest.collect()}
     slice_rows = max(smallest / _SLICES_PER_TASK, sizes.pop(None, 0) / slices)
-    hot = {key: size for key, size in sizes.items() if size > max(smallest, slice_rows)}
-    return HotKeys(fingerprint, hot, slice_rows)
+    most = max(smallest, slice_rows) if keys else 0
+    return HotKeys(fingerprint, {key: n for key, n in sizes.items() if n > most}, slice_rows)
 
 
 def salted_join(

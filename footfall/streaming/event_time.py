@@ -1,6 +1,6 @@
 """Watermarks for the live jobs, and running a batch rule on a stream as its input becomes final."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +34,15 @@ def with_heartbeats(events: DataFrame, checkpoint: str) -> DataFrame:
     return events.unionByName(beats, allowMissingColumns=True)
 
 
+def clock_time(ts: Column | str) -> Column:
+    """Return the time that the watermark sees for an event: one millisecond into its second.
+
+    Spark takes a row right at the watermark for late. With a millisecond added here and to the
+    delay, rows exactly ``lateness`` old are kept and the watermark stays on a whole second.
+    """
+    return F.timestamp_millis(F.unix_seconds(ts) * 1000 + 1)
+
+
 def on_event_time(
     events: DataFrame, checkpoint: str, lateness: int, keep: Column | None = None
 ) -> DataFrame:
@@ -43,13 +52,10 @@ def on_event_time(
     """
     if lateness < 0:
         raise ValueError(f"lateness cannot be negative, got {lateness}")
-    # Spark takes a row right at the watermark for late. The extra millisecond on both sides keeps
-    # rows that are exactly `lateness` old, and leaves the watermark on a whole second.
-    clock = F.timestamp_millis(F.unix_seconds("ts") * 1000 + 1)
     flagged = events.withColumn("_keep", F.lit(True) if keep is None else keep)
     return (
         with_heartbeats(flagged, checkpoint)
-        .withColumn(CLOCK, clock)
+        .withColumn(CLOCK, clock_time("ts"))
         .withWatermark(CLOCK, f"{lateness} seconds 1 millisecond")
         # The clock is never null. Naming it stops the optimizer from filtering below the watermark.
         .where(F.col("_keep") | F.isnull(CLOCK))
@@ -62,6 +68,21 @@ def clock_window(window: SlidingWindow) -> Column:
     return F.window(CLOCK, f"{window.size} seconds", f"{window.slide} seconds")
 
 
+def once_per_window(events: DataFrame, identity: Sequence[str], window: SlidingWindow) -> DataFrame:
+    """Drop the repeats of a stream from :func:`on_event_time`, but not its late events.
+
+    Deduplicating on the clock would drop every event behind the watermark, though most of its
+    windows are still open. So for this step the clock is put forward to the last window's end.
+    """
+    watermarked = events.schema[CLOCK].metadata
+
+    def with_clock(rows: DataFrame, time: Column) -> DataFrame:
+        return rows.withColumn(CLOCK, time).withMetadata(CLOCK, watermarked)
+
+    once = with_clock(events, window.end(window.last("ts"))).dropDuplicates([*identity, CLOCK])
+    return with_clock(once, clock_time("ts"))
+
+
 def when_final(
     events: DataFrame,
     rule: Callable[[DataFrame], DataFrame],

@@ -13,7 +13,13 @@ from footfall.sinks.upsert import PartitionedTable, bucket_of
 from footfall.sources.topic import DEFAULT_TOPIC, POSITION, stream_topic
 from footfall.storage import cached
 from footfall.streaming import feeds
-from footfall.streaming.event_time import CLOCK, clock_window, on_event_time
+from footfall.streaming.event_time import (
+    CLOCK,
+    clock_time,
+    clock_window,
+    on_event_time,
+    once_per_window,
+)
 from footfall.streaming.job import LiveJob, append_to, appending_job
 from footfall.streaming.rankings import closed_window_counts
 
@@ -108,11 +114,11 @@ def early_hot_items(
     """
     stream = stream_topic(spark, source, checkpoint, topic, starting, max_per_batch)
     feed = feeds.screen_topic(stream, quarantine, retention)
+    window = SlidingWindow(size, slide)
+    views = on_event_time(feed.events, checkpoint, lateness, keep=is_view())
     counts = (
-        on_event_time(feed.events, checkpoint, lateness, keep=is_view())
-        .select(*POSITION, CLOCK, "item_id", "ts")
-        .dropDuplicates([*POSITION, CLOCK])
-        .groupBy(clock_window(SlidingWindow(size, slide)), "item_id")
+        once_per_window(views, POSITION, window)
+        .groupBy(clock_window(window), "item_id")
         .agg(F.count("*").alias("view_count"), F.max("ts").alias("newest_ts"))
         .select(F.col("window.end").alias("window_end"), "item_id", "view_count", "newest_ts")
     )
@@ -180,21 +186,22 @@ def view_flood_blocklist(
         on_event_time(events, checkpoint, lateness, keep=is_view() & known(*viewer))
         .groupBy(clock_window(SlidingWindow(1, 1)), *viewer)
         .agg(F.count("*").alias("views"))
-        .select(*viewer, F.unix_seconds("window.start").alias("second"), "views")
+        .select(*viewer, F.col("window.start").alias("ts"), "views")
     )
     settled = storage.make_folder(spark, f"{checkpoint}/settled")
 
-    # The current time is the same for all rows of a batch, also if the batch is repeated.
-    entry = F.struct("second", "views", F.current_timestamp().alias("batch_ts"))
+    # A day has at most one entry per second. The current time tells which batch brought an entry:
+    # it is the same for all rows of a batch, also if the batch is repeated.
+    entry = F.struct("ts", "views", F.current_timestamp().alias("batch_ts"))
     days = (
         spark.readStream.schema(per_second.schema)
         .parquet(settled)
-        .withColumns({CLOCK: F.timestamp_millis(F.col("second") * 1000 + 1), "entry": entry})
+        .withColumns({CLOCK: clock_time("ts"), "entry": entry})
         .withWatermark(CLOCK, "0 seconds")
         .groupBy(clock_window(SlidingWindow(DAY, DAY)), *viewer)
         .agg(F.sum("views").alias("views"), F.collect_list("entry").alias("entries"))
     )
-    blocked_ts = F.timestamp_seconds("reached.second")
+    blocked_ts = F.col("reached.ts")
     blocked = (
         days.where(F.col("views") >= limit)
         .withColumn("reached", _entry_reaching(F.sort_array("entries"), limit))

@@ -17,7 +17,7 @@ from footfall.sinks.reports import as_text, render
 from footfall.sinks.tables import batch_folder, read_table, write_batch
 from footfall.sources.lines import parse_access_log, parse_item_lines, stream_lines
 from footfall.sources.topic import DEFAULT_TOPIC, POSITION, stream_topic
-from footfall.streaming.event_time import CLOCK, clock_window, on_event_time
+from footfall.streaming.event_time import clock_window, on_event_time, once_per_window
 from footfall.streaming.feeds import TOPIC_RETENTION, screen_lines, screen_topic
 from footfall.streaming.job import LiveJob
 
@@ -92,8 +92,8 @@ def hot_items_from_topic(
     stream = stream_topic(spark, source, checkpoint, topic, starting, max_per_batch)
     feed = screen_topic(stream, quarantine, retention)
     views = on_event_time(feed.events, checkpoint, lateness, keep=is_view())
-    once = views.select(*POSITION, CLOCK, "item_id").dropDuplicates([*POSITION, CLOCK])
-    counts = closed_window_counts(once, "item_id", SlidingWindow(size, slide))
+    window = SlidingWindow(size, slide)
+    counts = closed_window_counts(once_per_window(views, POSITION, window), "item_id", window)
     return _ranking_job(counts, top, output, reports, feed.quarantine, checkpoint)
 
 

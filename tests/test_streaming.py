@@ -82,6 +82,17 @@ def test_a_late_request_counts_only_in_windows_still_open(build, inbox, caplog):
     assert "1 updates came later" in caplog.text
 
 
+def test_a_late_record_counts_once_in_windows_still_open(build, inbox):
+    job = build(rankings.hot_items_from_topic, "output", "quarantine", size=600)
+    first, late = record(0, "1,7,1,pv,10"), record(2, "1,7,1,pv,20")
+    for records in ([first, record(1, "1,7,1,fav,400")], [first, late], [late]):
+        add_records(inbox, TOPIC_RECORDS, records)
+        job.catch_up()
+    job.finish()
+    assert plain(job.results(), "window_end", "view_count") == [(300, 1), (600, 2)]
+    assert state_rows(job, 0) == state_rows(job, 1) == 0
+
+
 def test_the_audited_ranking_accounts_for_dropped_requests(build, inbox, tmp_path):
     job = build(web.audited_hot_urls, "output", "quarantine", size=10)
     for start, seconds in ((0, [100, 115, 101]), (3, [120, 102])):
