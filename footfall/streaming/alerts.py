@@ -1,4 +1,7 @@
-"""Live login alerts and order outcomes. They apply the batch rules, so both give the same rows."""
+"""Live login alerts and order outcomes. They apply the batch rules, so both give the same rows.
+
+Logins and orders without a key or a time are stored in ``rejects``, or skipped if none is given.
+"""
 
 from collections.abc import Callable
 
@@ -42,9 +45,15 @@ def _into(output: str) -> Callable[[DataFrame, int], None]:
 
 
 def _job(
-    spark: SparkSession, writer: DataStreamWriter, output: str, checkpoint: str, schema: str
+    feed: feeds.Screened,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    results: Callable[[], DataFrame],
 ) -> LiveJob:
-    return LiveJob(spark, checkpoint, {"output": writer}, lambda: read_table(spark, output, schema))
+    writers = {"output": writer}
+    if feed.quarantine:
+        writers["rejects"] = feed.quarantine
+    return LiveJob(feed.events.sparkSession, checkpoint, writers, results)
 
 
 def login_burst_alerts(
@@ -56,12 +65,13 @@ def login_burst_alerts(
     horizon: int = logins.HORIZON,
     threshold: int = logins.THRESHOLD,
     cadence: int = QUICK_CADENCE,
+    rejects: str | None = None,
     max_files: int | None = None,
 ) -> LiveJob:
     """Alert live on accounts with a threshold of failed logins in one buffer of horizon seconds."""
-    attempts = feeds.login_events(spark, source, max_files).drop("ip")
+    feed = feeds.login_events(spark, source, rejects, max_files)
     writer = when_final(
-        on_event_time(attempts, checkpoint, lateness, keep=is_failure()),
+        on_event_time(feed.events.drop("ip"), checkpoint, lateness, keep=is_failure()),
         rule=lambda failures: logins.burst_alerts(failures, horizon, threshold),
         decided_at=F.col("flush_ts"),
         # A flush depends on its own span and on the earlier flushes that cut into that span.
@@ -69,7 +79,7 @@ def login_burst_alerts(
         cadence=cadence,
         write=_into(output),
     )
-    return _job(spark, writer, output, checkpoint, BURST_ALERTS)
+    return _job(feed, writer, checkpoint, lambda: read_table(spark, output, BURST_ALERTS))
 
 
 def login_consecutive_alerts(
@@ -80,19 +90,20 @@ def login_consecutive_alerts(
     lateness: int = 0,
     within: int = logins.HORIZON,
     cadence: int = QUICK_CADENCE,
+    rejects: str | None = None,
     max_files: int | None = None,
 ) -> LiveJob:
     """Alert live on two back-to-back failed logins, judged in event-time order."""
-    attempts = feeds.login_events(spark, source, max_files).drop("ip")
+    feed = feeds.login_events(spark, source, rejects, max_files)
     writer = when_final(
-        on_event_time(attempts, checkpoint, lateness),
+        on_event_time(feed.events.drop("ip"), checkpoint, lateness),
         rule=lambda settled: logins.consecutive_alerts(settled, within),
         decided_at=F.col("second_ts"),
         reach=within,
         cadence=cadence,
         write=_into(output),
     )
-    return _job(spark, writer, output, checkpoint, CONSECUTIVE_ALERTS)
+    return _job(feed, writer, checkpoint, lambda: read_table(spark, output, CONSECUTIVE_ALERTS))
 
 
 def risky_purchases(
@@ -105,6 +116,7 @@ def risky_purchases(
     lookback: int = logins.PURCHASE_LOOKBACK,
     min_failures: int = 3,
     cadence: int = SLOW_CADENCE,
+    rejects: str | None = None,
     max_files: int | None = None,
 ) -> LiveJob:
     """Flag purchases made shortly after repeated failed logins on the account.
@@ -114,9 +126,9 @@ def risky_purchases(
     again, or after a heartbeat.
     """
     shop = feeds.item_events(spark, item_source, max_files).drop("category_id")
-    attempts = feeds.login_events(spark, login_source, max_files).drop("ip")
+    feed = feeds.login_events(spark, login_source, rejects, max_files)
     purchases = on_event_time(shop, checkpoint, lateness, keep=is_purchase() & known("user_id"))
-    failures = on_event_time(attempts, checkpoint, lateness, keep=is_failure())
+    failures = on_event_time(feed.events.drop("ip"), checkpoint, lateness, keep=is_failure())
     writer = when_final(
         purchases.unionByName(failures, allowMissingColumns=True),
         rule=lambda both: logins.risky_purchases(both, both, lookback, min_failures),
@@ -125,7 +137,7 @@ def risky_purchases(
         cadence=cadence,
         write=_into(output),
     )
-    return _job(spark, writer, output, checkpoint, RISKY_PURCHASES)
+    return _job(feed, writer, checkpoint, lambda: read_table(spark, output, RISKY_PURCHASES))
 
 
 def _decide_orders(
@@ -158,12 +170,13 @@ def order_outcomes(
     lateness: int = 0,
     deadline: int = orders.DEADLINE,
     cadence: int = SLOW_CADENCE,
+    rejects: str | None = None,
     max_files: int | None = None,
 ) -> LiveJob:
     """Report live which orders were paid before the deadline and which timed out."""
-    events = feeds.order_events(spark, source, max_files)
-    writer = _decide_orders(events, checkpoint, lateness, deadline, cadence, _into(output))
-    return _job(spark, writer, output, checkpoint, OUTCOMES)
+    feed = feeds.order_events(spark, source, rejects, max_files)
+    writer = _decide_orders(feed.events, checkpoint, lateness, deadline, cadence, _into(output))
+    return _job(feed, writer, checkpoint, lambda: read_table(spark, output, OUTCOMES))
 
 
 def route_order_outcomes(
@@ -175,6 +188,7 @@ def route_order_outcomes(
     lateness: int = 0,
     deadline: int = orders.DEADLINE,
     cadence: int = SLOW_CADENCE,
+    rejects: str | None = None,
     max_files: int | None = None,
 ) -> LiveJob:
     """Send paid and timed-out orders from one stream to two tables, each outcome exactly once.
@@ -192,10 +206,10 @@ def route_order_outcomes(
         stored = read_table(spark, path, ROUTED_OUTCOMES)
         return stored.select("create_seq", F.lit(name).alias("route"), *stored.columns[1:])
 
-    events = feeds.order_events(spark, source, max_files)
-    return LiveJob(
-        spark,
+    feed = feeds.order_events(spark, source, rejects, max_files)
+    return _job(
+        feed,
+        _decide_orders(feed.events, checkpoint, lateness, deadline, cadence, route),
         checkpoint,
-        {"output": _decide_orders(events, checkpoint, lateness, deadline, cadence, route)},
         lambda: read_route("paid", paid).unionByName(read_route("timed_out", timed_out)),
     )

@@ -26,10 +26,10 @@ TOPIC_RETENTION = 7 * DAY
 
 
 class Screened(NamedTuple):
-    """The usable events of a stream, and the query that stores its unusable rows."""
+    """The usable events of a stream, and the query that stores its unusable rows if any does."""
 
     events: DataFrame
-    quarantine: DataStreamWriter
+    quarantine: DataStreamWriter | None
 
 
 def screen_lines(parsed: DataFrame, quarantine: str) -> Screened:
@@ -63,16 +63,24 @@ def item_events(spark: SparkSession, source: str, max_files: int | None) -> Data
     return records.timed(stream)
 
 
-def login_events(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
-    """Stream the login attempts that have a user and a time."""
+def _screen_records(parsed: DataFrame, rejects: str | None) -> Screened:
+    return Screened(accepted(parsed), append_to(rejected(parsed), rejects) if rejects else None)
+
+
+def login_events(
+    spark: SparkSession, source: str, rejects: str | None, max_files: int | None
+) -> Screened:
+    """Stream the login attempts, and set aside those without a user or a time."""
     stream = records.stream_records(spark, source, records.LOGIN_EVENTS, max_files)
-    return records.timed(stream, "user_id")
+    return _screen_records(records.parse_logins(stream), rejects)
 
 
-def order_events(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
-    """Stream the order events that have an order and a time."""
+def order_events(
+    spark: SparkSession, source: str, rejects: str | None, max_files: int | None
+) -> Screened:
+    """Stream the order events, and set aside those without an order or a time."""
     stream = records.stream_records(spark, source, records.ORDER_EVENTS, max_files)
-    return records.timed(stream, "order_id")
+    return _screen_records(records.parse_orders(stream), rejects)
 
 
 def ingest_topic(
@@ -102,13 +110,9 @@ def load_orders(
     max_files: int | None = None,
 ) -> LiveJob:
     """Append new order files to a table laid out by date, and their unusable rows to another."""
-    stream = records.stream_records(spark, source, records.ORDER_EVENTS, max_files)
-    parsed = records.parse_orders(stream)
-    dated = accepted(parsed).withColumn("event_date", utc_date("ts"))
-    writers = {
-        "output": append_to(dated, output, "event_date"),
-        "rejects": append_to(rejected(parsed), rejects),
-    }
+    feed = order_events(spark, source, rejects, max_files)
+    dated = feed.events.withColumn("event_date", utc_date("ts"))
+    writers = {"output": append_to(dated, output, "event_date"), "rejects": feed.quarantine}
     return LiveJob(spark, checkpoint, writers, lambda: read_table(spark, output, dated.schema))
 
 

@@ -16,7 +16,7 @@ from footfall.sources.validation import InvalidInput
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming import alerts, feeds, items, rankings, web
 from footfall.streaming.event_time import send_heartbeat
-from footfall.streaming.replay import replaying
+from footfall.streaming.replay import plan_deliveries, replaying
 from tests.comparison import assert_matches_sql
 from tests.odd_rows import build_odd_warehouse
 from tests.rows import add_lines, add_records, log_line, numbered, paths, plain, text_of
@@ -123,6 +123,14 @@ def test_a_burst_alert_needs_no_further_login_of_that_user(build, inbox):
     assert state_rows(job) == 0
 
 
+def test_unusable_logins_are_set_aside(build, inbox, tmp_path):
+    job = build(alerts.login_burst_alerts, "output", "rejects")
+    add_records(inbox, LOGIN_EVENTS, numbered([(None, "a", "error", 5), (1, "a", "error", -5)]))
+    job.catch_up()
+    rejects = job.spark.read.parquet(str(tmp_path / "rejects"))
+    assert plain(rejects, "seq", "reject_reason") == [(0, "no_user"), (1, "bad_time")]
+
+
 def test_a_stream_with_a_missing_column_is_refused(build, inbox):
     add_records(inbox, "seq bigint, user_id bigint, event_time bigint", [(1, 1, 5)])
     with pytest.raises(InvalidInput, match="status"):
@@ -183,6 +191,15 @@ def test_disorder_within_the_lateness_changes_nothing(spark, tmp_path, describe,
     assert assert_matches_sql(live, QUERIES[query].sql, warehouse) > 0
 
 
+def test_large_feeds_are_replayed_in_more_deliveries(spark, tmp_path, monkeypatch):
+    rows_per_task = 210 / spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("footfall.streaming.replay._MAX_ROWS_PER_TASK", rows_per_task)
+    warehouse = Warehouse(spark, build_odd_warehouse(tmp_path))
+    assert plan_deliveries(warehouse.table("item_events"), F.col("event_time")).count == 5
+    query = QUERIES["stream_risky_purchases"]
+    assert assert_matches_sql(query.run(spark, warehouse.folder), query.sql, warehouse.folder) > 0
+
+
 def test_routing_survives_a_stop_between_its_two_writes(build, inbox, monkeypatch):
     def write_only_paid(rows, path, batch_id, write=alerts.write_batch):
         if path.endswith("timed_out"):
