@@ -1,4 +1,7 @@
-"""What the batch jobs leave in storage, also when they are run again or stop halfway."""
+"""What the batch jobs leave in storage, also when they are run again or stop halfway.
+
+The malformed lines and the failures are made up for the tests.
+"""
 
 import pytest
 from pyspark.sql import functions as F

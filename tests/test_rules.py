@@ -1,4 +1,4 @@
-"""The ranking, login and order rules on inputs small enough to work out by hand."""
+"""The ranking, login and order rules on made-up inputs small enough to work out by hand."""
 
 from collections import Counter
 

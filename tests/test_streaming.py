@@ -1,6 +1,7 @@
 """When the live jobs publish, what they do with late and repeated input, and how they resume.
 
-Every call of ``catch_up`` starts the queries anew from their checkpoint.
+Every call of ``catch_up`` starts the queries anew from their checkpoint. The logins, addresses
+and malformed records are made up for the tests.
 """
 
 import pytest
