@@ -5,6 +5,8 @@ the shared work folder, so a lost executor repeats one step at most. Hubs are sa
 and combined before the shuffle in the aggregations.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,29 +24,38 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame, most_labels: int)
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def _new_names(edges: DataFrame, seed: int) -> DataFrame:
-    """Name every node after whichever of itself and its neighbours has the smallest hash."""
+def _neighbour_offers(edges: DataFrame, seed: int) -> DataFrame:
+    """Offer both ends of every edge the name of the one with the smaller hash."""
 
     def draw(node: str) -> Column:
         return F.xxhash64(node, F.lit(seed))
 
     offer = F.when(draw("source") < draw("target"), F.col("source")).otherwise(F.col("target"))
     offers = edges.select(F.explode(F.array("source", "target")), offer).toDF("node", "offer")
-    return offers.groupBy("node").agg(F.min_by("offer", draw("offer")).alias("component"))
+    return offers.withColumn("draw", draw("offer"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame,
+    result_folder: str | None = None,
+    offers: Callable[[DataFrame, int], DataFrame] = _neighbour_offers,
+) -> DataFrame:
     """Give every ``node`` of an undirected graph a ``component`` label.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each iteration the nodes
     take new names from their neighbours, and edges within one name vanish. The graph shrinks
-    geometrically, so even a long chain needs only a logarithmic number of iterations.
+    geometrically, so even a long chain needs only a logarithmic number of iterations. A label is
+    one of the component's nodes. The result is stored in ``result_folder`` or a new work folder.
+
+    ``offers`` proposes names from the edges and a seed, as rows of ``node, offer, draw``. Each node
+    takes the offer with the smallest draw.
     """
     with temporary_folder(edges.sparkSession) as folder:
         remaining = materialize(edges.select("source", "target").distinct(), folder)
         renamings = []
         while edge_count := remaining.count():
-            names = materialize(_new_names(remaining, seed=len(renamings)), folder)
+            offered = offers(remaining, len(renamings)).groupBy("node")
+            names = materialize(offered.agg(F.min_by("offer", "draw").alias("component")), folder)
             renamings.append((names, 2 * edge_count))
             for end in ("source", "target"):
                 remaining = _relabel(remaining, end, *renamings[-1])
@@ -53,7 +64,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels, most_labels = remaining.toDF("node", "component"), 0
         for names, most_names in reversed(renamings):
             labels, most_labels = _relabel(names, "component", labels, most_labels), most_names
-        return materialize(labels.select("node", "component"))
+        return materialize(labels.select("node", "component"), result_folder)
 
 
 def hops_from(starts: DataFrame, edges: DataFrame) -> DataFrame:

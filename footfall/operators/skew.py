@@ -92,6 +92,16 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def _is_small(table: DataFrame, table_rows: int | None) -> bool:
+    limit = int(table.sparkSession.conf.get(MAX_BROADCAST_ROWS, "1000000"))
+    return table_rows is not None and table_rows <= limit
+
+
+def broadcast_if_small(table: DataFrame, table_rows: int) -> DataFrame:
+    """Mark a narrow table for broadcast if its counted rows are within the session's limit."""
+    return F.broadcast(table) if _is_small(table, table_rows) else table
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -104,7 +114,6 @@ def lookup(
     Pass ``table_rows``, a counted upper bound, if the table has only a few fixed-width columns. It
     is then broadcast up to ``spark.footfall.maxBroadcastRows``. Otherwise hot keys are salted.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_ROWS, "1000000"))
-    if table_rows is not None and table_rows <= limit:
+    if _is_small(table, table_rows):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, find_hot_keys(rows, keys), how)

@@ -31,6 +31,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """Return the size of a file, or of all the files in a folder."""
+    files, location = _resolve(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """Return the names in ``folder`` that match a glob; none if the folder is missing."""
     files, location = _resolve(spark, f"{folder}/{pattern}")
