@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from footfall.functions.time import HOUR, MINUTE, period_start, seconds_between
 from footfall.operators.lateness import with_newest
 from footfall.sources.lines import ITEM_COLUMNS
-from footfall.storage import materialize
+from footfall.storage import keeps_only_result, materialize
 
 
 def stack(feeds: Mapping[str, DataFrame], *columns: str) -> DataFrame:
@@ -18,6 +18,7 @@ def stack(feeds: Mapping[str, DataFrame], *columns: str) -> DataFrame:
     return reduce(DataFrame.unionByName, named)
 
 
+@keeps_only_result
 def disorder_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Count each feed's rows by how late they arrive, to help choose its allowed lateness."""
     lateness = F.greatest(seconds_between("ts", "newest_ts"), F.lit(0))

@@ -15,6 +15,7 @@ from footfall.operators.sliding import (
     span_levels,
     window_counts,
 )
+from footfall.operators.timeline import Timeline, nearest, total
 
 LAST_HOUR = SlidingWindow(HOUR, 5 * MINUTE)
 TOP_ITEMS = 3
@@ -103,3 +104,23 @@ def next_viewed_items(
         .agg(F.count_distinct("user_id").alias("shoppers"), F.count("*").alias("moves"))
     )
     return top_n(moves, ["item_id"], "shoppers", "next_item_id", n)
+
+
+def category_versions(events: DataFrame) -> DataFrame:
+    """Cut each item's events into a numbered ``version`` for every run with the same category.
+
+    A version is valid from its first event until the first of the next, if there is one.
+    """
+    changes = (~F.col("category_id").eqNullSafe(F.col("previous"))).cast("int")
+    numbered = (
+        Timeline.of(events.where(known("category_id")), ["item_id"])
+        .before(previous=nearest(F.col("category_id")))
+        .before(earlier_changes=total(changes))
+        .after(valid_to=nearest(F.when(changes == 1, F.col("ts"))))
+    )
+    version = (F.col("earlier_changes") + changes).cast("int").alias("version")
+    return numbered.rows.groupBy("item_id", version, "category_id").agg(
+        F.min("ts").alias("valid_from"),
+        F.min("valid_to").alias("valid_to"),
+        F.count("*").alias("event_count"),
+    )

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.events import is_failure, is_post, is_purchase, is_success, known
-from footfall.functions.time import MINUTE, SlidingWindow, seconds_between
+from footfall.functions.time import DAY, MINUTE, SlidingWindow, seconds_between
 from footfall.operators import bursts, graphs, sequences
 from footfall.operators.skew import lookup
 from footfall.operators.sliding import distinct_levels, per_window
 from footfall.operators.timeline import Timeline, nearest, total
-from footfall.storage import materialize
+from footfall.storage import keeps_only_result, materialize
 
 HORIZON = 5
 THRESHOLD = 5
@@ -27,6 +27,8 @@ ALERT_MESSAGE = "Exists danger behavior!!!"
 
 # What the login service records when it cannot tell the client's address.
 NO_ADDRESS = ("", "unknown")
+# What the web log records in place of a user who is not signed in.
+ANONYMOUS = "-"
 
 
 def _as_alerts(findings: DataFrame, code: int) -> DataFrame:
@@ -210,6 +212,7 @@ def attack_rings(logins: DataFrame, min_failures: int = 3) -> DataFrame:
     )
 
 
+@keeps_only_result
 def requests_around_alerts(
     logins: DataFrame, requests: DataFrame, within: int = HORIZON, margin: int = 5 * MINUTE
 ) -> DataFrame:
@@ -242,3 +245,36 @@ def risky_purchases(
     return counted.where(F.col("failure_count") >= min_failures).withColumnsRenamed(
         {"ts": "buy_ts", "last_event_ts": "last_failure_ts"}
     )
+
+
+@keeps_only_result
+def attribute_requests(requests: DataFrame, logins: DataFrame, within: int = DAY) -> DataFrame:
+    """Credit each anonymous request to the account that last logged in from its address.
+
+    Only successful logins less than ``within`` seconds before count, and ``accounts`` is how many
+    different users made them. A login stands for its user until it is too old or the next one takes
+    over, which makes that a running sum and not a join.
+    """
+    second = F.unix_seconds("ts")
+    successes = with_known_address(logins.where(is_success()))
+    replaced = Timeline.of(successes, ["ip", "user_id"]).after(next_second=nearest(second)).rows
+    ends = F.least(second + within, "next_second")
+    edges = F.array(
+        F.struct(second.alias("second"), F.lit(1).alias("change")),
+        F.struct(ends.alias("second"), F.lit(-1).alias("change")),
+    )
+    anonymous = requests.where(F.col("user_id") == ANONYMOUS)
+    both = replaced.select("seq", "ip", "ts", "user_id", F.inline(edges)).unionByName(
+        anonymous.select("seq", "ip", "ts", second.alias("second")), allowMissingColumns=True
+    )
+    is_request = F.isnull("change")
+    order = [F.col("second"), is_request.cast("int"), F.col("seq")]
+    scanned = Timeline.of(materialize(both), ["ip"], order).before(
+        login=nearest(F.when(F.col("change") == 1, F.struct("user_id", "ts"))),
+        accounts=total(F.col("change")),
+    )
+    return (
+        scanned.rows.where(is_request)
+        .withColumn("login", F.when(F.col("accounts") > 0, F.col("login")))
+        .selectExpr("seq", "ip", "ts", "login.user_id", "login.ts AS login_ts", "accounts")
+    )

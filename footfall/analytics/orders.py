@@ -31,15 +31,22 @@ def outcomes(events: DataFrame, deadline: int = DEADLINE) -> DataFrame:
     The first later payment counts, whatever else happens to the order, and it may settle several
     creates. The input is taken as complete, so creates still waiting at its end time out.
     """
-    paid = known("second_ts")
-    return followed_by(events, ["order_id"], is_create(), is_pay(), deadline).select(
+    creates = followed_by(events, ["order_id"], is_create(), is_pay(), deadline).select(
         F.col("first_seq").alias("create_seq"),
         "order_id",
         F.col("first_ts").alias("create_ts"),
         F.col("second_ts").alias("pay_ts"),
-        F.when(paid, PAID).otherwise(TIMED_OUT).alias("status"),
-        F.when(paid, PAID_CODE).otherwise(TIMED_OUT_CODE).alias("code"),
     )
+    return with_status(creates)
+
+
+def with_status(creates: DataFrame) -> DataFrame:
+    """Add the ``status`` and ``code`` of creates whose ``pay_ts`` is null unless paid in time."""
+    paid = known("pay_ts")
+    return creates.withColumns({
+        "status": F.when(paid, PAID).otherwise(TIMED_OUT),
+        "code": F.when(paid, PAID_CODE).otherwise(TIMED_OUT_CODE),
+    })
 
 
 def decided_ts(deadline: int = DEADLINE) -> Column:

@@ -12,7 +12,7 @@ from footfall.operators.ranking import rank_levels, top_n_per_window
 from footfall.operators.sequences import consecutive_pairs
 from footfall.operators.skew import lookup
 from footfall.operators.sliding import Span, distinct_levels, span_levels, window_counts
-from footfall.storage import materialize
+from footfall.storage import keeps_only_result, materialize
 
 LAST_MINUTE = SlidingWindow(MINUTE, 5)
 TOP_URLS = 5
@@ -97,6 +97,7 @@ def crawlers(
     )
 
 
+@keeps_only_result
 def late_requests(
     requests: DataFrame, window: SlidingWindow = LAST_MINUTE, lateness: int = LOG_LATENESS
 ) -> DataFrame:
@@ -138,6 +139,7 @@ def navigation_graph(requests: DataFrame, within: int = 30 * MINUTE) -> tuple[Da
     return pages, materialize(moves)
 
 
+@keeps_only_result
 def page_importance(requests: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Score every page by the PageRank of the moves that visitors really made."""
     pages, moves = navigation_graph(requests)
@@ -145,6 +147,7 @@ def page_importance(requests: DataFrame, iterations: int = 20, damping: float =
     return pages.join(scores, "node").select("page", "score")
 
 
+@keeps_only_result
 def click_depth(requests: DataFrame, home: str = "/") -> DataFrame:
     """Count the fewest observed moves from ``home`` to each page; null if none lead there."""
     pages, moves = navigation_graph(requests)

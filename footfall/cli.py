@@ -2,9 +2,9 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from typing import get_args
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +13,7 @@ from footfall.jobs import (
     alerts,
     archive,
     audiences,
+    category_history,
     ingest,
     learning,
     order_status,
@@ -30,6 +31,7 @@ from footfall.streaming import web as live_web
 from footfall.streaming.console import watch
 from footfall.streaming.event_time import send_heartbeat
 from footfall.streaming.job import LiveJob
+from footfall.streaming.notices import order_notices
 
 
 def run_query(
@@ -65,6 +67,7 @@ COMMANDS: dict[str, Callable] = {
     "store-hot-items": stored_ranking.store_hot_items,
     "refresh-hot-items": stored_ranking.refresh_hot_items,
     "upsert-order-status": order_status.upsert_order_status,
+    "update-category-history": category_history.update_category_history,
     "weekly-reach": audiences.weekly_reach,
     "train-takeover-model": learning.train_takeover_model,
     "score-takeovers": learning.score_takeovers,
@@ -83,11 +86,14 @@ COMMANDS: dict[str, Callable] = {
     "live-risky-purchases": live_alerts.risky_purchases,
     "live-order-outcomes": live_alerts.order_outcomes,
     "live-route-order-outcomes": live_alerts.route_order_outcomes,
+    "live-order-notices": order_notices,
     "live-category-counts": live_items.category_counts,
     "live-item-totals": live_items.item_totals,
+    "read-item-totals": live_items.read_item_totals,
     "live-view-flood-blocklist": live_items.view_flood_blocklist,
     "live-visits": live_web.visits,
     "live-ingest-topic": live_feeds.ingest_topic,
+    "live-topic-health": live_feeds.topic_health,
     "live-load-orders": live_feeds.load_orders,
     "live-deduplicate-item-events": live_feeds.deduplicate_item_events,
     "heartbeat": send_heartbeat,
@@ -97,8 +103,8 @@ COMMANDS: dict[str, Callable] = {
 _OPTION_HELP = {
     "source": "input folder, or kafka://host:port for a topic",
     "output": "folder for the result",
-    "quarantine": "folder for malformed input",
-    "rejects": "folder for records without a key or a time",
+    "quarantine": "folder for malformed input, and in a live job also for late input",
+    "rejects": "folder for records without a key or a time, and in a live job also late ones",
     "checkpoint": "folder in which a live job keeps its progress",
     "warehouse": "folder that holds each feed as <name>.parquet",
     "name": "a query that the command 'queries' lists",
@@ -111,6 +117,7 @@ _OPTION_HELP = {
     "within": "two failed logins must be less than this many seconds apart",
     "delivery": "name under which this input is applied only once",
     "increment": "name under which this input is applied only once",
+    "number": "place of this increment in the series, from 0",
     "buckets": "number of folders that the table is spread over",
     "size": "length of a window in seconds",
     "slide": "seconds from one window to the next",
@@ -120,7 +127,7 @@ _OPTION_HELP = {
     "deadline": "seconds within which an order must be paid",
     "cadence": "seconds of event time from one set of verdicts to the next",
     "starting": "earliest or latest",
-    "retention": "seconds for which the broker keeps records",
+    "properties": "Kafka client properties, such as group.id=shop security.protocol=SSL",
     "cutoff": "first UTC date that is not learned from, as yyyy-mm-dd",
     "max_files": "most files to take in one batch",
     "max_per_batch": "most records (Kafka) or files (folder) to take in one batch",
@@ -131,6 +138,16 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).partition("\n")[0]
 
 
+class _StoreMapping(argparse.Action):
+    """Collects the values of an option that have the form ``name=value``."""
+
+    def __call__(self, parser, namespace, values, option_string=None) -> None:
+        if not all("=" in value for value in values):
+            parser.error(f"{option_string} takes values of the form name=value")
+        given = dict(value.split("=", 1) for value in values)
+        setattr(namespace, self.dest, (getattr(namespace, self.dest) or {}) | given)
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = f"--{parameter.name.replace('_', '-')}"
     meaning = _OPTION_HELP.get(parameter.name, "")
@@ -138,6 +155,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     parse = date.fromisoformat if kind is date else kind
     if kind is bool:
         command.add_argument(flag, action="store_true", help=meaning)
+    elif get_origin(kind) is Mapping:
+        command.add_argument(flag, nargs="+", action=_StoreMapping, help=meaning)
     elif parameter.default is parameter.empty:
         command.add_argument(flag, type=parse, required=True, help=meaning)
     else:

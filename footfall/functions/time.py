@@ -78,6 +78,10 @@ class SlidingWindow:
         """Return the number of the latest window that holds ``ts``."""
         return period(ts, self.slide)
 
+    def first_open(self, watermark: int) -> int:
+        """Return the number of the earliest window that ends after a second since the epoch."""
+        return (watermark - self.size) // self.slide + 1
+
     def end(self, number: Column) -> Column:
         """Return the end of the window with that number."""
-        return F.timestamp_seconds(number * self.slide + self.size)
+        return F.timestamp_seconds(number.cast("bigint") * self.slide + self.size)

@@ -1,6 +1,7 @@
 """The archive of item events, into which the overlapping feeds are merged."""
 
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,9 +83,14 @@ def merge_item_files(
 
 
 def merge_topic(
-    spark: SparkSession, source: str, archive: str, quarantine: str, topic: str = DEFAULT_TOPIC
+    spark: SparkSession,
+    source: str,
+    archive: str,
+    quarantine: str,
+    topic: str = DEFAULT_TOPIC,
+    properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Insert the events of the topic that the event archive lacks."""
     table = EventArchive(spark, archive)
-    table.merge(screened_topic_events(spark, source, quarantine, topic), "topic")
+    table.merge(screened_topic_events(spark, source, quarantine, topic, properties), "topic")
     return table.read()

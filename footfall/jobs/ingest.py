@@ -32,10 +32,14 @@ def screened_item_events(
 
 
 def screened_topic_events(
-    spark: SparkSession, source: str, quarantine: str, topic: str = DEFAULT_TOPIC
+    spark: SparkSession,
+    source: str,
+    quarantine: str,
+    topic: str = DEFAULT_TOPIC,
+    properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read all that a topic holds now, quarantine the malformed records and return the events."""
-    parsed = parse_topic(read_topic(spark, source, topic))
+    parsed = parse_topic(read_topic(spark, source, topic, properties))
     return _screen(parsed, quarantine, [*RECORD_COLUMNS, "reject_reason"], strict=False)
 
 
@@ -97,10 +101,14 @@ def load_logins(spark: SparkSession, source: str, output: str, rejects: str) ->
 
 
 def publish_lines(
-    spark: SparkSession, source: str, destination: str, topic: str = DEFAULT_TOPIC
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    topic: str = DEFAULT_TOPIC,
+    properties: Mapping[str, str] | None = None,
 ) -> None:
     """Publish every line of the text files to a topic on kafka://host:port or in a folder."""
-    publish(lines.read_lines(spark, source), destination, topic)
+    publish(lines.read_lines(spark, source), destination, topic, properties)
 
 
 def store_malformed(

@@ -17,7 +17,7 @@ from footfall.functions.events import is_failure, is_get, is_success
 from footfall.functions.time import MINUTE, period
 from footfall.functions.urls import is_static_file, without_query
 from footfall.operators.timeline import with_global_rank
-from footfall.storage import materialize
+from footfall.storage import keeps_only_result, materialize
 
 TRAITS = (
     "requests",
@@ -42,6 +42,7 @@ def _peak_per_minute(events: DataFrame, name: str) -> DataFrame:
     return minutes.select("ip", F.col("count").alias(name))
 
 
+@keeps_only_result
 def client_traits(requests: DataFrame, logins: DataFrame) -> DataFrame:
     """Describe every address that requested a URL or tried to log in by its ``TRAITS``."""
     path = without_query("url").alias("path")
@@ -103,7 +104,6 @@ def _surprise_by_level(clients: DataFrame) -> dict[str, list[float]]:
 
 def rank_clients(clients: DataFrame) -> DataFrame:
     """Add each address's ``score``, its ``rank`` from the most unusual, and its ``main_trait``."""
-    clients = materialize(clients)
     learned = _surprise_by_level(clients)
     surprises = {trait: F.get(F.lit(learned.get(trait, [0.0])), _level(trait)) for trait in TRAITS}
     named = (F.struct(s.alias("surprise"), F.lit(t).alias("trait")) for t, s in surprises.items())

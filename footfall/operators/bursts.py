@@ -6,13 +6,17 @@ are bounded by the clock and not by its traffic. All spans include both of their
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.events import known
 from footfall.functions.time import HOUR
+from footfall.operators.sequences import with_session_start
 from footfall.operators.skew import lookup
+from footfall.session import share_package
+from footfall.storage import keeps_only_result, materialize
 
 
 def _per_second(events: DataFrame, key: str) -> DataFrame:
@@ -73,32 +77,50 @@ def events_in_bursts(events: DataFrame, key: str, horizon: int, threshold: int)
     ).drop("second")
 
 
+def _sent_seconds(seconds: np.ndarray, opens: np.ndarray, carried: int, quiet: int) -> np.ndarray:
+    """Return for each second of ordered runs the latest one that was let through.
+
+    ``opens`` marks the first second of each run, and ``carried`` is the answer for the row before
+    these. All runs jump from one second let through to the next at once.
+    """
+    # On this axis every run begins just as the quiet after the end of the one before it is over.
+    axis = np.cumsum(np.where(opens, quiet, np.diff(seconds, prepend=carried)))
+    sent = np.append(opens, True)
+    reached = np.append(0, axis[opens])
+    while len(reached):
+        following = np.searchsorted(axis, reached + quiet)
+        following = following[~sent[following]]
+        sent[following] = True
+        reached = axis[following]
+    return np.append(carried, seconds[sent[:-1]])[np.cumsum(sent[:-1])]
+
+
+@keeps_only_result
 def throttle(events: DataFrame, key: str, quiet: int) -> DataFrame:
     """Let a key's event through only if the last one let through is ``quiet`` seconds old.
 
     Returns the key, ``sent_ts`` and how many events were ``suppressed`` after that one. Each
-    decision depends on the one before, which no window function can express. So the per-second
-    counts stream through Python in order, and only the current key and time are remembered.
+    decision depends on the one before, which no window function can express. But an event after
+    ``quiet`` seconds of silence always passes, so keys are cut there into independent runs.
     """
 
     def with_sent_second(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_key, sent = None, 0
+        sent = [0]
         for batch in batches:
-            keys, seconds, counts = batch.columns
-            sent_seconds = []
-            for row_key, second in zip(keys.to_pylist(), seconds.to_pylist()):
-                if row_key != current_key or second >= sent + quiet:
-                    current_key, sent = row_key, second
-                sent_seconds.append(sent)
-            yield pa.record_batch([keys, sent_seconds, counts], schema=batch.schema)
+            times, opens = np.asarray(batch["seq"]), np.asarray(batch["opens"])
+            sent = _sent_seconds(times, opens, sent[-1], quiet)
+            yield batch.select([key, "events"]).append_column("seq", pa.array(sent))
 
     if quiet < 1:
         raise ValueError(f"quiet must be at least 1 second, got {quiet}")
-    seconds = _per_second(events, key)
+    share_package(events.sparkSession)
+    seconds = materialize(_per_second(events, key).selectExpr(key, "events", "second AS seq"))
     return (
-        seconds.repartition(key)
-        .sortWithinPartitions(key, "second")
+        with_session_start(seconds.withColumn("ts", F.timestamp_seconds("seq")), [key], quiet - 1)
+        .repartition(key, "start_ts")
+        .sortWithinPartitions(key, "seq")
+        .select(key, "events", "seq", (F.col("ts") == F.col("start_ts")).alias("opens"))
         .mapInArrow(with_sent_second, seconds.schema)
-        .groupBy(key, F.timestamp_seconds("second").alias("sent_ts"))
+        .groupBy(key, F.timestamp_seconds("seq").alias("sent_ts"))
         .agg((F.sum("events") - 1).alias("suppressed"))
     )

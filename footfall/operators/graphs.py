@@ -7,10 +7,10 @@ and combined before the shuffle in the aggregations.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import find_hot_keys, lookup, salted_join
+from footfall.operators.skew import HotKeys, find_hot_keys, lookup, salted_join
 from footfall.storage import materialize, temporary_folder
 
 _TELEPORT_NODE = -1
@@ -70,12 +70,12 @@ def connected_components(
 def hops_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Give every ``node`` that can be reached from ``starts`` its fewest hops as ``depth``.
 
-    Distances are relaxed along the edges until none improves. On their own the edges would advance
+    The nodes that have just improved pass their depth along their edges, until none does. That is
     one hop per iteration. So a node with only one way in also keeps a shortcut from an ``ancestor``
     some ``hops`` back, which doubles until it reaches the head of the chain. A chain of n nodes,
     such as a crawler leaves behind, then takes about log n iterations.
     """
-    links = edges.selectExpr("source", "target", "1L AS length", "false AS is_shortcut")
+    links = edges.select("source", "target")
     seeds = starts.selectExpr("node AS target", "0L AS depth")
     one_way_in = F.isnull(F.min("depth")) & (F.min("source") == F.max("source"))
     start = (
@@ -84,32 +84,39 @@ def hops_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
         .agg(F.min("depth").alias("depth"), F.when(one_way_in, F.min("source")).alias("ancestor"))
         .selectExpr("*", "1L AS hops", "depth IS NOT NULL AS improved")
     )
+    hubs = find_hot_keys(links, ["source"])
     with temporary_folder(edges.sparkSession) as folder:
-        nodes = materialize(start, folder)
-        node_count = nodes.count()
-        while not nodes.where("improved").isEmpty():
-            nodes = materialize(_relax(nodes, node_count, links), folder)
+        nodes, sizes = _stored_and_counted(start, folder)
+        while sizes["improved"]:
+            nodes, sizes = _stored_and_counted(_relax(nodes, sizes, links, hubs), folder)
         return materialize(nodes.where(F.isnotnull("depth")).select("node", "depth"))
 
 
-def _relax(nodes: DataFrame, node_count: int, links: DataFrame) -> DataFrame:
+def _stored_and_counted(nodes: DataFrame, folder: str) -> tuple[DataFrame, dict[str, int]]:
+    sizes = Observation()
+    counts = F.count("*").alias("nodes"), F.count_if("improved").alias("improved")
+    return materialize(nodes.observe(sizes, *counts), folder), sizes.get
+
+
+def _relax(nodes: DataFrame, sizes: dict[str, int], links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Pass new depths along the edges and all depths along the shortcuts, which then grow."""
-    shortcuts = nodes.where("ancestor IS NOT NULL").selectExpr("ancestor", "node", "hops", "true")
     sources = nodes.withColumnRenamed("node", "source")
+    frontier = sources.where("improved").select("source", "depth")
+    steps = lookup(links, frontier, ["source"], table_rows=sizes["improved"], hot=hubs)
+
+    shortcuts = nodes.selectExpr("ancestor AS source", "node AS target", "hops AS length").dropna()
     # On a ring of one-way nodes a shortcut would grow for ever.
-    grows = f"ancestor IS NOT NULL AND length + hops < {node_count}"
-    offers = (
-        lookup(links.union(shortcuts), sources, ["source"], table_rows=node_count)
-        .where("improved OR is_shortcut")
-        .selectExpr(
-            "target AS node",
-            "depth + length AS offer",
-            f"if(is_shortcut, if({grows}, ancestor, source), NULL) AS ancestor",
-            f"if(is_shortcut, if({grows}, length + hops, length), NULL) AS hops",
-        )
+    grows = f"ancestor IS NOT NULL AND length + hops < {sizes['nodes']}"
+    jumps = lookup(shortcuts, sources, ["source"], table_rows=sizes["nodes"]).selectExpr(
+        "target AS node",
+        "depth + length AS offer",
+        f"if({grows}, ancestor, source) AS ancestor",
+        f"if({grows}, length + hops, length) AS hops",
     )
     return (
-        offers.unionByName(nodes.select("node", "depth"), allowMissingColumns=True)
+        steps.selectExpr("target AS node", "depth + 1 AS offer")
+        .unionByName(jumps, allowMissingColumns=True)
+        .unionByName(nodes.select("node", "depth"), allowMissingColumns=True)
         .groupBy("node")
         .agg(*(F.min(name).alias(name) for name in ("offer", "depth", "ancestor", "hops")))
         .selectExpr(

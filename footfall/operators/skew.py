@@ -108,12 +108,14 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     table_rows: int | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join distinct ``rows`` to a ``table`` with one row per key, however skewed the rows are.
 
     Pass ``table_rows``, a counted upper bound, if the table has only a few fixed-width columns. It
     is then broadcast up to ``spark.footfall.maxBroadcastRows``. Otherwise hot keys are salted.
+    Pass them as ``hot`` if the same rows are joined again and again.
     """
     if _is_small(table, table_rows):
         return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, find_hot_keys(rows, keys), how)
+    return salted_join(rows, table, keys, find_hot_keys(rows, keys) if hot is None else hot, how)

@@ -1,22 +1,24 @@
 """Looking back and ahead along each key's ordered rows, without sorting a hot key in one task.
 
-A window partitioned by key sends all rows of a key to one task. A :class:`Timeline` first cuts
-every hot key into consecutive slices of similar size. The window runs inside each slice, and one
-summary row per slice carries the result over from the slices before it. Cuts are positions in the
-full sort order, so even a flood of rows within one second is split. Without hot keys the plan is
-just the plain window.
+A window partitioned by key sends all rows of a key to one task. That is fine for most keys, and
+they get just this plain window. The rows of hot keys are stored apart and cut into consecutive
+slices of similar size. The window runs inside each slice, and one summary row per slice carries the
+result over from the slices before it. Cuts are positions in the full sort order, so even a flood of
+rows within one second is split.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.functions.events import known
 from footfall.functions.search import cuts_below
 from footfall.operators.skew import HotKeys, find_hot_keys
+from footfall.storage import materialize
 
 _SLICE = "_slice"
 _SAMPLES_PER_SLICE = 20
@@ -63,13 +65,25 @@ def highest(value: Column) -> Running:
     )
 
 
-def _slice_number(rows: DataFrame, hot: HotKeys, order: Sequence[Column]) -> Column:
-    """Number the slices of hot keys, cut at sampled rows. Other keys get 0."""
+def lowest(value: Column) -> Running:
+    """The smallest ``value``, or null if there is none."""
+    return Running(
+        value, fold=F.min, summarize=lambda values, position: F.min(values), merge=F.least
+    )
+
+
+def _sliced(hot_rows: DataFrame, hot: HotKeys, order: Sequence[Column]) -> DataFrame:
+    """Store the rows of hot keys and number their slices, which are cut at sampled rows."""
+    stored = materialize(hot_rows)
     position = (hot.fingerprint, *order)
     rate = min(1.0, _SAMPLES_PER_SLICE / hot.slice_rows)
-    sample = rows.where(hot.is_hot()).select(*position).sample(rate, seed=2).collect()
+    sample = stored.select(*position).sample(rate, seed=2).collect()
     cuts = sorted(sample)[:: max(1, round(rate * hot.slice_rows))]
-    return F.when(hot.is_hot(), cuts_below(position, cuts)).otherwise(0)
+    return stored.withColumn(_SLICE, cuts_below(position, cuts))
+
+
+def _passed(groups: Sequence[str], *order: Column) -> WindowSpec:
+    return Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
@@ -79,10 +93,11 @@ class Timeline:
     >>> Timeline.of(logins, ["user_id"]).before(previous_ts=nearest(F.col("ts"))).rows
     """
 
-    _rows: DataFrame
     _keys: Sequence[str]
     _order: Sequence[Column]
-    _hot: HotKeys
+    _cold: DataFrame | None
+    _hot: DataFrame | None = None
+    _hot_is_stored: bool = True
 
     @classmethod
     def of(
@@ -96,14 +111,16 @@ class Timeline:
         keyed = rows.where(known(*keys))
         order = order or (F.unix_micros("ts"), F.col("seq"))
         hot = find_hot_keys(keyed, keys)
-        if hot:
-            keyed = keyed.withColumn(_SLICE, _slice_number(keyed, hot, order))
-        return cls(keyed, keys, order, hot)
+        if not hot:
+            return cls(keys, order, keyed)
+        cold = keyed.where(~hot.is_hot()) if keys else None
+        return cls(keys, order, cold, _sliced(keyed.where(hot.is_hot()), hot, order))
 
     @property
     def rows(self) -> DataFrame:
         """The input rows with the columns added so far."""
-        return self._rows.drop(_SLICE)
+        parts = (part.drop(_SLICE) for part in (self._cold, self._hot) if part is not None)
+        return reduce(DataFrame.unionByName, parts)
 
     def before(self, **columns: Running) -> Self:
         """Add columns that aggregate the key's rows strictly before each row."""
@@ -115,39 +132,39 @@ class Timeline:
 
     def _scan(self, columns: Mapping[str, Running], backwards: bool) -> Self:
         # The complement reverses the order of integers and, unlike negation, cannot overflow.
-        order = [F.bitwise_not(column) if backwards else column for column in self._order]
-        groups = [*self._keys, _SLICE] if self._hot else list(self._keys)
-        passed = (
-            Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        )
-        rows = self._rows.withColumns(
-            {name: running.fold(running.value).over(passed) for name, running in columns.items()}
+        *order, slice_order = (
+            F.bitwise_not(column) if backwards else column
+            for column in (*self._order, F.col(_SLICE))
         )
-        if self._hot:
+
+        def scanned(groups: Sequence[str], carried: Callable[[str], Column]) -> dict[str, Column]:
+            passed = _passed(groups, *order)
+            return {
+                name: running.merge(carried(name), running.fold(running.value).over(passed))
+                for name, running in columns.items()
+            }
+
+        cold, hot = self._cold, self._hot
+        if cold is not None:
+            cold = cold.withColumns(scanned(self._keys, lambda name: F.lit(None)))
+        if hot is not None:
+            # The rows are read twice, so the steps before this one must not be left in their plan.
+            hot = hot if self._hot_is_stored else materialize(hot)
+            groups = [*self._keys, _SLICE]
             # One row per slice, and find_hot_keys fixes the number of slices.
-            carried = F.broadcast(self._carried(columns, order, backwards))
-            rows = rows.join(carried, groups, "left").select(*rows.columns, "_carried")
-        merged = {
-            name: running.merge(F.col("_carried")[name] if self._hot else F.lit(None), F.col(name))
-            for name, running in columns.items()
-        }
-        return replace(self, _rows=rows.withColumns(merged).drop("_carried"))
-
-    def _carried(
-        self, columns: Mapping[str, Running], order: Sequence[Column], backwards: bool
+            carries = F.broadcast(self._carries(hot, columns, F.struct(*order), slice_order))
+            hot = hot.join(carries, groups, "left").select(*hot.columns, "_carried")
+            hot = hot.withColumns(scanned(groups, F.col("_carried").getField)).drop("_carried")
+        return replace(self, _cold=cold, _hot=hot, _hot_is_stored=False)
+
+    def _carries(
+        self, hot: DataFrame, columns: Mapping[str, Running], position: Column, slice_order: Column
     ) -> DataFrame:
         """For each slice of a hot key, aggregate all slices that the scan has passed."""
-        position = F.struct(*order)
-        summaries = (
-            self._rows.where(self._hot.is_hot())
-            .groupBy(*self._keys, _SLICE)
-            .agg(*(r.summarize(r.value, position).alias(name) for name, r in columns.items()))
-        )
-        passed = (
-            Window.partitionBy(*self._keys)
-            .orderBy(F.desc(_SLICE) if backwards else F.asc(_SLICE))
-            .rowsBetween(Window.unboundedPreceding, -1)
+        summaries = hot.groupBy(*self._keys, _SLICE).agg(
+            *(each.summarize(each.value, position).alias(name) for name, each in columns.items())
         )
+        passed = _passed(self._keys, slice_order)
         carried = (r.fold(F.col(name)).over(passed).alias(name) for name, r in columns.items())
         return summaries.select(*self._keys, _SLICE, F.struct(*carried).alias("_carried"))
 

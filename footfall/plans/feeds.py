@@ -62,11 +62,32 @@ def ingest_kafka_behavior(spark: SparkSession, warehouse: str) -> DataFrame:
     """The topic as a typed table, consumed as a stream with each record taken once."""
     records = Warehouse(spark, warehouse).table("item_topic")
     with replaying(spark) as replay:
-        source = replay.feed(records, F.unix_seconds("append_ts"))
+        source = replay.scattered(records, POSITION)
         paths = outputs(spark, "output", "quarantine")
         return replay.run(live_feeds.ingest_topic, source, close=False, **paths)
 
 
+STREAM_TOPIC_HEALTH_SQL = f"""
+WITH {sql.TOPIC_EVENTS},
+received AS (
+    SELECT partition_no, record_offset, floor(epoch(append_ts))::BIGINT AS appended,
+        count(*) AS copies, record_offset - 1 - lag(record_offset) OVER in_order AS gap
+    FROM item_topic GROUP BY partition_no, record_offset, append_ts
+    WINDOW in_order AS (PARTITION BY partition_no ORDER BY record_offset))
+SELECT partition_no, {sql.timestamp("floor(appended / 3600) * 3600")} AS hour_start,
+    count(*) AS records, sum(copies - 1)::BIGINT AS redeliveries,
+    count(*) FILTER (t IS NULL) AS malformed, coalesce(sum(gap), 0)::BIGINT AS missing_offsets,
+    max(appended - t) AS max_delay_seconds
+FROM received LEFT JOIN topic_actions USING (partition_no, record_offset) GROUP BY ALL"""
+
+
+def stream_topic_health(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The topic's redelivered, malformed, missing and delayed records per partition and hour."""
+    with replaying(spark) as replay:
+        source = replay.scattered(Warehouse(spark, warehouse).table("item_topic"), POSITION)
+        return replay.run(live_feeds.topic_health, source, close=False, **outputs(spark, "output"))
+
+
 PUBLISH_KAFKA_RECORDS_SQL = """
 SELECT 'hotitems' AS topic, NULL::BLOB AS record_key, encode(raw_line) AS record_value
 FROM item_lines"""

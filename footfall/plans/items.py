@@ -7,15 +7,16 @@ from footfall.analytics import items, sketches
 from footfall.functions.time import DAY, MINUTE, SlidingWindow
 from footfall.jobs import rankings
 from footfall.jobs.audiences import AudienceStore
+from footfall.jobs.category_history import CategoryHistory
 from footfall.jobs.stored_ranking import StoredRanking
 from footfall.plans import sql
 from footfall.plans.workspace import outputs, text_files
 from footfall.sources.lines import parse_item_lines
-from footfall.sources.topic import RECORD_COLUMNS, parse_topic
+from footfall.sources.topic import POSITION, RECORD_COLUMNS, parse_topic
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming import items as live_items
 from footfall.streaming import rankings as live_rankings
-from footfall.streaming.replay import Replay, replaying
+from footfall.streaming.replay import Replay, plan_deliveries, replaying
 
 FILTER_PAGE_VIEWS_SQL = f"""
 WITH {sql.VIEWS}
@@ -233,7 +234,7 @@ def stream_item_totals(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each item's running views, cart additions and purchases, kept up to date from the topic."""
     records = Warehouse(spark, warehouse).table("item_topic")
     with replaying(spark) as replay:
-        source = replay.feed(records, F.unix_seconds("append_ts"))
+        source = replay.scattered(records, POSITION)
         paths = outputs(spark, "output", "quarantine")
         return replay.run(live_items.item_totals, source, close=False, **paths)
 
@@ -252,6 +253,31 @@ def stream_view_flood_blocklist(spark: SparkSession, warehouse: str) -> DataFram
         return replay.run(live_items.view_flood_blocklist, source, **outputs(spark, "output"))
 
 
+ITEM_CATEGORY_HISTORY_SQL = f"""
+WITH {sql.ACTIONS},
+sightings AS (
+    SELECT *, category_id IS DISTINCT FROM lag(category_id) OVER in_order AS changes
+    FROM actions WHERE item_id IS NOT NULL AND category_id IS NOT NULL
+    WINDOW in_order AS (PARTITION BY item_id ORDER BY t, seq)),
+numbered AS (
+    SELECT *, sum(changes::INT) OVER (PARTITION BY item_id ORDER BY t, seq)::INT AS version
+    FROM sightings)
+SELECT item_id, version, category_id, {sql.timestamp("min(t)")} AS valid_from,
+    lead(valid_from) OVER (PARTITION BY item_id ORDER BY version) AS valid_to,
+    count(*) AS event_count
+FROM numbered GROUP BY item_id, version, category_id"""
+
+
+def item_category_history(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Which category each item belonged to and when, built up from increments in arrival order."""
+    events = Warehouse(spark, warehouse).item_events()
+    increments = plan_deliveries(events, F.col("seq"))
+    history = CategoryHistory(spark, **outputs(spark, "path"))
+    for number in range(increments.count):
+        history.apply(events.where(increments.number == number), number)
+    return history.read()
+
+
 def approx_window_visitors(spark: SparkSession, warehouse: str) -> DataFrame:
     """The estimated distinct visitors of the last hour, every five minutes."""
     return sketches.window_visitors(Warehouse(spark, warehouse).item_events())

@@ -8,7 +8,7 @@ from footfall.plans import sql
 from footfall.plans.workspace import outputs
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming import alerts as live_alerts
-from footfall.streaming.replay import BACKFILL_CADENCE, replaying
+from footfall.streaming.replay import replaying
 
 FILTER_FAILED_LOGINS_SQL = f"""
 WITH {sql.LOGINS} SELECT seq, user_id, ip, status, {sql.timestamp("t")} AS ts FROM failures"""
@@ -66,8 +66,8 @@ def stream_login_bursts(spark: SparkSession, warehouse: str) -> DataFrame:
     """The alerts on full five-second failure buffers, raised live."""
     with replaying(spark) as replay:
         source = replay.records(Warehouse(spark, warehouse).table("login_events"))
-        options = {"cadence": BACKFILL_CADENCE, **outputs(spark, "output")}
-        return replay.run(live_alerts.login_burst_alerts, source, **options)
+        paths = outputs(spark, "output")
+        return replay.run(live_alerts.login_burst_alerts, source, **paths)
 
 
 LOGIN_FAILURE_ROLLING_SQL = f"""
@@ -131,8 +131,8 @@ def stream_consecutive_pairs(spark: SparkSession, warehouse: str) -> DataFrame:
     """The alerts on back-to-back failed logins, raised live."""
     with replaying(spark) as replay:
         source = replay.records(Warehouse(spark, warehouse).table("login_events"))
-        options = {"cadence": BACKFILL_CADENCE, **outputs(spark, "output")}
-        return replay.run(live_alerts.login_consecutive_alerts, source, **options)
+        paths = outputs(spark, "output")
+        return replay.run(live_alerts.login_consecutive_alerts, source, **paths)
 
 
 LOGIN_ALERTS_THROTTLED_SQL = f"""
@@ -232,5 +232,20 @@ def stream_risky_purchases(spark: SparkSession, warehouse: str) -> DataFrame:
     feeds = Warehouse(spark, warehouse)
     with replaying(spark) as replay:
         sources = [replay.records(feeds.table(name)) for name in ("item_events", "login_events")]
-        options = {"cadence": BACKFILL_CADENCE, **outputs(spark, "output")}
-        return replay.run(live_alerts.risky_purchases, *sources, **options)
+        paths = outputs(spark, "output")
+        return replay.run(live_alerts.risky_purchases, *sources, **paths)
+
+
+ATTRIBUTE_ANONYMOUS_REQUESTS_SQL = f"""
+WITH {sql.LOGINS}, {sql.REQUESTS},
+successes AS (SELECT * FROM logins WHERE status = 'success' AND ip NOT IN ('', 'unknown'))
+SELECT r.seq, r.ip, {sql.timestamp("r.t")} AS ts, last(s.user_id ORDER BY s.t, s.seq) AS user_id,
+    {sql.timestamp("max(s.t)")} AS login_ts, count(DISTINCT s.user_id) AS accounts
+FROM requests r LEFT JOIN successes s ON s.ip = r.ip AND r.t - s.t BETWEEN 0 AND 86399
+WHERE r.user_id = '-' GROUP BY r.seq, r.ip, r.t"""
+
+
+def attribute_anonymous_requests(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each anonymous request with the account that last logged in from its address within a day."""
+    feeds = Warehouse(spark, warehouse)
+    return logins.attribute_requests(feeds.requests(), feeds.logins())

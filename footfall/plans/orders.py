@@ -11,7 +11,8 @@ from footfall.plans.workspace import outputs
 from footfall.sinks.tables import write_table
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming import alerts as live_alerts
-from footfall.streaming.replay import BACKFILL_CADENCE, plan_deliveries, replaying
+from footfall.streaming.notices import order_notices
+from footfall.streaming.replay import plan_deliveries, replaying
 
 _CREATES = f"""{sql.ORDER_STEPS},
 creates AS (
@@ -54,8 +55,8 @@ def stream_order_outcomes(spark: SparkSession, warehouse: str) -> DataFrame:
     """The order outcomes, reported live."""
     with replaying(spark) as replay:
         source = replay.records(Warehouse(spark, warehouse).table("order_events"))
-        options = {"cadence": BACKFILL_CADENCE, **outputs(spark, "output")}
-        return replay.run(live_alerts.order_outcomes, source, **options)
+        paths = outputs(spark, "output")
+        return replay.run(live_alerts.order_outcomes, source, **paths)
 
 
 ROUTE_ORDER_OUTCOMES_SQL = f"""
@@ -69,8 +70,40 @@ def route_order_outcomes(spark: SparkSession, warehouse: str) -> DataFrame:
     """The order outcomes, routed live to one table for the paid and one for the timed out."""
     with replaying(spark) as replay:
         source = replay.records(Warehouse(spark, warehouse).table("order_events"))
-        options = {"cadence": BACKFILL_CADENCE, **outputs(spark, "paid", "timed_out")}
-        return replay.run(live_alerts.route_order_outcomes, source, **options)
+        paths = outputs(spark, "paid", "timed_out")
+        return replay.run(live_alerts.route_order_outcomes, source, **paths)
+
+
+STREAM_ORDER_NOTICES_SQL = f"""
+WITH {sql.ORDER_STEPS},
+clocks AS (SELECT *, max(t) OVER (ORDER BY seq) AS clock FROM steps),
+ticks AS (SELECT clock, min(seq) AS seq FROM clocks GROUP BY clock),
+timed AS (
+    SELECT c.*, ticks.seq AS passed
+    FROM clocks c ASOF LEFT JOIN ticks ON c.t + if(event_type = 'create', 900, 0) < ticks.clock),
+options AS (
+    SELECT c.*, p.t AS pay_t, p.seq AS pay_seq,
+        least(c.passed, min(greatest(p.seq, p.passed)) FILTER (p.passed IS NOT NULL) OVER own)
+            AS due,
+        CASE WHEN due IS NOT NULL THEN greatest(c.seq, due) END AS release_seq
+    FROM timed c LEFT JOIN (SELECT * FROM timed WHERE event_type = 'pay') p
+        ON p.order_id = c.order_id AND (p.t, p.seq) > (c.t, c.seq) AND p.t < c.t + 900
+    WHERE c.event_type = 'create' WINDOW own AS (PARTITION BY c.seq)),
+creates AS (
+    SELECT seq, order_id, t, release_seq, clock <= t + 900 AS in_time,
+        min(pay_t) FILTER (pay_seq <= release_seq OR release_seq IS NULL) AS paid_t
+    FROM options GROUP BY ALL)
+SELECT seq AS create_seq, order_id, if(in_time, status, 'Late') AS status,
+    if(in_time, code, NULL) AS code,
+    {sql.timestamp("if(in_time, coalesce(paid_t, t + 900), NULL)")} AS due_ts, release_seq
+FROM (SELECT *, {_STATUS} FROM creates)"""
+
+
+def stream_order_notices(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each order's notice, published to a topic at the row of the feed that makes it final."""
+    with replaying(spark) as replay:
+        source = replay.feed(Warehouse(spark, warehouse).table("order_events"), F.col("seq"))
+        return replay.run(order_notices, source, **outputs(spark, "destination", "rejects"))
 
 
 ORDER_TIMEOUT_RATE_SQL = f"""

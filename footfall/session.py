@@ -1,13 +1,14 @@
 """The Spark session that the jobs run in."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-STATE_ON_HEAP = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 _DEFAULTS = {
@@ -33,6 +34,18 @@ def build_session(
     return spark
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers on this machine import the library from where this process found it.
+
+    Workers on other machines get it the usual way, installed or through ``--py-files``.
+    """
+    home = str(Path(__file__).parents[1])
+    environment = spark.sparkContext.environment
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if home not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, home])
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply ``settings`` for the length of a ``with`` block."""

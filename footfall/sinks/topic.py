@@ -1,10 +1,13 @@
 """Publishing lines to the message topic, on Kafka or in a folder of records."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall import storage
-from footfall.sources.topic import DEFAULT_TOPIC, kafka_servers, read_topic
+from footfall.sinks.tables import write_batch
+from footfall.sources.topic import DEFAULT_TOPIC, kafka_options, read_topic
 
 # monotonically_increasing_id keeps the row's number within its task in this many low bits.
 _ROW_NUMBER_BITS = 33
@@ -19,26 +22,40 @@ def to_messages(lines: DataFrame, topic: str) -> DataFrame:
     )
 
 
-def publish(lines: DataFrame, destination: str, topic: str = DEFAULT_TOPIC) -> None:
+def publish(
+    lines: DataFrame,
+    destination: str,
+    topic: str = DEFAULT_TOPIC,
+    properties: Mapping[str, str] | None = None,
+    batch_id: int | None = None,
+) -> None:
     """Append every line to ``topic``, unchanged. All tasks send at once, so order is not kept.
 
     In a folder each task fills one partition, at offsets beyond all earlier ones, so that the jobs
-    that consume a topic can read it.
+    that consume a topic can read it. A live job that has a folder to itself passes its
+    ``batch_id``, and a repeated batch then adds nothing twice.
     """
     messages = to_messages(lines, topic)
-    if servers := kafka_servers(destination):
-        messages.write.save(format="kafka", **servers)
+    if client := kafka_options(destination, properties):
+        messages.write.save(format="kafka", **client)
         return
 
-    spark = lines.sparkSession
-    earlier = read_topic(spark, storage.make_folder(spark, destination), topic)
-    next_offset = earlier.agg(F.coalesce(F.max("record_offset") + 1, F.lit(0))).first()[0]
+    if batch_id is None:
+        spark = lines.sparkSession
+        earlier = read_topic(spark, storage.make_folder(spark, destination), topic)
+        next_offset = earlier.agg(F.coalesce(F.max("record_offset") + 1, F.lit(0))).first()[0]
+    else:
+        next_offset = batch_id << _ROW_NUMBER_BITS
     row_number = F.monotonically_increasing_id().bitwiseAND(2**_ROW_NUMBER_BITS - 1)
-    messages.select(
+    records = messages.select(
         "topic",
         F.spark_partition_id().alias("partition_no"),
         (row_number + next_offset).alias("record_offset"),
         F.col("key").alias("record_key"),
         F.col("value").alias("record_value"),
         F.current_timestamp().alias("append_ts"),
-    ).write.parquet(destination, mode="append")
+    )
+    if batch_id is None:
+        records.write.parquet(destination, mode="append")
+    else:
+        write_batch(records, destination, batch_id)

@@ -4,9 +4,12 @@
 times. ``event_time`` is whole seconds since 1970.
 """
 
+from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,13 +26,10 @@ LOGIN_EVENTS = "seq bigint, user_id bigint, ip string, status string, event_time
 ORDER_EVENTS = "seq bigint, order_id bigint, event_type string, event_time bigint"
 ACCOUNT_REVIEWS = "review_id bigint, user_id bigint, login_date date, taken_over boolean"
 
+FILE_NOTICE = "file_notice"
 
-def read_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read the declared columns, and fail if the files lack one or give it another type.
 
-    Spark alone would read a missing column as nulls, and the job would reject or miss every row.
-    """
-    stored = spark.read.parquet(path)
+def _require_types(stored: DataFrame, schema: str, path: str) -> None:
     found = dict(stored.dtypes)
     declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
     faults = [
@@ -39,7 +39,57 @@ def read_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
     ]
     if faults:
         raise InvalidInput(f"{path}: {'; '.join(faults)}")
-    return stored.select(*declared)
+
+
+def _read_agreeing(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    """Read files whose footers, which the executors compare, give no column another type."""
+    try:
+        stored = spark.read.parquet(*paths, mergeSchema=True)
+    except (PySparkException, Py4JJavaError) as failure:
+        if "CANNOT_MERGE_SCHEMAS" not in str(failure):
+            raise
+        raise InvalidInput(f"{paths[0]}: the files differ in the type of a column") from failure
+    _require_types(stored, schema, paths[0])
+    return stored.select(*StructType.fromDDL(schema).names)
+
+
+def _file_notice(columns: Sequence[str], schema: str) -> Column:
+    """Describe a file on its first row. Only one with a null there can be lacking a column."""
+    notice = F.struct(
+        F.col("_metadata.file_path").alias("path"),
+        F.lit(schema).alias("schema"),
+        known(*columns).alias("complete"),
+    )
+    return F.when(F.col("_metadata.row_index") == 0, notice).alias(FILE_NOTICE)
+
+
+def _require_columns(spark: SparkSession, uri: str, schema: str) -> None:
+    _require_types(spark.read.parquet(unquote(uri)), schema, unquote(uri))
+
+
+def check_files(spark: SparkSession, notices: Sequence[Row]) -> None:
+    """Fail unless the files of these ``FILE_NOTICE`` values have their declared columns."""
+    for schema in {notice.schema for notice in notices}:
+        paths = [unquote(notice.path) for notice in notices if notice.schema == schema]
+        _read_agreeing(spark, paths, schema)
+    for notice in notices:
+        if not notice.complete:
+            _require_columns(spark, notice.path, notice.schema)
+
+
+def read_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read the declared columns, and fail if any file lacks one or gives it another type.
+
+    Spark alone would read a missing column as nulls, and the job would reject or miss every row of
+    that file. So each file in which a column is null throughout is looked at by itself.
+    """
+    stored = _read_agreeing(spark, [path], schema)
+    if len(stored.inputFiles()) > 1:
+        fewest_values = F.least(F.count("*"), *map(F.count, stored.columns)).alias("values")
+        files = stored.groupBy(F.col("_metadata.file_path").alias("path")).agg(fewest_values)
+        for suspect in files.where("values = 0").toLocalIterator():
+            _require_columns(spark, suspect.path, schema)
+    return stored
 
 
 def stream_records(
@@ -47,12 +97,14 @@ def stream_records(
 ) -> DataFrame:
     """Read Parquet files as they arrive under ``path``, at most ``max_files`` per batch.
 
-    If there are files already, one of them is checked as in :func:`read_records`.
+    The first row of every file carries a ``FILE_NOTICE``, for :func:`check_files`. If there are
+    files already, one of them is checked at once.
     """
     present = spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
-    if example := present.select("_metadata.file_path").first():
-        read_records(spark, unquote(example.file_path), schema)
-    return file_stream(spark, max_files).schema(schema).parquet(path)
+    for example in present.inputFiles()[:1]:
+        _require_columns(spark, example, schema)
+    stream = file_stream(spark, max_files).schema(schema).parquet(path)
+    return stream.select("*", _file_notice(stream.columns, schema))
 
 
 def timed(records: DataFrame, *keys: str) -> DataFrame:
@@ -66,17 +118,22 @@ def read_item_events(spark: SparkSession, path: str) -> DataFrame:
     return timed(read_records(spark, path, ITEM_EVENTS))
 
 
-def _validate(records: DataFrame, key: str, missing_key: str) -> DataFrame:
+def _validate(records: DataFrame, *faults: Column) -> DataFrame:
     ts = event_timestamp(F.col("event_time"))
-    reason = F.when(F.isnull(key), missing_key).when(ts.isNull(), "bad_time")
+    reason = F.coalesce(*faults, F.when(ts.isNull(), "bad_time"))
     return records.withColumns({"ts": ts, "reject_reason": reason}).drop("event_time")
 
 
+def parse_item_events(records: DataFrame) -> DataFrame:
+    """Add ``ts`` and reject events with a ``bad_time``."""
+    return _validate(records)
+
+
 def parse_logins(records: DataFrame) -> DataFrame:
     """Add ``ts`` and reject attempts with ``no_user`` or a ``bad_time``."""
-    return _validate(records, "user_id", "no_user")
+    return _validate(records, F.when(F.isnull("user_id"), "no_user"))
 
 
 def parse_orders(records: DataFrame) -> DataFrame:
     """Add ``ts`` and reject events with ``no_order`` or a ``bad_time``."""
-    return _validate(records, "order_id", "no_order")
+    return _validate(records, F.when(F.isnull("order_id"), "no_order"))

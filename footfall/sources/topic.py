@@ -1,9 +1,12 @@
 """The message topic of item events.
 
 A topic lives either on a Kafka cluster, written ``kafka://host:port[,host:port]``, or in a folder
-of Parquet records. Kafka needs Spark's ``spark-sql-kafka-0-10`` package on the class path.
+of Parquet records. Kafka needs Spark's ``spark-sql-kafka-0-10`` package on the class path. Client
+``properties``, such as ``group.id`` or ``security.protocol``, go to Kafka as they are.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +28,12 @@ _KAFKA_SCHEME = "kafka://"
 _PADDING = "".join(chr(code) for code in range(0x21))
 
 
-def kafka_servers(location: str) -> dict[str, str]:
-    """Return the connector option for a ``kafka://`` location, or nothing for a folder."""
+def kafka_options(location: str, properties: Mapping[str, str] | None = None) -> dict[str, str]:
+    """Return the connector's options for a ``kafka://`` location, or nothing for a folder."""
     if not location.startswith(_KAFKA_SCHEME):
         return {}
-    return {"kafka.bootstrap.servers": location.removeprefix(_KAFKA_SCHEME)}
+    client = {**(properties or {}), "bootstrap.servers": location.removeprefix(_KAFKA_SCHEME)}
+    return {f"kafka.{name}": value for name, value in client.items()}
 
 
 def from_kafka_columns(messages: DataFrame) -> DataFrame:
@@ -41,10 +45,15 @@ def _of_topic(records: DataFrame, topic: str) -> DataFrame:
     return records.where(F.isnull("topic") | (F.col("topic") == topic)).select(*RECORD_COLUMNS)
 
 
-def read_topic(spark: SparkSession, source: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+def read_topic(
+    spark: SparkSession,
+    source: str,
+    topic: str = DEFAULT_TOPIC,
+    properties: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Read all records that a topic holds now."""
-    if servers := kafka_servers(source):
-        return from_kafka_columns(spark.read.load(format="kafka", subscribe=topic, **servers))
+    if client := kafka_options(source, properties):
+        return from_kafka_columns(spark.read.load(format="kafka", subscribe=topic, **client))
     stored = spark.read.schema(FOLDER_RECORDS).parquet(source, recursiveFileLookup=True)
     return _of_topic(stored, topic)
 
@@ -56,6 +65,7 @@ def stream_topic(
     topic: str = DEFAULT_TOPIC,
     starting: str = "earliest",
     max_per_batch: int | None = None,
+    properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Consume a topic from its ``earliest`` record, or only from the ``latest`` one on.
 
@@ -64,8 +74,8 @@ def stream_topic(
     """
     if starting not in ("earliest", "latest"):
         raise ValueError(f"starting must be 'earliest' or 'latest', got {starting!r}")
-    if servers := kafka_servers(source):
-        options = {**servers, "subscribe": topic, "startingOffsets": starting}
+    if client := kafka_options(source, properties):
+        options = {**client, "subscribe": topic, "startingOffsets": starting}
         if max_per_batch:
             options["maxOffsetsPerTrigger"] = max_per_batch
         return from_kafka_columns(spark.readStream.load(format="kafka", **options))

@@ -6,12 +6,15 @@ executor. The only folders that this module removes are work folders that it mad
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 _work_folders: set[str] = set()
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -37,6 +40,16 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Return the contents of a small text file."""
+    files, location = _resolve(spark, path)
+    stream = files.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """Return the names in ``folder`` that match a glob; none if the folder is missing."""
     files, location = _resolve(spark, f"{folder}/{pattern}")
@@ -107,14 +120,38 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a table in a work folder.
 
     This cuts the lineage. Unlike a checkpoint, the table is compressed, can be read column by
-    column and tells the optimizer its true size.
+    column and tells the optimizer its true size. Without a ``folder`` it lasts as long as the
+    enclosing :func:`scratch_tables` block, or else until :func:`remove_work_folders`.
     """
     spark = rows.sparkSession
-    path = f"{folder or work_folder(spark)}/{uuid.uuid4().hex}"
+    path = f"{folder or _scratch_folder.get() or work_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Make the tables that are materialized in a ``with`` block end with it."""
+    with temporary_folder(spark) as folder:
+        outer = _scratch_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(outer)
+
+
+def keeps_only_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame store its result and clear away its intermediate tables."""
+
+    @wraps(compute)
+    def stored(rows: DataFrame, *arguments, **options) -> DataFrame:
+        lasting = _scratch_folder.get() or work_folder(rows.sparkSession)
+        with scratch_tables(rows.sparkSession):
+            return materialize(compute(rows, *arguments, **options), lasting)
+
+    return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a ``with`` block. Their lineage stays."""

@@ -1,22 +1,21 @@
-"""Live login alerts and order outcomes. They apply the batch rules, so both give the same rows.
+"""Live login alerts and order outcomes. They follow the batch rules and give the same rows."""
 
-Logins and orders without a key or a time are stored in ``rejects``, or skipped if none is given.
-"""
-
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.analytics import logins, orders
 from footfall.functions.events import is_create, is_failure, is_pay, is_purchase, known
-from footfall.functions.time import MINUTE
+from footfall.functions.time import MINUTE, plus_seconds, seconds_between
+from footfall.operators.timeline import Timeline, nearest
 from footfall.sinks.tables import read_table, write_batch
-from footfall.storage import cached
-from footfall.streaming import feeds
-from footfall.streaming.event_time import CLOCK, on_event_time, when_final
+from footfall.sources.records import FILE_NOTICE
+from footfall.sources.validation import accepted
+from footfall.storage import cached, materialize
+from footfall.streaming.event_time import FEED_LATENESS, hold, on_event_time
+from footfall.streaming.feeds import item_records, login_records, order_records, record_feed
 from footfall.streaming.job import LiveJob
+from footfall.streaming.steps import TOO_LATE, Feed, Step, Write, when_final, while_held
 
 # How often, in event time, verdicts come from rules that look back seconds or a quarter of an hour.
 QUICK_CADENCE = 5
@@ -40,28 +39,16 @@ ROUTED_OUTCOMES = (
 )
 
 
-def _into(output: str) -> Callable[[DataFrame, int], None]:
+def _into(output: str) -> Write:
     return lambda rows, batch_id: write_batch(rows, output, batch_id)
 
 
-def _job(
-    feed: feeds.Screened,
-    writer: DataStreamWriter,
-    checkpoint: str,
-    results: Callable[[], DataFrame],
-) -> LiveJob:
-    writers = {"output": writer}
-    if feed.quarantine:
-        writers["rejects"] = feed.quarantine
-    return LiveJob(feed.events.sparkSession, checkpoint, writers, results)
-
-
 def login_burst_alerts(
     spark: SparkSession,
     source: str,
     output: str,
     checkpoint: str,
-    lateness: int = 0,
+    lateness: int = FEED_LATENESS,
     horizon: int = logins.HORIZON,
     threshold: int = logins.THRESHOLD,
     cadence: int = QUICK_CADENCE,
@@ -69,8 +56,9 @@ def login_burst_alerts(
     max_files: int | None = None,
 ) -> LiveJob:
     """Alert live on accounts with a threshold of failed logins in one buffer of horizon seconds."""
-    feed = feeds.login_events(spark, source, rejects, max_files)
+    feed = record_feed(login_records(spark, source, max_files), rejects, checkpoint)
     writer = when_final(
+        feed,
         on_event_time(feed.events.drop("ip"), checkpoint, lateness, keep=is_failure()),
         rule=lambda failures: logins.burst_alerts(failures, horizon, threshold),
         decided_at=F.col("flush_ts"),
@@ -79,7 +67,7 @@ def login_burst_alerts(
         cadence=cadence,
         write=_into(output),
     )
-    return _job(feed, writer, checkpoint, lambda: read_table(spark, output, BURST_ALERTS))
+    return LiveJob(spark, checkpoint, writer, lambda: read_table(spark, output, BURST_ALERTS))
 
 
 def login_consecutive_alerts(
@@ -87,15 +75,16 @@ def login_consecutive_alerts(
     source: str,
     output: str,
     checkpoint: str,
-    lateness: int = 0,
+    lateness: int = FEED_LATENESS,
     within: int = logins.HORIZON,
     cadence: int = QUICK_CADENCE,
     rejects: str | None = None,
     max_files: int | None = None,
 ) -> LiveJob:
     """Alert live on two back-to-back failed logins, judged in event-time order."""
-    feed = feeds.login_events(spark, source, rejects, max_files)
+    feed = record_feed(login_records(spark, source, max_files), rejects, checkpoint)
     writer = when_final(
+        feed,
         on_event_time(feed.events.drop("ip"), checkpoint, lateness),
         rule=lambda settled: logins.consecutive_alerts(settled, within),
         decided_at=F.col("second_ts"),
@@ -103,7 +92,7 @@ def login_consecutive_alerts(
         cadence=cadence,
         write=_into(output),
     )
-    return _job(feed, writer, checkpoint, lambda: read_table(spark, output, CONSECUTIVE_ALERTS))
+    return LiveJob(spark, checkpoint, writer, lambda: read_table(spark, output, CONSECUTIVE_ALERTS))
 
 
 def risky_purchases(
@@ -112,7 +101,7 @@ def risky_purchases(
     login_source: str,
     output: str,
     checkpoint: str,
-    lateness: int = 0,
+    lateness: int = FEED_LATENESS,
     lookback: int = logins.PURCHASE_LOOKBACK,
     min_failures: int = 3,
     cadence: int = SLOW_CADENCE,
@@ -125,11 +114,18 @@ def risky_purchases(
     only the lower one over a restart, so judging then goes on once both feeds have sent something
     again, or after a heartbeat.
     """
-    shop = feeds.item_events(spark, item_source, max_files).drop("category_id")
-    feed = feeds.login_events(spark, login_source, rejects, max_files)
-    purchases = on_event_time(shop, checkpoint, lateness, keep=is_purchase() & known("user_id"))
-    failures = on_event_time(feed.events.drop("ip"), checkpoint, lateness, keep=is_failure())
+    shop = item_records(spark, item_source, max_files)
+    attempts = login_records(spark, login_source, max_files)
+    feed = record_feed(shop.unionByName(attempts, allowMissingColumns=True), rejects, checkpoint)
+
+    def timed(parsed: DataFrame, keep: Column) -> DataFrame:
+        events = accepted(parsed).drop(FILE_NOTICE, "category_id", "ip")
+        return on_event_time(events, checkpoint, lateness, keep)
+
+    purchases = timed(shop, keep=is_purchase() & known("user_id"))
+    failures = timed(attempts, keep=is_failure())
     writer = when_final(
+        feed,
         purchases.unionByName(failures, allowMissingColumns=True),
         rule=lambda both: logins.risky_purchases(both, both, lookback, min_failures),
         decided_at=F.col("buy_ts"),
@@ -137,46 +133,72 @@ def risky_purchases(
         cadence=cadence,
         write=_into(output),
     )
-    return _job(feed, writer, checkpoint, lambda: read_table(spark, output, RISKY_PURCHASES))
+    return LiveJob(spark, checkpoint, writer, lambda: read_table(spark, output, RISKY_PURCHASES))
 
 
-def _decide_orders(
-    events: DataFrame,
-    checkpoint: str,
-    lateness: int,
-    deadline: int,
-    cadence: int,
-    write: Callable[[DataFrame, int], None],
-) -> DataStreamWriter:
-    steps = on_event_time(events, checkpoint, lateness, keep=is_create() | is_pay())
-    # This also drops late events outright. A payment that is too late to be reported as a success
-    # must not be left to prevent the timeout, or its order would get no outcome at all.
-    on_time = steps.dropDuplicates(["seq", CLOCK])
-    return when_final(
-        on_time,
-        rule=lambda settled: orders.outcomes(settled, deadline),
-        decided_at=orders.decided_ts(deadline),
-        reach=deadline,
-        cadence=cadence,
-        write=write,
+def _newly_decided(step: Step, deadline: int) -> DataFrame:
+    """Return the outcomes that are final now and were not before, with their ``pay_seq``."""
+    pay = F.when(is_pay(), F.struct("seq", "ts"))
+    scanned = Timeline.of(step.rows, ["order_id"]).after(
+        pay=nearest(pay), earlier_pay=nearest(F.when(~F.col("is_new"), pay))
     )
 
+    def is_final(pay_ts: str, watermark: int) -> Column:
+        return F.unix_seconds(F.least(pay_ts, plus_seconds("ts", deadline))) <= watermark
+
+    was_final = ~F.col("is_new") & is_final("earlier_pay.ts", step.before)
+    in_time = F.when(seconds_between("ts", "pay.ts") < deadline, F.col("pay"))
+    creates = scanned.rows.where(is_create() & is_final("pay.ts", step.now) & ~was_final).select(
+        F.col("seq").alias("create_seq"),
+        "order_id",
+        F.col("ts").alias("create_ts"),
+        in_time["ts"].alias("pay_ts"),
+        in_time["seq"].alias("pay_seq"),
+    )
+    return orders.with_status(creates)
+
+
+def _decide_orders(feed: Feed, lateness: int, deadline: int, write: Write) -> DataStreamWriter:
+    """Write each outcome as soon as the watermark reaches its payment or its deadline.
+
+    Every create and payment is held once, under a key of its own, for the length of the deadline.
+    So one that is behind the watermark still counts as long as its verdict is open. A create is too
+    late once its deadline has passed, and a payment behind the watermark if it settles nothing.
+    """
+    steps = on_event_time(feed.events, feed.checkpoint, lateness, keep=is_create() | is_pay())
+    held = hold(steps, plus_seconds("ts", deadline), feed.evidence)
+
+    def expired(ts: Column, watermark: int) -> Column:
+        return F.when(F.unix_seconds(ts) + deadline <= watermark, TOO_LATE)
+
+    def decide(step: Step) -> DataFrame | None:
+        if step.size == 0:
+            return None
+        behind = step.rows.where(F.col("is_new") & is_pay() & (F.unix_seconds("ts") < step.before))
+        if behind.isEmpty():
+            write(_newly_decided(step, deadline).drop("pay_seq"), step.batch_id)
+            return None
+        decided = materialize(_newly_decided(step, deadline))
+        write(decided.drop("pay_seq"), step.batch_id)
+        return behind.join(decided.selectExpr("pay_seq AS seq").distinct(), "seq", "left_anti")
+
+    return while_held(feed, held, expired, decide, recall=lambda before, now: True)
+
 
 def order_outcomes(
     spark: SparkSession,
     source: str,
     output: str,
     checkpoint: str,
-    lateness: int = 0,
+    lateness: int = FEED_LATENESS,
     deadline: int = orders.DEADLINE,
-    cadence: int = SLOW_CADENCE,
     rejects: str | None = None,
     max_files: int | None = None,
 ) -> LiveJob:
     """Report live which orders were paid before the deadline and which timed out."""
-    feed = feeds.order_events(spark, source, rejects, max_files)
-    writer = _decide_orders(feed.events, checkpoint, lateness, deadline, cadence, _into(output))
-    return _job(feed, writer, checkpoint, lambda: read_table(spark, output, OUTCOMES))
+    feed = record_feed(order_records(spark, source, max_files), rejects, checkpoint)
+    writer = _decide_orders(feed, lateness, deadline, _into(output))
+    return LiveJob(spark, checkpoint, writer, lambda: read_table(spark, output, OUTCOMES))
 
 
 def route_order_outcomes(
@@ -185,9 +207,8 @@ def route_order_outcomes(
     paid: str,
     timed_out: str,
     checkpoint: str,
-    lateness: int = 0,
+    lateness: int = FEED_LATENESS,
     deadline: int = orders.DEADLINE,
-    cadence: int = SLOW_CADENCE,
     rejects: str | None = None,
     max_files: int | None = None,
 ) -> LiveJob:
@@ -206,10 +227,10 @@ def route_order_outcomes(
         stored = read_table(spark, path, ROUTED_OUTCOMES)
         return stored.select("create_seq", F.lit(name).alias("route"), *stored.columns[1:])
 
-    feed = feeds.order_events(spark, source, rejects, max_files)
-    return _job(
-        feed,
-        _decide_orders(feed.events, checkpoint, lateness, deadline, cadence, route),
+    feed = record_feed(order_records(spark, source, max_files), rejects, checkpoint)
+    return LiveJob(
+        spark,
         checkpoint,
+        _decide_orders(feed, lateness, deadline, route),
         lambda: read_route("paid", paid).unionByName(read_route("timed_out", timed_out)),
     )

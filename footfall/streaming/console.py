@@ -13,6 +13,4 @@ def watch(spark: SparkSession, table: str, rows: int = 100) -> LiveJob:
     schema = spark.read.parquet(table, recursiveFileLookup=True).schema
     added = file_stream(spark).schema(schema).parquet(table)
     printer = added.writeStream.format("console").options(numRows=rows, truncate=False)
-    return LiveJob(
-        spark, work_folder(spark), {"console": printer}, lambda: read_table(spark, table, schema)
-    )
+    return LiveJob(spark, work_folder(spark), printer, lambda: read_table(spark, table, schema))

@@ -1,18 +1,32 @@
-"""Watermarks for the live jobs, and running a batch rule on a stream as its input becomes final."""
+"""Watermarks for the live jobs, and keeping events in Spark's state until they are final."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from footfall import storage
-from footfall.functions.time import SlidingWindow
-from footfall.operators.skew import input_size
+from footfall.functions.time import MINUTE, SlidingWindow
 
 CLOCK = "clock"
 # 3000-01-01 UTC, after every possible event.
 END_OF_TIME = 32_503_680_000
+# Of the item, login and order events, over 99.5% lag by no more than this.
+FEED_LATENESS = MINUTE
+
+
+def query_folder(checkpoint: str) -> str:
+    """Return where in a job's checkpoint Spark keeps its offsets and its state."""
+    return f"{checkpoint}/output"
+
+
+def watermark_of(spark: SparkSession, checkpoint: str, batch_id: int) -> int:
+    """Return the watermark that a batch runs under, in seconds. Spark logs it with the offsets."""
+    if batch_id < 0:
+        return 0
+    entry = storage.read_text(spark, f"{query_folder(checkpoint)}/offsets/{batch_id}")
+    return json.loads(entry.splitlines()[1])["batchWatermarkMs"] // 1000
 
 
 def send_heartbeat(spark: SparkSession, checkpoint: str, epoch_seconds: int) -> None:
@@ -43,82 +57,58 @@ def clock_time(ts: Column | str) -> Column:
     return F.timestamp_millis(F.unix_seconds(ts) * 1000 + 1)
 
 
-def on_event_time(
-    events: DataFrame, checkpoint: str, lateness: int, keep: Column | None = None
-) -> DataFrame:
+def watermarked(rows: DataFrame, lateness: int, keep: Column) -> DataFrame:
     """Add the watermarked column ``clock`` and return the rows that satisfy ``keep``.
 
-    All events and heartbeats move the watermark, whether or not they are kept.
+    All rows move the watermark, whether or not they are kept.
     """
     if lateness < 0:
         raise ValueError(f"lateness cannot be negative, got {lateness}")
-    flagged = events.withColumn("_keep", F.lit(True) if keep is None else keep)
     return (
-        with_heartbeats(flagged, checkpoint)
-        .withColumn(CLOCK, clock_time("ts"))
+        rows.withColumn(CLOCK, clock_time("ts"))
         .withWatermark(CLOCK, f"{lateness} seconds 1 millisecond")
         # The clock is never null. Naming it stops the optimizer from filtering below the watermark.
-        .where(F.col("_keep") | F.isnull(CLOCK))
-        .drop("_keep")
+        .where(keep | F.isnull(CLOCK))
     )
 
 
+def on_event_time(
+    events: DataFrame, checkpoint: str, lateness: int, keep: Column | None = None
+) -> DataFrame:
+    """Like :func:`watermarked`, with the job's heartbeats moving the watermark too."""
+    flagged = events.withColumn("_keep", F.lit(True) if keep is None else keep)
+    return watermarked(with_heartbeats(flagged, checkpoint), lateness, F.col("_keep")).drop("_keep")
+
+
 def clock_window(window: SlidingWindow) -> Column:
     """Return the grouping column ``window`` for a stream from :func:`on_event_time`."""
     return F.window(CLOCK, f"{window.size} seconds", f"{window.slide} seconds")
 
 
-def once_per_window(events: DataFrame, identity: Sequence[str], window: SlidingWindow) -> DataFrame:
-    """Drop the repeats of a stream from :func:`on_event_time`, but not its late events.
-
-    Deduplicating on the clock would drop every event behind the watermark, though most of its
-    windows are still open. So for this step the clock is put forward to the last window's end.
-    """
-    watermarked = events.schema[CLOCK].metadata
-
-    def with_clock(rows: DataFrame, time: Column) -> DataFrame:
-        return rows.withColumn(CLOCK, time).withMetadata(CLOCK, watermarked)
+def _with_clock(events: DataFrame, time: Column) -> DataFrame:
+    return events.withColumn(CLOCK, time).withMetadata(CLOCK, events.schema[CLOCK].metadata)
 
-    once = with_clock(events, window.end(window.last("ts"))).dropDuplicates([*identity, CLOCK])
-    return with_clock(once, clock_time("ts"))
 
-
-def when_final(
+def hold(
     events: DataFrame,
-    rule: Callable[[DataFrame], DataFrame],
-    decided_at: Column,
-    reach: int,
-    cadence: int,
-    write: Callable[[DataFrame, int], None],
-) -> DataStreamWriter:
-    """Apply a batch ``rule`` to a stream, and ``write`` each result once no event can change it.
-
-    A result may depend only on the events in the ``reach`` seconds up to its time ``decided_at``.
-    Every ``cadence`` seconds of event time a window closes and hands over just those events.
-
-    Each event waits in the state store under a key of its own. So the state is spread evenly even
-    if one account or order has most of the traffic, and nothing is held as a list per key. The
-    price is ``reach / cadence + 1`` state entries per event.
+    until: Column,
+    keys: Sequence[Column | str],
+    *aggregates: Column,
+    once_per: Sequence[str] = (),
+) -> DataFrame:
+    """Keep a ``count`` per ``keys`` in the state until the watermark reaches the time ``until``.
+
+    Takes a stream from :func:`on_event_time`. An event behind the watermark is not dropped for
+    that, as Spark would do, but only if its ``until`` has passed. Events that agree in the columns
+    ``once_per`` count once.
     """
-    context = SlidingWindow(reach + cadence, cadence)
-    columns = [name for name in events.columns if name != CLOCK]
-    released = (
-        events.groupBy(clock_window(context), *columns)
-        .count()
-        .select(F.unix_seconds("window.end").alias("_end"), *columns)
-    )
+    waiting = _with_clock(events, until)
+    if once_per:
+        waiting = waiting.dropDuplicates([*once_per, CLOCK])
+    return waiting.groupBy(CLOCK, *keys).agg(F.count("*").alias("count"), *aggregates).drop(CLOCK)
+
 
-    def decide(batch: DataFrame, batch_id: int) -> None:
-        with storage.cached(batch):
-            extent = batch.agg(F.count("*"), F.min("_end"), F.max("_end"))
-            size, first_end, last_end = extent.first()
-            if size == 0:
-                return
-            # If several windows close together, take each event from the earliest one only.
-            own_end = F.unix_seconds(context.end(context.first("ts")))
-            once = batch.where(F.col("_end") == F.greatest(own_end, F.lit(first_end))).drop("_end")
-            is_due = F.unix_seconds(decided_at).between(first_end - cadence, last_end - 1)
-            with input_size(batch.sparkSession, size):
-                write(rule(once).where(is_due), batch_id)
-
-    return released.writeStream.foreachBatch(decide)
+def held_after(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
+    """Read the keys and counts that :func:`hold` had in the state at the end of a batch."""
+    state = spark.read.load(query_folder(checkpoint), "statestore", batchId=batch_id)
+    return state.select("key.*", "value.count").drop(CLOCK)

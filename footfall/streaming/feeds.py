@@ -1,13 +1,14 @@
-"""The live feeds, each as usable events and a side output for the rest, and loading them."""
+"""The live feeds, and the jobs that load and monitor them."""
 
-from typing import NamedTuple
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from footfall.functions.time import DAY, MINUTE, SlidingWindow, utc_date
-from footfall.sinks.tables import read_table
+from footfall.functions.time import HOUR, SlidingWindow, period_start, utc_date
+from footfall.sinks.accumulating import AccumulatingTable
+from footfall.sinks.tables import read_table, write_batch, write_partitions
 from footfall.sources import records
 from footfall.sources.lines import ITEM_COLUMNS
 from footfall.sources.topic import (
@@ -18,69 +19,109 @@ from footfall.sources.topic import (
     stream_topic,
 )
 from footfall.sources.validation import accepted, rejected
-from footfall.streaming.event_time import clock_window, on_event_time
-from footfall.streaming.job import LiveJob, append_to, appending_job
+from footfall.storage import cached
+from footfall.streaming.event_time import FEED_LATENESS, clock_window, on_event_time
+from footfall.streaming.job import LiveJob
+from footfall.streaming.positions import SeenPositions, gap_changes, gap_size
+from footfall.streaming.steps import (
+    Feed,
+    LateReason,
+    Step,
+    Write,
+    as_they_arrive,
+    misses,
+    when_closed,
+)
 
-# How long a broker keeps records by default. An older one can be neither delivered nor redelivered.
-TOPIC_RETENTION = 7 * DAY
+_HEALTH_COUNTS = ("records", "redeliveries", "malformed", "missing_offsets")
+TOPIC_HEALTH = (
+    "partition_no int, hour_start timestamp, records bigint, redeliveries bigint, "
+    "malformed bigint, missing_offsets bigint, max_delay_seconds bigint"
+)
 
 
-class Screened(NamedTuple):
-    """The usable events of a stream, and the query that stores its unusable rows if any does."""
+def _store_in(path: str) -> Callable[[DataFrame | None, int], None]:
+    def store(rows: DataFrame | None, batch_id: int) -> None:
+        if rows is not None:
+            write_batch(rows, path, batch_id)
 
-    events: DataFrame
-    quarantine: DataStreamWriter | None
+    return store
 
 
-def screen_lines(parsed: DataFrame, quarantine: str) -> Screened:
-    """Split a stream of parsed lines into its events and its malformed lines."""
-    malformed = rejected(parsed).select("raw_line", "reject_reason")
-    return Screened(accepted(parsed).drop("raw_line"), append_to(malformed, quarantine))
+def line_feed(parsed: DataFrame, quarantine: str, checkpoint: str) -> Feed:
+    """Make a feed of parsed lines, whose malformed and late lines go to the quarantine."""
+    return Feed(parsed, checkpoint, ["raw_line"], _store_in(quarantine))
 
 
-def first_deliveries(topic_records: DataFrame, retention: int) -> DataFrame:
-    """Drop redelivered topic records. A position is remembered for the topic's ``retention``."""
-    appended = F.greatest("append_ts", F.timestamp_seconds(F.lit(1)))
-    return (
-        topic_records.withColumn("_appended", appended)
-        .withWatermark("_appended", f"{retention + 1} seconds")
-        .dropDuplicates([*POSITION, "_appended"])
-        .drop("_appended")
-    )
+def topic_feed(topic_records: DataFrame, quarantine: str, checkpoint: str) -> Feed:
+    """Make a feed of a topic's events, redeliveries included.
 
+    A record goes to the quarantine once if it is malformed, or if any delivery of it is late.
+    """
+    seen = SeenPositions(topic_records.sparkSession, checkpoint)
 
-def screen_topic(topic_records: DataFrame, quarantine: str, retention: int) -> Screened:
-    """Split a topic into its events, redeliveries included, and its malformed records."""
-    parsed = parse_topic(topic_records)
-    malformed = rejected(parsed).select(*RECORD_COLUMNS, "reject_reason")
-    events = accepted(parsed).select(*POSITION, "append_ts", *ITEM_COLUMNS)
-    return Screened(events, append_to(first_deliveries(malformed, retention), quarantine))
+    def store_once(rows: DataFrame | None, batch_id: int) -> None:
+        if rows is None:
+            seen.skip(batch_id)
+            return
+        with seen.judging(rows, batch_id) as judged:
+            write_batch(judged.where("is_new").select(*rows.columns), quarantine, batch_id)
 
+    return Feed(parse_topic(topic_records), checkpoint, RECORD_COLUMNS, store_once)
 
-def item_events(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
-    """Stream the typed item events that have a time."""
-    stream = records.stream_records(spark, source, records.ITEM_EVENTS, max_files)
-    return records.timed(stream)
 
+def record_feed(parsed: DataFrame, rejects: str | None, checkpoint: str) -> Feed:
+    """Make a feed of validated records, whose unusable and late rows go to the rejects."""
+    evidence = parsed.drop("reject_reason", records.FILE_NOTICE).columns
+    return Feed(parsed, checkpoint, evidence, _store_in(rejects or f"{checkpoint}/rejects"))
 
-def _screen_records(parsed: DataFrame, rejects: str | None) -> Screened:
-    return Screened(accepted(parsed), append_to(rejected(parsed), rejects) if rejects else None)
+
+def item_records(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
+    """Stream the typed item events. Those without a time have a reason for rejection."""
+    stream = records.stream_records(spark, source, records.ITEM_EVENTS, max_files)
+    return records.parse_item_events(stream)
 
 
-def login_events(
-    spark: SparkSession, source: str, rejects: str | None, max_files: int | None
-) -> Screened:
-    """Stream the login attempts, and set aside those without a user or a time."""
+def login_records(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
+    """Stream the login attempts. Those without a user or a time have a reason for rejection."""
     stream = records.stream_records(spark, source, records.LOGIN_EVENTS, max_files)
-    return _screen_records(records.parse_logins(stream), rejects)
+    return records.parse_logins(stream)
 
 
-def order_events(
-    spark: SparkSession, source: str, rejects: str | None, max_files: int | None
-) -> Screened:
-    """Stream the order events, and set aside those without an order or a time."""
+def order_records(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
+    """Stream the order events. Those without an order or a time have a reason for rejection."""
     stream = records.stream_records(spark, source, records.ORDER_EVENTS, max_files)
-    return _screen_records(records.parse_orders(stream), rejects)
+    return records.parse_orders(stream)
+
+
+def appending_job(feed: Feed, closed: DataFrame, late: LateReason, output: str) -> LiveJob:
+    """Make a job that appends the groups of an aggregation to a table as they close."""
+    spark = closed.sparkSession
+
+    def append(step: Step) -> None:
+        if step.size:
+            write_batch(step.rows, output, step.batch_id)
+
+    writer = when_closed(feed, closed, late, append)
+    return LiveJob(spark, feed.checkpoint, writer, lambda: read_table(spark, output, closed.schema))
+
+
+def each_event_once(
+    topic_records: DataFrame, quarantine: str, checkpoint: str, write: Write
+) -> DataStreamWriter:
+    """Hand ``write`` the events of each batch's new records, and quarantine the malformed ones."""
+    seen = SeenPositions(topic_records.sparkSession, checkpoint)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        with (
+            seen.judging(batch, batch_id) as judged,
+            cached(parse_topic(judged.where("is_new").select(*RECORD_COLUMNS))) as parsed,
+        ):
+            write(accepted(parsed).select(*POSITION, *ITEM_COLUMNS), batch_id)
+            malformed = rejected(parsed).select(*RECORD_COLUMNS, "reject_reason")
+            write_batch(malformed, quarantine, batch_id)
+
+    return topic_records.writeStream.foreachBatch(step)
 
 
 def ingest_topic(
@@ -91,14 +132,70 @@ def ingest_topic(
     checkpoint: str,
     topic: str = DEFAULT_TOPIC,
     starting: str = "earliest",
-    retention: int = TOPIC_RETENTION,
     max_per_batch: int | None = None,
+    properties: Mapping[str, str] | None = None,
 ) -> LiveJob:
     """Decode the item event topic into a typed table, each record once despite redelivery."""
-    stream = stream_topic(spark, source, checkpoint, topic, starting, max_per_batch)
-    feed = screen_topic(stream, quarantine, retention)
-    events = first_deliveries(feed.events, retention).drop("append_ts")
-    return appending_job(events, output, checkpoint, quarantine=feed.quarantine)
+    stream = stream_topic(spark, source, checkpoint, topic, starting, max_per_batch, properties)
+    schema = parse_topic(stream).select(*POSITION, *ITEM_COLUMNS).schema
+    writer = each_event_once(stream, quarantine, checkpoint, _store_in(output))
+    return LiveJob(spark, checkpoint, writer, lambda: read_table(spark, output, schema))
+
+
+def _sum_health(figures: DataFrame) -> DataFrame:
+    return figures.groupBy("partition_no", "hour_start").agg(
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _HEALTH_COUNTS),
+        F.max("max_delay_seconds").alias("max_delay_seconds"),
+    )
+
+
+def _health_changes(judged: DataFrame) -> DataFrame:
+    """Return by how much a batch's judged records change the figures of each partition and hour."""
+    new, well_formed = F.col("is_new").cast("int"), F.isnull("reject_reason")
+    delay = F.unix_seconds("append_ts") - F.unix_seconds("ts")
+    arrivals = parse_topic(judged).select(
+        "partition_no",
+        period_start("append_ts", HOUR).alias("hour_start"),
+        new.alias("records"),
+        (F.col("copies") - new).alias("redeliveries"),
+        F.when(~well_formed, new).alias("malformed"),
+        F.when(well_formed, delay).alias("max_delay_seconds"),
+    )
+    gaps = (
+        gap_changes(judged)
+        .where(F.isnotnull(gap_size()))
+        .select(
+            "partition_no",
+            period_start("closed_ts", HOUR).alias("hour_start"),
+            (F.col("change") * gap_size()).alias("missing_offsets"),
+        )
+    )
+    return _sum_health(arrivals.unionByName(gaps, allowMissingColumns=True))
+
+
+def topic_health(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    topic: str = DEFAULT_TOPIC,
+    starting: str = "earliest",
+    max_per_batch: int | None = None,
+    properties: Mapping[str, str] | None = None,
+) -> LiveJob:
+    """Monitor the topic: its redelivered, malformed, missing and delayed records, hour by hour.
+
+    Skipped offsets count in the hour of the record after them, until they turn up after all. A
+    delay runs from the event to the broker. Give the job a group.id of its own in the properties.
+    """
+    table = AccumulatingTable(spark, output, TOPIC_HEALTH, _sum_health)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        with SeenPositions(spark, checkpoint).judging(batch, batch_id) as judged:
+            table.add(_health_changes(judged), batch_id)
+
+    stream = stream_topic(spark, source, checkpoint, topic, starting, max_per_batch, properties)
+    return LiveJob(spark, checkpoint, stream.writeStream.foreachBatch(step), table.read)
 
 
 def load_orders(
@@ -110,10 +207,15 @@ def load_orders(
     max_files: int | None = None,
 ) -> LiveJob:
     """Append new order files to a table laid out by date, and their unusable rows to another."""
-    feed = order_events(spark, source, rejects, max_files)
-    dated = feed.events.withColumn("event_date", utc_date("ts"))
-    writers = {"output": append_to(dated, output, "event_date"), "rejects": feed.quarantine}
-    return LiveJob(spark, checkpoint, writers, lambda: read_table(spark, output, dated.schema))
+    feed = record_feed(order_records(spark, source, max_files), rejects, checkpoint)
+    schema = feed.events.withColumn("event_date", utc_date("ts")).schema
+
+    def load(step: Step) -> None:
+        places = {"event_date": utc_date("ts"), "batch": F.lit(step.batch_id)}
+        write_partitions(step.rows.withColumns(places), output, *places)
+
+    writer = as_they_arrive(feed, load)
+    return LiveJob(spark, checkpoint, writer, lambda: read_table(spark, output, schema))
 
 
 def deduplicate_item_events(
@@ -121,7 +223,8 @@ def deduplicate_item_events(
     source: str,
     output: str,
     checkpoint: str,
-    lateness: int = MINUTE,
+    lateness: int = FEED_LATENESS,
+    rejects: str | None = None,
     max_files: int | None = None,
 ) -> LiveJob:
     """Append each distinct item event once, as soon as no more copies of it can arrive.
@@ -129,6 +232,8 @@ def deduplicate_item_events(
     This groups the copies instead of using dropDuplicates, which would send all of them to one
     task. A flood of resends is so combined before the shuffle.
     """
-    events = on_event_time(item_events(spark, source, max_files), checkpoint, lateness)
-    copies = events.groupBy(clock_window(SlidingWindow(1, 1)), *ITEM_COLUMNS).count()
-    return appending_job(copies.select(*ITEM_COLUMNS), output, checkpoint)
+    feed = record_feed(item_records(spark, source, max_files), rejects, checkpoint)
+    second = SlidingWindow(1, 1)
+    events = on_event_time(feed.events, checkpoint, lateness)
+    copies = events.groupBy(clock_window(second), *ITEM_COLUMNS).count()
+    return appending_job(feed, copies.select(*ITEM_COLUMNS), misses(second), output)

@@ -1,28 +1,27 @@
 """Live counts, totals, provisional rankings and blocklists from item events."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from footfall import storage
 from footfall.analytics.items import LAST_HOUR, TOP_ITEMS
 from footfall.functions.events import is_cart, is_purchase, is_view, known
 from footfall.functions.time import DAY, SlidingWindow, utc_date
 from footfall.operators.ranking import rank_windows
+from footfall.sinks.accumulating import AccumulatingTable
 from footfall.sinks.tables import batch_folder, read_table, write_batch
-from footfall.sinks.upsert import PartitionedTable, bucket_of
 from footfall.sources.topic import DEFAULT_TOPIC, POSITION, stream_topic
 from footfall.storage import cached
 from footfall.streaming import feeds
-from footfall.streaming.event_time import (
-    CLOCK,
-    clock_time,
-    clock_window,
-    on_event_time,
-    once_per_window,
-)
-from footfall.streaming.job import LiveJob, append_to, appending_job
-from footfall.streaming.rankings import closed_window_counts
+from footfall.streaming.event_time import FEED_LATENESS, clock_window, on_event_time
+from footfall.streaming.job import LiveJob
+from footfall.streaming.rankings import SlideRanking
+from footfall.streaming.steps import Step, misses, while_held
 
+BLOCKLIST = "user_id bigint, item_id bigint, view_date date, blocked_ts timestamp"
 ITEM_TOTALS = "item_id bigint, views bigint, carts bigint, purchases bigint, last_ts timestamp"
 LEADERBOARD = (
     "revision bigint, as_of timestamp, window_end timestamp, rank int, item_id bigint, "
@@ -35,16 +34,32 @@ def category_counts(
     source: str,
     output: str,
     checkpoint: str,
-    lateness: int = 0,
+    lateness: int = FEED_LATENESS,
     size: int = LAST_HOUR.size,
     slide: int = LAST_HOUR.slide,
+    rejects: str | None = None,
     max_files: int | None = None,
 ) -> LiveJob:
     """Append the views of every category in every sliding window, once the window closes."""
-    events = feeds.item_events(spark, source, max_files)
-    views = on_event_time(events, checkpoint, lateness, keep=is_view() & known("category_id"))
-    counts = closed_window_counts(views, "category_id", SlidingWindow(size, slide))
-    return appending_job(counts, output, checkpoint)
+    feed = feeds.record_feed(feeds.item_records(spark, source, max_files), rejects, checkpoint)
+    window = SlidingWindow(size, slide)
+    counts = (
+        on_event_time(feed.events, checkpoint, lateness, keep=is_view() & known("category_id"))
+        .groupBy(clock_window(window), "category_id")
+        .agg(F.count("*").alias("view_count"))
+        .select(F.col("window.end").alias("window_end"), "category_id", "view_count")
+    )
+    return feeds.appending_job(feed, counts, misses(window), output)
+
+
+def _sum_totals(totals: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("views", "carts", "purchases"))
+    return totals.groupBy("item_id").agg(*sums, F.max("last_ts").alias("last_ts"))
+
+
+def read_item_totals(spark: SparkSession, table: str) -> DataFrame:
+    """Read each item's current totals from the table that the live item totals keep."""
+    return AccumulatingTable(spark, table, ITEM_TOTALS, _sum_totals).read()
 
 
 def item_totals(
@@ -55,41 +70,28 @@ def item_totals(
     checkpoint: str,
     topic: str = DEFAULT_TOPIC,
     starting: str = "earliest",
-    buckets: int = 8,
-    retention: int = feeds.TOPIC_RETENTION,
     max_per_batch: int | None = None,
+    properties: Mapping[str, str] | None = None,
 ) -> LiveJob:
     """Keep a serving table of each item's views, cart additions and purchases up to date.
 
-    Events count however old they are. Each batch rewrites only the buckets of the changed items.
+    Events count however old they are. A batch appends one row for each item that it changes and
+    rewrites nothing. read_item_totals adds them up.
     """
-    table = PartitionedTable(spark, output, f"{ITEM_TOTALS}, bucket int", "bucket")
-    table.require_settings(buckets=buckets)
-    stream = stream_topic(spark, source, checkpoint, topic, starting, max_per_batch)
-    feed = feeds.screen_topic(stream, quarantine, retention)
+    table = AccumulatingTable(spark, output, ITEM_TOTALS, _sum_totals)
     totals = (
-        feeds.first_deliveries(feed.events, retention)
-        .groupBy("item_id")
-        .agg(
-            F.count_if(is_view()).alias("views"),
-            F.count_if(is_cart()).alias("carts"),
-            F.count_if(is_purchase()).alias("purchases"),
-            F.max("ts").alias("last_ts"),
-        )
-        .withColumn("bucket", bucket_of("item_id", buckets))
+        F.count_if(is_view()).alias("views"),
+        F.count_if(is_cart()).alias("carts"),
+        F.count_if(is_purchase()).alias("purchases"),
+        F.max("ts").alias("last_ts"),
     )
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            # Reading the batch commits its state, so it is read even if the change is skipped.
-            kept = table.partitions_of(changed).join(changed, "item_id", "left_anti")
-            table.apply(f"batch-{batch_id}", lambda: kept.unionByName(changed))
+    def add(events: DataFrame, batch_id: int) -> None:
+        table.add(events.groupBy("item_id").agg(*totals), batch_id)
 
-    writers = {
-        "output": totals.writeStream.outputMode("update").foreachBatch(upsert),
-        "quarantine": feed.quarantine,
-    }
-    return LiveJob(spark, checkpoint, writers, lambda: table.read().drop("bucket"))
+    stream = stream_topic(spark, source, checkpoint, topic, starting, max_per_batch, properties)
+    writer = feeds.each_event_once(stream, quarantine, checkpoint, add)
+    return LiveJob(spark, checkpoint, writer, lambda: read_item_totals(spark, output))
 
 
 def early_hot_items(
@@ -100,56 +102,49 @@ def early_hot_items(
     checkpoint: str,
     topic: str = DEFAULT_TOPIC,
     starting: str = "earliest",
-    lateness: int = 0,
+    lateness: int = FEED_LATENESS,
     size: int = LAST_HOUR.size,
     slide: int = LAST_HOUR.slide,
     top: int = TOP_ITEMS,
-    retention: int = feeds.TOPIC_RETENTION,
     max_per_batch: int | None = None,
+    properties: Mapping[str, str] | None = None,
 ) -> LiveJob:
     """Publish a provisional item ranking of the open windows after every batch, for a dashboard.
 
     The highest revision is the current one, and as_of is the time of its newest view. A window
     appears one last time, with is_open false and its final ranking, in the revision that closes it.
     """
-    stream = stream_topic(spark, source, checkpoint, topic, starting, max_per_batch)
-    feed = feeds.screen_topic(stream, quarantine, retention)
-    window = SlidingWindow(size, slide)
+    stream = stream_topic(spark, source, checkpoint, topic, starting, max_per_batch, properties)
+    feed = feeds.topic_feed(stream, quarantine, checkpoint)
     views = on_event_time(feed.events, checkpoint, lateness, keep=is_view())
-    counts = (
-        once_per_window(views, POSITION, window)
-        .groupBy(clock_window(window), "item_id")
-        .agg(F.count("*").alias("view_count"), F.max("ts").alias("newest_ts"))
-        .select(F.col("window.end").alias("window_end"), "item_id", "view_count", "newest_ts")
-    )
-
-    def revise(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            if changed.count() == 0:
-                return
-            earlier = (batch_folder(output, number) for number in reversed(range(batch_id)))
-            latest = next((folder for folder in earlier if storage.exists(spark, folder)), None)
-            previous = spark.read.schema(LEADERBOARD).parquet(*filter(None, [latest]))
-            write_batch(_revised_board(previous, changed, lateness, top), output, batch_id)
-
-    writers = {
-        "output": counts.writeStream.outputMode("update").foreachBatch(revise),
-        "quarantine": feed.quarantine,
-    }
-    return LiveJob(spark, checkpoint, writers, lambda: read_table(spark, output, LEADERBOARD))
-
-
-def _revised_board(previous: DataFrame, changed: DataFrame, lateness: int, top: int) -> DataFrame:
-    """Counts only grow, so the new leaders are among the old ones and the counts that changed."""
-    both = previous.unionByName(changed, allowMissingColumns=True)
-    revision, before, now = both.selectExpr(
-        "coalesce(max(revision) + 1, 0)",
-        "coalesce(unix_seconds(max(as_of)), 0)",
-        "unix_seconds(greatest(max(as_of), max(newest_ts)))",
+    ranking = SlideRanking("item_id", SlidingWindow(size, slide), top)
+    slides = ranking.slides(views, F.max("ts").alias("newest_ts"), once_per=POSITION)
+
+    def revise(step: Step) -> None:
+        newest = step.rows.agg(F.unix_seconds(F.max("newest_ts"))).first()[0]
+        if newest is None:
+            return
+        earlier = (batch_folder(output, number) for number in reversed(range(step.batch_id)))
+        latest = next((folder for folder in earlier if storage.exists(spark, folder)), None)
+        previous = spark.read.schema(LEADERBOARD).parquet(*filter(None, [latest]))
+        leaders = ranking.rank(step.rows, step.before)
+        write_batch(_revised_board(previous, leaders, newest, lateness, top), output, step.batch_id)
+
+    late = misses(ranking.window)
+    writer = while_held(feed, slides, late, revise, recall=lambda before, now: True)
+    return LiveJob(spark, checkpoint, writer, lambda: read_table(spark, output, LEADERBOARD))
+
+
+def _revised_board(
+    previous: DataFrame, leaders: DataFrame, newest: int, lateness: int, top: int
+) -> DataFrame:
+    """Join the current ``leaders`` to the last places of the windows that have left the state."""
+    revision, before = previous.selectExpr(
+        "coalesce(max(revision) + 1, 0)", "coalesce(unix_seconds(max(as_of)), 0)"
     ).first()
-    end = F.unix_seconds("window_end")
+    now, end = max(before, newest), F.unix_seconds("window_end")
     counts = (
-        previous.unionByName(rank_windows(changed, "item_id", top), allowMissingColumns=True)
+        leaders.unionByName(previous, allowMissingColumns=True)
         .where(end > before - lateness)
         .groupBy("window_end", "item_id")
         .agg(F.max("view_count").alias("view_count"))
@@ -162,68 +157,58 @@ def _revised_board(previous: DataFrame, changed: DataFrame, lateness: int, top:
     )
 
 
+def _earliest_blocks(entries: DataFrame) -> DataFrame:
+    by_day = entries.groupBy("user_id", "item_id", "view_date")
+    return by_day.agg(F.min("blocked_ts").alias("blocked_ts"))
+
+
 def view_flood_blocklist(
     spark: SparkSession,
     source: str,
     output: str,
     checkpoint: str,
-    lateness: int = 0,
+    lateness: int = FEED_LATENESS,
     limit: int = 20,
+    rejects: str | None = None,
     max_files: int | None = None,
 ) -> LiveJob:
     """List an account as soon as its views of one item reach the limit for a UTC day.
 
-    Two queries share the work. The first counts views per second and passes each count on when it
-    is final, which puts them in time order and shrinks a flood to one row per second. The second
-    adds them up per day, and forgets a day when it is over. The counts pass through the folder
-    "settled" under the checkpoint, whose data files may be expired once they have been read.
+    The state keeps only the times of a day's first views, as many as the limit, and forgets the day
+    when it is over. An account that reaches the limit is noted in the checkpoint, and is listed
+    once the watermark shows that no earlier view is to be expected.
     """
     if limit < 1:
         raise ValueError(f"limit must be at least 1, got {limit}")
-    viewer = ("user_id", "item_id")
-    events = feeds.item_events(spark, source, max_files)
-    per_second = (
-        on_event_time(events, checkpoint, lateness, keep=is_view() & known(*viewer))
-        .groupBy(clock_window(SlidingWindow(1, 1)), *viewer)
-        .agg(F.count("*").alias("views"))
-        .select(*viewer, F.col("window.start").alias("ts"), "views")
-    )
-    settled = storage.make_folder(spark, f"{checkpoint}/settled")
-
-    # A day has at most one entry per second. The current time tells which batch brought an entry:
-    # it is the same for all rows of a batch, also if the batch is repeated.
-    entry = F.struct("ts", "views", F.current_timestamp().alias("batch_ts"))
-    days = (
-        spark.readStream.schema(per_second.schema)
-        .parquet(settled)
-        .withColumns({CLOCK: clock_time("ts"), "entry": entry})
-        .withWatermark(CLOCK, "0 seconds")
-        .groupBy(clock_window(SlidingWindow(DAY, DAY)), *viewer)
-        .agg(F.sum("views").alias("views"), F.collect_list("entry").alias("entries"))
-    )
-    blocked_ts = F.col("reached.ts")
-    blocked = (
-        days.where(F.col("views") >= limit)
-        .withColumn("reached", _entry_reaching(F.sort_array("entries"), limit))
-        .where(F.col("reached.batch_ts") == F.array_max("entries")["batch_ts"])
-        .select(*viewer, utc_date(blocked_ts).alias("view_date"), blocked_ts.alias("blocked_ts"))
+    feed = feeds.record_feed(feeds.item_records(spark, source, max_files), rejects, checkpoint)
+    noted = AccumulatingTable(spark, f"{checkpoint}/noted", BLOCKLIST, _earliest_blocks)
+    viewer, day = ("user_id", "item_id"), SlidingWindow(DAY, DAY)
+    # Spark's bounded heap, the only exact aggregate for the k smallest values, has no public name.
+    first_views = InternalFunction.collect_top_k(F.col("ts"), limit, True)
+    reaching = (
+        on_event_time(feed.events, checkpoint, lateness, keep=is_view() & known(*viewer))
+        .groupBy(clock_window(day), *viewer)
+        .agg(F.get(F.sort_array(first_views), limit - 1).alias("reached_ts"))
+        .where(known("reached_ts"))
+        .select(*viewer, utc_date("reached_ts").alias("view_date"), "reached_ts")
     )
-    listing = blocked.writeStream.outputMode("update").foreachBatch(
-        lambda entries, batch_id: write_batch(entries, output, batch_id)
-    )
-    return LiveJob(
-        spark,
-        checkpoint,
-        writers={"seconds": append_to(per_second, settled)},
-        results=lambda: read_table(spark, output, blocked.schema),
-        downstream={"output": listing},
-    )
-
 
-def _entry_reaching(entries: Column, limit: int) -> Column:
-    """Return the one among the ordered per-second ``entries`` that holds view number ``limit``."""
-
-    def one_per_view(entry: Column) -> Column:
-        return F.array_repeat(entry, F.least(entry["views"], F.lit(limit)).cast("int"))
-
-    return F.get(F.flatten(F.transform(F.slice(entries, 1, limit), one_per_view)), limit - 1)
+    def settle(step: Step) -> None:
+        before, now = (F.timestamp_seconds(F.lit(mark)) for mark in (step.before, step.now))
+        earlier = noted.unmerged(step.batch_id).where(F.col("view_date") >= utc_date(before))
+        entries = (
+            step.rows.unionByName(earlier, allowMissingColumns=True)
+            .groupBy(*viewer, "view_date")
+            .agg(F.min("blocked_ts").alias("noted_ts"), F.min("reached_ts").alias("reached_ts"))
+            .where(F.isnull("noted_ts") | (F.col("noted_ts") > before))
+            .withColumn("blocked_ts", F.least("noted_ts", "reached_ts"))
+            .drop("reached_ts")
+        )
+        with cached(entries):
+            final = entries.where(F.col("blocked_ts") <= now)
+            write_batch(final.drop("noted_ts"), output, step.batch_id)
+            changed = entries.where("blocked_ts IS DISTINCT FROM noted_ts")
+            noted.add(changed.drop("noted_ts"), step.batch_id)
+
+    writer = while_held(feed, reaching, misses(day), settle, recall=lambda before, now: False)
+    return LiveJob(spark, checkpoint, writer, lambda: read_table(spark, output, BLOCKLIST))

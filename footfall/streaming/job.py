@@ -1,8 +1,6 @@
 """Starting, draining and ending a live job."""
 
-import logging
 import threading
-import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -11,48 +9,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.session import session_settings
-from footfall.sinks.tables import read_table
-from footfall.streaming.event_time import END_OF_TIME, send_heartbeat
+from footfall.streaming.event_time import END_OF_TIME, query_folder, send_heartbeat
 
 EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
-_log = logging.getLogger(__name__)
 _starting = threading.Lock()
 
 
 @dataclass(frozen=True)
 class LiveJob:
-    """Streaming queries that share a checkpoint folder.
+    """A streaming query with its checkpoint folder and the Spark ``settings`` that it needs.
 
-    ``downstream`` queries read what the ``writers`` store. ``results()`` reads the main output.
+    ``results()`` reads its main output.
     """
 
     spark: SparkSession
     checkpoint: str
-    writers: Mapping[str, DataStreamWriter]
+    writer: DataStreamWriter
     results: Callable[[], DataFrame]
-    downstream: Mapping[str, DataStreamWriter] = field(default_factory=dict)
+    settings: Mapping[str, object] = field(default_factory=dict)
 
     def run(self, interval: int = 5) -> None:
-        """Look for new input every ``interval`` seconds, until a query fails or is stopped."""
-        every_query = {**self.writers, **self.downstream}
-        with self._started(every_query, {}, processingTime=f"{interval} seconds") as queries:
-            while all(query.isActive for query in queries):
-                time.sleep(0.5)
-            for query in queries:
-                if failure := query.exception():
-                    raise failure
+        """Look for new input every ``interval`` seconds, until the query fails or is stopped."""
+        with self._started({}, processingTime=f"{interval} seconds") as query:
+            query.awaitTermination()
 
     def catch_up(self, settings: Mapping[str, object] | None = None) -> None:
         """Process the input that has arrived and stop. Open windows stay open for the next run.
 
-        ``settings`` are Spark settings for this run's queries alone.
+        ``settings`` are Spark settings for this run alone.
         """
-        for stage in (self.writers, self.downstream):
-            with self._started(stage, settings or {}, availableNow=True) as queries:
-                for query in queries:
-                    query.awaitTermination()
-                    _warn_of_late_rows(query)
+        with self._started(settings or {}, availableNow=True) as query:
+            query.awaitTermination()
 
     def finish(self) -> None:
         """Process the remaining input and close everything that is open, for good."""
@@ -61,37 +49,12 @@ class LiveJob:
         self.catch_up({EMPTY_BATCHES: True})
 
     @contextmanager
-    def _started(
-        self, writers: Mapping[str, DataStreamWriter], settings: Mapping[str, object], **trigger
-    ) -> Iterator[list[StreamingQuery]]:
-        queries = []
+    def _started(self, settings: Mapping[str, object], **trigger) -> Iterator[StreamingQuery]:
+        # A query copies the session's settings when it starts.
+        with _starting, session_settings(self.spark, {**self.settings, **settings}):
+            self.writer.option("checkpointLocation", query_folder(self.checkpoint))
+            query = self.writer.trigger(**trigger).start()
         try:
-            # A query copies the session's settings when it starts.
-            with _starting, session_settings(self.spark, settings):
-                for name, writer in writers.items():
-                    writer.option("checkpointLocation", f"{self.checkpoint}/{name}")
-                    queries.append(writer.trigger(**trigger).start())
-            yield queries
+            yield query
         finally:
-            for query in queries:
-                query.stop()
-
-
-def _warn_of_late_rows(query: StreamingQuery) -> None:
-    operators = (operator for batch in query.recentProgress for operator in batch.stateOperators)
-    if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
-        _log.warning("%d updates came later than the allowed lateness and were dropped", dropped)
-
-
-def append_to(rows: DataFrame, path: str, *partition_by: str) -> DataStreamWriter:
-    """Append a stream to a Parquet table. The sink's own log makes each batch count once."""
-    return rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
-
-
-def appending_job(
-    rows: DataFrame, output: str, checkpoint: str, **side_outputs: DataStreamWriter
-) -> LiveJob:
-    """Make a job that appends ``rows`` to the table ``output``."""
-    spark = rows.sparkSession
-    writers = {"output": append_to(rows, output), **side_outputs}
-    return LiveJob(spark, checkpoint, writers, lambda: read_table(spark, output, rows.schema))
+            query.stop()

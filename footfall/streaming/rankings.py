@@ -1,55 +1,80 @@
 """Live rankings of items, URLs and addresses.
 
+Spark's state holds one count per key and slide, until the last window of that slide closes. When
+windows close, they are ranked from those counts as in the batch jobs. So a late event still counts
+in all of its windows that are open.
+
 A window is published once, when it closes: to the table ``output`` and, if a ``reports`` folder is
 given, also as a block of text.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.analytics.items import LAST_HOUR, TOP_ITEMS
 from footfall.analytics.web import LAST_MINUTE, LOG_LATENESS, TOP_URLS
 from footfall.functions.events import is_get, is_view
 from footfall.functions.time import SlidingWindow
-from footfall.operators.ranking import rank_windows
+from footfall.operators.ranking import rank_levels
+from footfall.operators.sliding import Span, span_levels
 from footfall.sinks.reports import as_text, render
 from footfall.sinks.tables import batch_folder, read_table, write_batch
 from footfall.sources.lines import parse_access_log, parse_item_lines, stream_lines
 from footfall.sources.topic import DEFAULT_TOPIC, POSITION, stream_topic
-from footfall.streaming.event_time import clock_window, on_event_time, once_per_window
-from footfall.streaming.feeds import TOPIC_RETENTION, screen_lines, screen_topic
+from footfall.streaming.event_time import END_OF_TIME, FEED_LATENESS, hold, on_event_time
+from footfall.streaming.feeds import line_feed, topic_feed
 from footfall.streaming.job import LiveJob
+from footfall.streaming.steps import Feed, Step, misses, while_held
 
 
-def closed_window_counts(events: DataFrame, key: str, window: SlidingWindow) -> DataFrame:
-    """Count a watermarked stream per key and window: ``window_end``, the key and ``view_count``."""
-    counts = events.groupBy(clock_window(window), key).agg(F.count("*").alias("view_count"))
-    return counts.select(F.col("window.end").alias("window_end"), key, "view_count")
+@dataclass(frozen=True)
+class SlideRanking:
+    """The ``top`` values of a ``key`` per sliding ``window``, from counts per slide."""
 
+    key: str
+    window: SlidingWindow
+    top: int
 
-def _ranking_job(
-    counts: DataFrame,
-    top: int,
-    output: str,
-    reports: str | None,
-    quarantine: DataStreamWriter,
-    checkpoint: str,
-    zone: str = "UTC",
-) -> LiveJob:
-    """Rank closed windows. All counts of a window leave the state in the same micro-batch."""
-    spark = counts.sparkSession
-    _, key, _ = counts.columns
-    schema = rank_windows(counts, key, top).schema
+    def slides(
+        self, events: DataFrame, *aggregates: Column, once_per: Sequence[str] = ()
+    ) -> DataFrame:
+        """Hold a watermarked stream's counts per key and slide in the state."""
+        spans = {"first": self.window.first("ts"), "last": self.window.last("ts")}
+        until, keys = self.window.end(F.col("last")), [self.key, *spans]
+        return hold(events.withColumns(spans), until, keys, *aggregates, once_per=once_per)
+
+    def rank(self, slides: DataFrame, after: int, up_to: int = END_OF_TIME) -> DataFrame:
+        """Rank the windows that end between two seconds. A slide's highest count is its latest."""
+        first = F.greatest("first", F.lit(self.window.first_open(after)))
+        last = F.least("last", F.lit(self.window.first_open(up_to) - 1))
+        counts = slides.groupBy(self.key, "first", "last").agg(F.max("count").alias("count"))
+        levels = span_levels(counts, [self.key], Span(first, last, {"view_count": F.col("count")}))
+        return rank_levels(levels, self.window, "view_count", self.key, self.top)
+
+    def job(
+        self, feed: Feed, slides: DataFrame, output: str, reports: str | None, zone: str = "UTC"
+    ) -> LiveJob:
+        """Publish the ranking of each window as it closes."""
+        spark, key_type = slides.sparkSession, dict(slides.dtypes)[self.key]
+        schema = f"window_end timestamp, rank int, {self.key} {key_type}, view_count bigint"
+
+        def closes_windows(before: int, now: int) -> bool:
+            return self.window.first_open(before) < self.window.first_open(now)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(rank_windows(batch, key, top), output, batch_id)
-        if reports:
-            ranking = read_table(spark, batch_folder(output, batch_id), schema)
-            write_batch(as_text(render(ranking, key, zone)), reports, batch_id, "text")
+        def publish(step: Step) -> None:
+            if step.size == 0 or not closes_windows(step.before, step.now):
+                return
+            write_batch(self.rank(step.rows, step.before, step.now), output, step.batch_id)
+            if reports:
+                ranking = read_table(spark, batch_folder(output, step.batch_id), schema)
+                text = as_text(render(ranking, self.key, zone))
+                write_batch(text, reports, step.batch_id, "text")
 
-    writers = {"output": counts.writeStream.foreachBatch(publish), "quarantine": quarantine}
-    return LiveJob(spark, checkpoint, writers, lambda: read_table(spark, output, schema))
+        writer = while_held(feed, slides, misses(self.window), publish, recall=closes_windows)
+        return LiveJob(spark, feed.checkpoint, writer, lambda: read_table(spark, output, schema))
 
 
 def hot_items(
@@ -58,7 +83,7 @@ def hot_items(
     output: str,
     quarantine: str,
     checkpoint: str,
-    lateness: int = 0,
+    lateness: int = FEED_LATENESS,
     size: int = LAST_HOUR.size,
     slide: int = LAST_HOUR.slide,
     top: int = TOP_ITEMS,
@@ -66,10 +91,11 @@ def hot_items(
     max_files: int | None = None,
 ) -> LiveJob:
     """Keep ranking the most viewed items as item event files arrive."""
-    feed = screen_lines(parse_item_lines(stream_lines(spark, source, max_files)), quarantine)
+    parsed = parse_item_lines(stream_lines(spark, source, max_files))
+    feed = line_feed(parsed, quarantine, checkpoint)
     views = on_event_time(feed.events, checkpoint, lateness, keep=is_view())
-    counts = closed_window_counts(views, "item_id", SlidingWindow(size, slide))
-    return _ranking_job(counts, top, output, reports, feed.quarantine, checkpoint)
+    ranking = SlideRanking("item_id", SlidingWindow(size, slide), top)
+    return ranking.job(feed, ranking.slides(views), output, reports)
 
 
 def hot_items_from_topic(
@@ -80,21 +106,20 @@ def hot_items_from_topic(
     checkpoint: str,
     topic: str = DEFAULT_TOPIC,
     starting: str = "earliest",
-    lateness: int = 0,
+    lateness: int = FEED_LATENESS,
     size: int = LAST_HOUR.size,
     slide: int = LAST_HOUR.slide,
     top: int = TOP_ITEMS,
     reports: str | None = None,
-    retention: int = TOPIC_RETENTION,
     max_per_batch: int | None = None,
+    properties: Mapping[str, str] | None = None,
 ) -> LiveJob:
     """Keep ranking the most viewed items from the topic. A redelivered record counts once."""
-    stream = stream_topic(spark, source, checkpoint, topic, starting, max_per_batch)
-    feed = screen_topic(stream, quarantine, retention)
+    stream = stream_topic(spark, source, checkpoint, topic, starting, max_per_batch, properties)
+    feed = topic_feed(stream, quarantine, checkpoint)
     views = on_event_time(feed.events, checkpoint, lateness, keep=is_view())
-    window = SlidingWindow(size, slide)
-    counts = closed_window_counts(once_per_window(views, POSITION, window), "item_id", window)
-    return _ranking_job(counts, top, output, reports, feed.quarantine, checkpoint)
+    ranking = SlideRanking("item_id", SlidingWindow(size, slide), top)
+    return ranking.job(feed, ranking.slides(views, once_per=POSITION), output, reports)
 
 
 def hot_requests(
@@ -115,7 +140,8 @@ def hot_requests(
     """Keep ranking GET requests by url or by ip as web log files arrive."""
     if by not in ("url", "ip"):
         raise ValueError(f"requests are ranked by 'url' or 'ip', not by {by!r}")
-    feed = screen_lines(parse_access_log(stream_lines(spark, source, max_files), zone), quarantine)
+    parsed = parse_access_log(stream_lines(spark, source, max_files), zone)
+    feed = line_feed(parsed, quarantine, checkpoint)
     requests = on_event_time(feed.events, checkpoint, lateness, keep=is_get())
-    counts = closed_window_counts(requests, by, SlidingWindow(size, slide))
-    return _ranking_job(counts, top, output, reports, feed.quarantine, checkpoint, zone)
+    ranking = SlideRanking(by, SlidingWindow(size, slide), top)
+    return ranking.job(feed, ranking.slides(requests), output, reports, zone)

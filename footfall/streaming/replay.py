@@ -10,14 +10,11 @@ from pyspark.sql import functions as F
 
 from footfall import storage
 from footfall.functions.search import cuts_below
-from footfall.functions.time import HOUR
-from footfall.session import SHUFFLE_PARTITIONS, STATE_ON_HEAP, STATE_STORE
+from footfall.session import SHUFFLE_PARTITIONS
+from footfall.sources.lines import write_lines
 from footfall.streaming.event_time import END_OF_TIME, send_heartbeat
 from footfall.streaming.job import EMPTY_BATCHES, LiveJob
 
-# Nobody waits for the verdicts of a backfill, so it can trade their promptness for less state.
-BACKFILL_CADENCE = HOUR
-
 _MIN_DELIVERIES = 3
 _MAX_DELIVERIES = 600
 _MIN_ROWS_PER_TASK = 15_000
@@ -55,14 +52,9 @@ class Replay:
         self.spark = spark
         self._folder = folder
         self._feeds: dict[str, Deliveries] = {}
+        self._text_feeds: set[str] = set()
 
-    def feed(
-        self,
-        rows: DataFrame,
-        order: Column,
-        columns: Sequence[str] = ("*",),
-        file_format: str = "parquet",
-    ) -> str:
+    def feed(self, rows: DataFrame, order: Column, columns: Sequence[str] = ("*",)) -> str:
         """Prepare the ``columns`` of ``rows`` as files, and return the folder they will arrive in.
 
         Deliveries are ranges of ``order``. If that is the event time, no row is ever late.
@@ -72,7 +64,7 @@ class Replay:
         files = deliveries.count * self.spark.sparkContext.defaultParallelism
         rows.select(*columns, deliveries.number.alias("delivery")).write.save(
             f"{feed}/waiting",
-            file_format,
+            "parquet",
             partitionBy="delivery",
             maxRecordsPerFile=max(_MIN_ROWS_PER_TASK, deliveries.row_count // files + 1),
         )
@@ -80,12 +72,18 @@ class Replay:
 
     def lines(self, parsed: DataFrame) -> str:
         """Prepare each parsed ``raw_line`` in text files that arrive in event-time order."""
-        return self.feed(parsed, F.unix_seconds("ts"), ["raw_line"], "text")
+        inbox = self.feed(parsed, F.unix_seconds("ts"), ["raw_line"])
+        self._text_feeds.add(inbox)
+        return inbox
 
     def records(self, records: DataFrame) -> str:
         """Prepare typed records as Parquet files that arrive in event-time order."""
         return self.feed(records, F.col("event_time"))
 
+    def scattered(self, records: DataFrame, identity: Sequence[str]) -> str:
+        """Prepare records as Parquet files that arrive in no order, for a job that needs none."""
+        return self.feed(records, F.hash(*identity))
+
     def run(
         self, describe: Callable[..., LiveJob], *sources: str, close: bool = True, **options
     ) -> DataFrame:
@@ -98,9 +96,7 @@ class Replay:
         count = max(deliveries.count for deliveries in self._feeds.values())
         for number in range(count):
             for feed in self._feeds:
-                waiting = f"{feed}/waiting/delivery={number}"
-                if storage.exists(self.spark, waiting):
-                    storage.move(self.spark, waiting, f"{feed}/arrived/{number}")
+                self._deliver(f"{feed}/waiting/delivery={number}", f"{feed}/arrived", number)
             closing = close and number == count - 1
             if closing:
                 send_heartbeat(self.spark, job.checkpoint, END_OF_TIME)
@@ -108,14 +104,20 @@ class Replay:
             job.catch_up({**self._state_settings(), EMPTY_BATCHES: closing})
         return job.results()
 
+    def _deliver(self, waiting: str, inbox: str, number: int) -> None:
+        if not storage.exists(self.spark, waiting):
+            return
+        if inbox in self._text_feeds:
+            lines = self.spark.read.schema("raw_line string").parquet(waiting)
+            write_lines(lines, f"{inbox}/{number}")
+        else:
+            storage.move(self.spark, waiting, f"{inbox}/{number}")
+
     def _state_settings(self) -> dict[str, object]:
         """Size the state to the input, which Spark does not do for a stream by itself."""
         row_count = sum(deliveries.row_count for deliveries in self._feeds.values())
         cores = self.spark.sparkContext.defaultParallelism
-        settings = {SHUFFLE_PARTITIONS: max(2, min(cores, row_count // _MIN_ROWS_PER_TASK))}
-        if row_count <= _MAX_ROWS_PER_TASK:
-            settings[STATE_STORE] = STATE_ON_HEAP
-        return settings
+        return {SHUFFLE_PARTITIONS: max(2, min(cores, row_count // _MIN_ROWS_PER_TASK))}
 
 
 @contextmanager

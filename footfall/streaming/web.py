@@ -1,6 +1,6 @@
 """Live visits, and a URL ranking that accounts for every late request, from the web log."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,20 +10,24 @@ from footfall.functions.events import is_get, known
 from footfall.functions.time import MINUTE, SlidingWindow
 from footfall.operators.lateness import windows_missed, with_newest
 from footfall.operators.ranking import rank_levels
-from footfall.operators.skew import input_size
 from footfall.operators.sliding import Span, per_slide, per_window, span_levels
 from footfall.sinks.tables import batch_folder, read_table, write_batch
 from footfall.sources.lines import NUMBERED_LINES, parse_access_log, stream_lines
 from footfall.sources.records import stream_records
+from footfall.sources.validation import InvalidInput
 from footfall.storage import cached
 from footfall.streaming.event_time import CLOCK, on_event_time, with_heartbeats
-from footfall.streaming.feeds import screen_lines
-from footfall.streaming.job import LiveJob, appending_job
+from footfall.streaming.feeds import appending_job, line_feed
+from footfall.streaming.job import LiveJob
+from footfall.streaming.steps import Step, as_they_arrive, misses
 
 RANKING = "window_end timestamp, rank int, url string, view_count bigint"
-PROGRESS = "newest_second bigint, late_requests bigint, lost_requests bigint"
+PROGRESS = "newest_second bigint, last_seq bigint, late_requests bigint, lost_requests bigint"
 _SLIDES = "url string, first bigint, last bigint, requests bigint"
 
+# Without this, every request of a busy address would be shuffled to the task that has its visits.
+_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
 
 def visits(
     spark: SparkSession,
@@ -37,7 +41,8 @@ def visits(
     max_files: int | None = None,
 ) -> LiveJob:
     """Append each address's visits as they close, after more than gap seconds of silence."""
-    feed = screen_lines(parse_access_log(stream_lines(spark, source, max_files), zone), quarantine)
+    parsed = parse_access_log(stream_lines(spark, source, max_files), zone)
+    feed = line_feed(parsed, quarantine, checkpoint)
     closed = (
         on_event_time(feed.events, checkpoint, lateness)
         # The half second keeps a request that comes exactly `gap` seconds later in the visit.
@@ -50,7 +55,9 @@ def visits(
         )
         .drop("session_window")
     )
-    return appending_job(closed, output, checkpoint, quarantine=feed.quarantine)
+    # A request belongs to any visit that ends within the gap after it.
+    job = appending_job(feed, closed, misses(SlidingWindow(gap + 1, 1)), output)
+    return replace(job, settings={_MERGE_BEFORE_SHUFFLE: True})
 
 
 @dataclass(frozen=True)
@@ -64,24 +71,25 @@ class _AuditedRanking:
     lateness: int
     top: int
 
-    def add(self, batch: DataFrame, batch_id: int) -> None:
+    def add(self, step: Step) -> None:
         """Judge a batch's requests, publish the windows that it closes and carry the rest over."""
+        batch_id = step.batch_id
         last_progress = batch_folder(f"{self.output}/progress", batch_id - 1)
         earlier = read_table(self.spark, last_progress, PROGRESS)
-        with cached(batch):
-            before, arrived, size = (
-                earlier.unionByName(batch, allowMissingColumns=True)
-                .agg(F.max("newest_second"), F.max(F.unix_seconds("ts")), F.count("seq"))
-                .first()
-            )
-            newest = max(before or 0, arrived or 0)
-            with input_size(batch.sparkSession, size):
-                slides = self._judged(batch.where(known("seq")), before)
-            with cached(slides):
-                write_batch(slides.where(F.col("missed") > 0), f"{self.output}/late", batch_id)
-                counted = slides.withColumn("first", F.col("first") + F.col("missed"))
-                self._publish(counted.drop("missed"), newest, batch_id)
-                self._report(earlier, counted, newest, batch_id)
+        both = earlier.unionByName(step.rows, allowMissingColumns=True)
+        before, newest, last_seq, goes_back = both.selectExpr(
+            "max(newest_second)",
+            "greatest(max(newest_second), max(unix_seconds(ts)), 0)",
+            "greatest(max(last_seq), max(seq))",
+            "min(seq) <= max(last_seq)",
+        ).first()
+        if goes_back:
+            raise InvalidInput(f"batch {batch_id} is out of seq order: deliver the files in turn")
+        with cached(self._judged(step.rows.where(known("seq")), before)) as slides:
+            write_batch(slides.where(F.col("missed") > 0), f"{self.output}/late", batch_id)
+            counted = slides.withColumn("first", F.col("first") + F.col("missed"))
+            self._publish(counted.drop("missed"), newest, batch_id)
+            self._report(earlier, counted, batch_id, newest_second=newest, last_seq=last_seq)
 
     def read(self) -> DataFrame:
         """Return the ranking with the requests that each ranked URL has lost so far."""
@@ -116,14 +124,14 @@ class _AuditedRanking:
         rest = pending.withColumn("first", F.greatest("first", first_open)).where("first <= last")
         rest.write.parquet(f"{self.checkpoint}/open/{batch_id % 2}", mode="overwrite")
 
-    def _report(self, earlier: DataFrame, counted: DataFrame, newest: int, batch_id: int) -> None:
+    def _report(self, earlier: DataFrame, counted: DataFrame, batch_id: int, **marks: int) -> None:
         added = counted.select(
             F.when(F.col("missed") > 0, F.col("requests")).alias("late_requests"),
             F.when(F.col("first") > F.col("last"), F.col("requests")).alias("lost_requests"),
         )
         totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in added.columns)
         progress = earlier.unionByName(added, allowMissingColumns=True).agg(
-            F.lit(newest).cast("bigint").alias("newest_second"), *totals
+            *(F.lit(mark).cast("bigint").alias(name) for name, mark in marks.items()), *totals
         )
         write_batch(progress, f"{self.output}/progress", batch_id)
 
@@ -145,17 +153,14 @@ def audited_hot_urls(
 
     Spark moves its watermark only between batches, so what it drops depends on where they happen to
     be cut. Here a request misses exactly the windows that the lines before it have closed, and
-    still counts in the others. The source is Parquet files of seq and raw_line, in seq order.
+    still counts in the others. The source is Parquet files of seq and raw_line. Files are taken by
+    their modification time, and the job fails if that is not their seq order.
 
     The output folder holds three tables: ranking, late (the dropped requests) and progress (running
     totals of the requests that missed some of their windows, and of those lost to all of them).
     """
     numbered = stream_records(spark, source, NUMBERED_LINES, max_files)
-    feed = screen_lines(parse_access_log(numbered, zone), quarantine)
-    requests = with_heartbeats(feed.events.select("seq", "ts", "method", "url"), checkpoint)
+    parsed = parse_access_log(numbered, zone).drop("ip", "user_id")
+    feed = line_feed(with_heartbeats(parsed, checkpoint), quarantine, checkpoint)
     ranking = _AuditedRanking(spark, output, checkpoint, SlidingWindow(size, slide), lateness, top)
-    writers = {
-        "output": requests.writeStream.foreachBatch(ranking.add),
-        "quarantine": feed.quarantine,
-    }
-    return LiveJob(spark, checkpoint, writers, ranking.read)
+    return LiveJob(spark, checkpoint, as_they_arrive(feed, ranking.add), ranking.read)
