@@ -1,27 +1,27 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
-from footfall import storage
+from footfall import build_session, storage
 from footfall.operators.skew import MAX_BROADCAST_ROWS, MIN_HOT_ROWS
 from footfall.session import session_settings
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.log.level", "ERROR")
-        .config("spark.driver.memory", "4g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    settings = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "ERROR",
+        "spark.driver.memory": "4g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # An awkward zone, so that any result that depends on the session's zone comes out wrong.
-        .config("spark.sql.session.timeZone", "America/St_Johns")
-        .getOrCreate()
-    )
+        "spark.sql.session.timeZone": "America/St_Johns",
+    }
+    session = build_session("footfall tests", settings)
     yield session
     storage.remove_work_folders(session)
 

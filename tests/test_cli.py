@@ -5,6 +5,7 @@ import pytest
 from footfall import cli
 from footfall.plans.catalog import QUERIES
 from footfall.sources.records import ORDER_EVENTS
+from footfall.sources.topic import kafka_options
 from tests.rows import add_lines, add_records, plain
 
 
@@ -46,3 +47,16 @@ def test_a_live_job_runs_until_it_is_finished(spark, tmp_path):
 def test_a_query_is_shown_on_the_console(spark, data_dir, capsys):
     run(spark, f"query --name login_failure_totals --warehouse {data_dir}/sf0.001")
     assert "failure_count" in capsys.readouterr().out
+
+
+def test_client_properties_reach_the_kafka_connector():
+    command = "publish-lines --source a --destination kafka://broker:9092"
+    properties = "--properties group.id=shop sasl.jaas.config=a=b --properties acks=all"
+    options = cli.build_parser().parse_args(f"{command} {properties}".split())
+    assert kafka_options(options.destination, options.properties) == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "kafka.group.id": "shop",
+        "kafka.sasl.jaas.config": "a=b",
+        "kafka.acks": "all",
+    }
+    assert kafka_options("a/folder", options.properties) == {}

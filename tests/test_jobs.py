@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from footfall import storage
 from footfall.analytics import items
 from footfall.jobs import alerts, archive, audiences, ingest, order_status, stored_ranking
+from footfall.jobs.category_history import update_category_history
+from footfall.sinks.accumulating import AccumulatingTable
 from footfall.sinks.tables import write_batch, write_table
 from footfall.sinks.topic import to_messages
 from footfall.sinks.upsert import PartitionedTable
@@ -72,6 +74,23 @@ def test_records_must_have_their_declared_schema(spark, tmp_path, schema, fault)
         ingest.load_logins(spark, source, **paths(tmp_path, "output", "rejects"))
 
 
+@pytest.mark.parametrize(
+    "schema, row",
+    [
+        ("seq bigint, user_id bigint, ip string, event_time bigint", (3, 7, "a", 5)),
+        (LOGIN_EVENTS.replace("user_id bigint", "user_id int"), (3, 7, "a", "error", 5)),
+    ],
+)
+def test_one_file_with_another_schema_fails_the_load(spark, tmp_path, schema, row):
+    source, outputs = tmp_path / "log ins", paths(tmp_path, "output", "rejects")
+    add_records(source, LOGIN_EVENTS, [(1, 7, "a", "error", 5)])
+    add_records(source, LOGIN_EVENTS, [(2, 7, "a", None, 5)])
+    assert ingest.load_logins(spark, str(source), **outputs).count() == 2
+    add_records(source, schema, [row])
+    with pytest.raises(InvalidInput):
+        ingest.load_logins(spark, str(source), **outputs)
+
+
 def test_validation_reports_files_and_counts(spark, tmp_path):
     item_files = add_lines(tmp_path / "items", ["1,2,3,pv,5", "x,2,3,pv,5", "x,2,3,pv,5"])
     access_log = add_lines(tmp_path / "log", [log_line(5, url="")])
@@ -232,3 +251,42 @@ def test_a_temporary_folder_takes_only_itself_away(spark):
         assert storage.materialize(spark.range(3), folder).count() == 3
     assert not storage.exists(spark, folder)
     assert storage.exists(spark, neighbour)
+
+
+def test_only_the_result_outlasts_its_intermediate_tables(spark):
+    files = []
+
+    @storage.keeps_only_result
+    def doubled(rows):
+        stored = storage.materialize(rows)
+        files.extend(stored.inputFiles())
+        return stored.selectExpr("2 * id AS id")
+
+    assert plain(doubled(spark.range(2))) == [(0,), (2,)]
+    assert files and not any(storage.exists(spark, file) for file in files)
+
+
+def test_an_accumulating_table_merges_its_batches_and_can_look_back(spark, tmp_path):
+    def merge(rows):
+        return rows.agg(F.sum("id").alias("id"))
+
+    totals = AccumulatingTable(spark, str(tmp_path / "totals"), "id bigint", merge)
+    for batch_id in [*range(34), 30]:
+        totals.add(None if batch_id % 3 else spark.range(batch_id, batch_id + 1, 1, 1), batch_id)
+    assert len(totals.unmerged().inputFiles()) == 3
+    assert plain(totals.read()) == [(sum(range(0, 34, 3)),)]
+    assert plain(merge(totals.unmerged(before=30))) == [(sum(range(0, 30, 3)),)]
+
+
+def test_a_late_event_splits_a_version_of_the_category_history(spark, tmp_path):
+    def apply(number, sightings, start):
+        rows = numbered([(1, item, category, None, t) for item, category, t in sightings], start)
+        source = add_records(tmp_path / f"in-{start}", ITEM_EVENTS, rows)
+        return plain(update_category_history(spark, source, str(tmp_path / "history"), number))
+
+    other = (8, 1, 3, 5, None, 1)
+    assert apply(0, [(7, 1, 10), (7, 1, 30), (8, 3, 5)], 0) == [(7, 1, 1, 10, None, 2), other]
+    split = [(7, 1, 1, 10, 10, 1), (7, 2, 2, 10, 30, 1), (7, 3, 1, 30, None, 1), other]
+    assert apply(1, [(7, 2, 10)], 10) == apply(1, [(7, 2, 10)], 20) == split
+    with pytest.raises(ValueError, match="increment 2 must be applied"):
+        apply(3, [(7, 2, 10)], 30)

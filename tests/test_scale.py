@@ -1,12 +1,18 @@
 """Properties of the plans that only show at scale: skew, pushdown and what runs where."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.analytics import logins
+from footfall.operators import graphs
 from footfall.operators.skew import MIN_HOT_ROWS, find_hot_keys, lookup
 from footfall.operators.timeline import Timeline, total
 from footfall.plans.catalog import QUERIES
 from footfall.session import session_settings
+from tests.comparison import assert_matches_sql
+from tests.odd_rows import build_odd_warehouse
 
 ROWS = 300_000
 
@@ -72,3 +78,45 @@ def test_ranking_reads_only_what_it_needs_and_limits_before_shuffling(spark, dat
 def test_a_line_is_split_only_once(spark, data_dir, capsys):
     plan = plan_of(QUERIES["url_window_counts"].run(spark, f"{data_dir}/sf0.001"), capsys)
     assert plan.count("split(") == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["conversion_funnel", "shopper_sessions", "success_after_failures"]
+)
+def test_chained_timelines_scan_their_source_once(spark, tmp_path, as_if_huge, monkeypatch, name):
+    monkeypatch.setattr(logins, "materialize", lambda rows: rows)
+    warehouse = build_odd_warehouse(tmp_path)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        result = QUERIES[name].run(spark, warehouse)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "_slice" in plan
+    assert 1 <= len(re.findall(r"_events\.parquet", plan)) <= 2
+    assert assert_matches_sql(result, QUERIES[name].sql, warehouse) > 0
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "attribute_anonymous_requests",
+        "event_disorder_profile",
+        "login_alerts_throttled",
+        "unmatched_payments",
+    ],
+)
+def test_timeline_queries_keep_their_rows_when_keys_are_hot(spark, tmp_path, as_if_huge, name):
+    warehouse, query = build_odd_warehouse(tmp_path), QUERIES[name]
+    assert assert_matches_sql(query.run(spark, warehouse), query.sql, warehouse) > 0
+
+
+def test_edges_are_joined_with_the_frontier_only(spark, monkeypatch):
+    frontiers = []
+
+    def watched(rows, table, *arguments, hot=None, **options):
+        if hot is not None:
+            frontiers.append(sorted(row.source for row in table.collect()))
+        return lookup(rows, table, *arguments, hot=hot, **options)
+
+    monkeypatch.setattr(graphs, "lookup", watched)
+    ladder = spark.range(7).selectExpr("id AS source", "explode(array(id + 1, id + 2)) AS target")
+    graphs.hops_from(spark.range(1).toDF("node"), ladder)
+    assert frontiers == [[0], [1, 2], [3, 4], [5, 6], [7, 8]]

@@ -1,13 +1,18 @@
 """When the live jobs publish, what they do with late and repeated input, and how they resume.
 
-Every call of ``catch_up`` starts the queries anew from their checkpoint. The logins, addresses
+Every call of ``catch_up`` starts the query anew from its checkpoint. The logins, addresses
 and malformed records are made up for the tests.
 """
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from footfall.functions.time import LAST_EVENT_SECOND
 from footfall.plans.catalog import QUERIES
 from footfall.session import SHUFFLE_PARTITIONS, session_settings
 from footfall.sources.lines import NUMBERED_LINES
@@ -15,7 +20,7 @@ from footfall.sources.records import ITEM_EVENTS, LOGIN_EVENTS, ORDER_EVENTS
 from footfall.sources.topic import TOPIC_RECORDS
 from footfall.sources.validation import InvalidInput
 from footfall.sources.warehouse import Warehouse
-from footfall.streaming import alerts, feeds, items, rankings, web
+from footfall.streaming import alerts, console, feeds, items, notices, rankings, web
 from footfall.streaming.event_time import send_heartbeat
 from footfall.streaming.replay import plan_deliveries, replaying
 from tests.comparison import assert_matches_sql
@@ -47,17 +52,24 @@ def build(spark, tmp_path, inbox):
     return build_job
 
 
+def state(job, operator=0):
+    return job.spark.read.load(f"{job.checkpoint}/output", "statestore", operatorId=operator)
+
+
 def state_rows(job, operator=0):
-    reader = job.spark.read.format("statestore").option("operatorId", operator)
-    return reader.load(f"{job.checkpoint}/output").count()
+    return state(job, operator).count()
+
 
+def set_aside(job, folder, *columns):
+    return plain(job.spark.read.parquet(str(folder)), *columns, "reject_reason")
 
-def record(offset, line):
-    return (0, offset, None, line and line.encode(), 1000 + offset)
+
+def record(offset, line, partition=0, appended=None):
+    return (partition, offset, None, line and line.encode(), appended or 1000 + offset)
 
 
 def test_a_window_is_published_once_when_any_line_closes_it(build, inbox, tmp_path):
-    job = build(rankings.hot_items, "output", "quarantine", "reports", size=600)
+    job = build(rankings.hot_items, "output", "quarantine", "reports", size=600, lateness=0)
     add_lines(inbox, ["1,7,1,pv,0", "1,8,1,pv,299", "header"])
     job.catch_up()
     assert plain(job.results()) == []
@@ -69,18 +81,62 @@ def test_a_window_is_published_once_when_any_line_closes_it(build, inbox, tmp_pa
 
     job.finish()
     assert plain(job.results())[2:] == [(600, 1, 8, 2), (600, 2, 7, 1)]
-    assert plain(job.spark.read.parquet(str(tmp_path / "quarantine"))) == [("header", "too_short")]
+    assert set_aside(job, tmp_path / "quarantine", "raw_line") == [("header", "too_short")]
     assert state_rows(job) == 0
 
 
-def test_a_late_request_counts_only_in_windows_still_open(build, inbox, caplog):
+def test_a_ranking_holds_one_entry_on_disk_per_key_and_slide(build, inbox):
+    job = build(rankings.hot_requests, "output", "quarantine")
+    add_lines(inbox, [log_line(second, url) for second in (100, 101, 105) for url in "ab"])
+    job.catch_up()
+    assert state_rows(job) == 4
+    assert "RocksDB" in Path(job.checkpoint, "output/offsets/0").read_text()
+
+
+def test_a_replayed_line_keeps_its_byte_order_mark(spark, tmp_path):
+    lines = numbered([("\ufeff1,2,3,pv,5",), ("1,9,3,pv,5",)])
+    add_records(tmp_path / "item_lines.parquet", NUMBERED_LINES, lines)
+    live = QUERIES["stream_hot_items"].run(spark, str(tmp_path))
+    assert plain(live, "item_id") == [(9,)] * 12
+
+
+def test_a_late_request_counts_only_in_windows_still_open(build, inbox, caplog, tmp_path):
     job = build(rankings.hot_requests, "output", "quarantine", by="ip", size=15)
     for arrivals in ([(100, "GET"), (114, "POST")], [(101, "GET"), (115, "POST")], [(102, "GET")]):
         add_lines(inbox, [log_line(second, method=method) for second, method in arrivals])
         job.catch_up()
     job.finish()
     assert plain(job.results(), "window_end", "view_count") == [(105, 2), (110, 3), (115, 3)]
-    assert "1 updates came later" in caplog.text
+    assert "1 rows came late" in caplog.text
+    assert set_aside(job, tmp_path / "quarantine", "raw_line") == [(log_line(102), "partly_late")]
+
+
+def test_a_running_job_reports_and_stores_what_it_drops(spark, build, inbox, caplog, tmp_path):
+    job = build(items.category_counts, "output")
+    add_records(inbox, ITEM_EVENTS, [(1, 1, 7, 1, "pv", DAY)])
+    job.catch_up()
+    behind = [DAY - 301, 5, DAY - 60]
+    add_records(inbox, ITEM_EVENTS, numbered([(1, 7, 1, "pv", t) for t in behind], 2))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job.run, interval=1)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+        running.result()
+    assert "2 rows came late" in caplog.text
+    stored = set_aside(job, tmp_path / "checkpoint/rejects", "seq")
+    assert stored == [(2, "partly_late"), (3, "too_late")]
+
+
+def test_watching_prints_what_a_job_has_added(spark, build, inbox, tmp_path):
+    add_records(inbox, ORDER_EVENTS, [(1, 7, "create", 5)])
+    build(feeds.load_orders, "output", "rejects").catch_up()
+    watcher = console.watch(spark, str(tmp_path / "output"))
+    watcher.catch_up()
+    assert "part-" in Path(watcher.checkpoint, "output/sources/0/0").read_text()
+    assert plain(watcher.results()) == [(1, 7, "create", 5)]
 
 
 def test_a_late_record_counts_once_in_windows_still_open(build, inbox):
@@ -104,6 +160,23 @@ def test_the_audited_ranking_accounts_for_dropped_requests(build, inbox, tmp_pat
     assert plain(progress, "batch", "late_requests", "lost_requests") == [(0, 1, 0), (1, 2, 1)]
 
 
+def test_the_audited_ranking_refuses_files_out_of_order(build, inbox):
+    job = build(web.audited_hot_urls, "output", "quarantine")
+    add_records(inbox, NUMBERED_LINES, [(5, log_line(200))])
+    job.catch_up()
+    add_records(inbox, NUMBERED_LINES, [(4, log_line(100))])
+    with pytest.raises(StreamingQueryException, match="out of seq order"):
+        job.catch_up()
+
+
+def test_visits_are_merged_before_the_shuffle(build, inbox, capsys):
+    add_lines(inbox, [log_line(1000)])
+    with build(web.visits, "output", "quarantine")._started({}, availableNow=True) as query:
+        query.awaitTermination()
+        query.explain()
+    assert "MergingSessions" in capsys.readouterr().out.rpartition("Exchange")[2]
+
+
 def test_a_straggler_joins_two_visits(build, inbox):
     job = build(web.visits, "output", "quarantine", lateness=700)
     add_lines(inbox, [log_line(1000), log_line(1600), log_line(1901)])
@@ -114,7 +187,7 @@ def test_a_straggler_joins_two_visits(build, inbox):
 
 
 def test_a_burst_alert_needs_no_further_login_of_that_user(build, inbox):
-    job = build(alerts.login_burst_alerts, "output")
+    job = build(alerts.login_burst_alerts, "output", lateness=0)
     add_records(inbox, LOGIN_EVENTS, numbered((1, "a", "error", t) for t in (100, 101, 102)))
     job.catch_up()
     later = [(1, "a", "error", 102), (1, "a", "error", 105), (2, "b", "success", 130)]
@@ -138,6 +211,24 @@ def test_a_stream_with_a_missing_column_is_refused(build, inbox):
         build(alerts.login_burst_alerts, "output")
 
 
+@pytest.mark.parametrize(
+    "schema, row",
+    [
+        ("seq bigint, order_id bigint, event_time bigint", (2, 7, 5)),
+        ("seq bigint, order_id int, event_type string, event_time bigint", (2, 7, "pay", 5)),
+    ],
+)
+def test_a_later_file_with_another_schema_stops_the_stream(build, inbox, schema, row):
+    job = build(feeds.load_orders, "output", "rejects")
+    add_records(inbox, ORDER_EVENTS, [(1, 7, None, 5)])
+    job.catch_up()
+    add_records(inbox, schema, [row])
+    add_records(inbox, ORDER_EVENTS, [(3, 7, "pay", 5)])
+    with pytest.raises(StreamingQueryException, match="InvalidInput"):
+        job.catch_up()
+    assert plain(job.results(), "seq") == [(1,)]
+
+
 def test_a_success_that_arrives_after_both_failures_breaks_their_pair(build, inbox):
     job = build(alerts.login_consecutive_alerts, "output", lateness=20)
     failures = [(user, "a", "error", t) for user in (1, 2) for t in (103, 106)]
@@ -160,19 +251,60 @@ def test_a_purchase_waits_for_the_login_feed(spark, tmp_path, inbox):
     assert plain(job.results()) == [(1, 7, None, 2000, 3, 2000)]
 
 
-def test_successes_come_early_and_timeouts_come_in_silence(spark, build, inbox):
-    job = build(alerts.order_outcomes, "output")
-    steps = [(1, "pay", 40), (1, "create", 0), (2, "create", 10), (3, "modify", 300)]
+def test_successes_come_at_once_and_timeouts_come_in_silence(spark, build, inbox, tmp_path):
+    job = build(alerts.order_outcomes, "output", "rejects", lateness=0)
+    steps = [(1, "pay", 40), (1, "create", 0), (2, "create", 10), (3, "modify", 41)]
     add_records(inbox, ORDER_EVENTS, numbered(steps))
     job.catch_up()
     assert plain(job.results(), "order_id", "status") == [(1, "Success")]
+    assert state_rows(job) == 3
 
-    too_late = (9, 2, "pay", 20)
-    add_records(inbox, ORDER_EVENTS, [too_late])
-    send_heartbeat(spark, job.checkpoint, 1200)
+    send_heartbeat(spark, job.checkpoint, 910)
     job.catch_up()
+    add_records(inbox, ORDER_EVENTS, [(8, 2, "pay", 20), (9, 4, "create", 10)])
+    job.finish()
     assert plain(job.results(), "order_id", "status") == [(1, "Success"), (2, "Request-timed-out")]
-    assert state_rows(job, 0) == state_rows(job, 1) == 0
+    assert set_aside(job, tmp_path / "rejects", "seq") == [(8, "too_late"), (9, "too_late")]
+    assert state_rows(job) == 0
+
+
+@pytest.mark.parametrize("options", [{}, {"lateness": 0}])
+def test_stragglers_count_while_their_verdict_is_open(build, inbox, tmp_path, options):
+    job = build(alerts.order_outcomes, "output", "rejects", **options)
+    steps = [(1, "create", 100), (2, "create", 142), (3, "create", 103), (1, "pay", 141)]
+    for step in numbered(steps):
+        add_records(inbox, ORDER_EVENTS, [step])
+        job.catch_up()
+    job.finish()
+    assert plain(job.results(), "order_id", "pay_ts") == [(1, 141), (2, None), (3, None)]
+    assert set_aside(job, tmp_path / "rejects") == []
+
+
+def test_one_busy_order_is_spread_over_the_state(build, inbox, as_if_huge):
+    job = build(alerts.order_outcomes, "output", lateness=0)
+    add_records(inbox, ORDER_EVENTS, numbered((1, ["create", "pay"][t % 2], t) for t in range(60)))
+    job.catch_up()
+    assert plain(job.results(), "create_ts", "pay_ts") == [(t, t + 1) for t in range(0, 60, 2)]
+    assert all(count < 45 for _, count in state(job).groupBy("partition_id").count().collect())
+
+
+def test_notices_name_the_row_that_released_them(build, inbox, tmp_path):
+    job = build(notices.order_notices, "destination", "rejects")
+    first = [(1, "create", 0), (1, "pay", 5), (2, "create", 5), (3, "pay", 6), (3, "pay", 905)]
+    add_records(inbox, ORDER_EVENTS, numbered(first))
+    job.catch_up()
+    assert plain(job.results()) == [(0, 1, "Success", 0, 5, 3)]
+
+    second = [(3, "create", 5), (4, "create", 906), (2, "pay", 7), (5, "create", 5)]
+    add_records(inbox, ORDER_EVENTS, numbered(second, 5))
+    job.finish()
+    assert plain(job.results())[1:] == [
+        (2, 2, "Request-timed-out", 1, 905, 6),
+        (5, 3, "Success", 0, 6, 5),
+        (6, 4, "Request-timed-out", 1, 1806, None),
+        (8, 5, "Late", None, None, 8),
+    ]
+    assert set_aside(job, tmp_path / "rejects", "seq") == [(7, "too_late"), (8, "too_late")]
 
 
 @pytest.mark.parametrize(
@@ -240,17 +372,56 @@ def test_topic_ingest_skips_history_and_redeliveries(build, inbox, tmp_path):
     assert plain(malformed, "record_offset", "reject_reason") == [(1, "no_value")]
 
 
+@pytest.mark.parametrize("describe", [feeds.ingest_topic, items.item_totals])
+def test_a_record_counts_once_however_old_or_far_ahead_it_is(build, inbox, tmp_path, describe):
+    now = [record(4, "1,7,1,pv,5", 0, 40 * DAY), record(5, "1,8,1,pv,5", 0, LAST_EVENT_SECOND)]
+    behind = [record(0, "1,9,1,pv,5", 1, 10 * DAY), record(1, "cut", 1, 10 * DAY)]
+    for records in (now, behind, [*now, *behind, record(2, "1,6,1,pv,5", 0, 1)]):
+        add_records(inbox, TOPIC_RECORDS, records)
+        job = build(describe, "output", "quarantine")
+        job.catch_up()
+    assert plain(job.results(), "item_id") == [(6,), (7,), (8,), (9,)]
+    assert job.results().drop("partition_no", "record_offset", "item_id").distinct().count() == 1
+    assert set_aside(job, tmp_path / "quarantine", "record_offset") == [(1, "too_short")]
+
+
+def test_a_batch_of_one_item_touches_no_other(spark, build, inbox, tmp_path):
+    job = build(items.item_totals, "output", "quarantine")
+    add_records(inbox, TOPIC_RECORDS, [record(item, f"1,{item},1,pv,5") for item in range(50)])
+    job.catch_up()
+    earlier = set((tmp_path / "output").rglob("part-*"))
+    add_records(inbox, TOPIC_RECORDS, [record(50, "1,7,1,cart,9")])
+    job.catch_up()
+    files = set((tmp_path / "output").rglob("part-*"))
+    assert earlier < files
+    assert plain(spark.read.parquet(*map(str, files - earlier)), "item_id") == [(7,)]
+    assert plain(job.results().where("item_id = 7")) == [(7, 1, 1, 0, 9)]
+
+
+def test_a_late_record_shrinks_the_gap_of_another_hour(build, inbox, as_if_huge):
+    job = build(feeds.topic_health, "output")
+    first, last = record(0, "1,7,1,pv,4", appended=10), record(9, None, appended=3600)
+    add_records(inbox, TOPIC_RECORDS, [first, last, last])
+    job.catch_up()
+    assert plain(job.results()) == [(0, 0, 1, 0, 0, 0, 6), (0, 3600, 1, 1, 1, 8, None)]
+
+    add_records(inbox, TOPIC_RECORDS, [first, *(record(at, "1,7,1,pv,5", 0, 20) for at in (1, 6))])
+    job.catch_up()
+    assert plain(job.results()) == [(0, 0, 3, 1, 0, 4, 15), (0, 3600, 1, 1, 1, 2, None)]
+
+
 def test_item_totals_survive_a_batch_that_is_run_twice(build, inbox, monkeypatch):
-    def apply_and_stop(*arguments, apply=items.PartitionedTable.apply):
-        apply(*arguments)
-        raise InterruptedError
+    def add_and_stop(table, *arguments, add=items.AccumulatingTable.add):
+        add(table, *arguments)
+        if table.path.endswith("gaps"):
+            raise InterruptedError
 
     job = build(items.item_totals, "output", "quarantine")
     add_records(inbox, TOPIC_RECORDS, [record(0, f"1,7,1,pv,{DAY}"), record(1, "1,8,1,fav,9")])
     job.catch_up()
     add_records(inbox, TOPIC_RECORDS, [record(0, f"1,7,1,pv,{DAY}"), record(2, "1,7,1,buy,0")])
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(items.PartitionedTable, "apply", apply_and_stop)
+        patched.setattr(items.AccumulatingTable, "add", add_and_stop)
         job.catch_up()
     job.catch_up()
     assert plain(job.results()) == [(7, 1, 0, 1, DAY), (8, 0, 0, 0, 9)]
@@ -282,3 +453,16 @@ def test_a_flood_is_listed_once_at_the_view_that_reaches_the_limit(build, inbox)
     job.catch_up()
     assert plain(job.results(), "blocked_ts") == [(130,), (DAY + 5,)]
     assert state_rows(job) == 1
+
+
+def test_a_long_flood_keeps_a_small_state_that_any_event_can_end(build, inbox):
+    job = build(items.view_flood_blocklist, "output")
+    add_records(inbox, ITEM_EVENTS, numbered((1, 7, 1, "pv", 5000 - t) for t in range(5000)))
+    job.catch_up()
+    assert plain(job.results(), "blocked_ts") == [(20,)]
+    ((first_views,),) = state(job).select("value.*").collect()
+    assert len(first_views) < 8 * 20 + 64
+
+    add_records(inbox, ITEM_EVENTS, [(5000, 2, 8, 1, "cart", 3 * DAY)])
+    job.catch_up()
+    assert state_rows(job) == 0
