@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Ragged, offsets_of, ranges, utf8_bytes
-from footfall.llm.batches import as_text, share_package, slices, struct_of
+from footfall.llm.batches import as_text, slices, struct_of
+from footfall.session import share_package
 
 _SLICE_BYTES = 1 << 20
 _LAST_SECTION = 2**63 - 1
