@@ -48,7 +48,8 @@ _FURNITURE_NAMES = set(
     pagination popup promo related replies reply respond responses share sharing side sidebar signup
     social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-_ARTICLE_NAMES = set("article content entry main post story".split())
+_ARTICLE_NAMES = set("article entry post story".split())
+_MAIN_AREA_NAMES = {"content", "main"}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _HEADLINE_BONUS = 4
 
@@ -65,6 +66,7 @@ class _Element:
     linked: bool = False
     furniture: bool = False
     named_furniture: bool = False
+    named_article: bool = False
     holds_title: bool = False
     holds_article: bool = False
     blocks: int = 0
@@ -85,7 +87,9 @@ class Block:
 
 @lru_cache(maxsize=4096)
 def _name_words(names: str) -> frozenset[str]:
-    return frozenset(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", names)))
+    """Split class names into words. Letters between digits are no word but part of a hash."""
+    words = re.split("[^A-Za-z0-9]+|(?<=[a-z])(?=[A-Z])", names)
+    return frozenset(word.lower().rstrip("0123456789") for word in words)
 
 
 class Page(HTMLParser):
@@ -146,8 +150,9 @@ class Page(HTMLParser):
         element.holds_title = tag in ("h1", "main")
         if tag in _BLOCKS:
             element.block = element
-            named = tag not in _PARAGRAPHS and not names.isdisjoint(_ARTICLE_NAMES)
-            if named or tag in _ARTICLE_NAMES or role in _ARTICLE_NAMES:
+            labels = {tag, role} | (set() if element.named_furniture else names)
+            element.named_article = not labels.isdisjoint(_ARTICLE_NAMES)
+            if tag not in _PARAGRAPHS and (element.named_article or labels & _MAIN_AREA_NAMES):
                 element.article = element
         return element
 
@@ -201,26 +206,49 @@ class Page(HTMLParser):
                 inside.add(element)
         return inside
 
+    def _headline(self) -> Block | None:
+        """Return the first top heading in an article, or else the first outside the furniture."""
+        titles = [block for block in self.blocks if block.element.block.tag == "h1"]
+
+        def rank(title: Block) -> int:
+            area = title.element.article
+            by_area = 1 + 3 * area.named_article if area and not area.furniture else 0
+            return by_area + 2 * (not title.element.furniture)
+
+        return max(filter(rank, titles), key=rank, default=None)
+
+    def _body(self, prose: list[Block], headline: Block | None) -> _Element | None:
+        """Return the part that the markup calls the article, or else the column with most prose.
+
+        An area that is merely called the main one may also hold other columns, so it is narrowed
+        to its longest column if that has the headline.
+        """
+        area = headline and headline.element.article
+        while area and (area.furniture or area.blocks == 1 and area.tag != "article"):
+            area = area.parent.article
+        area = area or _most_prose(prose, "article")
+        if area and area.named_article:
+            return area
+        if area:
+            inside = self._inside(area)
+            prose = [block for block in prose if block.element in inside]
+        titled = headline and headline.element.column
+        column = _most_prose(prose, "column", titled)
+        if area:
+            return column if column and column is titled and column in inside else area
+        if column and column.tag == "section" and column is not titled:
+            column = column.parent
+        return column if column and column.blocks < len(self.blocks) else None
+
     def features(self) -> list[tuple[float, ...]]:
         """Return the ``FEATURES`` of each block.
 
-        The body is the part that the markup calls the article, or else the column with the most
-        prose. ``in_body`` is 1 inside it, -1 outside it, and 0 on a page without such parts.
+        ``in_body`` is 1 inside the page's body, -1 outside it, and 0 on a page without such parts.
         """
         self._survey()
-        titles = [block for block in self.blocks if block.element.block.tag == "h1"]
-        in_article = (t for t in titles if t.element.article and not t.element.article.furniture)
-        headline = next(in_article, next((t for t in titles if not t.element.furniture), None))
         prose = [block for block in self.blocks if not block.element.furniture]
-
-        article = headline and headline.element.article
-        while article and article.blocks == 1 and article.tag != "article":
-            article = article.parent.article
-        body = article or _most_prose(prose, "article")
-        if not body:
-            column = _most_prose(prose, "column", headline and headline.element.column)
-            column = column.parent if column and column.tag == "section" else column
-            body = column if column and column.blocks < len(self.blocks) else None
+        headline = self._headline()
+        body = self._body(prose, headline)
         inside = self._inside(body)
 
         words, linked_words = Counter(), Counter()

@@ -26,6 +26,11 @@ LAYOUTS = {
         <div id="sidebar"><h1>More</h1>{NOISE}</div></div>""",
     "unnamed": f"""<div class="q1">{MENU}</div><div class="q2">{NOISE}</div>
         <div class="q3">{STORY}</div><div class="q4"><div><b>Ann</b><p>{NOISE}</div></div>""",
+    "main area": f"""<div id="main"><div id="header"><h1>Site</h1></div><div class="c3ad1">{STORY}
+        </div><div class="b7"><h3>More</h3><p>{NOISE}</div></div>""",
+    "titled header": f"""<div class="post"><div class="post-header"><h1>A title</h1><p>By Ann</div>
+        <div class="post-text">{BODY}</div></div><div>{NOISE}</div>""",
+    "titled section": f"<section>{STORY}</section><section><h2>More</h2><p>{NOISE}</section>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>{NOISE}<tr><td>Small print</table>",
     "lines": f"<div>{MENU}</div><div>{'<br>'.join(LINES)}</div><div>Small print</div>",
     "one form": f"<form><div class='nav'>{MENU}</div><div>{STORY}</div></form>",
