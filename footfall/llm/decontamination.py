@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm import arrays
 from footfall.llm.batches import over_texts, struct_of
+from footfall.llm.selection import without_ids
 from footfall.storage import materialize, temporary_folder
 
 _SLOTS_PER_GRAM = 16
@@ -242,13 +243,12 @@ def drop_contaminated(
 ) -> DataFrame:
     """Return the rows in which :func:`find_leaks` finds nothing, with all their columns.
 
-    Each row is judged by its own text, whatever its id. The rows that pass a shard are stored
-    before the next one is searched, so that a task never holds more than one.
+    Each row is judged by its own text, whatever its id. So that a task never holds more than one
+    shard, all but the last are searched beforehand, and their finds are kept as digests of texts.
     """
     *earlier, last = _searches(benchmark, rule, passages_per_shard)
-    if not earlier:
-        return docs.where(F.size(last) == 0)
-    with temporary_folder(docs.sparkSession) as folder:
-        for leaks in earlier:
-            docs = materialize(docs.where(F.size(leaks) == 0), folder)
-        return materialize(docs.where(F.size(last) == 0))
+    if earlier:
+        digest = F.xxhash64(docs["text"])
+        found = _passage_leaks(docs.select(digest.alias("doc_id"), "text"), earlier)
+        docs = without_ids(docs, materialize(found.select("doc_id").distinct()), digest)
+    return docs.where(F.size(last) == 0)

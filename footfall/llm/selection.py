@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import as_text
@@ -11,19 +11,19 @@ from footfall.operators.skew import broadcast_if_small
 MAX_LABELS = 1000
 
 
-def _match_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+def _match_ids(docs: DataFrame, ids: DataFrame, key: Column, how: str) -> DataFrame:
     wanted = broadcast_if_small(ids, ids.count()).toDF("wanted_id")
-    return docs.join(wanted, docs["doc_id"] == wanted["wanted_id"], how)
+    return docs.join(wanted, key == wanted["wanted_id"], how)
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Keep the documents listed in a one-column table, which is broadcast if it counts as small."""
-    return _match_ids(docs, ids, "left_semi")
+    return _match_ids(docs, ids, docs["doc_id"], "left_semi")
 
 
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Drop the documents listed in a one-column table, which is broadcast if it counts as small."""
-    return _match_ids(docs, ids, "left_anti")
+def without_ids(docs: DataFrame, ids: DataFrame, key: Column | None = None) -> DataFrame:
+    """Drop the documents whose ``doc_id``, or other ``key``, is listed in a one-column table."""
+    return _match_ids(docs, ids, docs["doc_id"] if key is None else key, "left_anti")
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, limit: int, per_label: bool) -> DataFrame:
