@@ -8,8 +8,11 @@ words is worked out once. The nodes at which pre-tokens end hold the counts that
 Each task builds its own tries. That takes no shuffle, and a frequent word cannot overload a task.
 """
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,8 @@ _DEAD, _ROOT = 0, 1
 _CHARACTER_BITS = 21
 _UTF8_LIMITS = (0, 0x80, 0x800, 0x10000)
 _SLICE_BYTES = 8 << 20
+# Below this depth, so few branches are quicker to follow one by one than level by level.
+_DEEP, _FEW_BRANCHES = 256, 16
 
 
 def read_pieces(model_file: str) -> dict[str, float]:
@@ -79,6 +84,33 @@ class _Vocabulary:
         reached[rows, columns] = np.where(self.edges[found] == wanted, self.targets[found], _DEAD)
         return reached
 
+    @cached_property
+    def _lookup(self) -> tuple[dict[int, int], list[float]]:
+        return dict(zip(self.edges.tolist(), self.targets.tolist())), self.scores.tolist()
+
+    def follow(self, live: list[tuple], characters: np.ndarray) -> tuple[float, int]:
+        """Take one node's states, scores and counts down a lone branch. Returns the last two."""
+        targets, gains = self._lookup
+        for character, as_bytes in zip(characters.tolist(), _byte_tokens(characters).tolist()):
+            _, score, count = live[0]
+            unknown = score + self.unknown_score, count + as_bytes
+            live = [
+                (target, score, count)
+                for state, score, count in live
+                if (target := targets.get(state << _CHARACTER_BITS | character))
+            ]
+            offers = [(score + gains[state], count + 1) for state, score, count in reversed(live)]
+            if gains[targets.get(_ROOT << _CHARACTER_BITS | character, _DEAD)] == -math.inf:
+                offers.append(unknown)
+            live.insert(0, (_ROOT, *max(offers, key=itemgetter(0))))
+        return live[0][1:]
+
+
+def _byte_tokens(characters: np.ndarray) -> np.ndarray:
+    """Return how many tokens each character takes if it has to be spelled in bytes."""
+    spelled = np.where(characters == SPACE, ord(SPACE_MARK), characters)
+    return np.searchsorted(_UTF8_LIMITS, spelled, "right")
+
 
 def _segment(words: Ragged, vocabulary: _Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Return the length and the score of the best segmentation of each distinct, non-empty word.
@@ -90,8 +122,8 @@ def _segment(words: Ragged, vocabulary: _Vocabulary) -> tuple[np.ndarray, np.nda
     terminal_counts, terminal_scores = np.zeros(len(words), np.int64), np.zeros(len(words))
     scores, counts, states = np.zeros((1, 1)), np.zeros((1, 1), np.int64), np.full((1, 1), _ROOT)
     unfinished, places = np.arange(len(words)), words.offsets[:-1]
-    nodes = np.zeros(len(words), np.int64)
-    while len(unfinished):
+    nodes, depth = np.zeros(len(words), np.int64), 0
+    while len(unfinished) > (_FEW_BRANCHES if depth >= _DEEP else 0):
         edges, nodes = np.unique_inverse(nodes << _CHARACTER_BITS | words.values[places])
         parents, characters = np.divmod(edges, 1 << _CHARACTER_BITS)
         scores, counts = scores[parents], counts[parents]
@@ -102,20 +134,21 @@ def _segment(words: Ragged, vocabulary: _Vocabulary) -> tuple[np.ndarray, np.nda
         gains[unknown, 0] = vocabulary.unknown_score
         offers = scores + gains
         best = np.arange(len(edges)), offers.shape[1] - 1 - offers[:, ::-1].argmax(axis=1)
-        spelled = np.where(characters == SPACE, ord(SPACE_MARK), characters)
-        as_bytes = np.searchsorted(_UTF8_LIMITS, spelled, "right")
-        added = np.where(unknown & (best[1] == 0), as_bytes, 1)
+        added = np.where(unknown & (best[1] == 0), _byte_tokens(characters), 1)
 
         reach = len(np.trim_zeros(states.any(axis=0), "b"))
         scores = np.column_stack([offers[best], scores[:, :reach]])
         counts = np.column_stack([counts[best] + added, counts[:, :reach]])
         states = np.column_stack([np.full(len(edges), _ROOT), states[:, :reach]])
 
-        places = places + 1
+        places, depth = places + 1, depth + 1
         ended = places == words.offsets[unfinished + 1]
         terminal_counts[unfinished[ended]] = counts[nodes[ended], 0]
         terminal_scores[unfinished[ended]] = scores[nodes[ended], 0]
         unfinished, places, nodes = unfinished[~ended], places[~ended], nodes[~ended]
+    for word, node in zip(unfinished, nodes):
+        live = list(zip(states[node].tolist(), scores[node].tolist(), counts[node].tolist()))
+        terminal_scores[word], terminal_counts[word] = vocabulary.follow(live, words[word][depth:])
     return terminal_counts, terminal_scores
 
 

@@ -40,9 +40,12 @@ small_pieces = st.dictionaries(
 )
 
 
+@pytest.mark.parametrize("deep", [2, 100])
 @given(st.lists(st.text("aab é▁", max_size=25), min_size=1, max_size=6), small_pieces)
-def test_ties_and_unknown_characters_come_out_as_in_plain_viterbi(texts, pieces):
-    found = token_counts._count(strings(texts), token_counts._Vocabulary.of(pieces)).to_pylist()
+def test_ties_and_unknown_characters_come_out_as_in_plain_viterbi(deep, texts, pieces):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(token_counts, "_DEEP", deep)
+        found = token_counts._count(strings(texts), token_counts._Vocabulary.of(pieces)).to_pylist()
     expected = [segment_slowly(text, pieces) for text in texts]
     assert [(row["log_probability"], row["n_tokens"]) for row in found] == expected
 
