@@ -90,23 +90,32 @@ def _passages(template: Column) -> Column:
 
 
 def _without_rivals(matches: Column) -> Column:
-    """Go through the matches from the best fit on, and keep the first one of each licence.
+    """Keep the best of the matches that describe the same words, and then the best per licence.
 
-    A match is passed over if a better one covers its middle, as it then describes the same words.
+    One pass in text order does both. The first of the kept matches is the latest, and a match is
+    its rival if either covers the middle of the other.
     """
 
-    def is_beaten(match: Column) -> Column:
-        middle = (match["first_word"] + match["last_word"]) / 2
-        return F.exists(
-            matches,
-            lambda rival: middle.between(rival["first_word"], rival["last_word"]) & (rival < match),
-        )
+    def middle(match: Column) -> Column:
+        return (match["first_word"] + match["last_word"]) / 2
 
-    def consider(kept: Column, match: Column) -> Column:
-        passed_over = F.array_contains(kept["license"], match["license"]) | is_beaten(match)
-        return F.when(passed_over, kept).otherwise(F.concat(kept, F.array(match)))
+    def best_per_license(kept: Column) -> Column:
+        def is_beaten(match: Column) -> Column:
+            return F.exists(kept, lambda other: (other.license == match.license) & (other < match))
+
+        return F.filter(kept, lambda match: ~is_beaten(match))
 
-    return F.aggregate(F.sort_array(matches), F.slice(matches, 1, 0), consider)
+    def consider(kept: Column, match: Column) -> Column:
+        latest, others = F.get(kept, 0), F.slice(kept, 2, F.size(kept))
+        rivals = (middle(match) <= latest["last_word"]) | (match["first_word"] <= middle(latest))
+        beside = F.concat(F.array(match), best_per_license(kept))
+        return F.when(rivals, F.concat(F.array(F.least(latest, match)), others)).otherwise(beside)
+
+    placed = F.transform(matches, lambda match: F.struct(match["first_word"], match.alias("match")))
+    kept = F.aggregate(
+        F.sort_array(placed)["match"], F.slice(matches, 1, 0), consider, best_per_license
+    )
+    return F.sort_array(kept)
 
 
 def scan_licenses(

@@ -28,6 +28,7 @@ def test_notices_side_by_side_and_mere_mentions(spark):
         ],
         "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
         f"{prose(1, 100_000)} Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+        "Licensed under the GNU General Public License, version 2. " * 5000: ["GPL-2.0"],
         "The general public has all rights under the license of the software.": [],
         **dict.fromkeys(ODD_TEXTS, []),
     }
