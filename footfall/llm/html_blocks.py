@@ -103,8 +103,9 @@ class Page(HTMLParser):
         self._elements = [self._current]
         self._open_tags = Counter()
         self._runs: list[tuple[str, _Element]] = []
-        # Browsers read a marked section as a comment, and the parser only knows some of them.
-        self.feed(html.replace("<![", "<!-["))
+        # As in a browser, a marked section is a comment, and an unfinished tag or comment runs to
+        # the end. The parser alone would fail on the one and take quadratic time over the other.
+        self.feed(html.replace("<![", "<!-[") + "<!---->")
         self.close()
         self._end_block()
 

@@ -34,8 +34,8 @@ _SHORT_ARTICLES = (
 )
 _NESTED_ARTICLES = (
     """<p>¶{15}<section><h2>¶{2}</h2><p>¶{70}<p>¶{30}</section>
-    <section><h2><a href=/>¶{4}</a></h2><p>¶{3}<ol><li>¶{2}<li>¶{8} <a href=/>{1}</a></ol></section>
-    <figure><figcaption>¶{9}</figcaption></figure><p><a href=/>¶{14}</a> {2}""",
+    <section><h2><a href=/>¶{4}</a></h2><p>¶{3}<ol><li>¶{2}<li>¶{8} <a href=/>{1}</a></ol>
+    </section><figure><figcaption>¶{9}</figcaption></figure><p><a href=/>¶{14}</a> {2}""",
     """<div><p>¶{25}<p>¶{1}</div><div><p>¶{3} <a href=/>{4}</a><p>¶{50}<p>¶{40}</div>
     <ul><li>¶{1}<li>¶{1}<li>¶{20} <a href=/>{5}</a></ul><div>¶{20} <a href=/>{6}</a></div>""",
 )
@@ -50,8 +50,9 @@ _STRUCTURED_LAYOUTS = (
     <p>¶{18}</p><aside>{48}</aside><p>¶{3}</p>LINKS<footer>{9}</footer></article>
     <div><p>{50}<p>{42}</div><form><p>{22}</p><label>{2}</label></form><p>{11}""",
     """<div id=cookie-banner>{35}</div><div id=header>{3}</div><div class=menu>MENU</div>
-    <div class='page has-sidebar'><div id=content><h1>¶{6}</h1>ARTICLE<div class=share>{2} ROW</div>
-    </div><div class=sidebar><p>{4}</p>LINKS</div></div><div id=footer>{6}</div>""",
+    <div class='page has-sidebar'><div id=content><h1>¶{6}</h1>ARTICLE
+    <div class=share>{2} ROW</div></div><div class=sidebar><p>{4}</p>LINKS</div></div>
+    <div id=footer>{6}</div>""",
     """<div class=topbar>ROW</div><h1>¶{9}</h1><div class=byline>{4}</div>
     <div class=post-body>ARTICLE</div><div><h3>{2}</h3>LINKS</div><div class=comment-list>
     <div><b>{2}</b><div class=content><p>{80}</div></div></div><div>{20}</div>""",
@@ -62,7 +63,8 @@ _UNNAMED_LAYOUTS = (
     """<div class=x1>{24} <a href=/>{2}</a></div><div class=x2>MENU</div>
     <div class=x3><div class=x4><h1>¶{7}</h1><p>¶{45}</p>ARTICLE<div class=ad>{16}</div></div>
     <div class=x5><h3>{2}</h3><p>{36}</p>LINKS</div></div><div class=x6><h3>{2}</h3>
-    <div><a href=/>{2}</a><p>{40}</p></div><div><b>{1}</b><p>{15}</p></div></div><div>{18}</div>""",
+    <div><a href=/>{2}</a><p>{40}</p></div><div><b>{1}</b><p>{15}</p></div></div>
+    <div>{18}</div>""",
     """<table><tr><td colspan=3>{5}<tr><td>MENU<td><h2>¶{5}</h2><p>¶{55}</p>ARTICLE<div>LINKS</div>
     <td><p>{34}</p>ROW<tr><td colspan=3>{14} <a href=/>{1}</a></table>""",
     """<div>ROW</div><div>{9}</div><h1>¶{5}</h1><div>ARTICLE<p>¶{48}</p><p>¶{2}</p></div>

@@ -57,6 +57,11 @@ def test_markup_references_and_white_space():
     assert main_text(html) == "Fish & chips <b> é&lt;\nAll of this is a link\nNever closed"
 
 
+@pytest.mark.parametrize("ending", ["<a ", "<!-- >"])
+def test_a_page_that_breaks_off_in_markup(ending):
+    assert main_text(f"<article>{STORY}{ending * 50_000}").split("\n") == LINES
+
+
 def test_blocks_know_their_neighbours():
     rows = Page("<p><a href=/>ab</a><p>a b <a href=/>cde</a><p>a b c d").features()
     assert dict(zip(FEATURES[:6], rows[1])) == {
@@ -70,7 +75,8 @@ def test_blocks_know_their_neighbours():
 
 
 TAGS = "p div a h1 li td tr article nav script svg br".split()
-SOUP = [*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), *"<>&![ x", "<a href>", "&#", "<!--"]
+SOUP = [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")]
+SOUP += [*"<>&![ x", "<a href>", "&#", "<!--"]
 
 
 @given(st.lists(st.sampled_from(SOUP), max_size=40).map("".join))
