@@ -15,6 +15,9 @@ SLICE_BYTES = 1 << 18
 
 # Every row is charged this much on top of its text, so that a slice of short texts stays small.
 _BYTES_PER_ROW = 512
+# A worker holds a batch, its results and their copies at once, so Spark's 64 MB is far too much.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_USUAL_BATCH_BYTES = 8 << 20
 
 
 def as_text(column: Column | str) -> Column:
@@ -30,6 +33,13 @@ def slices(sizes: np.ndarray, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]
     return (slice(start, end) for start, end in pairwise([0, *cuts, len(sizes)]))
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers find the library, and keep their batches small unless a size is set."""
+    share_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, _USUAL_BATCH_BYTES)
+
+
 def over_texts(
     compute: Callable[..., pa.Array],
     returns: str,
@@ -40,7 +50,7 @@ def over_texts(
 
     ``compute`` takes one Arrow string array without nulls per column, and returns a value per row.
     """
-    share_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def compute_batch(*columns: pa.Array) -> pa.Array:
         sizes = sum(pc.binary_length(column).to_numpy() for column in columns)

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import SPACE, Ragged, distinct_chunks, offsets_of, ranges, utf8_bytes
-from footfall.llm.batches import over_texts, share_package, slices
+from footfall.llm.batches import over_texts, prepare_workers, slices, struct_of
 
 # The split pattern that goes with the 50k rank files: contractions, words, numbers, symbols, space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -36,7 +36,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The bytes that a white-space character can begin with in UTF-8.
 _MAY_BE_BLANK = np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
 _SLICE_BYTES = 4 << 20
-_MEMO_ENTRIES = 500_000
+_MEMO_ENTRIES = 600_000
 _LONGEST_MEMO_KEY = 64
 _NO_MERGE = sys.maxsize
 
@@ -60,11 +60,17 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
     @cached_property
-    def spellings(self) -> pa.Array:
-        """The bytes of each id, and null where no token has that id."""
+    def _spellings(self) -> pa.Array:
         by_id = {rank: token for token, rank in self.ranks.items()}
         return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
 
+    def spell(self, lists: pa.ListArray) -> pa.Array:
+        """Return the bytes of each list of ids, or null if the list or an id is null or unknown."""
+        ids, lengths = lists.flatten(), pc.list_value_length(lists).fill_null(0).to_numpy()
+        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._spellings)))
+        tokens = Ragged(self._spellings.take(pc.if_else(known, ids, None)), offsets_of(lengths))
+        return pc.if_else(lists.is_valid(), pc.binary_join(tokens.to_arrow(), b""), None)
+
 
 class _Memo(dict):
     """Remembers a function's results for short keys, and starts afresh when it is full."""
@@ -109,8 +115,8 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Return the token ids of each text. A chunk that occurs many times is encoded once."""
         distinct, chunks = self._cut(texts)
-        ids_of = self._packed_ids.__getitem__
-        packed = [b"".join(map(ids_of, self._split(chunk))) for chunk in distinct.to_pylist()]
+        ids_of, strings = self._packed_ids.__getitem__, distinct.to_numpy(zero_copy_only=False)
+        packed = [b"".join(map(ids_of, matches)) for matches in map(self._split, strings)]
         ids = np.frombuffer(b"".join(packed), np.int32)
         lengths = np.fromiter(map(len, packed), np.int64) // ids.itemsize
         starts, lengths = offsets_of(lengths).take(chunks.values), lengths.take(chunks.values)
@@ -184,22 +190,28 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """Return the bytes that token ids spell, or null if the list or an id is null or unknown."""
     spark = SparkSession.active()
-    share_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(vocabulary)
 
-    def spell(lists: pa.ListArray, lengths: np.ndarray) -> pa.Array:
-        spellings, flat = shared.value.spellings, lists.flatten()
-        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(spellings)))
-        tokens = Ragged(spellings.take(pc.if_else(known, flat, None)), offsets_of(lengths))
-        return pc.if_else(lists.is_valid(), pc.binary_join(tokens.to_arrow(), b""), None)
-
     def decode_batch(lists: pa.Array) -> pa.Array:
         lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-        return pa.concat_arrays([spell(lists[part], lengths[part]) for part in slices(lengths)])
+        return pa.concat_arrays([shared.value.spell(lists[part]) for part in slices(lengths)])
 
     return F.arrow_udf(decode_batch, "binary")(ids)
 
 
+def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """Return a text's ``token_ids`` and the bytes they are ``decoded`` to, from one Python pass."""
+    shared = SparkSession.active().sparkContext.broadcast(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = Encoder.shared(shared.value).encode(texts)
+        return struct_of(token_ids=ids, decoded=shared.value.spell(ids))
+
+    returns = "token_ids array<int>, decoded binary"
+    return over_texts(there_and_back, returns, text, slice_bytes=_SLICE_BYTES)
+
+
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Return ``doc_id, token_ids, n_tokens`` for every row, as :func:`encode` defines the ids."""
     encoded = docs.select("doc_id", encode("text", vocabulary).alias("token_ids"))

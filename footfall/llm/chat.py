@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Ragged, offsets_of, ranges, utf8_bytes
-from footfall.llm.batches import as_text, slices, struct_of
-from footfall.session import share_package
+from footfall.llm.batches import as_text, prepare_workers, slices, struct_of
 
 _SLICE_BYTES = 1 << 20
 _LAST_SECTION = 2**63 - 1
@@ -152,7 +151,7 @@ def format_chats(
     ordered by role and then by text, and repeated rows all stay. Rows with a null ``conv_id`` form
     one conversation. Other columns are ignored, and no rows give no rows.
     """
-    share_package(turns.sparkSession)
+    prepare_workers(turns.sparkSession)
     rows = turns.select(
         "conv_id",
         F.col("turn").cast("bigint").alias("turn"),

@@ -63,12 +63,14 @@ def duplicate_classes(spark: SparkSession, corpus: str) -> DataFrame:
 def byte_bpe_round_trips(spark: SparkSession, corpus: str) -> DataFrame:
     """Every document's token count, with digests of its token ids and of what they decode to."""
     vocabulary = byte_bpe.Vocabulary.read(tokenizer_file(BYTE_BPE_RANKS))
-    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return byte_bpe.encode_documents(read_spread(spark, corpus, "documents"), vocabulary).select(
+    trip = byte_bpe.round_trip("text", vocabulary).alias("trip")
+    trips = read_spread(spark, corpus, "documents").select("doc_id", trip)
+    ids = F.array_join(F.col("trip.token_ids").cast("array<string>"), " ")
+    return trips.select(
         "doc_id",
-        "n_tokens",
+        F.size("trip.token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -28,8 +28,8 @@ ODD_TEXTS = [
 
 
 def prose(seed, words: int = 80, language: str = "north") -> str:
-    chance = random.Random(f"{seed} {language}")
-    made = ("".join(chance.choices(SYLLABLES[language], k=chance.randint(1, 4))) for _ in range(words))
+    chance, syllables = random.Random(f"{seed} {language}"), SYLLABLES[language]
+    made = ("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
     return " ".join(word + chance.choice(["", "", "", "", ",", "."]) for word in made)
 
 

@@ -1,4 +1,5 @@
 import sys
+from hashlib import sha256
 
 import pytest
 import regex
@@ -6,7 +7,7 @@ import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
 
-from footfall.llm import byte_bpe
+from footfall.llm import byte_bpe, queries
 from footfall.llm.corpus import tokenizer_file
 from tests.llm.samples import ODD_TEXTS, SYLLABLES, documents, in_order, prose, strings, table
 
@@ -57,6 +58,15 @@ def test_documents_are_encoded_exactly_and_decode_to_their_bytes(spark, vocabula
         assert (row.n_tokens, row.decoded) == (len(row.token_ids), (text or "").encode())
 
 
+def test_the_query_digests_the_ids_and_what_they_decode_to(spark, vocabulary, tmp_path):
+    documents(spark, ODD_TEXTS).write.parquet(f"{tmp_path}/documents.parquet")
+    found = in_order(queries.byte_bpe_round_trips(spark, str(tmp_path)))
+    library = library_encoder(vocabulary)
+    for text, row in zip((text or "" for text in ODD_TEXTS), found, strict=True):
+        digested = " ".join(map(str, library(text))), text
+        assert row[2:] == tuple(sha256(each.encode()).hexdigest() for each in digested)
+
+
 def test_ids_that_spell_nothing_decode_to_null(spark, vocabulary):
     lists = table(spark, "ids array<int>", zip([None, [], [0, None], [0, 99_999], [-1], [0]]))
     found = [row[0] for row in lists.select(byte_bpe.decode("ids", vocabulary)).collect()]

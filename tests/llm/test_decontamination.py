@@ -17,7 +17,8 @@ def fewest_edits(passage, text):
     for done, wanted in enumerate(passage, 1):
         following = [done]
         for at, char in enumerate(text):
-            following.append(min(costs[at] + (char != wanted), costs[at + 1] + 1, following[-1] + 1))
+            with_gap = min(costs[at + 1], following[-1]) + 1
+            following.append(min(costs[at] + (char != wanted), with_gap))
         costs = following
     return min(costs)
 

@@ -23,7 +23,10 @@ def winnow_slowly(text, gram, window):
     return [(hashes[at], kept[at][0]) for at in sorted(chosen)]
 
 
-@given(st.lists(st.text("abB é\n😀", max_size=40), max_size=6), st.integers(1, 6), st.integers(1, 9))
+few_letters = st.text("abB é\n😀", max_size=40)
+
+
+@given(st.lists(few_letters, max_size=6), st.integers(1, 6), st.integers(1, 9))
 def test_keeps_the_rightmost_minimum_of_every_window(texts, gram, window):
     for text, found in zip(texts, fingerprints.winnow(strings(texts), gram, window).to_pylist()):
         unsigned = [value % 2**64 for value in found["hashes"]]

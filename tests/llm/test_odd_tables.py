@@ -15,8 +15,8 @@ from footfall.llm import (
 from tests.llm.samples import in_order, prose, table
 
 ITEM = prose("item", 10)
-CLASHING = """score language rejected verdict label counts hashes fingerprint token_ids n_tokens words
-bigrams known fits matches item_id edits end""".split()
+CLASHING = """score language rejected verdict label counts hashes fingerprint token_ids n_tokens
+words bigrams known fits matches item_id edits end""".split()
 
 
 @pytest.fixture(scope="module")

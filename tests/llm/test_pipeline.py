@@ -1,3 +1,5 @@
+"""The pipeline and the classifier queries. The small corpus is made up for the tests."""
+
 import zlib
 
 import pytest
@@ -22,8 +24,9 @@ LEAVING = {
 @pytest.fixture(scope="module")
 def corpus(spark, tmp_path_factory):
     texts = CLEAN | {doc_id: text for group in LEAVING.values() for doc_id, text in group.items()}
+    unknown = LEAVING["language_id"]
     docs = [
-        (doc_id, text, None if doc_id in LEAVING["language_id"] else "north", "web", len(text or ""))
+        (doc_id, text, None if doc_id in unknown else "north", "web", len(text or ""))
         for doc_id, text in [*texts.items(), (2, CLEAN[2])]
     ]
     labels = [*((doc_id, 1) for doc_id in CLEAN), *((doc_id, 0) for doc_id in LEAVING["quality"])]
