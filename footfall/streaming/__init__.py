@@ -6,8 +6,8 @@ resumes where it stopped. The outputs belong to that checkpoint: a new one needs
 
 ``lateness`` is how many seconds an event may lag behind the newest one and still count in full.
 Later rows are logged, and stored with the unusable ones in the ``quarantine`` or the ``rejects``,
-which by default lie in the checkpoint. Their reason is ``too_late`` if they counted for nothing, and
-``partly_late`` if some of the results that they belong to were already out.
+which by default lie in the checkpoint. Their reason is ``too_late`` if they counted for nothing,
+and ``partly_late`` if some of the results that they belong to were already out.
 
 ``max_files`` limits the files that one micro-batch takes.
 """

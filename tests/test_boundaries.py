@@ -30,8 +30,8 @@ def test_only_items_that_gained_on_the_hour_before_are_trending(spark):
 
 def test_one_missed_window_ends_a_streak(spark):
     rows = [(300, 2, 7, 5), (600, 1, 7, 4), (1200, 3, 7, 9), (900, 1, 8, 1)]
-    ranking = table(spark, "window_end timestamp, rank int, item_id bigint, view_count bigint", rows)
-    assert plain(items.streaks(ranking)) == [
+    columns = "window_end timestamp, rank int, item_id bigint, view_count bigint"
+    assert plain(items.streaks(table(spark, columns, rows))) == [
         (7, 300, 600, 2, 1, 5),
         (7, 1200, 1200, 1, 3, 9),
         (8, 900, 900, 1, 1, 1),
@@ -107,7 +107,8 @@ def test_a_takeover_needs_an_unbroken_run_and_a_success_within_a_minute(spark):
 def test_a_login_explains_requests_for_less_than_a_day(spark):
     rows = [(1, "a", "success", 0), (2, "a", "success", 5), (2, "a", "success", 5)]
     rows += [(3, "a", "error", 6), (4, "unknown", "success", 0)]
-    seen = [("a", "-", t) for t in (0, DAY - 1, DAY, DAY + 5)] + [("unknown", "-", 1), ("a", "9", 1)]
+    seen = [("a", "-", t) for t in (0, DAY - 1, DAY, DAY + 5)]
+    seen += [("unknown", "-", 1), ("a", "9", 1)]
     requests = events(spark, "ip string, user_id string", seen)
     credited = logins.attribute_requests(requests, attempts(spark, rows))
     found = plain(credited, "seq", "user_id", "accounts")
