@@ -12,6 +12,9 @@ from footfall.operators.graphs import connected_components
 from footfall.session import share_package
 
 _BATCHES_AT_ONCE = 100
+# While the draws stay the same, a group's smallest name goes on winning, so a star of copies is
+# gone after two passes. New draws now and then keep long chains shrinking.
+_PASSES_PER_DRAW = 4
 
 
 def roots_of(node_count: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -24,7 +27,7 @@ def roots_of(node_count: int, sources: np.ndarray, targets: np.ndarray) -> np.nd
     return roots
 
 
-def _local_offers(links: DataFrame, seed: int) -> DataFrame:
+def _local_offers(links: DataFrame, iteration: int) -> DataFrame:
     """Offer each node the name with the smallest draw that a bounded run of links leads to."""
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,7 +38,7 @@ def _local_offers(links: DataFrame, seed: int) -> DataFrame:
             nodes = ends[draws.indices]
             yield pa.record_batch([nodes, nodes[roots], draws.values[roots]], columns)
 
-    columns = ["node", "offer", "draw"]
+    columns, seed = ["node", "offer", "draw"], iteration // _PASSES_PER_DRAW
     share_package(links.sparkSession)
     return links.mapInArrow(offer, ", ".join(f"{name} bigint" for name in columns))
 

@@ -125,9 +125,8 @@ def _classes(docs: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
     nodes = materialize(nodes, folder)
 
     members = _bucket_members(nodes, folder)
-    candidates = materialize(members.select("node").distinct(), folder)
-    texts = with_ids(docs, candidates).select(F.col("doc_id").alias("node"), "text")
-    texts = materialize(texts, folder)
+    candidates = with_ids(docs, members.select("node").distinct())
+    texts = materialize(candidates.toDF("node", "text"), folder)
     labels = components(_pivot_links(members, texts, similarity), folder)
     labels = _join_remaining(members, texts, labels, similarity, folder)
 
@@ -181,8 +180,7 @@ def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _mixed_buckets(members: DataFrame, folder: str) -> DataFrame:
-    """Keep the members of buckets that span several components, with figures about the bucket."""
-    members = materialize(members.select("bucket", "node", "size", "component"), folder)
+    """Describe the buckets whose members span several components."""
     groups = members.groupBy("bucket", "component").agg(
         F.count("*").alias("count"), F.min("size").alias("size")
     )
@@ -192,24 +190,26 @@ def _mixed_buckets(members: DataFrame, folder: str) -> DataFrame:
         F.max_by("component", "count").alias("majority"),
         F.min("size").alias("least_size"),
     )
-    mixed = materialize(buckets.where("outsiders > 0"), folder)
-    return materialize(members.join(mixed, "bucket"), folder)
+    return materialize(buckets.where("outsiders > 0"), folder)
 
 
 def _join_remaining(
     members: DataFrame, texts: DataFrame, labels: DataFrame, similarity: Similarity, folder: str
 ) -> DataFrame:
     """Merge the components that are linked by two members of a bucket other than its pivot."""
-    others = _labelled(members.where("members > 2 AND node != pivot"), labels)
-    doubtful = _mixed_buckets(others, folder)
-    if not doubtful.isEmpty():
-        doubtful = _mixed_buckets(_able_to_match(doubtful, texts, similarity, folder), folder)
-    if doubtful.isEmpty():
+    others = members.where("members > 2 AND node != pivot").select("bucket", "node", "size")
+    others = materialize(_labelled(others, labels), folder)
+    mixed = _mixed_buckets(others, folder)
+    if not mixed.isEmpty():
+        able = _able_to_match(others.join(mixed, "bucket"), texts, similarity, folder)
+        others = materialize(able.select(*others.columns), folder)
+        mixed = _mixed_buckets(others, folder)
+    if mixed.isEmpty():
         return labels
-    merged = components(_tile_links(doubtful, texts, similarity), folder)
+    merged = components(_tile_links(others.join(mixed, "bucket"), texts, similarity), folder)
     by_component = labels.selectExpr("node AS member", "component AS node")
     relabelled = _labelled(by_component, merged).selectExpr("member AS node", "component")
-    return materialize(relabelled.union(merged).distinct(), folder)
+    return relabelled.union(merged.join(labels, "node", "left_anti"))
 
 
 def _able_to_match(
