@@ -141,13 +141,14 @@ def scratch_tables(spark: SparkSession) -> Iterator[None]:
 
 
 def keeps_only_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a function of a DataFrame store its result and clear away its intermediate tables."""
+    """Make a function store the DataFrame it returns and clear away its intermediate tables."""
 
     @wraps(compute)
-    def stored(rows: DataFrame, *arguments, **options) -> DataFrame:
-        lasting = _scratch_folder.get() or work_folder(rows.sparkSession)
-        with scratch_tables(rows.sparkSession):
-            return materialize(compute(rows, *arguments, **options), lasting)
+    def stored(*arguments, **options) -> DataFrame:
+        spark = SparkSession.active()
+        lasting = _scratch_folder.get() or work_folder(spark)
+        with scratch_tables(spark):
+            return materialize(compute(*arguments, **options), lasting)
 
     return stored
 

@@ -16,6 +16,7 @@ from footfall.operators.skew import lookup
 from footfall.operators.timeline import Timeline, lowest
 from footfall.sinks.topic import publish
 from footfall.sources.topic import read_topic
+from footfall.sources.validation import InvalidInput
 from footfall.storage import materialize
 from footfall.streaming.event_time import hold, watermarked, with_heartbeats
 from footfall.streaming.feeds import order_records, record_feed
@@ -125,7 +126,13 @@ def order_notices(
     held = hold(waiting, plus_seconds("ts", deadline + 1), feed.evidence)
 
     def notify(step: Step) -> DataFrame | None:
-        if step.batch_id and step.rows.where("count IS NULL").isEmpty():
+        arrivals, goes_back = step.rows.selectExpr(
+            "count_if(count IS NULL)",
+            "min(if(count IS NULL, seq, NULL)) < max(if(is_new, NULL, seq))",
+        ).first()
+        if goes_back:
+            raise InvalidInput(f"batch {step.batch_id} is out of seq order")
+        if step.batch_id and not arrivals:
             return None
         steps = materialize(_with_moment_passed(step, lateness, deadline))
         notices = materialize(_released_notices(steps, deadline))

@@ -195,3 +195,11 @@ def test_a_crawler_and_a_sprayer_stand_out(spark):
     assert {ip for _, ip, _ in ranked[:2]} == {"crawler", "sprayer"}
     scores = [score for _, _, score in ranked]
     assert scores == sorted(scores, reverse=True)
+
+
+def test_addresses_found_hostile_score_above_the_ordinary_ones(feeds):
+    scores = anomalies.rank_clients(anomalies.client_traits(feeds.requests(), feeds.logins()))
+    verdicts = pd.read_parquet(feeds.path("address_reviews")).merge(scores.toPandas(), on="ip")
+    hostile = verdicts.score[verdicts.verdict.isin(["sprayer", "crawler"])].to_numpy()
+    ordinary = verdicts.score[verdicts.verdict == "ordinary"].to_numpy()
+    assert (hostile[:, None] > ordinary).mean() > 0.8
