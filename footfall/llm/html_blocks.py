@@ -172,7 +172,7 @@ class Page(HTMLParser):
             density = linked / sum(size for size, _ in sizes)
             self.blocks.append(Block(" ".join(words), len(words), density, element))
 
-    def _survey(self) -> None:
+    def _settle_parts(self) -> None:
         """Settle which elements are furniture, and the ``group`` and ``column`` each lies in.
 
         A name such as "has-sidebar" is not believed on an element that holds a titled article, or
@@ -246,7 +246,7 @@ class Page(HTMLParser):
 
         ``in_body`` is 1 inside the page's body, -1 outside it, and 0 on a page without such parts.
         """
-        self._survey()
+        self._settle_parts()
         prose = [block for block in self.blocks if not block.element.furniture]
         headline = self._headline()
         body = self._body(prose, headline)
