@@ -428,7 +428,7 @@ def test_item_totals_survive_a_batch_that_is_run_twice(build, inbox, monkeypatch
 
 
 def test_the_provisional_ranking_is_revised_until_its_window_closes(build, inbox):
-    job = build(items.early_hot_items, "output", "quarantine", size=300, top=1)
+    job = build(items.early_hot_items, "output", "quarantine", size=300, top=1, lateness=0)
     batches = [[(0, 7, 10), (1, 7, 11), (2, 8, 12)], [(2, 8, 12), (3, 8, 20), (4, 8, 21)]]
     for views in [*batches, [(5, 9, 300)]]:
         add_records(inbox, TOPIC_RECORDS, [record(at, f"1,{i},1,pv,{t}") for at, i, t in views])
