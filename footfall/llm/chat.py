@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from footfall.llm.arrays import Ragged, offsets_of, ranges, utf8_bytes
 from footfall.llm.batches import as_text, prepare_workers, slices, struct_of
 
+TURNS_PER_ROW = 1024
+
 _SLICE_BYTES = 1 << 20
 _LAST_SECTION = 2**63 - 1
 _CONTENT = 3
@@ -136,7 +138,7 @@ def _whole_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def format_chats(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_row: int = 1024
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_row: int = TURNS_PER_ROW
 ) -> DataFrame:
     """Format rows of ``conv_id, turn, role, text`` as training text.
 
