@@ -7,6 +7,7 @@ applied to them.
 
 import logging
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -179,15 +180,18 @@ def _each_batch(
             ).first()
             check_files(spark, notices)
             own = rows.where(for_work).drop("_for_work", "_arrival", "_reason")
-            with input_size(spark, size):
-                also_late = work(Step(own, size, batch_id, before, now))
-
             evidence = (arrival[name].alias(name) for name in feed.evidence)
             aside = rows.where(reason.isNotNull()).select(*evidence, reason.alias("reject_reason"))
-            if also_late is not None:
-                late_count += also_late.count()
-                aside = aside.union(also_late.select(*feed.evidence, F.lit(TOO_LATE)))
-            feed.set_aside(aside if aside_count or late_count or not batch_id else None, batch_id)
+            # The first batch writes even nothing, so that the table is there for its readers.
+            worth_storing = aside_count or batch_id == 0
+            with input_size(spark, size), ThreadPoolExecutor(1) as helper:
+                storing = helper.submit(feed.set_aside, aside if worth_storing else None, batch_id)
+                also_late = work(Step(own, size, batch_id, before, now))
+                storing.result()
+            if also_late is not None and (more := also_late.count()):
+                late_count += more
+                also_late = also_late.select(*feed.evidence, F.lit(TOO_LATE))
+                feed.set_aside(aside.union(also_late), batch_id)
             if late_count:
                 _log.warning("%d rows came late and were set aside with a reason", late_count)
 
