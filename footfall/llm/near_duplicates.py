@@ -27,7 +27,7 @@ from footfall.llm.arrays import Ragged, mix, offsets_of, span_hashes
 from footfall.llm.batches import as_text, over_texts, slices, struct_of
 from footfall.llm.components import components, roots_of
 from footfall.llm.selection import with_ids, without_ids
-from footfall.operators.skew import find_hot_keys, salted_join
+from footfall.operators.skew import broadcast_if_small, find_hot_keys, input_size, salted_join
 from footfall.storage import materialize, temporary_folder
 
 _BAG = ["digest_high", "digest_low", "size"]
@@ -127,7 +127,7 @@ def _classes(docs: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
     members = _bucket_members(nodes, folder)
     candidates = with_ids(docs, members.select("node").distinct())
     texts = materialize(candidates.toDF("node", "text"), folder)
-    labels = components(_pivot_links(members, texts, similarity), folder)
+    labels = components(_pivot_links(members, texts, similarity, folder), folder)
     labels = _join_remaining(members, texts, labels, similarity, folder)
 
     names = materialize(labels.groupBy("component").agg(F.min("node").alias("name")), folder)
@@ -155,7 +155,9 @@ def _bucket_members(nodes: DataFrame, folder: str) -> DataFrame:
     return materialize(members.join(shared, "bucket"), folder)
 
 
-def _pivot_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _pivot_links(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, folder: str
+) -> DataFrame:
     """Link the members of each bucket to its pivot, where their texts bear that out."""
     smaller, larger = F.col("pivot_size"), F.col("size")
     pairs = (
@@ -163,12 +165,13 @@ def _pivot_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -
         .where(similarity.is_enough(smaller, smaller, larger))
         .select("node", "pivot")
     )
-    both = salted_join(
-        pairs.distinct().join(texts, "node"),
-        texts.toDF("pivot", "pivot_text"),
-        ["pivot"],
-        find_hot_keys(pairs, ["pivot"]),
-    )
+    most_pairs = pairs.count()
+    with input_size(pairs.sparkSession, most_pairs):
+        hot_pivots = find_hot_keys(pairs, ["pivot"])
+    wanted = broadcast_if_small(pairs.distinct(), most_pairs)
+    pivots = broadcast_if_small(pairs.select("pivot").distinct(), most_pairs)
+    pivot_texts = materialize(texts.toDF("pivot", "pivot_text").join(pivots, "pivot"), folder)
+    both = salted_join(texts.join(wanted, "node"), pivot_texts, ["pivot"], hot_pivots)
     similar = over_texts(similarity.verify, "boolean", "text", "pivot_text")
     return both.where(similar).selectExpr("node AS source", "pivot AS target")
 
@@ -179,8 +182,9 @@ def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _mixed_buckets(members: DataFrame, folder: str) -> DataFrame:
-    """Describe the buckets whose members span several components."""
+def _in_mixed_buckets(members: DataFrame, folder: str) -> tuple[DataFrame, int]:
+    """Return and count the members of buckets with several components, with bucket figures."""
+    members = materialize(members.select("bucket", "node", "size", "component"), folder)
     groups = members.groupBy("bucket", "component").agg(
         F.count("*").alias("count"), F.min("size").alias("size")
     )
@@ -190,36 +194,36 @@ def _mixed_buckets(members: DataFrame, folder: str) -> DataFrame:
         F.max_by("component", "count").alias("majority"),
         F.min("size").alias("least_size"),
     )
-    return materialize(buckets.where("outsiders > 0"), folder)
+    mixed = materialize(buckets.where("outsiders > 0"), folder)
+    return members.join(mixed, "bucket"), mixed.agg(F.sum("members")).first()[0] or 0
 
 
 def _join_remaining(
     members: DataFrame, texts: DataFrame, labels: DataFrame, similarity: Similarity, folder: str
 ) -> DataFrame:
     """Merge the components that are linked by two members of a bucket other than its pivot."""
-    others = members.where("members > 2 AND node != pivot").select("bucket", "node", "size")
-    others = materialize(_labelled(others, labels), folder)
-    mixed = _mixed_buckets(others, folder)
-    if not mixed.isEmpty():
-        able = _able_to_match(others.join(mixed, "bucket"), texts, similarity, folder)
-        others = materialize(able.select(*others.columns), folder)
-        mixed = _mixed_buckets(others, folder)
-    if mixed.isEmpty():
+    others = _labelled(members.where("members > 2 AND node != pivot"), labels)
+    doubtful, count = _in_mixed_buckets(others, folder)
+    if count:
+        nodes = broadcast_if_small(doubtful.select("node", "component").distinct(), count)
+        able = _able_to_match(doubtful, texts.join(nodes, "node"), similarity, folder)
+        doubtful, count = _in_mixed_buckets(able, folder)
+    if not count:
         return labels
-    merged = components(_tile_links(others.join(mixed, "bucket"), texts, similarity), folder)
+    with_texts = texts.join(broadcast_if_small(doubtful, count), "node")
+    merged = components(_tile_links(with_texts, similarity), folder)
     by_component = labels.selectExpr("node AS member", "component AS node")
     relabelled = _labelled(by_component, merged).selectExpr("member AS node", "component")
     return relabelled.union(merged.join(labels, "node", "left_anti"))
 
 
 def _able_to_match(
-    members: DataFrame, texts: DataFrame, similarity: Similarity, folder: str
+    members: DataFrame, nodes: DataFrame, similarity: Similarity, folder: str
 ) -> DataFrame:
     """Drop the members that share too few shingles with all other components together."""
     shingles = over_texts(
         lambda part: _signed(similarity.elements(part)).to_arrow(), "array<bigint>", "text"
     )
-    nodes = members.select("node", "component").distinct().join(texts, "node")
     sets = materialize(nodes.select("node", "component", shingles.alias("elements")), folder)
     elements = sets.select("node", "component", F.explode("elements").alias("element"))
     spread = elements.groupBy("element").agg((F.min("component") < F.max("component")).alias("far"))
@@ -236,7 +240,7 @@ def _signed(sets: Ragged) -> Ragged:
     return Ragged(sets.values.view(np.int64), sets.offsets)
 
 
-def _tile_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _tile_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare those outside a bucket's largest component with all its members, tile by tile."""
 
     def tile(row: Column, column: Column, on_left: bool) -> Column:
@@ -248,8 +252,8 @@ def _tile_links(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
     down = F.transform(F.sequence(F.lit(0), rows - 1), lambda at: tile(at, own_column, False))
     tiles = F.when(F.col("component") == F.col("majority"), down).otherwise(F.concat(across, down))
     return (
-        members.join(texts, "node")
-        .select("bucket", "component", "size", as_text("text").alias("text"), F.inline(tiles))
+        members.withColumn("text", as_text("text"))
+        .select("bucket", "component", "size", "text", F.inline(tiles))
         .groupBy("bucket", "row", "column")
         .applyInArrow(lambda part: _link_tile(part, similarity), "source bigint, target bigint")
     )
