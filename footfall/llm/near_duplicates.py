@@ -2,8 +2,9 @@
 
 1. One pass over the texts gives every document a digest of its bag of shingles, and one bucket for
    each band of its BagMinHash signature. Documents with equal bags go on as a single node.
-2. The members of a bucket are verified against its smallest member, the pivot. However large a
-   group of copies is, that takes one comparison per member and band at most.
+2. The members of a bucket are verified against its smallest member, the pivot. That may be a mere
+   fragment, so in a crowded bucket they are also verified against a member drawn at random. However
+   large a group of copies is, this takes two comparisons per member and band at most.
 3. A bucket may still hold members that match each other but not the pivot. A member can only have
    such a partner if enough of its shingles occur in other classes. Counting those rules out the
    documents that merely share a passage.
@@ -32,6 +33,7 @@ from footfall.storage import materialize, temporary_folder
 
 _BAG = ["digest_high", "digest_low", "size"]
 _ROUNDING_ERROR = 1e-12
+_CROWDED_BUCKET = 32
 _TILE_COLUMNS = 4096
 
 
@@ -141,7 +143,7 @@ def _classes(docs: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame, folder: str) -> DataFrame:
-    """List the members of all buckets that have several, each with its bucket's pivot."""
+    """List the members of all buckets that have several, each with its bucket's pivots."""
     members = nodes.dropna(subset="node").select("node", "size", F.explode("buckets"))
     members = members.toDF("node", "size", "bucket")
     # The same node wins a tie in every bucket, so that few distinct pairs arise.
@@ -150,6 +152,8 @@ def _bucket_members(nodes: DataFrame, folder: str) -> DataFrame:
         F.count("*").alias("members"),
         F.min_by("node", smallness).alias("pivot"),
         F.min("size").alias("pivot_size"),
+        F.min_by("node", F.xxhash64("node")).alias("drawn"),
+        F.min_by("size", F.xxhash64("node")).alias("drawn_size"),
     )
     shared = materialize(buckets.where("members > 1"), folder)
     return materialize(members.join(shared, "bucket"), folder)
@@ -158,10 +162,13 @@ def _bucket_members(nodes: DataFrame, folder: str) -> DataFrame:
 def _pivot_links(
     members: DataFrame, texts: DataFrame, similarity: Similarity, folder: str
 ) -> DataFrame:
-    """Link the members of each bucket to its pivot, where their texts bear that out."""
-    smaller, larger = F.col("pivot_size"), F.col("size")
+    """Link the members of each bucket to its pivots, where their texts bear that out."""
+    smaller, larger = F.least("size", "pivot_size"), F.greatest("size", "pivot_size")
+    crowded = members.where(F.col("members") >= _CROWDED_BUCKET)
     pairs = (
-        members.where("node != pivot")
+        members.select("node", "size", "pivot", "pivot_size")
+        .union(crowded.select("node", "size", "drawn", "drawn_size"))
+        .where("node != pivot")
         .where(similarity.is_enough(smaller, smaller, larger))
         .select("node", "pivot")
     )

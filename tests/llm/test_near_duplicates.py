@@ -85,6 +85,18 @@ def test_a_shared_passage_and_a_large_group_need_no_tiles(spark, monkeypatch):
     assert [row.class_id for row in found] == [*range(300)] + [300] * 300
 
 
+def test_a_fragment_as_pivot_does_not_send_its_group_to_tiles(spark, monkeypatch):
+    monkeypatch.delattr(near_duplicates, "_tile_links")
+    copied, similarity = prose("copied", 300), Similarity(bands=1, band_slots=1)
+    fragments = [" ".join(copied.split()[part]) for part in (slice(200), slice(100, None))]
+    texts = [f"{copied} {at}" for at in range(100)]
+    buckets = similarity.sketch(strings([*fragments, *texts])).field("buckets").to_pylist()
+    texts = [text for text, bucket in zip(texts, buckets[2:]) if bucket == buckets[2]]
+    docs = documents(spark, [fragments[buckets.index(buckets[2])], *texts])
+    found = in_order(near_duplicate_classes(docs, similarity))
+    assert [row.class_id for row in found] == [0] + [1] * len(texts)
+
+
 def test_the_threshold_counts_and_odd_ids_are_defined(spark):
     words = [f"w{at}" for at in range(14)]
     rows = [
