@@ -16,7 +16,7 @@ from array import array
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import repeat
+from itertools import islice, repeat
 from operator import concat
 
 import ahocorasick
@@ -35,8 +35,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The bytes that a white-space character can begin with in UTF-8.
 _MAY_BE_BLANK = np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
-_SLICE_BYTES = 4 << 20
-_MEMO_ENTRIES = 600_000
+_SLICE_BYTES = 2 << 20
+_MEMO_ENTRIES = 170_000
 _LONGEST_MEMO_KEY = 64
 _NO_MERGE = sys.maxsize
 
@@ -73,7 +73,10 @@ class Vocabulary:
 
 
 class _Memo(dict):
-    """Remembers a function's results for short keys, and starts afresh when it is full."""
+    """Remembers a function's results for short keys.
+
+    When it is full it forgets the newer half, since the frequent keys were met early.
+    """
 
     def __init__(self, compute: Callable) -> None:
         self._compute = compute
@@ -81,7 +84,9 @@ class _Memo(dict):
     def __missing__(self, key):
         value = self._compute(key)
         if len(self) >= _MEMO_ENTRIES:
+            older = list(islice(self.items(), _MEMO_ENTRIES // 2))
             self.clear()
+            self.update(older)
         if len(key) <= _LONGEST_MEMO_KEY:
             self[key] = value
         return value
@@ -97,7 +102,8 @@ class Encoder:
         self._split = regex.compile(vocabulary.pattern).findall
         self._ranks = {token.decode("latin-1"): rank for token, rank in vocabulary.ranks.items()}
         self._automaton = ahocorasick.Automaton()
-        for token in self._ranks:
+        # Single bytes match anywhere and need no search. One is added so that it is never empty.
+        for token in ("\0", *(token for token in self._ranks if len(token) > 1)):
             self._automaton.add_word(token, (len(token) - 1, token))
         self._automaton.make_automaton()
         self._shorter = _Memo(self._longest_proper_prefix)
@@ -138,7 +144,7 @@ class Encoder:
         return array("i", map(self._ranks.__getitem__, tokens)).tobytes()
 
     def _backtrack(self, data: str) -> list[str]:
-        longest = [""] * (len(data) + 1)
+        longest = [*data, ""]
         for last, (reach, token) in self._automaton.iter(data):
             longest[last - reach] = token
         tokens, dead_ends = [], set()

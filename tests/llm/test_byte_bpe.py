@@ -47,6 +47,12 @@ def test_backtracking_is_exact_for_any_ranks_and_pattern(tokens, text):
     assert found.to_pylist() == [library_encoder(vocabulary)(text)]
 
 
+def test_full_memos_change_nothing(vocabulary, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "_MEMO_ENTRIES", 10)
+    found = byte_bpe.Encoder(vocabulary).encode(strings([prose(1, 500)]))
+    assert found.to_pylist() == [library_encoder(vocabulary)(prose(1, 500))]
+
+
 def test_documents_are_encoded_exactly_and_decode_to_their_bytes(spark, vocabulary):
     texts = [*ODD_TEXTS, "<|endoftext|>", "=" * 5000, "ab" * 10_000]
     texts += [prose(seed, 50, name) for seed in range(20) for name in SYLLABLES]
