@@ -1,12 +1,12 @@
 """Finding passages of benchmark items in documents, also where they were slightly edited.
 
-Case, punctuation and spacing are ignored. Items are cut into overlapping passages. By the q-gram
-lemma, a text that holds a passage of ``m`` characters within ``k`` edits shares at least
+Case, punctuation and spacing are ignored. A passage is any stretch of an item of a set length. By
+the q-gram lemma, a text that holds a passage of ``m`` characters within ``k`` edits shares at least
 ``m + 1 - q * (k + 1)`` of its q-grams, all within ``k + 1`` neighbouring diagonals. So the shared
-q-grams are counted in overlapping bands of diagonals, and only the bands that reach this bound are
-aligned. The filter loses no match (Rasmussen, Stoye and Myers, 2006).
+q-grams are counted along overlapping bands of diagonals, and only the regions that reach this bound
+are aligned. The filter loses no match (Rasmussen, Stoye and Myers, 2006).
 
-The passages are counted and then broadcast in shards of bounded size. Each shard takes one pass
+The benchmark is measured and then broadcast in shards of bounded size. Each shard takes one pass
 over the documents, whose texts are not shuffled for the search.
 """
 
@@ -14,6 +14,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,19 +27,22 @@ from footfall.llm.batches import over_texts, struct_of
 from footfall.llm.selection import without_ids
 from footfall.storage import materialize, temporary_folder
 
+CHARS_PER_SHARD = 1_000_000
+
 _SLOTS_PER_GRAM = 16
-_HITS_AT_ONCE = 1 << 21
-_BANDS_AT_ONCE = 1 << 13
+_HITS_AT_ONCE = 1 << 19
+_ALIGNMENTS_AT_ONCE = 1 << 12
+_NO_MATCH = np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
 class LeakRule:
     """What counts as a leak.
 
-    An item is cut into passages of ``passage_chars`` that overlap by half, so any stretch of one
-    and a half passages is noticed. A shorter item is a single passage. One of under ``min_chars``
-    is no evidence of anything and is left out. A passage has leaked if a text holds it with edits
-    to at most ``error_rate`` of its characters, and to fewer than one in every ``gram``.
+    Every stretch of ``passage_chars`` of an item is a passage, wherever it begins. A shorter item
+    is a single passage. One of under ``min_chars`` is no evidence of anything and is left out. A
+    passage has leaked if a text holds it with edits to at most ``error_rate`` of its characters,
+    and to fewer than one in every ``gram``.
     """
 
     passage_chars: int = 80
@@ -52,13 +56,18 @@ class LeakRule:
         if not 0 <= self.error_rate < 1:
             raise ValueError("error_rate must be at least 0 and below 1")
 
+    @property
+    def section_chars(self) -> int:
+        """The length of the sections into which a long item is cut for the index."""
+        return 8 * self.passage_chars
+
     def budgets(self, lengths: np.ndarray) -> np.ndarray:
         """Return the edits allowed in passages of the given lengths."""
         by_rate = (lengths * self.error_rate + 1e-9).astype(np.int64)
         return np.minimum(by_rate, lengths // self.gram - 1)
 
-    def passages(self, items: pa.Array) -> pa.Array:
-        """Return the list of each item's passages, in their plain form."""
+    def sections(self, items: pa.Array) -> pa.Array:
+        """Return each item's sections in their plain form. Every passage lies in exactly one."""
         words, _ = arrays.plain_words(items, arrays.SYMBOL)
         texts = (words[row][1:-1].tobytes().decode("utf-32-le") for row in range(len(words)))
         return pa.array(map(self._cut, texts), pa.list_(pa.string()))
@@ -66,29 +75,51 @@ class LeakRule:
     def _cut(self, text: str) -> list[str]:
         if len(text) < self.min_chars:
             return []
-        last = max(len(text) - self.passage_chars, 0)
-        starts = [*range(0, last, self.passage_chars // 2), last]
-        return [text[start : start + self.passage_chars] for start in starts]
+        overlap = self.passage_chars - 1
+        starts = range(0, max(len(text) - overlap, 1), self.section_chars - overlap)
+        return [text[start : start + self.section_chars] for start in starts]
+
+
+class _Regions(NamedTuple):
+    """The passages of a section that begin from ``first`` to ``last``, each in a band to search.
+
+    A band goes by its lowest ``diagonal``, which is a place in the text less one in the section.
+    """
+
+    section: np.ndarray
+    diagonal: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+    def take(self, chosen: np.ndarray | slice) -> "_Regions":
+        return _Regions(*(field[chosen] for field in self))
+
+    def passages(self) -> tuple["_Regions", np.ndarray]:
+        """Return a region for every single passage, and the number of the region it came from."""
+        counts = self.last - self.first + 1
+        starts = arrays.ranges(self.first, counts)
+        origins = np.repeat(np.arange(len(counts)), counts)
+        return self.take(origins)._replace(first=starts, last=starts), origins
 
 
 class PassageIndex:
-    """Passages with a hash table of their q-grams. Colliding q-grams only add to the counts."""
+    """Sections with a hash table of their q-grams. Colliding q-grams only add to the counts."""
 
-    def __init__(self, passages: pa.Array, rule: LeakRule) -> None:
-        characters = arrays.code_points(passages)
-        self._gram, self._lengths = rule.gram, characters.lengths
+    def __init__(self, sections: pa.Array, rule: LeakRule) -> None:
+        self._characters = arrays.code_points(sections)
+        self._rule = rule
+        self._lengths = np.minimum(self._characters.lengths, rule.passage_chars)
+        self._last_starts = self._characters.lengths - self._lengths
         self._budgets = rule.budgets(self._lengths)
         self._least_hits = self._lengths + 1 - rule.gram * (self._budgets + 1)
         self._stride = int(self._budgets.max(initial=0)) + 1
-        self._span = rule.passage_chars + 2 * self._stride
-        self._characters = np.zeros((rule.passage_chars, len(passages)), np.uint32)
-        self._characters[arrays.ranges(0, self._lengths), characters.rows()] = characters.values
 
-        grams = self._lengths - rule.gram + 1
+        grams = self._characters.lengths - rule.gram + 1
         self._bits = max(int(grams.sum() * _SLOTS_PER_GRAM).bit_length(), 16)
-        slots = self._slots(characters.values)[arrays.ranges(characters.offsets[:-1], grams)]
+        slots = self._slots(self._characters.values)
+        slots = slots[arrays.ranges(self._characters.offsets[:-1], grams)]
         order = np.argsort(slots)
-        self._passage_of = np.repeat(np.arange(len(passages), dtype=np.int32), grams)[order]
+        self._section_of = np.repeat(np.arange(len(sections), dtype=np.int32), grams)[order]
         self._offset_of = arrays.ranges(0, grams).astype(np.int32)[order]
         used, counts = np.unique_counts(slots)
         self._list_of_slot = np.zeros(1 << self._bits, np.int32)
@@ -96,92 +127,155 @@ class PassageIndex:
         self._list_ends = arrays.offsets_of(counts)
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
-        return (arrays.rolling_hashes(codes, self._gram) >> (64 - self._bits)).view(np.int64)
+        return (arrays.rolling_hashes(codes, self._rule.gram) >> (64 - self._bits)).view(np.int64)
 
     def search(self, texts: pa.Array) -> pa.ListArray:
-        """List for each text every ``passage`` it holds, with its fewest ``edits`` and ``end``."""
+        """List for each text every ``section`` of which it holds a passage.
+
+        ``edits`` and ``end`` are those of the closest match. Of equal ones, the earliest passage of
+        the section wins, and then its first occurrence.
+        """
         words, places = arrays.plain_words(texts, arrays.SYMBOL)
-        # The texts are searched as one, with gaps too wide for any band to see both sides.
-        gap = 3 * self._stride
+        # The texts are searched as one, with gaps so wide that no match comes near their middles.
+        gap = 4 * self._stride
         line = np.insert(words.values, np.repeat(words.offsets, gap), 0)
-        found = [np.zeros((3, 0), np.int64)]
-        for passages, diagonals in self._promising_bands(line):
-            for start in range(0, len(passages), _BANDS_AT_ONCE):
-                part = slice(start, start + _BANDS_AT_ONCE)
-                found.append(self._align(line, passages[part], diagonals[part]))
-        passages, edits, ends = np.hstack(found)
-
-        text_starts = words.offsets + gap * np.arange(1, len(texts) + 2)
-        rows = np.searchsorted(text_starts, ends) - 1
-        order = np.lexsort((ends, edits))
-        _, firsts = np.unique((rows * len(self._lengths) + passages)[order], return_index=True)
+        borders = words.offsets + gap * np.arange(len(texts) + 1) + gap // 2
+        found = [self._closest(line, borders, regions) for regions in self._promising(line)]
+        rows, sections, edits, starts, ends = np.hstack([np.zeros((5, 0), np.int64), *found])
+
+        order = np.lexsort((ends, starts, edits))
+        _, firsts = np.unique((rows * len(self._lengths) + sections)[order], return_index=True)
         best = order[firsts]
         rows = rows[best]
         last = np.minimum(ends[best] - gap * (rows + 1), words.offsets[rows + 1] - 1) - 1
         leaks = struct_of(
-            passage=passages[best],
+            section=sections[best],
             edits=edits[best],
             end=places[last] - places[words.offsets[rows]],
         )
         return arrays.Ragged(leaks, np.searchsorted(rows, np.arange(len(texts) + 1))).to_arrow()
 
-    def _promising_bands(self, line: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Yield the passages and lowest diagonals of the bands with enough shared q-grams.
+    def _promising(self, line: np.ndarray) -> Iterator[_Regions]:
+        """Yield the regions with enough shared q-grams.
 
-        Bands are two strides wide and start at every stride. Repetitive text has very many hits,
-        so they are counted for a stretch of the line at a time, which overlaps the next by a band.
+        Repetitive text has very many hits, so they are counted for a stretch of the line at a time,
+        which overlaps the next by the longest possible match.
         """
         lists = self._list_of_slot.take(self._slots(line))
         places = np.flatnonzero(lists != 0)
         lists = lists.take(places)
         firsts = self._list_ends.take(lists - 1)
         counts = self._list_ends.take(lists) - firsts
-        bands_per_passage = (len(line) + self._span) // self._stride + 1
+        overlap = self._rule.passage_chars + self._stride
         totals, start = arrays.offsets_of(counts), 0
         while start < len(places):
             stop = np.searchsorted(totals[:-1], totals[start] + _HITS_AT_ONCE)
-            part = slice(start, np.searchsorted(places, places[stop - 1] + self._span))
+            part = slice(start, np.searchsorted(places, places[stop - 1] + overlap))
             hits = arrays.ranges(firsts[part], counts[part])
-            diagonals = np.repeat(places[part], counts[part]) - self._offset_of.take(hits)
-            bands = self._passage_of.take(hits) * np.int64(bands_per_passage)
-            bands += (diagonals + self._span) // self._stride
-            bands, shared = np.unique_counts(np.concatenate([bands, bands - 1]))
-            enough = shared >= self._least_hits.take(bands // bands_per_passage)
-            passages, bands = np.divmod(bands[enough], bands_per_passage)
-            yield passages, bands * self._stride - self._span
+            yield self._dense_regions(hits, np.repeat(places[part], counts[part]))
             start = stop
 
-    def _align(self, line: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Return the passage, edits and end of each band that holds a match within the budget.
+    def _dense_regions(self, hits: np.ndarray, places: np.ndarray) -> _Regions:
+        """Find where enough hits of one band lie close enough together to be in one passage.
 
-        ``costs`` has a row per diagonal and a column per band, and advances by one character of
-        the passages at a time.
+        Bands are two strides wide and start at every stride, so each hit counts in two. A cell is a
+        band of a section and an offset in it, numbered so that different bands lie far apart.
         """
-        width = 2 * self._stride
-        texts = line.take(np.arange(self._span)[:, None] + diagonals, mode="clip")
-        lengths, ramp = self._lengths[passages], np.arange(width, dtype=np.int32)[:, None]
-        costs = np.zeros((width, len(passages)), np.int32)
+        rule, offsets = self._rule, self._offset_of.take(hits)
+        room = rule.section_chars + 2 * rule.passage_chars
+        bands_per_section = (places[-1] + room) // self._stride + 1
+        bands = self._section_of.take(hits) * bands_per_section
+        bands += (places - offsets + room) // self._stride
+        cells = bands * room + offsets
+        cells = _sorted_distinct(np.concatenate([cells, cells - room]))
+
+        sections = cells // (bands_per_section * room)
+        closing = np.arange(len(cells)) + self._least_hits.take(sections) - 1
+        extents = np.append(cells, _NO_MATCH).take(closing, mode="clip") - cells
+        slack = self._lengths.take(sections) - rule.gram - extents
+        dense = np.flatnonzero(slack >= 0)
+        bands, offsets = np.divmod(cells[dense], room)
+
+        size = math.ceil(rule.passage_chars / 4)
+        lowest = np.maximum(offsets - slack[dense], 0) // size
+        counts = np.minimum(offsets, self._last_starts[sections[dense]]) // size - lowest + 1
+        regions = np.repeat(bands * room, counts) + arrays.ranges(lowest, counts) * size
+        bands, firsts = np.divmod(_sorted_distinct(regions), room)
+        sections, bands = np.divmod(bands, bands_per_section)
+        lasts = np.minimum(firsts + size - 1, self._last_starts[sections])
+        return _Regions(sections, bands * self._stride - room, firsts, lasts)
+
+    def _closest(self, line: np.ndarray, borders: np.ndarray, regions: _Regions) -> np.ndarray:
+        """Return the text, section, edits, start and end of matches, the closest ones among them.
+
+        A passage needs at least the edits of the part that its whole region has in common. So for
+        each text and section the most hopeful regions are tried first, and then only those that
+        could do as well. Edits and starts are compared as one rank.
+        """
+        least_edits, _ = self._align(line, regions)
+        possible = least_edits <= self._budgets[regions.section]
+        regions = regions.take(possible)
+        bounds = least_edits[possible] * self._rule.section_chars + regions.first
+        rows = np.searchsorted(borders, regions.diagonal + self._stride + regions.last, "right") - 1
+        distinct, pairs = np.unique_inverse(rows * len(self._lengths) + regions.section)
+        hoped, reached = np.full((2, len(distinct)), _NO_MATCH)
+        np.minimum.at(hoped, pairs, bounds)
+
+        def verify(chosen: np.ndarray) -> np.ndarray:
+            passages, origins = regions.take(chosen).passages()
+            edits, ends = self._align(line, passages)
+            within = edits <= self._budgets[passages.section]
+            ranks = edits * self._rule.section_chars + passages.first
+            np.minimum.at(reached, pairs[chosen][origins[within]], ranks[within])
+            found = rows[chosen][origins], passages.section, edits, passages.first, ends
+            return np.array(found)[:, within]
+
+        hopeful = bounds == hoped[pairs]
+        matches = verify(hopeful)
+        return np.hstack([matches, verify(~hopeful & (bounds <= reached[pairs]))])
+
+    def _align(self, line: np.ndarray, regions: _Regions) -> np.ndarray:
+        """Return the fewest edits, and their end, of what all passages of each region share."""
+        found = np.zeros((2, len(regions.section)), np.int64)
+        for start in range(0, len(regions.section), _ALIGNMENTS_AT_ONCE):
+            part = slice(start, start + _ALIGNMENTS_AT_ONCE)
+            found[:, part] = self._align_bands(line, regions.take(part))
+        return found
+
+    def _align_bands(self, line: np.ndarray, regions: _Regions) -> tuple[np.ndarray, np.ndarray]:
+        """``costs`` has a row per diagonal and a column per band, and advances by one character."""
+        width, places = 2 * self._stride, regions.diagonal + regions.last
+        lengths = self._lengths[regions.section] - (regions.last - regions.first)
+        steps = np.arange(lengths.max() + width)[:, None]
+        begins = self._characters.offsets[regions.section] + regions.last
+        wanted = self._characters.values.take(steps[:-width] + begins, mode="clip")
+        texts, ramp = line.take(steps + places, mode="clip"), steps[:width].astype(np.int32)
+        costs = np.zeros((width, len(lengths)), np.int32)
         final = costs.copy()
-        for done, characters in enumerate(self._characters[: lengths.max(), passages]):
+        for done, characters in enumerate(wanted):
             following = costs + (texts[done : done + width] != characters)
             np.minimum(following[:-1], costs[1:] + 1, out=following[:-1])
             costs = np.minimum.accumulate(following - ramp) + ramp
             np.copyto(final, costs, where=lengths == done + 1)
-        edits, ends = final.min(axis=0), diagonals + lengths + final.argmin(axis=0)
-        return np.array([passages, edits, ends])[:, edits <= self._budgets[passages]]
+        return final.min(axis=0), places + lengths + final.argmin(axis=0)
+
+
+def _sorted_distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) != 0]
 
 
 def _shard_leaks(shard: DataFrame, rule: LeakRule) -> Column:
-    """Return the leaks of one shard of the passages in the column ``text``."""
+    """Return the leaks of one shard of the sections in the column ``text``."""
     table = shard.toArrow()
-    index = PassageIndex(table["passage"].combine_chunks(), rule)
+    index = PassageIndex(table["section"].combine_chunks(), rule)
     shared = shard.sparkSession.sparkContext.broadcast((index, table["item_id"].combine_chunks()))
 
     def search(texts: pa.Array) -> pa.ListArray:
         passages, item_ids = shared.value
         found = passages.search(texts)
-        passage, edits, end = pc.list_flatten(found).flatten()
-        leaks = struct_of(item_id=item_ids.take(passage), edits=edits, end=end)
+        section, edits, end = pc.list_flatten(found).flatten()
+        leaks = struct_of(item_id=item_ids.take(section), edits=edits, end=end)
         return pa.ListArray.from_arrays(found.offsets, leaks)
 
     item_id = shard.schema["item_id"].dataType.simpleString()
@@ -189,15 +283,16 @@ def _shard_leaks(shard: DataFrame, rule: LeakRule) -> Column:
     return over_texts(search, returns, "text")
 
 
-def _searches(benchmark: DataFrame, rule: LeakRule, passages_per_shard: int) -> list[Column]:
-    """Return a column of leaks for each shard of the benchmark's distinct passages."""
-    cut = F.explode(over_texts(rule.passages, "array<string>", "text")).alias("passage")
-    distinct = benchmark.select("item_id", cut).groupBy("passage")
+def _searches(benchmark: DataFrame, rule: LeakRule, chars_per_shard: int) -> list[Column]:
+    """Return a column of leaks for each shard of the benchmark's distinct sections."""
+    cut = F.explode(over_texts(rule.sections, "array<string>", "text")).alias("section")
+    distinct = benchmark.select("item_id", cut).groupBy("section")
     with temporary_folder(benchmark.sparkSession) as folder:
-        passages = materialize(distinct.agg(F.min("item_id").alias("item_id")), folder)
-        shards = max(math.ceil(passages.count() / passages_per_shard), 1)
-        shard = F.pmod(F.xxhash64("passage"), F.lit(shards))
-        return [_shard_leaks(passages.where(shard == number), rule) for number in range(shards)]
+        sections = materialize(distinct.agg(F.min("item_id").alias("item_id")), folder)
+        chars = sections.agg(F.sum(F.length("section"))).first()[0] or 1
+        shards = math.ceil(chars / chars_per_shard)
+        shard = F.pmod(F.xxhash64("section"), F.lit(shards))
+        return [_shard_leaks(sections.where(shard == number), rule) for number in range(shards)]
 
 
 def _passage_leaks(docs: DataFrame, searches: list[Column]) -> DataFrame:
@@ -208,30 +303,31 @@ def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     rule: LeakRule = LeakRule(),
-    passages_per_shard: int = 12_000,
+    chars_per_shard: int = CHARS_PER_SHARD,
 ) -> DataFrame:
-    """Return ``doc_id, item_id, edits, end`` for each passage of ``benchmark`` that a row holds.
+    """Return ``doc_id, item_id, edits, end`` for each item of which a row holds a passage.
 
-    ``benchmark`` has an ``item_id`` and a ``text``. ``edits`` is that of the closest occurrence,
-    the first of equal ones, and ``end`` counts the code points of the original text up to its end.
-    A passage of several items, repeated ones included, goes by their smallest id. Null and empty
-    texts match nothing, and neither does an empty table.
+    ``benchmark`` has an ``item_id`` and a ``text``. A long item gives one result row per section.
+    ``edits`` is that of the closest match, and ``end`` counts the code points of the original text
+    up to its end. Of equal matches the item's earliest passage wins, and then its first occurrence.
+    Repeated items go by their smallest id. Null and empty texts match nothing, and neither does an
+    empty table.
     """
-    return _passage_leaks(docs, _searches(benchmark, rule, passages_per_shard))
+    return _passage_leaks(docs, _searches(benchmark, rule, chars_per_shard))
 
 
 def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """Sum up the result of :func:`find_leaks` for every distinct ``doc_id``, null being one.
 
-    Returns ``doc_id, contaminated, n_passages`` and the ``edits``, ``item_id`` and ``end`` of the
+    Returns ``doc_id, contaminated, n_leaks`` and the ``edits``, ``item_id`` and ``end`` of the
     closest match, which are null for a clean document. The smaller item id wins a tie.
     """
     closest = F.when(F.isnotnull("edits"), F.struct("edits", "item_id", "end"))
     return (
         leaks.unionByName(docs.select("doc_id"), allowMissingColumns=True)
         .groupBy("doc_id")
-        .agg(F.count("edits").alias("n_passages"), F.min(closest).alias("closest"))
-        .selectExpr("doc_id", "n_passages > 0 AS contaminated", "n_passages", "closest.*")
+        .agg(F.count("edits").alias("n_leaks"), F.min(closest).alias("closest"))
+        .selectExpr("doc_id", "n_leaks > 0 AS contaminated", "n_leaks", "closest.*")
     )
 
 
@@ -239,14 +335,14 @@ def drop_contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
     rule: LeakRule = LeakRule(),
-    passages_per_shard: int = 12_000,
+    chars_per_shard: int = CHARS_PER_SHARD,
 ) -> DataFrame:
     """Return the rows in which :func:`find_leaks` finds nothing, with all their columns.
 
     Each row is judged by its own text, whatever its id. So that a task never holds more than one
     shard, all but the last are searched beforehand, and their finds are kept as digests of texts.
     """
-    *earlier, last = _searches(benchmark, rule, passages_per_shard)
+    *earlier, last = _searches(benchmark, rule, chars_per_shard)
     if earlier:
         digest = F.xxhash64(docs["text"])
         found = _passage_leaks(docs.select(digest.alias("doc_id"), "text"), earlier)

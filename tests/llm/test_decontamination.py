@@ -10,6 +10,11 @@ from footfall.llm.decontamination import LeakRule, PassageIndex
 from tests.llm.samples import ODD_TEXTS, documents, in_order, prose, strings, table
 
 ITEMS = [prose(f"item {number}", 40) for number in range(6)]
+LONG_ITEMS = st.text("abc", min_size=17, max_size=30)
+
+
+def passages(item, length):
+    return [item[start : start + length] for start in range(max(len(item) - length, 0) + 1)]
 
 
 def fewest_edits(passage, text):
@@ -31,26 +36,54 @@ def benchmark(spark):
 
 @pytest.mark.parametrize("hits_at_once", [5, 1 << 20])
 @given(
-    st.lists(st.text("ab", min_size=6, max_size=16), min_size=1, max_size=4),
-    st.lists(st.text("ab", max_size=5) | st.text("aab", min_size=30, max_size=90), max_size=5),
+    st.lists(st.text("ab", min_size=6, max_size=16) | LONG_ITEMS, min_size=1, max_size=3),
+    st.lists(st.text("ab", max_size=5) | st.text("aab", min_size=30, max_size=90), max_size=4),
     st.sampled_from([0, 0.1, 0.25]),
     st.integers(2, 4),
 )
-def test_the_filter_loses_no_match(hits_at_once, passages, texts, error_rate, gram):
+def test_the_filter_loses_no_match(hits_at_once, items, texts, error_rate, gram):
     rule = LeakRule(passage_chars=16, min_chars=6, error_rate=error_rate, gram=gram)
-    texts += [passages[0][1:], passages[0][:-1], passages[0][:3] + "a" + passages[0][3:]]
-    budgets = rule.budgets(np.array([*map(len, passages)]))
+    first = items[0]
+    texts += [first[1:], first[:-1], first[:3] + "a" + first[3:], first[5:13] + first[14:22]]
+    budgets = rule.budgets(np.minimum([*map(len, items)], 16))
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(decontamination, "_HITS_AT_ONCE", hits_at_once)
-        found = PassageIndex(strings(passages), rule).search(strings(texts)).to_pylist()
+        found = PassageIndex(strings(items), rule).search(strings(texts)).to_pylist()
     for text, leaks in zip(texts, found, strict=True):
-        edits = enumerate(fewest_edits(passage, text) for passage in passages)
-        expected = [(number, count) for number, count in edits if count <= budgets[number]]
-        assert [(leak["passage"], leak["edits"]) for leak in leaks] == expected
+        edits = (min(fewest_edits(each, text) for each in passages(item, 16)) for item in items)
+        expected = [(at, count) for at, count in enumerate(edits) if count <= budgets[at]]
+        assert [(leak["section"], leak["edits"]) for leak in leaks] == expected
+
+
+def test_a_passage_is_found_wherever_it_begins_in_a_long_item():
+    item, rule = "".join(filter(str.isalpha, prose("long", 350))), LeakRule()
+    index = PassageIndex(rule.sections(strings([item])).flatten(), rule)
+    quotes = passages(item, 80)
+    assert len(item) > 2 * rule.section_chars
+
+    def closest(texts):
+        found = index.search(strings(texts)).to_pylist()
+        return [min(((leak["edits"], leak["end"]) for leak in one), default=None) for one in found]
+
+    def with_typos(quote, count):
+        return "".join("q" if at in range(5, 75, 10)[:count] else c for at, c in enumerate(quote))
+
+    assert set(closest(f"123{quote}456" for quote in quotes)) == {(0, 83)}
+    assert {edits for edits, _ in closest(with_typos(quote, 6) for quote in quotes)} == {6}
+    assert set(closest(with_typos(quote, 7) for quote in quotes)) == {None}
+
+
+def test_a_result_does_not_depend_on_the_texts_around_it():
+    rule = LeakRule()
+    index = PassageIndex(rule.sections(strings(ITEMS)).flatten(), rule)
+    texts = [part for cut in range(100, 140) for part in (ITEMS[0][:100], ITEMS[0][cut:])]
+    together = index.search(strings(texts)).to_pylist()
+    assert all(together)
+    assert together == [index.search(strings([text]))[0].as_py() for text in texts]
 
 
-@pytest.mark.parametrize("passages_per_shard", [15, 1000])
-def test_whole_partial_and_edited_items_are_caught(spark, benchmark, passages_per_shard):
+@pytest.mark.parametrize("chars_per_shard", [600, 100_000])
+def test_whole_partial_and_edited_items_are_caught(spark, benchmark, chars_per_shard):
     typos = "".join("q" if at % 19 == 7 else char for at, char in enumerate(ITEMS[2]))
     leaked = [
         f"😀 {prose(1, 100_000)} {ITEMS[0]} {prose(2)}",
@@ -61,19 +94,19 @@ def test_whole_partial_and_edited_items_are_caught(spark, benchmark, passages_pe
     ]
     clean = [prose(6, 5000), ITEMS[4][:50], ITEMS[4][50:100], " ".join(ITEMS[5].split()[::-1])]
     docs = documents(spark, leaked + clean + ODD_TEXTS)
-    leaks = decontamination.find_leaks(docs, benchmark, passages_per_shard=passages_per_shard)
+    leaks = decontamination.find_leaks(docs, benchmark, chars_per_shard=chars_per_shard)
     found = in_order(decontamination.flag_contaminated(docs, leaks))
     assert [row.item_id for row in found if row.contaminated] == [0, 1, 2, 3, None]
     assert [row.edits > 0 for row in found[:5]] == [False, False, True, False, False]
     assert leaked[0][found[0].end - 80 : found[0].end] in ITEMS[0]
-    kept = decontamination.drop_contaminated(docs, benchmark, passages_per_shard=passages_per_shard)
+    kept = decontamination.drop_contaminated(docs, benchmark, chars_per_shard=chars_per_shard)
     assert [row.text for row in in_order(kept)] == clean + ODD_TEXTS
 
 
 def test_repetitive_text_is_searched_in_stretches():
     index = PassageIndex(strings(["a" * 80]), LeakRule())
     found = index.search(strings(["a" * 100_000, "ab" * 1000])).to_pylist()
-    assert found == [[{"passage": 0, "edits": 0, "end": 80}], []]
+    assert found == [[{"section": 0, "edits": 0, "end": 80}], []]
 
 
 def test_an_empty_benchmark_matches_nothing(spark, benchmark):

@@ -31,7 +31,7 @@ def docs(spark):
 def operators(spark, docs, vocabulary):
     labelled = docs.withColumns(dict.fromkeys(CLASHING, F.lit("x")))
     languages, examples = language.fit_languages(labelled), quality.fit_quality(labelled, labelled)
-    benchmark = table(spark, "item_id long, text string, passage int", [(7, ITEM, 0)])
+    benchmark = table(spark, "item_id long, text string, section int", [(7, ITEM, 0)])
     return {
         "quality": lambda rows: quality.score_quality(rows, examples),
         "fingerprints": fingerprints.fingerprint_documents,
