@@ -42,10 +42,10 @@ class LeakRule:
     Every stretch of ``passage_chars`` of an item is a passage, wherever it begins. A shorter item
     is a single passage. One of under ``min_chars`` is no evidence of anything and is left out. A
     passage has leaked if a text holds it with edits to at most ``error_rate`` of its characters,
-    and to fewer than one in every ``gram``.
+    and to fewer than one in every ``gram``. The default passage fits a usual quote of 13 words.
     """
 
-    passage_chars: int = 80
+    passage_chars: int = 60
     min_chars: int = 20
     error_rate: float = 0.08
     gram: int = 10

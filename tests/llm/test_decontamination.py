@@ -56,7 +56,7 @@ def test_the_filter_loses_no_match(hits_at_once, items, texts, error_rate, gram)
 
 
 def test_a_passage_is_found_wherever_it_begins_in_a_long_item():
-    item, rule = "".join(filter(str.isalpha, prose("long", 350))), LeakRule()
+    item, rule = "".join(filter(str.isalpha, prose("long", 350))), LeakRule(passage_chars=80)
     index = PassageIndex(rule.sections(strings([item])).flatten(), rule)
     quotes = passages(item, 80)
     assert len(item) > 2 * rule.section_chars
@@ -89,7 +89,7 @@ def test_whole_partial_and_edited_items_are_caught(spark, benchmark, chars_per_s
         f"😀 {prose(1, 100_000)} {ITEMS[0]} {prose(2)}",
         ITEMS[1].upper().replace(" ", " \n* "),
         f"{prose(3)} {typos}",
-        f"{prose(4)} {ITEMS[3][37:177]} {prose(5)}",
+        f"{prose(4)} {' '.join(ITEMS[3].split()[9:22])} {prose(5)}",
         prose("no id", 9),
     ]
     clean = [prose(6, 5000), ITEMS[4][:50], ITEMS[4][50:100], " ".join(ITEMS[5].split()[::-1])]
@@ -98,13 +98,14 @@ def test_whole_partial_and_edited_items_are_caught(spark, benchmark, chars_per_s
     found = in_order(decontamination.flag_contaminated(docs, leaks))
     assert [row.item_id for row in found if row.contaminated] == [0, 1, 2, 3, None]
     assert [row.edits > 0 for row in found[:5]] == [False, False, True, False, False]
-    assert leaked[0][found[0].end - 80 : found[0].end] in ITEMS[0]
+    quoted = leaked[0][leaked[0].index(ITEMS[0]) : found[0].end]
+    assert len(quoted.replace(",", "").replace(".", "")) == LeakRule().passage_chars
     kept = decontamination.drop_contaminated(docs, benchmark, chars_per_shard=chars_per_shard)
     assert [row.text for row in in_order(kept)] == clean + ODD_TEXTS
 
 
 def test_repetitive_text_is_searched_in_stretches():
-    index = PassageIndex(strings(["a" * 80]), LeakRule())
+    index = PassageIndex(strings(["a" * 80]), LeakRule(passage_chars=80))
     found = index.search(strings(["a" * 100_000, "ab" * 1000])).to_pylist()
     assert found == [[{"section": 0, "edits": 0, "end": 80}], []]
 
