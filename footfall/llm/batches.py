@@ -55,7 +55,10 @@ def over_texts(
     def compute_batch(*columns: pa.Array) -> pa.Array:
         sizes = sum(pc.binary_length(column).to_numpy() for column in columns)
         parts = slices(sizes, slice_bytes)
-        return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
+        found = pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
+        # A worker outlives its task, and Arrow would keep its freed buffers for all that time.
+        pa.default_memory_pool().release_unused()
+        return found
 
     return F.arrow_udf(compute_batch, returns)(*map(as_text, texts))
 

@@ -12,7 +12,6 @@ vocabulary is broadcast, and neither direction shuffles.
 
 import base64
 import sys
-from array import array
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
@@ -27,7 +26,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import SPACE, Ragged, distinct_chunks, offsets_of, ranges, utf8_bytes
+from footfall.llm.arrays import SPACE, Ragged, distinct_chunks, offsets_of, utf8_bytes
 from footfall.llm.batches import over_texts, prepare_workers, slices, struct_of
 
 # The split pattern that goes with the 50k rank files: contractions, words, numbers, symbols, space.
@@ -35,9 +34,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The bytes that a white-space character can begin with in UTF-8.
 _MAY_BE_BLANK = np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 _MEMO_ENTRIES = 170_000
-_LONGEST_MEMO_KEY = 64
+_CHUNK_MEMO_BYTES = 16 << 20
+# Every remembered batch is charged this much on top of its data, so that there are never many.
+_BYTES_PER_BATCH = 1 << 15
+_CHUNK_IDS = pa.schema({"chunk": pa.string(), "ids": pa.list_(pa.int32())})
 _NO_MERGE = sys.maxsize
 
 
@@ -73,7 +75,7 @@ class Vocabulary:
 
 
 class _Memo(dict):
-    """Remembers a function's results for short keys.
+    """Remembers a function's results.
 
     When it is full it forgets the newer half, since the frequent keys were met early.
     """
@@ -87,11 +89,39 @@ class _Memo(dict):
             older = list(islice(self.items(), _MEMO_ENTRIES // 2))
             self.clear()
             self.update(older)
-        if len(key) <= _LONGEST_MEMO_KEY:
-            self[key] = value
+        self[key] = value
         return value
 
 
+class _ChunkMemo:
+    """Remembers the token ids of chunks of text in Arrow, which is far smaller than a dictionary.
+
+    When it is full it forgets the newer half, as :class:`_Memo` does.
+    """
+
+    def __init__(self, encode: Callable[[str], list[int]]) -> None:
+        self._encode = encode
+        self._batches: list[pa.RecordBatch] = []
+
+    def ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        """Return the ids of each of the ``distinct`` chunks, and encode only the unknown ones."""
+        known = pa.Table.from_batches(self._batches, _CHUNK_IDS)
+        known = known.filter(pc.is_in(known["chunk"], distinct))
+        unknown = distinct.filter(pc.invert(pc.is_in(distinct, known["chunk"].combine_chunks())))
+        ids = pa.array(map(self._encode, unknown.to_numpy(False)), _CHUNK_IDS.field("ids").type)
+        added = pa.record_batch([unknown, ids], _CHUNK_IDS)
+        if len(added):
+            self._remember(added)
+        both = pa.concat_batches([*known.to_batches(), added])
+        return both["ids"].take(pc.index_in(distinct, both["chunk"]))
+
+    def _remember(self, added: pa.RecordBatch) -> None:
+        self._batches.append(added)
+        totals = np.cumsum([batch.nbytes + _BYTES_PER_BATCH for batch in self._batches])
+        if totals[-1] > _CHUNK_MEMO_BYTES:
+            del self._batches[np.searchsorted(totals, _CHUNK_MEMO_BYTES // 2) :]
+
+
 class Encoder:
     """Turns texts into token ids within one process."""
 
@@ -108,7 +138,7 @@ class Encoder:
         self._automaton.make_automaton()
         self._shorter = _Memo(self._longest_proper_prefix)
         self._compatible = _Memo(self._stay_apart)
-        self._packed_ids = _Memo(self._encode_match)
+        self._chunks = _ChunkMemo(self._encode_chunk)
 
     @classmethod
     def shared(cls, vocabulary: Vocabulary) -> "Encoder":
@@ -121,13 +151,8 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Return the token ids of each text. A chunk that occurs many times is encoded once."""
         distinct, chunks = self._cut(texts)
-        ids_of, strings = self._packed_ids.__getitem__, distinct.to_numpy(zero_copy_only=False)
-        packed = [b"".join(map(ids_of, matches)) for matches in map(self._split, strings)]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        lengths = np.fromiter(map(len, packed), np.int64) // ids.itemsize
-        starts, lengths = offsets_of(lengths).take(chunks.values), lengths.take(chunks.values)
-        offsets = offsets_of(lengths).take(chunks.offsets)
-        return Ragged(ids.take(ranges(starts, lengths)), offsets).to_arrow()
+        ids = self._chunks.ids_of(distinct).take(chunks.values)
+        return pa.ListArray.from_arrays(ids.offsets.take(chunks.offsets), ids.values)
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, Ragged]:
         """Cut texts where a match is sure to begin: for the usual pattern, at a word's space."""
@@ -138,10 +163,12 @@ class Encoder:
             begins[data.offsets[data.offsets > 0] - 1] = False
         return distinct_chunks(data, begins)
 
-    def _encode_match(self, match: str) -> bytes:
-        data = match.encode().decode("latin-1")
-        tokens = [data] if data in self._ranks else self._backtrack(data)
-        return array("i", map(self._ranks.__getitem__, tokens)).tobytes()
+    def _encode_chunk(self, chunk: str) -> list[int]:
+        tokens = []
+        for match in self._split(chunk):
+            data = match.encode().decode("latin-1")
+            tokens += [data] if data in self._ranks else self._backtrack(data)
+        return [*map(self._ranks.__getitem__, tokens)]
 
     def _backtrack(self, data: str) -> list[str]:
         longest = [*data, ""]

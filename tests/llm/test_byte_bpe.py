@@ -47,10 +47,13 @@ def test_backtracking_is_exact_for_any_ranks_and_pattern(tokens, text):
     assert found.to_pylist() == [library_encoder(vocabulary)(text)]
 
 
-def test_full_memos_change_nothing(vocabulary, monkeypatch):
+@pytest.mark.parametrize("chunk_memo_bytes", [0, 200_000])
+def test_full_memos_change_nothing(vocabulary, monkeypatch, chunk_memo_bytes):
     monkeypatch.setattr(byte_bpe, "_MEMO_ENTRIES", 10)
-    found = byte_bpe.Encoder(vocabulary).encode(strings([prose(1, 500)]))
-    assert found.to_pylist() == [library_encoder(vocabulary)(prose(1, 500))]
+    monkeypatch.setattr(byte_bpe, "_CHUNK_MEMO_BYTES", chunk_memo_bytes)
+    own, library = byte_bpe.Encoder(vocabulary), library_encoder(vocabulary)
+    for text in (prose(seed % 9, 500) for seed in range(20)):
+        assert own.encode(strings([text])).to_pylist() == [library(text)]
 
 
 def test_documents_are_encoded_exactly_and_decode_to_their_bytes(spark, vocabulary):
