@@ -15,6 +15,8 @@ from footfall.storage import materialize, temporary_folder
 
 _TELEPORT_NODE = -1
 _ITERATIONS_PER_WRITE = 5
+# Broadcasts add up over the iterations, so anything larger is joined by a shuffle.
+_MAX_BROADCAST_FRONTIER = 5_000
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, most_labels: int) -> DataFrame:
@@ -102,12 +104,15 @@ def _relax(nodes: DataFrame, sizes: dict[str, int], links: DataFrame, hubs: HotK
     """Pass new depths along the edges and all depths along the shortcuts, which then grow."""
     sources = nodes.withColumnRenamed("node", "source")
     frontier = sources.where("improved").select("source", "depth")
-    steps = lookup(links, frontier, ["source"], table_rows=sizes["improved"], hot=hubs)
+    if sizes["improved"] <= _MAX_BROADCAST_FRONTIER:
+        steps = lookup(links, frontier, ["source"], table_rows=sizes["improved"], hot=hubs)
+    else:
+        steps = lookup(links, frontier.hint("merge"), ["source"], hot=hubs)
 
     shortcuts = nodes.selectExpr("ancestor AS source", "node AS target", "hops AS length").dropna()
     # On a ring of one-way nodes a shortcut would grow for ever.
     grows = f"ancestor IS NOT NULL AND length + hops < {sizes['nodes']}"
-    jumps = lookup(shortcuts, sources, ["source"], table_rows=sizes["nodes"]).selectExpr(
+    jumps = lookup(shortcuts, sources.hint("merge"), ["source"]).selectExpr(
         "target AS node",
         "depth + length AS offer",
         f"if({grows}, ancestor, source) AS ancestor",

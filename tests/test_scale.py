@@ -120,3 +120,17 @@ def test_edges_are_joined_with_the_frontier_only(spark, monkeypatch):
     ladder = spark.range(7).selectExpr("id AS source", "explode(array(id + 1, id + 2)) AS target")
     graphs.hops_from(spark.range(1).toDF("node"), ladder)
     assert frontiers == [[0], [1, 2], [3, 4], [5, 6], [7, 8]]
+
+
+def test_a_wide_graph_is_not_broadcast_in_every_iteration(spark, monkeypatch):
+    sent = []
+
+    def counted(table, broadcast=F.broadcast):
+        sent.append(table.count())
+        return broadcast(table)
+
+    monkeypatch.setattr(F, "broadcast", counted)
+    star = spark.range(1, 10_001).selectExpr("0L AS source", "id AS target")
+    depths = graphs.hops_from(spark.range(1).toDF("node"), star)
+    assert dict(depths.groupBy("depth").count().collect()) == {0: 1, 1: 10_000}
+    assert sent == [1]
