@@ -5,12 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Up to this many plain comparisons, which Spark compiles, beat a search, which it interprets.
+_FEW_CUTS = 64
+
 
 def cuts_below(position: Sequence[Column], cuts: Sequence[Sequence[int]]) -> Column:
-    """Count the sorted integer tuples ``cuts`` that are less than ``position``, by binary search.
+    """Count the sorted integer tuples ``cuts`` that are less than ``position``.
 
     Null comes before every number.
     """
+    if len(position) == 1 and 0 < len(cuts) <= _FEW_CUTS:
+        number = position[0].cast("bigint")
+        below = F.when(number.isNull(), 0)
+        for passed, (cut,) in enumerate(cuts):
+            below = below.when(number <= cut, passed)
+        return below.otherwise(len(cuts))
+
     # One SQL string: building thousands of literals one by one takes seconds.
     literals = (f"array({', '.join(f'{part}L' for part in cut)})" for cut in cuts)
     table = F.expr(f"array({', '.join(literals)})").cast("array<array<bigint>>")

@@ -20,11 +20,39 @@ _VERSIONS = (
 )
 
 
+def _newest_per(versions: DataFrame, *keys: str) -> DataFrame:
+    newest = (F.max_by(name, "increment").alias(name) for name in versions.drop(*keys).columns)
+    return versions.groupBy(*keys).agg(*newest)
+
+
 def _latest(versions: DataFrame) -> DataFrame:
     """More events never mean fewer versions, so each version's latest row is all that counts."""
-    others = versions.drop("item_id", "version").columns
-    latest = F.max_by(F.struct(*others), "increment").alias("latest")
-    return versions.groupBy("item_id", "version").agg(latest)["item_id", "version", "latest.*"]
+    return _newest_per(versions, "item_id", "version")
+
+
+def _extended(versions: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Add each item's new ``sightings`` to its current version, or make them its first.
+
+    ``fits`` tells whether that is right: all of them have the version's category, and none can
+    belong among earlier versions.
+    """
+    current = _newest_per(versions.where(F.isnull("valid_to")), "item_id")
+    added = sightings.groupBy("item_id").agg(
+        F.min("category_id").alias("lowest"),
+        F.max("category_id").alias("highest"),
+        F.min("ts").alias("since"),
+        F.count("*").alias("added"),
+    )
+    goes_on = "category_id = lowest AND (version = 1 OR since > valid_from)"
+    return added.join(current, "item_id", "left").selectExpr(
+        "item_id",
+        "coalesce(version, 1) AS version",
+        "lowest AS category_id",
+        "least(valid_from, since) AS valid_from",
+        "valid_to",
+        "coalesce(event_count, 0) + added AS event_count",
+        f"lowest = highest AND (version IS NULL OR {goes_on}) AS fits",
+    )
 
 
 @dataclass(frozen=True)
@@ -39,7 +67,10 @@ class CategoryHistory:
         return AccumulatingTable(self.spark, f"{self.path}/versions", _VERSIONS, _latest)
 
     def apply(self, events: DataFrame, increment: int) -> None:
-        """Redo the items that an increment touches. Increments count from 0 and apply once."""
+        """Update the items that an increment touches. Increments count from 0 and apply once.
+
+        An item's earlier events are sorted again only if the new ones may change its versions.
+        """
         claim(self.spark, self.path)
         if increment and not self._versions.has(increment - 1):
             raise ValueError(f"increment {increment - 1} must be applied before {increment}")
@@ -49,11 +80,15 @@ class CategoryHistory:
         usable = events.where(known("item_id", "category_id"))
         sightings.add(usable.select("item_id", "category_id", "ts", "seq"), increment)
         with scratch_tables(self.spark):
-            touched = materialize(usable.select("item_id").distinct())
-            so_far = sightings.unmerged(increment + 1)
-            theirs = lookup(so_far, touched, ["item_id"], "left_semi", touched.count())
-            redone = category_versions(theirs).withColumn("increment", F.lit(increment))
-            self._versions.add(redone, increment)
+            earlier = self._versions.unmerged(increment)
+            touched = materialize(_extended(earlier, sightings.batch(increment)))
+            updated = touched.where("fits").drop("fits")
+            changed = touched.where("NOT fits").select("item_id")
+            if changed_count := changed.count():
+                so_far = sightings.unmerged(increment + 1)
+                theirs = lookup(so_far, changed, ["item_id"], "left_semi", changed_count)
+                updated = updated.unionByName(category_versions(materialize(theirs)))
+            self._versions.add(updated.withColumn("increment", F.lit(increment)), increment)
 
     def read(self) -> DataFrame:
         """Return one row per item and version."""

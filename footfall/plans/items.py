@@ -16,7 +16,7 @@ from footfall.sources.topic import POSITION, RECORD_COLUMNS, parse_topic
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming import items as live_items
 from footfall.streaming import rankings as live_rankings
-from footfall.streaming.replay import Replay, plan_deliveries, replaying
+from footfall.streaming.replay import Replay, plan_increments, replaying
 
 FILTER_PAGE_VIEWS_SQL = f"""
 WITH {sql.VIEWS}
@@ -271,7 +271,7 @@ FROM numbered GROUP BY item_id, version, category_id"""
 def item_category_history(spark: SparkSession, warehouse: str) -> DataFrame:
     """Which category each item belonged to and when, built up from increments in arrival order."""
     events = Warehouse(spark, warehouse).item_events()
-    increments = plan_deliveries(events, F.col("seq"))
+    increments = plan_increments(events)
     history = CategoryHistory(spark, **outputs(spark, "path"))
     for number in range(increments.count):
         history.apply(events.where(increments.number == number), number)

@@ -12,7 +12,7 @@ from footfall.sinks.tables import write_table
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming import alerts as live_alerts
 from footfall.streaming.notices import order_notices
-from footfall.streaming.replay import plan_deliveries, replaying
+from footfall.streaming.replay import plan_increments, replaying
 
 _CREATES = f"""{sql.ORDER_STEPS},
 creates AS (
@@ -179,7 +179,7 @@ FROM steps GROUP BY order_id"""
 def upsert_order_status(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each order's current state, built up from increments in arrival order."""
     events = Warehouse(spark, warehouse).orders()
-    increments = plan_deliveries(events, F.col("seq"))
+    increments = plan_increments(events)
     table = OrderStatusTable(spark, **outputs(spark, "path"))
     for number in range(increments.count):
         table.upsert(events.where(increments.number == number), f"increment-{number}")

@@ -42,6 +42,10 @@ class AccumulatingTable:
         """Tell whether a batch has been added."""
         return self._is_complete(batch_id, 1)
 
+    def batch(self, batch_id: int) -> DataFrame:
+        """Return what one batch added."""
+        return self._read([self._folder(batch_id, 1)])
+
     def unmerged(self, before: float = math.inf) -> DataFrame:
         """Return what the batches ``before`` a given one added, to be filtered and then merged."""
         return self._read(list(self._covering(before)))

@@ -17,6 +17,7 @@ from footfall.streaming.job import EMPTY_BATCHES, LiveJob
 
 _MIN_DELIVERIES = 3
 _MAX_DELIVERIES = 600
+_MAX_INCREMENTS = 12
 _MIN_ROWS_PER_TASK = 15_000
 _MAX_ROWS_PER_TASK = 500_000
 
@@ -29,7 +30,7 @@ class Deliveries(NamedTuple):
     row_count: int
 
 
-def plan_deliveries(rows: DataFrame, order: Column) -> Deliveries:
+def plan_deliveries(rows: DataFrame, order: Column, most: int = _MAX_DELIVERIES) -> Deliveries:
     """Cut ``rows`` into ranges of the integer ``order`` that hold about equally many rows.
 
     A live job holds a whole delivery in its state. So a larger feed gets more deliveries, and not
@@ -40,11 +41,20 @@ def plan_deliveries(rows: DataFrame, order: Column) -> Deliveries:
         F.percentile_approx(order, shares, 2 * _MAX_DELIVERIES), F.count("*")
     ).first()
     capacity = rows.sparkSession.sparkContext.defaultParallelism * _MAX_ROWS_PER_TASK
-    count = min(max(_MIN_DELIVERIES, math.ceil(row_count / capacity)), _MAX_DELIVERIES)
+    count = min(max(_MIN_DELIVERIES, math.ceil(row_count / capacity)), most)
     cuts = [[quantiles[n * _MAX_DELIVERIES // count]] for n in range(1, count) if quantiles]
     return Deliveries(cuts_below([order], cuts), count, row_count)
 
 
+def plan_increments(rows: DataFrame) -> Deliveries:
+    """Cut an archive into increments in arrival order, to build up a stored table from it.
+
+    Every increment reads the table, which grows with the archive, and none has to fit in memory.
+    So a very large archive gets larger increments, and not more of them.
+    """
+    return plan_deliveries(rows, F.col("seq"), _MAX_INCREMENTS)
+
+
 class Replay:
     """Hands feeds to a job in deliveries, and stops and restarts the job between them."""
 

@@ -17,6 +17,7 @@ from footfall.sinks.upsert import PartitionedTable
 from footfall.sources import lines, topic
 from footfall.sources.records import ITEM_EVENTS, LOGIN_EVENTS, ORDER_EVENTS
 from footfall.sources.validation import InvalidInput, accepted
+from footfall.streaming import replay
 from tests.odd_rows import BAD_LOG_LINES
 from tests.rows import add_lines, add_records, log_line, numbered, paths, plain, table
 
@@ -290,3 +291,39 @@ def test_a_late_event_splits_a_version_of_the_category_history(spark, tmp_path):
     assert apply(1, [(7, 2, 10)], 10) == apply(1, [(7, 2, 10)], 20) == split
     with pytest.raises(ValueError, match="increment 2 must be applied"):
         apply(3, [(7, 2, 10)], 30)
+
+
+def test_only_items_whose_versions_may_change_are_sorted_again(spark, tmp_path, monkeypatch):
+    redone = []
+
+    def watched(sightings):
+        redone.append({item for (item,) in plain(sightings, "item_id")})
+        return items.category_versions(sightings)
+
+    monkeypatch.setattr("footfall.jobs.category_history.category_versions", watched)
+    increments = [
+        [(6, 1, 10), (7, 1, 10), (7, 2, 20), (8, 1, 10), (8, 2, 20)],
+        [(6, 1, 5), (6, 1, 30), (7, 2, 30), (8, 2, 5), (9, 4, 30)],
+    ]
+    for number, sightings in enumerate(increments):
+        rows = [(1, item, category, None, t) for item, category, t in sightings]
+        source = add_records(tmp_path / f"in-{number}", ITEM_EVENTS, numbered(rows, 10 * number))
+        history = update_category_history(spark, source, str(tmp_path / "history"), number)
+    assert redone == [{7, 8}, {8}]
+    assert plain(history) == [
+        (6, 1, 1, 5, None, 3),
+        (7, 1, 1, 10, 20, 1),
+        (7, 2, 2, 20, None, 2),
+        (8, 1, 2, 5, 10, 1),
+        (8, 2, 1, 10, 20, 1),
+        (8, 3, 2, 20, None, 1),
+        (9, 1, 4, 30, None, 1),
+    ]
+
+
+def test_a_very_large_archive_gets_larger_increments(spark, monkeypatch):
+    monkeypatch.setattr(replay, "_MAX_ROWS_PER_TASK", 1 / spark.sparkContext.defaultParallelism)
+    rows = spark.range(240).toDF("seq")
+    increments = replay.plan_increments(rows)
+    assert increments.count == 12
+    assert plain(rows.select(increments.number.alias("n")).distinct()) == [(n,) for n in range(12)]
