@@ -68,6 +68,7 @@ def _contending_slides(events: DataFrame, key: str, window: SlidingWindow, n: in
     Time is cut into blocks of half a window, and a run is the windows that start in one block. All
     of them hold the whole next block, so its n-th highest count is a bar that a key must reach.
     To do so it needs an even share of the bar in one of the few blocks that the run touches.
+    Keys that fall short are dropped before the slides are counted, so they take up no memory.
     """
     length = window.size // window.slide // 2
     touched = 1 + math.ceil((window.size - window.slide) / (length * window.slide))
@@ -80,17 +81,22 @@ def _contending_slides(events: DataFrame, key: str, window: SlidingWindow, n: in
     with temporary_folder(events.sparkSession) as folder:
         blocks = materialize(events.groupBy(block, key).count(), folder)
         last_places = top_n(blocks, ["block"], "count", key, n).where(F.col("rank") == n)
-        bars = materialize(last_places.selectExpr("block - 1 AS run", "count AS bar"), folder)
+        # A bar that a single event meets rules nothing out, and its run needs no list of keys.
+        selective = last_places.where(F.col("count") > touched)
+        bars = materialize(selective.selectExpr("block - 1 AS run", "count AS bar"))
+        bar_count = bars.count()
         claims = blocks.select("*", runs_touching(F.col("block")))
         contenders = materialize(
-            lookup(claims, bars, ["run"], "left", table_rows=bars.count())
-            .where(F.col("count") * touched >= F.coalesce("bar", F.lit(0)))
-            .select("run", fingerprint)
+            lookup(claims, bars, ["run"], table_rows=bar_count)
+            .where(F.col("count") * touched >= F.col("bar"))
+            .select("run", fingerprint, F.lit(True).alias("contends"))
             .distinct()
         )
 
     # Keys are matched by hash to keep the table narrow. A collision only adds a contender.
     tagged = events.select(key, "ts", fingerprint, runs_touching(block))
-    slides = per_slide(tagged, [key, *contenders.columns], window, view_count=F.count("*"))
-    kept = lookup(slides, contenders, contenders.columns, "left_semi", contenders.count())
-    return cut_spans(kept, length).where("stretch = run")
+    tagged = lookup(tagged, bars, ["run"], "left", bar_count)
+    tagged = lookup(tagged, contenders, ["run", "fingerprint"], "left", contenders.count())
+    kept = tagged.where("bar IS NULL OR contends")
+    slides = per_slide(kept, [key, "run"], window, view_count=F.count("*"))
+    return cut_spans(slides, length).where("stretch = run")

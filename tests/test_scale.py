@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.analytics import logins
-from footfall.operators import graphs
+from footfall.functions.time import SlidingWindow
+from footfall.operators import graphs, ranking
 from footfall.operators.skew import MIN_HOT_ROWS, find_hot_keys, lookup
 from footfall.operators.timeline import Timeline, total
 from footfall.plans.catalog import QUERIES
@@ -134,3 +135,20 @@ def test_a_wide_graph_is_not_broadcast_in_every_iteration(spark, monkeypatch):
     depths = graphs.hops_from(spark.range(1).toDF("node"), star)
     assert dict(depths.groupBy("depth").count().collect()) == {0: 1, 1: 10_000}
     assert sent == [1]
+
+
+def test_keys_that_cannot_rank_are_not_counted_per_slide(spark, monkeypatch):
+    groups = []
+
+    def counted(*arguments, per_slide=ranking.per_slide, **sums):
+        slides = per_slide(*arguments, **sums)
+        groups.append(slides.count())
+        return slides
+
+    monkeypatch.setattr(ranking, "per_slide", counted)
+    views = spark.range(20_000).selectExpr(
+        "if(id % 2 = 0, 0, id) AS key", "timestamp_seconds(id DIV 10) AS ts"
+    )
+    leaders = ranking.top_n_per_window(views, "key", SlidingWindow(100, 1), 1)
+    assert dict(leaders.groupBy("key").count().collect()) == {0: 2099}
+    assert sum(groups) < 10_000
