@@ -18,6 +18,7 @@ MAX_BROADCAST_ROWS = "spark.footfall.maxBroadcastRows"
 _SLICES_PER_TASK = 8
 _MAX_SLICES = 8192
 _SAMPLES_PER_SMALLEST_HOT_KEY = 100
+_ROWS_PER_SORT = 500_000
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,16 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.sizes)
 
+    @property
+    def row_count(self) -> float:
+        """The estimated rows of all hot keys."""
+        return sum(self.sizes.values())
+
+    @property
+    def sorted_slice_rows(self) -> float:
+        """The size of slices that are to be sorted, of which a few must fit in a task's memory."""
+        return min(self.slice_rows, max(_ROWS_PER_SORT / 2, self.row_count / _MAX_SLICES))
+
     def is_hot(self) -> Column:
         """True for the rows of a hot key."""
         return self.fingerprint.isin(*self.sizes)
@@ -77,6 +88,17 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(fingerprint, {key: n for key, n in sizes.items() if n > most}, slice_rows)
 
 
+def spread_for_sort(rows: DataFrame, keys: Sequence[str], row_count: float) -> DataFrame:
+    """Partition by ``keys`` so that each task sorts a bounded share of ``row_count`` rows.
+
+    Spark sizes tasks by their compressed bytes, and narrow rows take many times that in a sort.
+    """
+    tasks = math.ceil(row_count / _ROWS_PER_SORT)
+    if tasks <= 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotKeys, how: str = "inner"
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.events import known
 from footfall.functions.search import cuts_below
-from footfall.operators.skew import HotKeys, find_hot_keys
+from footfall.operators.skew import HotKeys, find_hot_keys, spread_for_sort
 from footfall.storage import materialize
 
 _SLICE = "_slice"
@@ -76,9 +76,9 @@ def _sliced(hot_rows: DataFrame, hot: HotKeys, order: Sequence[Column]) -> DataF
     """Store the rows of hot keys and number their slices, which are cut at sampled rows."""
     stored = materialize(hot_rows)
     position = (hot.fingerprint, *order)
-    rate = min(1.0, _SAMPLES_PER_SLICE / hot.slice_rows)
+    rate = min(1.0, _SAMPLES_PER_SLICE / hot.sorted_slice_rows)
     sample = stored.select(*position).sample(rate, seed=2).collect()
-    cuts = sorted(sample)[:: max(1, round(rate * hot.slice_rows))]
+    cuts = sorted(sample)[:: max(1, round(rate * hot.sorted_slice_rows))]
     return stored.withColumn(_SLICE, cuts_below(position, cuts))
 
 
@@ -97,6 +97,7 @@ class Timeline:
     _order: Sequence[Column]
     _cold: DataFrame | None
     _hot: DataFrame | None = None
+    _hot_rows: float = 0
     _hot_is_stored: bool = True
 
     @classmethod
@@ -114,7 +115,7 @@ class Timeline:
         if not hot:
             return cls(keys, order, keyed)
         cold = keyed.where(~hot.is_hot()) if keys else None
-        return cls(keys, order, cold, _sliced(keyed.where(hot.is_hot()), hot, order))
+        return cls(keys, order, cold, _sliced(keyed.where(hot.is_hot()), hot, order), hot.row_count)
 
     @property
     def rows(self) -> DataFrame:
@@ -151,8 +152,9 @@ class Timeline:
             # The rows are read twice, so the steps before this one must not be left in their plan.
             hot = hot if self._hot_is_stored else materialize(hot)
             groups = [*self._keys, _SLICE]
-            # One row per slice, and find_hot_keys fixes the number of slices.
+            # One row per slice, and the number of slices is bounded.
             carries = F.broadcast(self._carries(hot, columns, F.struct(*order), slice_order))
+            hot = spread_for_sort(hot, groups, self._hot_rows)
             hot = hot.join(carries, groups, "left").select(*hot.columns, "_carried")
             hot = hot.withColumns(scanned(groups, F.col("_carried").getField)).drop("_carried")
         return replace(self, _cold=cold, _hot=hot, _hot_is_stored=False)

@@ -152,3 +152,11 @@ def test_keys_that_cannot_rank_are_not_counted_per_slide(spark, monkeypatch):
     leaders = ranking.top_n_per_window(views, "key", SlidingWindow(100, 1), 1)
     assert dict(leaders.groupBy("key").count().collect()) == {0: 2099}
     assert sum(groups) < 10_000
+
+
+def test_a_long_timeline_is_sorted_in_more_tasks(spark, flooded, monkeypatch):
+    monkeypatch.setattr("footfall.operators.skew._ROWS_PER_SORT", ROWS // 40, raising=False)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        scanned = Timeline.of(flooded, []).before(place=total(F.lit(1))).rows
+        assert busiest_task_share(scanned, "place") < 0.15
+        assert scanned.agg(F.count_distinct("place"), F.max("place")).first() == (ROWS, ROWS - 1)
