@@ -231,7 +231,7 @@ def stream_risky_purchases(spark: SparkSession, warehouse: str) -> DataFrame:
     """The purchases within 15 minutes of three failed logins, flagged live from both streams."""
     feeds = Warehouse(spark, warehouse)
     with replaying(spark) as replay:
-        sources = [replay.records(feeds.table(name)) for name in ("item_events", "login_events")]
+        sources = replay.in_step(feeds.table("item_events"), feeds.table("login_events"))
         paths = outputs(spark, "output")
         return replay.run(live_alerts.risky_purchases, *sources, **paths)
 

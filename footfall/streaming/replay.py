@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,8 +70,11 @@ class Replay:
 
         Deliveries are ranges of ``order``. If that is the event time, no row is ever late.
         """
+        return self._prepare(rows, plan_deliveries(rows, order), columns)
+
+    def _prepare(self, rows: DataFrame, deliveries: Deliveries, columns: Sequence[str]) -> str:
         feed = f"{self._folder}/feed-{len(self._feeds)}"
-        deliveries = self._feeds[feed] = plan_deliveries(rows, order)
+        self._feeds[feed] = deliveries
         files = deliveries.count * self.spark.sparkContext.defaultParallelism
         rows.select(*columns, deliveries.number.alias("delivery")).write.save(
             f"{feed}/waiting",
@@ -90,6 +94,18 @@ class Replay:
         """Prepare typed records as Parquet files that arrive in event-time order."""
         return self.feed(records, F.col("event_time"))
 
+    def in_step(self, *feeds: DataFrame) -> list[str]:
+        """Like :meth:`records` for the feeds of one job, which are all cut at the same times.
+
+        A feed that ran ahead would pile up in the job's state until the others caught up.
+        """
+        times = reduce(DataFrame.union, (records.select("event_time") for records in feeds))
+        shared = plan_deliveries(times, F.col("event_time"))
+        return [
+            self._prepare(records, shared._replace(row_count=records.count()), records.columns)
+            for records in feeds
+        ]
+
     def scattered(self, records: DataFrame, identity: Sequence[str]) -> str:
         """Prepare records as Parquet files that arrive in no order, for a job that needs none."""
         return self.feed(records, F.hash(*identity))

@@ -18,8 +18,8 @@ from footfall.functions.time import SlidingWindow
 from footfall.operators.skew import input_size
 from footfall.sources.records import FILE_NOTICE, check_files
 from footfall.sources.validation import accepted
-from footfall.storage import cached, scratch_tables
-from footfall.streaming.event_time import CLOCK, clock_window, held_after, watermark_of
+from footfall.storage import cached, materialize, scratch_tables
+from footfall.streaming.event_time import CLOCK, held_after, hold, watermark_of
 
 TOO_LATE, PARTLY_LATE = "too_late", "partly_late"
 
@@ -122,29 +122,27 @@ def when_final(
     A result may depend only on the events in the ``reach`` seconds up to its time ``decided_at``.
     Every ``cadence`` seconds of event time a window closes and hands over just those events.
 
-    Each event waits in the state store under a key of its own. So the state is spread evenly even
-    if one account has most of the traffic, and nothing is held as a list per key. The price is
-    ``reach / cadence + 1`` state entries per event.
+    Each event waits in the state store once, under a key of its own, until its last window closes.
+    So the state is spread evenly even if one account has most of the traffic, and nothing is held
+    as a list per key.
     """
     context = SlidingWindow(reach + cadence, cadence)
     columns = [name for name in events.columns if name != CLOCK]
-    released = (
-        events.groupBy(clock_window(context), *columns)
-        .count()
-        .select(F.unix_seconds("window.end").alias("_end"), *columns)
-    )
+    held = hold(events, context.end(context.last("ts")), columns)
+
+    def closes_a_window(before: int, now: int) -> bool:
+        return context.first_open(before) < context.first_open(now)
 
     def decide(step: Step) -> None:
-        if step.size == 0:
+        if step.size == 0 or not closes_a_window(step.before, step.now):
             return
         first, first_open = (F.lit(context.first_open(mark)) for mark in (step.before, step.now))
-        # If several windows close together, take each event from the earliest one only.
-        own_end = context.end(F.greatest(context.first("ts"), first))
-        once = step.rows.where(F.col("_end") == F.unix_seconds(own_end)).drop("_end")
+        # An event that is delivered again comes both from the state and from the batch.
+        once = step.rows.where(context.first("ts") < first_open).select(*columns).distinct()
         is_due = (decided_at >= context.end(first - 1)) & (decided_at < context.end(first_open - 1))
-        write(rule(once).where(is_due), step.batch_id)
+        write(rule(materialize(once)).where(is_due), step.batch_id)
 
-    return when_closed(feed, released, misses(context), decide)
+    return while_held(feed, held, misses(context), decide, recall=closes_a_window)
 
 
 def _with_arrivals(rows: DataFrame, feed: Feed) -> DataFrame:

@@ -466,3 +466,27 @@ def test_a_long_flood_keeps_a_small_state_that_any_event_can_end(build, inbox):
     add_records(inbox, ITEM_EVENTS, [(5000, 2, 8, 1, "cart", 3 * DAY)])
     job.catch_up()
     assert state_rows(job) == 0
+
+
+def test_an_event_that_awaits_its_verdict_is_held_and_counted_once(spark, tmp_path, inbox):
+    shop = add_records(tmp_path / "shop", ITEM_EVENTS, [(1, 7, 5, 1, "buy", 2000)])
+    failures = numbered((7, "a", "error", t) for t in (1990, 1995, 2000))
+    job = alerts.risky_purchases(spark, shop, str(inbox), **paths(tmp_path, "output", "checkpoint"))
+    add_records(inbox, LOGIN_EVENTS, failures)
+    job.catch_up()
+    assert state_rows(job) == 4
+
+    add_records(inbox, LOGIN_EVENTS, failures)
+    job.finish()
+    assert plain(job.results()) == [(1, 7, 5, 2000, 3, 2000)]
+    assert state_rows(job) == 0
+
+
+def test_the_feeds_of_one_job_are_cut_at_the_same_times(spark):
+    dense, sparse = (spark.range(0, end).toDF("event_time") for end in (300, 3000))
+    with replaying(spark) as replay:
+        first, second = (
+            set(plain(spark.read.parquet(source.replace("/arrived", "/waiting"))))
+            for source in replay.in_step(dense, sparse)
+        )
+    assert len(first) == 300 and first < second
