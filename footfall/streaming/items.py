@@ -187,7 +187,8 @@ def view_flood_blocklist(
     first_views = InternalFunction.collect_top_k(F.col("ts"), limit, True)
     reaching = (
         on_event_time(feed.events, checkpoint, lateness, keep=is_view() & known(*viewer))
-        .groupBy(clock_window(day), *viewer)
+        # Spark sorts for this aggregate, which is quick only if the first key is a plain number.
+        .groupBy(*viewer, clock_window(day))
         .agg(F.get(F.sort_array(first_views), limit - 1).alias("reached_ts"))
         .where(known("reached_ts"))
         .select(*viewer, utc_date("reached_ts").alias("view_date"), "reached_ts")

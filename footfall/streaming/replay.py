@@ -22,6 +22,13 @@ _MAX_INCREMENTS = 12
 _MIN_ROWS_PER_TASK = 15_000
 _MAX_ROWS_PER_TASK = 500_000
 
+# Spark snapshots and unloads state in the background, which a short run does not live to see. Each
+# restart would then redo the changes of all earlier batches, and leave another copy in memory.
+_SNAPSHOT_AND_UNLOAD = {
+    "spark.sql.streaming.stateStore.unloadOnCommit": True,
+    "spark.sql.streaming.stateStore.minDeltasForSnapshot": 1,
+}
+
 
 class Deliveries(NamedTuple):
     """A feed of ``row_count`` rows cut into ``count`` deliveries. ``number`` tells a row's one."""
@@ -127,7 +134,7 @@ class Replay:
             if closing:
                 send_heartbeat(self.spark, job.checkpoint, END_OF_TIME)
             # The next delivery's batch acts on the new watermark, so no empty batch is needed.
-            job.catch_up({**self._state_settings(), EMPTY_BATCHES: closing})
+            job.catch_up({**self._state_settings(), **_SNAPSHOT_AND_UNLOAD, EMPTY_BATCHES: closing})
         return job.results()
 
     def _deliver(self, waiting: str, inbox: str, number: int) -> None:

@@ -22,7 +22,7 @@ from footfall.sources.validation import InvalidInput
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming import alerts, console, feeds, items, notices, rankings, web
 from footfall.streaming.event_time import send_heartbeat
-from footfall.streaming.replay import plan_deliveries, replaying
+from footfall.streaming.replay import Replay, plan_deliveries, replaying
 from tests.comparison import assert_matches_sql
 from tests.odd_rows import build_odd_warehouse
 from tests.rows import add_lines, add_records, log_line, numbered, paths, plain, text_of
@@ -490,3 +490,13 @@ def test_the_feeds_of_one_job_are_cut_at_the_same_times(spark):
             for source in replay.in_step(dense, sparse)
         )
     assert len(first) == 300 and first < second
+
+
+def test_a_replay_leaves_snapshots_to_restart_from(spark, tmp_path, inbox):
+    views = add_records(inbox, ITEM_EVENTS, numbered((1, 7, 1, "pv", t) for t in range(30)))
+    replay = Replay(spark, str(tmp_path))
+    source = replay.records(spark.read.parquet(views))
+    listed = replay.run(items.view_flood_blocklist, source, **paths(tmp_path, "output"))
+    assert plain(listed, "blocked_ts") == [(19,)]
+    snapshots = (tmp_path / "checkpoint/output/state/0/0").glob("*.zip")
+    assert {"1", "2", "3"} <= {snapshot.stem for snapshot in snapshots}
