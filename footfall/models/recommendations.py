@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from footfall.functions.events import is_view, known
 from footfall.functions.time import midnight
 from footfall.operators.ranking import top_n
-from footfall.operators.skew import lookup
+from footfall.operators.skew import lookup, spread_for_sort
 from footfall.operators.timeline import Timeline, nearest, total
 from footfall.storage import materialize
 
@@ -55,8 +55,8 @@ def _shelves(seen: DataFrame) -> DataFrame:
 def _free_places(taken: DataFrame, n: int) -> DataFrame:
     """Find the first ``n`` places of each shopper's shelves that the shopper has not ``taken``.
 
-    Returns them with the number of places taken. They are read off the gaps between taken places,
-    so the work does not depend on how far down the shelf they lie.
+    Returns them as the array ``free``, with the number of places taken. They are read off the gaps
+    between taken places, so the work does not depend on how far down the shelf they lie.
     """
     shelf = ("user_id", "shelf")
     ordered = Timeline.of(taken, shelf, [F.col("place")]).before(
@@ -68,11 +68,22 @@ def _free_places(taken: DataFrame, n: int) -> DataFrame:
     gap = F.when(gap_start <= gap_end, F.sequence(gap_start, gap_end))
     beyond = F.sequence(F.max("place") + 1, F.max("place") + n)
     free = F.slice(F.sort_array(F.concat(F.flatten(F.collect_list(gap)), beyond)), 1, n)
-    return (
-        ordered.rows.groupBy(*shelf)
-        .agg(F.count("*").alias("taken"), free.alias("free"))
-        .select(*shelf, "taken", F.explode("free").alias("place"))
-    )
+    return ordered.rows.groupBy(*shelf).agg(F.count("*").alias("taken"), free.alias("free"))
+
+
+def _offers(free_places: DataFrame, shelves: DataFrame, n: int) -> DataFrame:
+    """List the items at the free places, with all offers to a shopper in one task.
+
+    Nearly all shoppers are offered the same few places. Those items are brought to the shoppers,
+    so that the offers, which are far more, need no shuffle.
+    """
+    spot, place = ["shelf", "place"], F.explode("free").alias("place")
+    wanted = materialize(free_places.select("shelf", place).distinct())
+    wanted_count = wanted.count()
+    on_offer = materialize(lookup(shelves, wanted, spot, "left_semi", wanted_count))
+    by_shopper = spread_for_sort(free_places, ["user_id"], n * free_places.count())
+    places = by_shopper.select("user_id", "shelf", "taken", place)
+    return lookup(places, on_offer, spot, table_rows=wanted_count)
 
 
 def candidates(
@@ -92,12 +103,13 @@ def candidates(
 
     places = shelves.select("item_id", "shelf", "place")
     taken = lookup(seen.select("user_id", "item_id"), places, ["item_id"], table_rows=shelf_rows)
-    offered = lookup(_free_places(taken, n), shelves, ["shelf", "place"], table_rows=shelf_rows)
+    offered = _offers(materialize(_free_places(materialize(taken), n)), shelves, n)
     is_popular = F.col("shelf") == _WHOLE_CATALOGUE
     own_taste = F.when(is_popular, 0.0).otherwise(F.col("taken") * F.col("share"))
     common_taste = F.col("viewers") * (prior / max(seen.count(), 1))
     score = (own_taste + common_taste).alias("score")
-    return offered.select("user_id", "item_id", score, is_popular.alias("is_popular"))
+    scored = offered.select("user_id", "item_id", score, is_popular.alias("is_popular"))
+    return top_n(scored, ["user_id", "is_popular"], "score", "item_id", n).select(*scored.columns)
 
 
 def best(scored: DataFrame, n: int = SUGGESTIONS) -> DataFrame:

@@ -135,6 +135,15 @@ def test_suggestions_equal_scoring_every_unseen_item(spark, as_if_huge):
         assert found[user] == pytest.approx(every_score[::-1][:4])
 
 
+def test_a_shopper_of_many_categories_has_few_candidates(spark):
+    rows = [(1, item, item % 10, "pv", 5) for item in range(50)]
+    rows += [(2, item, item, "pv", 5) for item in range(10)]
+    scored = recommendations.candidates(events(spark, ITEM, rows), HOLD_OUT, n=3)
+    assert plain(scored, "user_id", "item_id", "is_popular") == [
+        (2, item, is_popular) for item in (10, 11, 12) for is_popular in (False, True)
+    ]
+
+
 def test_segments_are_tight_and_stable(spark, feeds, tmp_path):
     folders = paths(tmp_path, "output", "centres")
     shoppers = learning.segment_shoppers(spark, feeds.path("item_events"), **folders).toPandas()
