Work out each batch of stream_order_notices once

Symptom: stream_order_notices read 22.8 million rows for a feed of 1.0 million.
Evidence: Each batch sorted the settled steps of the batch before, stored its steps and read them three times to place them on the clock, ran the per-order window three times and joined the late rows twice.
Fix: Leave settled steps out, compute the clock per distinct second, run the window and the late-row join once, and list earlier payments only for the orders that need them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1959 -> 1538 s, shuffle 2.13 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 8.66 -> 7.50 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 168 -> 126 MB; at 6 GB of input CPU 7590 -> 4994 s, shuffle 12.10 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 53.41 -> 46.72 GB, longest task 22 -> 34 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1796 -> 1615 s, shuffle 2.01 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 8.76 -> 7.55 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 168 -> 126 MB.

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _work_folders: set[str] = set()
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
@@ -129,6 +129,13 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`materialize`, and also return ``aggregates`` of the rows from the same pass."""
+    seen = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return materialize(rows.observe(seen, *named)), seen.get
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[None]:
     """Make the tables that are materialized in a ``with`` block end with it."""

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from footfall.analytics import orders
 from footfall.functions.events import is_create, is_pay, known
-from footfall.functions.time import period, plus_seconds, seconds_between
-from footfall.operators.skew import lookup
+from footfall.functions.time import HOUR, period, plus_seconds, seconds_between
+from footfall.operators.skew import SPLIT_HOT_KEYS, input_size, lookup
 from footfall.operators.timeline import Timeline, lowest
+from footfall.session import session_settings
 from footfall.sinks.topic import publish
 from footfall.sources.topic import read_topic
 from footfall.sources.validation import InvalidInput
-from footfall.storage import materialize
+from footfall.storage import materialize, materialize_with
 from footfall.streaming.event_time import hold, watermarked, with_heartbeats
 from footfall.streaming.feeds import order_records, record_feed
 from footfall.streaming.job import LiveJob
@@ -34,33 +35,52 @@ LATE = "Late"
 _BEFORE_BATCH, _AFTER_BATCH = -(2**63), 2**63 - 1
 
 
+def _first_beyond(ticks: DataFrame) -> DataFrame:
+    """Give each ``second`` of ``ticks`` the lowest ``moment`` of all later seconds."""
+    earliest, first = F.min("moment").alias("moment"), lowest(F.col("moment"))
+    hour = F.floor(F.col("second") / HOUR)
+    seconds = ticks.groupBy("second").agg(earliest).withColumn("hour", hour)
+    # However many events there are, these have one row per second of an hour and one per hour.
+    with session_settings(ticks.sparkSession, {SPLIT_HOT_KEYS: "false"}):
+        seconds = Timeline.of(seconds, ["hour"], [F.col("second")]).after(in_hour=first).rows
+        hours = seconds.groupBy("hour").agg(earliest)
+        hours = Timeline.of(hours, [], [F.col("hour")]).after(after_hour=first).rows
+    first_beyond = F.least("in_hour", "after_hour").alias("first_beyond")
+    return seconds.join(F.broadcast(hours), "hour").select("second", first_beyond)
+
+
 def _with_moment_passed(step: Step, lateness: int, deadline: int) -> DataFrame:
-    """Give payments the moment at which the clock ``passed`` them, and creates their deadline."""
+    """Give payments the moment at which the clock ``passed`` them, and creates their deadline.
+
+    Spark forgets a batch later than it could. Held steps over a deadline behind the clock are left
+    out: such a create has had its notice, and any create before such a payment is late.
+    """
     second = F.unix_seconds("ts")
-    arrivals = step.rows.where("count IS NULL")
-    ticks = arrivals.groupBy((second - lateness).alias("second")).agg(
-        F.min(F.coalesce("seq", F.lit(_AFTER_BATCH))).alias("moment")
+    arrives = F.isnull("count")
+    ticks = step.rows.where(arrives).select(
+        (second - lateness).alias("second"), F.coalesce("seq", F.lit(_AFTER_BATCH)).alias("moment")
     )
-    steps = step.rows.where("count IS NULL OR NOT is_new").where(is_create() | is_pay())
+    matters = arrives | (~F.col("is_new") & (second + deadline >= step.now))
+    steps = step.rows.where((is_create() | is_pay()) & known("seq") & matters)
     waiting = steps.withColumn("second", second + F.when(is_create(), deadline).otherwise(0))
-    order = [F.col("second"), F.isnull("moment").cast("int"), F.coalesce("seq", "moment")]
-    scanned = Timeline.of(waiting.unionByName(ticks, allowMissingColumns=True), [], order)
+    clock = _first_beyond(ticks.unionByName(waiting.select("second"), allowMissingColumns=True))
     passed = F.when(F.col("second") < step.now, _BEFORE_BATCH).otherwise(F.col("first_beyond"))
-    return (
-        scanned.after(first_beyond=lowest(F.col("moment")))
-        .rows.where(known("seq"))
-        .select("seq", "order_id", "event_type", "ts", "is_new", passed.alias("passed"))
+    return lookup(waiting, clock, ["second"], "left").select(
+        "seq", "order_id", "event_type", "ts", "is_new", passed.alias("passed")
     )
 
 
-def _with_payment_before(creates: DataFrame, steps: DataFrame, deadline: int) -> DataFrame:
+def _with_payment_before(
+    creates: DataFrame, create_count: int, steps: DataFrame, deadline: int
+) -> DataFrame:
     """Set ``pay_ts`` to the earliest payment that follows a create but arrived before it.
 
     Payments are listed per second and order, in spans of two deadlines, so no list outgrows that.
     """
     span = period("ts", deadline)
+    their_orders = creates.select("order_id").distinct()
     payments = (
-        steps.where(is_pay())
+        lookup(steps.where(is_pay()), their_orders, ["order_id"], "left_semi", create_count)
         .groupBy("order_id", "ts")
         .agg(F.min("seq").alias("seq"))
         .withColumn("span", F.explode(F.array(span - 1, span)))
@@ -68,36 +88,48 @@ def _with_payment_before(creates: DataFrame, steps: DataFrame, deadline: int) ->
         .agg(F.collect_list(F.struct("ts", "seq")).alias("payments"))
     )
     there = F.filter("payments", lambda pay: (pay.ts > F.col("ts")) & (pay.seq < F.col("seq")))
-    joined = lookup(creates.withColumn("span", span), payments, ["order_id", "span"], "left")
+    with input_size(creates.sparkSession, create_count):
+        joined = lookup(creates.withColumn("span", span), payments, ["order_id", "span"], "left")
     return joined.withColumn("pay_ts", F.array_min(there)["ts"]).drop("span", "payments")
 
 
-def _released_notices(steps: DataFrame, deadline: int) -> DataFrame:
-    """Return the notices that a batch releases, from its steps and those still held."""
+def _released_or_late(steps: DataFrame) -> DataFrame:
+    """Return the creates that a batch releases, and the payments that it brought too late.
+
+    A create ``is_overtaken`` if it came in time, but the clock had already passed a payment of it.
+    Its ``pay_ts`` is then yet to be found.
+    """
     arrived = F.when(F.col("is_new"), F.col("seq")).otherwise(_BEFORE_BATCH)
     final_pay = F.struct(F.greatest(arrived, "passed").alias("moment"), "ts")
     moment = F.least("pay.moment", "passed")
-    creates = (
+    released = is_create() & moment.isNotNull() & (F.col("is_new") | (moment > _BEFORE_BATCH))
+    late = F.coalesce(F.col("passed") < arrived, F.lit(False))
+    return (
         Timeline.of(steps, ["order_id"])
         .after(pay=lowest(F.when(is_pay() & known("passed"), final_pay)))
-        .rows.where(is_create() & moment.isNotNull() & (F.col("is_new") | (moment > _BEFORE_BATCH)))
-        .withColumn("pay_ts", F.when(F.col("pay.moment") == moment, F.col("pay.ts")))
+        .rows.where(released | late)
+        .withColumns({
+            "pay_ts": F.when(F.col("pay.moment") == moment, F.col("pay.ts")),
+            "release_seq": F.nullif(F.greatest(arrived, moment), F.lit(_AFTER_BATCH)),
+            "is_late": late,
+            "is_overtaken": ~late & (moment < arrived),
+        })
+        .drop("is_new", "passed", "pay")
     )
-    overtaken = _with_payment_before(creates.where(moment < arrived), steps, deadline)
+
+
+def _released_notices(creates: DataFrame, deadline: int) -> DataFrame:
+    """Return the notices of released ``creates``."""
     pay_ts = F.when(seconds_between("ts", "pay_ts") < deadline, F.col("pay_ts"))
-    decided = (
-        creates.where(moment >= arrived)
-        .unionByName(overtaken)
-        .withColumns({"pay_ts": pay_ts, "create_ts": F.col("ts")})
-    )
-    in_time = F.coalesce(F.col("passed") >= arrived, F.lit(True))
+    decided = creates.withColumns({"pay_ts": pay_ts, "create_ts": F.col("ts")})
+    in_time = ~F.col("is_late")
     return orders.with_status(decided).select(
         F.col("seq").alias("create_seq"),
         "order_id",
         F.when(in_time, F.col("status")).otherwise(LATE).alias("status"),
         F.when(in_time, F.col("code")).alias("code"),
         F.when(in_time, orders.decided_ts(deadline)).alias("due_ts"),
-        F.nullif(F.greatest(arrived, moment), F.lit(_AFTER_BATCH)).alias("release_seq"),
+        "release_seq",
     )
 
 
@@ -135,11 +167,23 @@ def order_notices(
         if step.batch_id and not arrivals:
             return None
         steps = materialize(_with_moment_passed(step, lateness, deadline))
-        notices = materialize(_released_notices(steps, deadline))
+        judged = materialize(_released_or_late(steps))
+        disordered, counts = materialize_with(
+            judged.where("is_late OR is_overtaken"),
+            late=F.count_if("is_late"),
+            overtaken=F.count_if("is_overtaken"),
+        )
+        creates = judged.where(is_create() & ~F.col("is_overtaken"))
+        if count := counts["overtaken"]:
+            overtaken = disordered.where("is_overtaken")
+            creates = creates.unionByName(_with_payment_before(overtaken, count, steps, deadline))
+        notices = _released_notices(creates, deadline)
         lines = notices.select(F.to_json(F.struct("*")).alias("raw_line"))
         publish(lines, destination, topic, properties, step.batch_id)
-        releasing = notices.where(known("due_ts")).selectExpr("release_seq AS seq").distinct()
-        return steps.where("is_new AND passed < seq").join(releasing, "seq", "left_anti")
+        if not counts["late"]:
+            return None
+        releasing = judged.where("NOT is_late").selectExpr("release_seq AS seq").distinct()
+        return materialize(disordered.where("is_late").join(releasing, "seq", "left_anti"))
 
     def published() -> DataFrame:
         notice = F.from_json(F.col("record_value").cast("string"), NOTICES).alias("notice")

@@ -4,6 +4,7 @@ Every call of ``catch_up`` starts the query anew from its checkpoint. The logins
 and malformed records are made up for the tests.
 """
 
+import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -19,9 +20,10 @@ from footfall.sources.lines import NUMBERED_LINES
 from footfall.sources.records import ITEM_EVENTS, LOGIN_EVENTS, ORDER_EVENTS
 from footfall.sources.topic import TOPIC_RECORDS
 from footfall.sources.validation import InvalidInput
-from footfall.sources.warehouse import Warehouse
+from footfall.sources.warehouse import SCHEMAS, Warehouse
 from footfall.streaming import alerts, console, feeds, items, notices, rankings, web
 from footfall.streaming.event_time import send_heartbeat
+from footfall.streaming.job import EMPTY_BATCHES
 from footfall.streaming.replay import Replay, plan_deliveries, replaying
 from tests.comparison import assert_matches_sql
 from tests.odd_rows import build_odd_warehouse
@@ -307,6 +309,53 @@ def test_notices_name_the_row_that_released_them(build, inbox, tmp_path):
     assert set_aside(job, tmp_path / "rejects", "seq") == [(7, "too_late"), (8, "too_late")]
 
 
+def test_steps_that_can_change_no_notices_are_not_sorted_again(build, inbox, monkeypatch):
+    sorted_seqs = []
+
+    def watched(rows, keys, *order, timeline_of=notices.Timeline.of):
+        if keys == ["order_id"]:
+            sorted_seqs.append([seq for (seq,) in plain(rows, "seq")])
+        return timeline_of(rows, keys, *order)
+
+    monkeypatch.setattr(notices.Timeline, "of", watched)
+    job = build(notices.order_notices, "destination")
+    first = [(1, "create", 99), (1, "pay", 99), (2, "create", 100), (3, "modify", 1000)]
+    add_records(inbox, ORDER_EVENTS, numbered(first))
+    job.catch_up({EMPTY_BATCHES: False})
+    add_records(inbox, ORDER_EVENTS, [(4, 3, "pay", 1001)])
+    job.catch_up()
+    assert sorted_seqs == [[0, 1, 2], [2, 4]]
+    assert plain(job.results(), "create_seq", "due_ts", "release_seq") == [(0, 99, 2), (2, 1000, 4)]
+
+
+def test_notices_cope_with_nulls_repeats_and_empty_files(build, inbox, tmp_path):
+    job = build(notices.order_notices, "destination", "rejects")
+    add_records(inbox, ORDER_EVENTS, [])
+    job.catch_up()
+    assert plain(job.results()) == []
+
+    twice = numbered([(1, "pay", 7), (2, None, 8), (1, "create", 5), (3, "pay", 6)])
+    unusable = numbered([(None, "create", 9000), (4, "create", None)], 4)
+    add_records(inbox, ORDER_EVENTS, [*twice, *twice, *unusable, (None, 5, "create", 9)])
+    job.catch_up()
+    assert plain(job.results()) == [(2, 1, "Success", 0, 7, 2)] * 2
+    rejected = [(3, "too_late"), (3, "too_late"), (4, "no_order"), (5, "bad_time")]
+    assert set_aside(job, tmp_path / "rejects", "seq") == rejected
+
+
+def test_notices_follow_the_clock_over_silent_hours(spark, tmp_path, any_size):
+    chance, now, steps = random.Random(1), 1000, []
+    for _ in range(400):
+        now += chance.choices([0, 1, 200, 9000], [8, 8, 8, 1])[0]
+        lag = chance.choice([0, 0, 1, 300, 899, 900, 901])
+        steps.append((chance.randrange(4), chance.choice(["create", "pay"]), now - lag))
+    for name, schema in SCHEMAS.items():
+        rows = numbered(steps) if name == "order_events" else []
+        add_records(tmp_path / f"{name}.parquet", schema, rows)
+    query, warehouse = QUERIES["stream_order_notices"], str(tmp_path)
+    assert assert_matches_sql(query.run(spark, warehouse), query.sql, warehouse) > 0
+
+
 @pytest.mark.parametrize(
     "describe, feed, query",
     [
