@@ -110,17 +110,26 @@ def category_versions(events: DataFrame) -> DataFrame:
     """Cut each item's events into a numbered ``version`` for every run with the same category.
 
     A version is valid from its first event until the first of the next, if there is one.
+
+    An item's rows may begin at the start of a known version. That row then gives its number as
+    ``resumed_version`` and the item's number of ``events_from_here`` on. Those that are not among
+    the rows count for that version.
     """
+    missing = [n for n in ("resumed_version", "events_from_here") if n not in events.columns]
+    events = events.withColumns(dict.fromkeys(missing, F.lit(None).cast("int")))
     changes = (~F.col("category_id").eqNullSafe(F.col("previous"))).cast("int")
+    rise = F.coalesce("resumed_version", changes)
     numbered = (
         Timeline.of(events.where(known("category_id")), ["item_id"])
         .before(previous=nearest(F.col("category_id")))
-        .before(earlier_changes=total(changes))
-        .after(valid_to=nearest(F.when(changes == 1, F.col("ts"))))
+        .before(earlier_changes=total(rise))
+        .after(valid_to=nearest(F.when(changes == 1, F.col("ts"))), later_rows=total(F.lit(1)))
     )
-    version = (F.col("earlier_changes") + changes).cast("int").alias("version")
+    version = (F.col("earlier_changes") + rise).cast("int").alias("version")
+    stands_for = F.coalesce(F.col("events_from_here") - F.col("later_rows"), F.lit(1))
     return numbered.rows.groupBy("item_id", version, "category_id").agg(
         F.min("ts").alias("valid_from"),
-        F.min("valid_to").alias("valid_to"),
-        F.count("*").alias("event_count"),
+        # A copy of the version's first row may take that row for the start of the next one.
+        F.min(F.when(changes == 1, F.col("valid_to"))).alias("valid_to"),
+        F.sum(stands_for).alias("event_count"),
     )

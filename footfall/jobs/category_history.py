@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from footfall.analytics.items import category_versions
 from footfall.functions.events import known
-from footfall.operators.skew import lookup
+from footfall.operators.skew import input_size, lookup
+from footfall.session import session_settings
 from footfall.sinks.accumulating import AccumulatingTable
 from footfall.sinks.tables import claim
 from footfall.sources.records import read_item_events
-from footfall.storage import materialize, scratch_tables
+from footfall.storage import materialize_with, scratch_tables
 
 _SIGHTINGS = "item_id bigint, category_id int, ts timestamp, seq bigint"
 _VERSIONS = (
@@ -19,6 +20,9 @@ _VERSIONS = (
     "event_count bigint, increment int"
 )
 
+# Spark's default timestamp format has no statistics, by which a reader could skip old sightings.
+_SKIPPABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 def _newest_per(versions: DataFrame, *keys: str) -> DataFrame:
     newest = (F.max_by(name, "increment").alias(name) for name in versions.drop(*keys).columns)
@@ -34,7 +38,8 @@ def _extended(versions: DataFrame, sightings: DataFrame) -> DataFrame:
     """Add each item's new ``sightings`` to its current version, or make them its first.
 
     ``fits`` tells whether that is right: all of them have the version's category, and none can
-    belong among earlier versions.
+    belong among earlier versions. If not, the item's sightings are to be sorted from ``redo_from``
+    on: from the first new one, or from the beginning if they may reach an earlier version.
     """
     current = _newest_per(versions.where(F.isnull("valid_to")), "item_id")
     added = sightings.groupBy("item_id").agg(
@@ -43,16 +48,34 @@ def _extended(versions: DataFrame, sightings: DataFrame) -> DataFrame:
         F.min("ts").alias("since"),
         F.count("*").alias("added"),
     )
-    goes_on = "category_id = lowest AND (version = 1 OR since > valid_from)"
+    spares_earlier = "(version IS NULL OR version = 1 OR since > valid_from)"
+    category = "coalesce(category_id, lowest)"
     return added.join(current, "item_id", "left").selectExpr(
         "item_id",
         "coalesce(version, 1) AS version",
-        "lowest AS category_id",
+        f"{category} AS category_id",
         "least(valid_from, since) AS valid_from",
         "valid_to",
         "coalesce(event_count, 0) + added AS event_count",
-        f"lowest = highest AND (version IS NULL OR {goes_on}) AS fits",
+        f"lowest = highest AND lowest = {category} AND {spares_earlier} AS fits",
+        f"if({spares_earlier}, since, timestamp_seconds(0)) AS redo_from",
+    )
+
+
+def _to_redo(sightings: DataFrame, changed: DataFrame, changed_count: int) -> DataFrame:
+    """Return each ``changed`` item's sightings from ``redo_from`` on, and the version before."""
+    bounds = changed.select("item_id", "redo_from")
+    theirs = lookup(sightings, bounds, ["item_id"], table_rows=changed_count)
+    resumed = changed.where("valid_from < redo_from").selectExpr(
+        "item_id",
+        "category_id",
+        "valid_from AS ts",
+        "0L AS seq",
+        "version AS resumed_version",
+        "event_count AS events_from_here",
     )
+    recent = theirs.where("ts >= redo_from").drop("redo_from")
+    return recent.unionByName(resumed, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
@@ -69,7 +92,7 @@ class CategoryHistory:
     def apply(self, events: DataFrame, increment: int) -> None:
         """Update the items that an increment touches. Increments count from 0 and apply once.
 
-        An item's earlier events are sorted again only if the new ones may change its versions.
+        Earlier events are read again only as far back as the new ones may change a version.
         """
         claim(self.spark, self.path)
         if increment and not self._versions.has(increment - 1):
@@ -78,16 +101,23 @@ class CategoryHistory:
             self.spark, f"{self.path}/sightings", _SIGHTINGS, lambda rows: rows.hint("rebalance")
         )
         usable = events.where(known("item_id", "category_id"))
-        sightings.add(usable.select("item_id", "category_id", "ts", "seq"), increment)
+        with session_settings(self.spark, _SKIPPABLE_TIMES):
+            sightings.add(usable.select("item_id", "category_id", "ts", "seq"), increment)
         with scratch_tables(self.spark):
             earlier = self._versions.unmerged(increment)
-            touched = materialize(_extended(earlier, sightings.batch(increment)))
-            updated = touched.where("fits").drop("fits")
-            changed = touched.where("NOT fits").select("item_id")
-            if changed_count := changed.count():
-                so_far = sightings.unmerged(increment + 1)
-                theirs = lookup(so_far, changed, ["item_id"], "left_semi", changed_count)
-                updated = updated.unionByName(category_versions(materialize(theirs)))
+            touched, changed = materialize_with(
+                _extended(earlier, sightings.batch(increment)),
+                count=F.expr("count_if(NOT fits)"),
+                since=F.expr("unix_seconds(min(if(fits, NULL, redo_from)))"),
+            )
+            updated = touched.where("fits").drop("fits", "redo_from")
+            if changed["count"]:
+                since = F.timestamp_seconds(F.lit(changed["since"]))
+                recent = sightings.unmerged(increment + 1).where(F.col("ts") >= since)
+                theirs = _to_redo(recent, touched.where("NOT fits"), changed["count"])
+                theirs, redone = materialize_with(theirs, count=F.count("*"))
+                with input_size(self.spark, redone["count"]):
+                    updated = updated.unionByName(category_versions(theirs))
             self._versions.add(updated.withColumn("increment", F.lit(increment)), increment)
 
     def read(self) -> DataFrame:

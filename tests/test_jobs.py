@@ -3,6 +3,9 @@
 The malformed lines and the failures are made up for the tests.
 """
 
+import random
+from itertools import groupby
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +13,8 @@ from footfall import storage
 from footfall.analytics import items
 from footfall.jobs import alerts, archive, audiences, ingest, order_status, stored_ranking
 from footfall.jobs.category_history import update_category_history
+from footfall.operators.skew import lookup
+from footfall.session import session_settings
 from footfall.sinks.accumulating import AccumulatingTable
 from footfall.sinks.tables import write_batch, write_table
 from footfall.sinks.topic import to_messages
@@ -321,6 +326,52 @@ def test_only_items_whose_versions_may_change_are_sorted_again(spark, tmp_path,
     ]
 
 
+def test_a_change_of_category_skips_older_sightings(spark, tmp_path, monkeypatch):
+    scanned = []
+
+    def watched(sightings, *arguments, **options):
+        sightings.collect()
+        scan = sightings._jdf.queryExecution().executedPlan().collectLeaves().head()
+        scanned.append(scan.metrics().apply("numOutputRows").value())
+        return lookup(sightings, *arguments, **options)
+
+    monkeypatch.setattr("footfall.jobs.category_history.lookup", watched)
+    increments = [[(1, t) for t in range(50)], [(1, 60), (2, 70), (2, 90)], [(3, 80)]]
+    with session_settings(spark, {"spark.sql.parquet.outputTimestampType": "INT96"}):
+        for number, sightings in enumerate(increments):
+            rows = numbered([(1, 7, category, None, t) for category, t in sightings], 100 * number)
+            source = add_records(tmp_path / f"in-{number}", ITEM_EVENTS, rows)
+            history = update_category_history(spark, source, str(tmp_path / "history"), number)
+    assert plain(history) == [
+        (7, 1, 1, 0, 70, 51),
+        (7, 2, 2, 70, 80, 1),
+        (7, 3, 3, 80, 90, 1),
+        (7, 4, 2, 90, None, 1),
+    ]
+    assert scanned == [3, 4]
+
+
+def test_the_category_history_copes_with_nulls_repeats_and_disorder(spark, tmp_path, any_size):
+    chance, usable = random.Random(1), []
+    for number, size in enumerate([150, 0, 150, 150, 150]):
+        rows = []
+        for seq in range(1000 * number, 1000 * number + size):
+            item, category = chance.choice([None, *range(40)]), chance.choice([None, 1, 1, 1, 2])
+            t = chance.choices([None, 0, 8 * number + chance.randrange(12)], [1, 1, 30])[0]
+            rows += [(seq, None, item, category, None, t)] * chance.choice([1, 1, 2])
+        usable += [(i, t, seq, c) for seq, _, i, c, _, t in rows if None not in (i, c, t)]
+        source = add_records(tmp_path / f"in-{number}", ITEM_EVENTS, rows)
+        history = update_category_history(spark, source, str(tmp_path / "history"), number)
+
+    expected = []
+    for item, own in groupby(sorted(usable), lambda row: row[0]):
+        runs = [(c, [row[1] for row in run]) for c, run in groupby(own, lambda row: row[3])]
+        ends = [times[0] for _, times in runs[1:]] + [None]
+        for version, ((category, times), end) in enumerate(zip(runs, ends, strict=True), 1):
+            expected.append((item, version, category, times[0], end, len(times)))
+    assert plain(history) == expected
+
+
 def test_a_very_large_archive_gets_larger_increments(spark, monkeypatch):
     monkeypatch.setattr(replay, "_MAX_ROWS_PER_TASK", 1 / spark.sparkContext.defaultParallelism)
     rows = spark.range(240).toDF("seq")
